@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from captionmill.functions.labels import bulk_labels, result_label, result_outcome
+from captionmill.functions.labels import BULK_LABELS, result_label, result_outcome
 from captionmill.functions.text import strip_text
 from captionmill.functions.urls import KEY_BY_ID
 from captionmill.operators.grouping import first_per_key, lookup_join
@@ -25,7 +25,11 @@ RESULT_COLUMNS = ("url", "image_id", "cache_hit", "error_kind", "caption", "resu
 
 @dataclass(frozen=True)
 class BulkSetup:
-    """The replaceable parts of a bulk run. See ``cache_key`` for ``key_by`` and ``bulk_labels`` for ``http_labels``."""
+    """The replaceable parts of a bulk run.
+
+    ``key_by`` is explained at ``functions.urls.cache_key``. An HTTP error counts as an unavailable URL like any other,
+    unless ``http_labels`` asks for a label with its status.
+    """
 
     web: Web
     captioner: Captioner
@@ -85,7 +89,9 @@ def caption_routed(routed: DataFrame, downloads: DataFrame, cache: DataFrame, se
     refused = routed.where(F.col("error_kind").isNotNull())
     tasks = from_cache.unionByName(from_web, allowMissingColumns=True).unionByName(refused, allowMissingColumns=True)
 
-    result = result_label(F.col("caption"), F.col("error_kind"), F.col("error_detail"), bulk_labels(setup.http_labels))
+    if not setup.http_labels:
+        tasks = tasks.replace("http", "unavailable", "error_kind")
+    result = result_label(F.col("caption"), F.col("error_kind"), F.col("error_detail"), BULK_LABELS)
     labelled = tasks.select(*routed.columns, "caption", result.alias("result"))
     return store(labelled.withColumn("outcome", result_outcome(F.col("result"))), "captions")
 

@@ -3,3 +3,24 @@
 A module ``<area>_sql`` states the results of ``<area>`` once more in plain DuckDB SQL, without any care for scale.
 The tests hold the Spark queries to those statements.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("pool", "cache", "images", "bulk", "runs", "diagnostics", "uploads", "jobs", "metrics")
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the area modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

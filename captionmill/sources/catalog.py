@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from captionmill.schemas import TABLES
+from captionmill.sources import files
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet with the declared schema of the input table ``name``, which spares Spark a job to infer it."""
+    files.require(spark, path, f"table {name}")
+    return spark.read.schema(TABLES[name]).parquet(files.literal(path))
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema, which spares Spark a job to infer it."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return read_table(spark, table_path(data_dir, name), name)
 
 
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files that arrive in ``folder`` as a stream of rows of the input table ``name``."""
+    files.require(spark, folder, f"folder of {name}")
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(files.literal(folder))

@@ -13,7 +13,7 @@ from captionmill.operators.pool import drop_blank_urls
 from captionmill.operators.uploads import UploadRules, admit_requests
 from captionmill.plans.bulk import BUDGET_HOURS
 from captionmill.plans.uploads import UploadStore
-from captionmill.schemas import TABLES
+from captionmill.sources.catalog import read_table
 from captionmill.streaming.job import StreamJob
 
 
@@ -69,7 +69,7 @@ class UploadStream(StreamJob):
     def publish(self, rows: DataFrame, batch: int) -> None:
         # Requests that arrive together have neighbouring ids, so their range spares reading most of the table.
         first, last = rows.select(F.min("request_id"), F.max("request_id")).first()
-        stored = self.spark.read.schema(TABLES["upload_files"]).parquet(self.files_dir)
+        stored = read_table(self.spark, self.files_dir, "upload_files")
         files = stored.where(F.col("request_id").between(F.lit(first), F.lit(last)))
         self.store.admissions.write(admit_requests(rows, files, self.rules), batch)
         self.store.carry_out(batch, files, self.captioner, self.rules)

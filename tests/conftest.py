@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from captionmill.session import build_session
+from tests.awkward_data import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +27,27 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Makes every join take the path that it takes when both sides are large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    """The sample data as Spark would plan it, and the awkward data with shuffle joins throughout."""
+    if request.param == "sample":
+        return str(request.getfixturevalue("data_root") / "sf0.01")
+    request.getfixturevalue("no_broadcasts")
+    return request.getfixturevalue("awkward_dir")

@@ -24,6 +24,7 @@ from captionmill.queries import ready_made_queries
 from captionmill.session import build_session
 from captionmill.sources import folders
 from captionmill.sources.catalog import read_table, watch_table
+from captionmill.sources.scratch import scratch_scope
 from captionmill.sources.shards import URL_COLUMN, ShardError, read_shards
 from captionmill.sources.url_lists import read_url_list, watch_url_lists
 from captionmill.sources.web import RETRIES, TIMEOUT_SECONDS, LiveWeb, RecordedWeb, Web
@@ -74,6 +75,7 @@ _OPTIONS = {
     "--key-by": dict(choices=[KEY_BY_ID, KEY_BY_URL], default=KEY_BY_ID, help="what the cache is keyed by"),
     "--http-labels": dict(action="store_true", help="label HTTP errors with their status"),
     "--duration": dict(type=float, default=bulk.BUDGET_HOURS, help="time budget in hours"),
+    "--log-dir": dict(help="data folder in which to record the run and its tasks"),
     "--extensions": dict(nargs="+", default=ALLOWED_EXTENSIONS, help="accepted file types"),
     "--max-request-bytes": dict(type=int, default=MAX_REQUEST_BYTES, help="largest accepted request"),
     "--files-per-batch": dict(type=int, default=8, help="input files per micro-batch"),
@@ -144,10 +146,10 @@ def prepare_pool(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
-@_command("--urls", "--cache", "--output", "--duration", *_BULK)
+@_command("--urls", "--cache", "--output", "--duration", "--log-dir", *_BULK)
 def caption(spark: SparkSession, args: argparse.Namespace) -> None:
     """Caption a URL list until it or the time budget ends."""
-    bulk.caption_url_list(spark, args.urls, args.cache, args.output, _setup(spark, args), args.duration)
+    bulk.caption_url_list(spark, args.urls, args.cache, args.output, _setup(spark, args), args.duration, args.log_dir)
 
 
 @_command("--urls", "--task-log", "--cache", "--output", *_BULK)
@@ -253,8 +255,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("captionmill").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except (FileNotFoundError, FileExistsError, ShardError) as error:
         log.error("%s", error)
         return 1

@@ -1,6 +1,6 @@
 """The vocabulary of results: how failures are spelled, and how stored results are read back.
 
-A result is one text that holds either a caption or a failure's label, so outcomes are judged from that text. A
+A result is one text that holds either a caption or a failure's label, so outcomes are read from that text. A
 caption that happens to contain ``ERROR`` therefore counts as an error; ``error_kind`` tells the two apart.
 """
 

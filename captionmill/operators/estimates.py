@@ -39,9 +39,12 @@ def estimate_live_share(metadata: DataFrame, web: Web, sample_size: int = 5000)
     The sample is the URLs with the smallest hashes: repeatable, and blind to how often a URL occurs.
     """
     urls = distinct_urls(metadata)
-    sample = urls.orderBy(F.xxhash64("url"), "url").limit(sample_size)
+    n_urls = urls.select(F.count("*")).scalar()
+    # Otherwise every partition would send a whole sample to one task. The margin is over ten standard deviations.
+    in_the_running = (F.xxhash64("url") / 2.0**64 + 0.5) * n_urls < 2 * sample_size + 100
+    sample = urls.where(in_the_running).orderBy(F.xxhash64("url"), "url").limit(sample_size)
     probes = web.fetch(sample, keep=no_body).agg(
         F.count("*").alias("probed"), F.avg(F.col("error_kind").isNull().cast("int")).alias("live_share")
     )
-    sized = probes.select(urls.select(F.count("*")).scalar().alias("n_urls"), "probed", "live_share")
+    sized = probes.select(n_urls.alias("n_urls"), "probed", "live_share")
     return sized.withColumn("est_live", F.round(F.col("live_share") * F.col("n_urls")).cast("bigint"))

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from captionmill.functions.clock import floor_div, period_number, seconds_between
@@ -89,7 +89,7 @@ def timed_successes(task_log: DataFrame, hold_out_one_in: int = 5) -> DataFrame:
     tasks = store(distinct_tasks(featured, "run_id", "submitted_at", "machine", "host", seconds), "timed-tasks")
     block = period_number("submitted_at", _BLOCK)
     placed = running_totals(tasks, ["run_id"], ["submitted_at", "task_id"], block, {"place": F.lit(1)})
-    sized = lookup_join(placed, tasks.groupBy("run_id").count(), "run_id")
+    sized = lookup_join(placed, store(tasks.groupBy("run_id").count(), "run-sizes"), "run_id")
     n = F.col("count")
     return sized.select(*tasks.columns, (F.col("place") > n - floor_div(n, hold_out_one_in)).alias("held_out"))
 

@@ -1,17 +1,16 @@
-"""Picking and joining by key when one key may hold a large share of all rows."""
+"""Keeping tasks even: picking and joining by key when one key may hold a large share of all rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from captionmill.sources import files
+# Spark's default limit for broadcasting a table.
+SMALL_TABLE_BYTES = 10 * 1024 * 1024
 
-# A lookup table built from no more file bytes than this is one that Spark broadcasts by default.
-SMALL_LOOKUP_BYTES = 10 * 1024 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def first_per_key(
@@ -22,32 +21,36 @@ def first_per_key(
     Unlike a ranking window this reduces on the map side, so a hot key sends one row per task to the shuffle.
     """
     others = [name for name in rows.columns if name not in keys]
-    first = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
+    named = [rank for rank in order if isinstance(rank, str)]
+    ranks = [rank if isinstance(rank, str) else rank.alias(f"_rank{n}") for n, rank in enumerate(order)]
+    first = F.min(F.struct(*ranks, *[name for name in others if name not in named])).alias("_first")
     # Spark sorts to aggregate structs and compares eight leading bytes first. Those are the same for all URLs,
     # whereas a leading hash settles nearly every comparison.
     grouped = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(first, *aggregates)
     extras = grouped.columns[len(keys) + 2 :]
-    return grouped.select(*keys, "_first.*", *extras)
+    return grouped.select(*keys, *[f"_first.{name}" for name in others], *extras)
 
 
 def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
-    """True if ``rows`` comes from files that hold at most ``limit_bytes`` together. It runs no Spark job."""
-    paths = rows.inputFiles()
-    total = 0
-    for path in paths:
-        total += files.size(rows.sparkSession, unquote(path))
-        if total > limit_bytes:
-            return False
-    return bool(paths)
+    """True if the sources of ``rows`` are known to hold at most ``limit_bytes`` together. It runs no Spark job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size())) <= limit_bytes
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Before costly work per row, spread an input that is too small to give every core a Parquet row group."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if reads_at_most(rows, cores * _ROW_GROUP_BYTES) else rows
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
-    A lookup of checked small size is left for Spark to broadcast. Any other goes through ``salted_join``.
+    If either side is of checked small size, a hot key can do no harm and Spark may broadcast as it sees fit. Any
+    other join goes through ``salted_join``.
     """
     may_broadcast = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") not in ("-1", "-1b")
-    if may_broadcast and reads_at_most(lookup, SMALL_LOOKUP_BYTES):
+    if may_broadcast and any(reads_at_most(side, SMALL_TABLE_BYTES) for side in (lookup, rows)):
         return rows.join(lookup, on, how)
     return salted_join(rows, lookup, on, how)
 

@@ -52,7 +52,8 @@ def _tasks(events: DataFrame, *result_columns: Column) -> DataFrame:
     return tasks.join(results, ["job_id", "task_idx"], "left")
 
 
-def _polls(events: DataFrame) -> DataFrame:
+def polls(events: DataFrame) -> DataFrame:
+    """Each request for a results page once, as ``event_id, job_id, ts``."""
     return events.where(F.col("kind") == "polled").select("event_id", "job_id", "ts").distinct()
 
 
@@ -131,7 +132,7 @@ def answer_polls(events: DataFrame) -> DataFrame:
         F.struct(F.col("done_at").alias("ts"), F.lit(0).alias("total"), F.lit(1).alias("completed")),
     )
     changes = _tasks(events).select("job_id", F.inline(marks)).where(F.col("ts").isNotNull())
-    timeline = changes.unionByName(_polls(events), allowMissingColumns=True)
+    timeline = changes.unionByName(polls(events), allowMissingColumns=True)
     amounts = {name: F.zeroifnull(name) for name in ("total", "completed")}
     counted = running_totals(timeline, ["job_id"], ["ts"], period_number("ts", MINUTE), amounts)
     found = F.col("total") > 0
@@ -161,7 +162,7 @@ def job_audit_entries(events: DataFrame) -> DataFrame:
     )
     created = creation_events(events).select("job_id", F.col("ts").alias("created_at"))
     missed_at = F.when(F.col("created_at").isNull() | (F.col("created_at") > F.col("ts")), F.col("ts"))
-    of_polls = lookup_join(_polls(events), created, "job_id").select(
+    of_polls = lookup_join(polls(events), created, "job_id").select(
         "job_id",
         "event_id",
         F.inline(F.array(entry("results_requested", F.col("ts")), entry("job_not_found", missed_at))),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from captionmill.operators.grouping import use_all_cores
+
 _METRIC = "[A-Za-z_:][A-Za-z0-9_:]*+"
 _LABEL = r'[A-Za-z_][A-Za-z0-9_]*+="(?:[^"\\]++|\\[\\"n])*+"'
 _LABELS = rf"\{{(?:{_LABEL}(?: *, *{_LABEL})*+,?)?\}}"
@@ -36,7 +38,7 @@ def parse_pages(scrapes: DataFrame) -> DataFrame:
     ``malformed`` has its text in ``line`` instead.
     """
     pages = scrapes.where(F.col("body").isNotNull()).select("scrape_id", "instance", "scraped_at", "body").distinct()
-    lines = pages.select("*", F.posexplode(F.split("body", "\n")).alias("index", "line")).drop("body")
+    lines = use_all_cores(pages).select("*", F.posexplode(F.split("body", "\n")).alias("index", "line")).drop("body")
     line, fields, pairs = F.col("line"), F.col("fields"), F.col("pairs")
     lines = lines.withColumn("line", F.btrim(line, F.lit(" \t\r"))).where((line != "") & ~line.startswith("#"))
 

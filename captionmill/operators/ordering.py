@@ -20,7 +20,7 @@ _PLACE_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "pos") -> DataFrame:
-    """Add each row's place in the whole table by ``order``, from 0 and without gaps.
+    """Sort the whole table by ``order`` and add each row's place in it, from 0 and without gaps.
 
     A range sort balances the partitions whatever the values are. Its boundaries are sampled, so the sorted rows are
     checkpointed before the partitions are counted; one count per partition is all that is collected.
@@ -54,39 +54,32 @@ def running_totals(
 def streaks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str) -> DataFrame:
     """Collapse each key's consecutive rows with an equal, non-null ``value`` into one row.
 
-    Returns the keys, ``value``, ``length``, and the ``order`` columns, as structs, of the streak's ``first`` and
-    ``last`` row and of the ``next`` row after it, which is null at the key's end.
+    Returns the keys, ``value``, ``length``, and the ``order`` columns, as structs, of the streak's ``last`` row and of
+    the ``next`` row after it, which is null at the key's end.
     """
+    along = Window.partitionBy("_hash", *keys, "_block").orderBy("last")
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def merge(pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
-        along = Window.partitionBy(*scope).orderBy("first")
+    def merge(pieces: DataFrame) -> DataFrame:
+        """Join each piece whose ``next`` is not known yet to the piece after it, if their values agree."""
+        goes_on = F.col("next").isNull() & F.lead(value).over(along).eqNullSafe(F.col(value))
         linked = pieces.withColumns(
             {
-                "_joins": (F.lag(value).over(along) == F.col(value)) & F.lag("next").over(along).isNull(),
-                "next": F.coalesce("next", F.lead("first").over(along)),
+                "_goes_on": goes_on,
+                "_rows": F.sum("length").over(so_far),
+                "_block_start": F.first("_block_start").over(so_far),
+                "next": F.coalesce("next", F.lead("_block_start").over(along)),
             }
         )
-        starts = (~F.coalesce("_joins", F.lit(False))).cast("int")
-        numbered = linked.withColumn("_streak", F.sum(starts).over(along.rowsBetween(Window.unboundedPreceding, 0)))
-        return numbered.groupBy(*scope, "_streak", value).agg(
-            F.sum("length").alias("length"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.max_by("next", "last").alias("next"),
-        )
+        return linked.where(~F.col("_goes_on")).withColumn("length", F.col("_rows") - F.lag("_rows", 1, 0).over(along))
 
     place = F.struct(*order)
-    single_rows = rows.select(
-        *keys,
-        value,
-        block.alias("_block"),
-        F.lit(1).alias("length"),
-        place.alias("first"),
-        place.alias("last"),
-        F.when(F.lit(False), place).alias("next"),
+    single_rows = rows.withColumns(
+        {"_block": block, "_block_start": place, "last": place, "next": F.when(F.lit(False), place), "length": F.lit(1)}
     )
-    within_blocks = merge(single_rows, [*keys, "_block"])
+    # As in first_per_key, a leading hash keeps the sorts from comparing long, similar keys.
+    within_blocks = merge(single_rows.withColumn("_hash", F.xxhash64(*keys)))
     # Only a block's first and last streak can continue in another block, so only those meet their key's others.
-    at_edge = (F.col("_streak") == 1) | F.col("next").isNull()
-    across_blocks = merge(within_blocks.withColumn("_block", F.when(~at_edge, F.col("_block"))), [*keys, "_block"])
-    return across_blocks.drop("_block", "_streak")
+    at_edge = (F.col("length") == F.col("_rows")) | F.col("next").isNull()
+    across_blocks = merge(within_blocks.withColumn("_block", F.when(~at_edge, F.col("_block"))))
+    return across_blocks.select(*keys, value, "length", "last", "next")

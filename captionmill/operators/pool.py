@@ -44,7 +44,7 @@ def distinct_urls(rows: DataFrame) -> DataFrame:
 
 
 def first_occurrences(metadata: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each ``url`` once, with the ``shard`` and ``row_no`` of its first row in source order, and any ``aggregates``."""
+    """Each ``url`` once, with the ``shard`` and ``row_no`` of its first row, and any further ``aggregates``."""
     return first_per_key(metadata.select("url", *SOURCE_ORDER), ["url"], SOURCE_ORDER, *aggregates)
 
 
@@ -105,7 +105,8 @@ def validate_url_tasks(rows: DataFrame, key_by: str = KEY_BY_ID) -> DataFrame:
     """
     stripped = rows.withColumn("_url", F.when(~is_blank("url"), strip_text("url")))
     url, stem = F.col("_url"), F.col("_stem")
-    validated = stripped.withColumn("_stem", extract_image_id(url)).withColumns(
+    # Filters do not move past a generator. Without one, each would get its own copies of the whole expression.
+    validated = stripped.withColumn("_stem", F.explode(F.array(extract_image_id(url)))).withColumns(
         {
             "image_id": F.when(stem == "", url).otherwise(stem),
             "error_kind": F.when(stem.isNull(), "empty_url").when(stem == "", "no_id"),
@@ -117,17 +118,16 @@ def validate_url_tasks(rows: DataFrame, key_by: str = KEY_BY_ID) -> DataFrame:
 
 def fetchable_urls(rows: DataFrame, key_by: str = KEY_BY_ID) -> DataFrame:
     """Each distinct stripped URL that has an image id, as ``url, cache_key``."""
-    url = F.col("url")
-    image_id = extract_image_id(url)
-    return distinct_urls(rows).where(image_id != "").withColumn("cache_key", cache_key(url, image_id, key_by))
+    validated = validate_url_tasks(distinct_urls(rows), key_by)
+    return validated.where(F.col("error_kind").isNull()).select("url", "cache_key")
 
 
 def image_id_collisions(metadata: DataFrame) -> DataFrame:
     """The image ids that several URLs share, and with them one cache entry and one name in the results."""
-    urls = first_occurrences(strip_urls(metadata)).withColumn("image_id", extract_image_id(F.col("url")))
+    urls = validate_url_tasks(first_occurrences(strip_urls(metadata))).where(F.col("error_kind").isNull())
     shared = urls.groupBy("image_id").agg(
         F.count("*").alias("n_urls"),
         F.count_distinct(url_host("url")).alias("n_hosts"),
         F.min_by("url", F.struct(*SOURCE_ORDER)).alias("first_url"),
     )
-    return shared.where((F.col("n_urls") > 1) & (F.col("image_id") != ""))
+    return shared.where(F.col("n_urls") > 1)

@@ -10,14 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from captionmill.operators.grouping import reads_at_most
 from captionmill.session import ship_package
 
 # Takes one list per input column and returns one tuple of new values per row.
 Compute = Callable[..., Sequence[tuple]]
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def compute_columns(
     rows: DataFrame,
@@ -47,9 +44,3 @@ def compute_columns(
                     yield pa.record_batch(piece.select(kept.names).columns + arrays, kept.names + added.names)
 
     return rows.mapInArrow(run, StructType(kept.fields + added.fields))
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that is too small to give every core a row group. A larger one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if reads_at_most(rows, cores * _ROW_GROUP_BYTES) else rows

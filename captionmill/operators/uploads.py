@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from captionmill.functions.clock import HOUR, floor_div, period_start
@@ -43,7 +43,7 @@ def screen_files(uploads: DataFrame, rules: UploadRules = UploadRules()) -> Data
 
 
 def admit_requests(requests: DataFrame, uploads: DataFrame, rules: UploadRules = UploadRules()) -> DataFrame:
-    """Judge each request as a whole: ``request_id, received_at, n_files, request_bytes, reject_reason, total_tasks``.
+    """Admit or refuse each request: ``request_id, received_at, n_files, request_bytes, reject_reason, total_tasks``.
 
     ``reject_reason`` is the first of ``too_large``, ``no_file_part``, ``no_selection`` (the first file has no name,
     as when a form is sent empty) and ``no_valid_files``, or null. Without a declared length, the files' sizes count.

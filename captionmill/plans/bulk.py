@@ -19,6 +19,7 @@ from captionmill.operators.pool import distinct_urls
 from captionmill.operators.runs import latest_first, latest_results, tasks_in_flight, url_results, with_throughput
 from captionmill.plans.cache import shared_cache
 from captionmill.plans.deadline import run_in_waves
+from captionmill.plans.run_log import RunLog, now
 from captionmill.sources import files
 from captionmill.sources.folders import write_text
 from captionmill.sources.results_csv import write_results_csv
@@ -48,24 +49,36 @@ def caption_url_list(
     output_dir: str,
     setup: BulkSetup,
     budget_hours: float | None = None,
+    log_dir: str | None = None,
 ) -> BulkRun:
     """Caption every line of a URL list, replacing ``results.csv`` and ``report.txt`` in ``output_dir``.
 
     Lookups see the cache as it stood at the start, so results do not depend on timing; the downloads are added to it
-    at the end. With ``budget_hours`` the list is worked through from its top, whatever is running at the deadline is
-    cancelled, and the lines without a result are ``pending``.
+    at the end. With ``budget_hours`` the list is worked through from its top in waves, whatever is running at the
+    deadline is cancelled, and the lines without a result are ``pending``. With ``log_dir`` each wave is added to the
+    task log there as it finishes, so that ``resume_captioning`` can go on after a run that was killed.
     """
     started = time.monotonic()
+    csv_path, report_path = f"{output_dir}/results.csv", f"{output_dir}/report.txt"
+    files.check_replaceable(spark, csv_path, "csv")
+    files.check_replaceable(spark, report_path, "txt")
     lines = read_url_list(spark, url_list)
-    files.check_replaceable(spark, f"{output_dir}/results.csv", "csv")
+    run_log = RunLog(spark, log_dir) if log_dir else None
     cache = shared_cache(spark, cache_dir)
     cached = cache.read()
     urls = first_per_key(lines, ["url"], ["place"], F.count("*").alias("lines"))
     routed = store(captioning.route_urls(urls, cached, setup.key_by), "routed-urls")
 
-    def process(part: DataFrame) -> tuple[DataFrame, DataFrame]:
-        downloads = store(captioning.download_misses(part, setup.web), "downloads")
-        return downloads, captioning.caption_routed(part, downloads, cached, setup)
+    def by_line(done: DataFrame, how: str) -> DataFrame:
+        return lookup_join(lines.select("url"), done.select(*RESULT_COLUMNS), "url", how)
+
+    def process(wave: DataFrame) -> tuple[DataFrame, DataFrame]:
+        submitted_at = now()
+        downloads = store(captioning.download_misses(wave, setup.web), "downloads")
+        done = captioning.caption_routed(wave, downloads, cached, setup)
+        if run_log:
+            run_log.add_tasks(by_line(done, "inner"), submitted_at, now())
+        return downloads, done
 
     if budget_hours is None:
         waves = [process(routed)]
@@ -73,14 +86,17 @@ def caption_url_list(
         waves = run_in_waves(routed, ["place"], process, started + budget_hours * 3600) or [process(routed.limit(0))]
     downloads, done = (reduce(DataFrame.unionByName, parts) for parts in zip(*waves))
 
-    results = lookup_join(lines.select("url"), done.select(*RESULT_COLUMNS), "url").fillna({"outcome": "pending"})
-    write_results_csv(results, f"{output_dir}/results.csv")
+    results = by_line(done, "left").fillna({"outcome": "pending"})
+    write_results_csv(results, csv_path)
     cache.append(captioning.new_cache_entries(downloads))
+    if run_log:
+        run_log.add_tasks(results.where(F.col("outcome") == "pending"), run_log.started_at, None)
+        run_log.close(budget_hours)
 
     timing = {"budget_hours": F.lit(budget_hours).cast("double"), "seconds": F.lit(time.monotonic() - started)}
     summary = with_throughput(_tally(routed, done).withColumns(timing))
     report = summary.select(closing_report()).first()[0]
-    write_text(spark.range(1, numPartitions=1).select(F.lit(report)), f"{output_dir}/report.txt")
+    write_text(spark.range(1, numPartitions=1).select(F.lit(report)), report_path)
     log.info("run finished\n%s", report)
     return BulkRun(results, summary, report)
 
@@ -118,8 +134,8 @@ def resume_captioning(
     undone = missing.where(F.col("result").isNull()).select("url")
     new = captioning.caption_distinct_urls(undone, cache, setup).select("url", "result", F.lit("new").alias("origin"))
     outcome = result_outcome(F.col("result"))
-    judged = {"outcome": outcome, "caption": F.when(outcome == "success", F.col("result"))}
-    table.append(logged.unionByName(new).withColumns(judged))
+    derived = {"outcome": outcome, "caption": F.when(outcome == "success", F.col("result"))}
+    table.append(logged.unionByName(new).withColumns(derived))
     return table.read()
 
 

@@ -24,7 +24,7 @@ Result = TypeVar("Result")
 FIRST_WAVE_ROWS_PER_CORE = 64
 LONGEST_WAVE_SECONDS = 3600.0
 
-_CANCEL_EVERY_SECONDS = 0.2
+_CHECK_EVERY_SECONDS = 0.2
 
 
 @contextmanager
@@ -33,10 +33,9 @@ def cancelled_at(spark: SparkSession, deadline: float) -> Iterator[None]:
     context, tag, over = spark.sparkContext, f"deadline-{uuid.uuid4().hex}", threading.Event()
 
     def cancel_when_due() -> None:
-        wait = min(deadline - time.monotonic(), threading.TIMEOUT_MAX)
-        while not over.wait(wait):
-            context.cancelJobsWithTag(tag)
-            wait = _CANCEL_EVERY_SECONDS
+        while not over.wait(_CHECK_EVERY_SECONDS):
+            if time.monotonic() >= deadline:
+                context.cancelJobsWithTag(tag)
 
     watchdog = threading.Thread(target=cancel_when_due, daemon=True)
     context.addJobTag(tag)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from captionmill.functions.reports import closing_report, gauge_line
 from captionmill.operators import runs as run_operators
-from captionmill.operators.grouping import lookup_join
 from captionmill.sources.folders import write_text
 from captionmill.sources.results_csv import read_unquoted_results
 from captionmill.sources.scratch import store
@@ -38,8 +37,8 @@ def import_unquoted_results(spark: SparkSession, folder: str, output_dir: str) -
     results = BatchTable(spark, f"{output_dir}/results", "run_id bigint, image_id string, caption string, file string")
     quarantine = BatchTable(spark, f"{output_dir}/quarantine", "run_id bigint, line string, file string")
     readable = F.col("caption").isNotNull() & F.col("run_id").isNotNull()
-    for table, rows in ((quarantine, lines.where(~readable)), (results, lines.where(readable))):
-        table.append(lookup_join(rows, table.read().select("file").distinct(), "file", "anti"))
+    quarantine.append_missing(lines.where(~readable), "file")
+    results.append_missing(lines.where(readable), "file")
     return results.read().drop("file")
 
 

@@ -33,7 +33,7 @@ def publish_pool(metadata: DataFrame, output: str, count: int = POOL_TARGET, str
     """Write the first ``count`` distinct URLs of ``metadata`` as a list at ``output``, unless one is there."""
     ordered = ordered_pool(metadata, strip_first)
     urls = first_n(ordered, count).withColumn("url", strip_text("url"))
-    wrote = write_url_list(urls, output)
+    wrote = write_url_list(urls, output, is_sorted=True)
     files.require(metadata.sparkSession, output, "URL list")
 
     loaded, non_blank = metadata.select(F.count("*"), F.count_if(~is_blank("url"))).first()

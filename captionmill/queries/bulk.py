@@ -13,6 +13,7 @@ from captionmill.plans import bulk
 from captionmill.plans.cache import import_worker_caches, shared_cache
 from captionmill.plans.url_pool import publish_pool
 from captionmill.queries.inputs import bulk_setup, current_cache
+from captionmill.queries.runs import run_summary
 from captionmill.sources.catalog import load_table
 from captionmill.sources.scratch import scratch_path
 
@@ -50,6 +51,13 @@ def rerun_with_warm_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally(1).unionByName(tally(2))
 
 
+def summarise_logged_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tally of a run over the pool, counted from the task log that the run itself keeps."""
+    root = scratch_path(spark, "run")
+    _prepare_run(spark, data_dir, root)(log_dir=f"{root}/log")
+    return run_summary(spark, f"{root}/log")
+
+
 def resume_caption_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result per URL after captioning only those for which the task log has none."""
     results = bulk.resume_captioning(

@@ -16,13 +16,13 @@ SELECT shard, count(*) AS n_urls, {tally("captioned", "failed", "pending", "untr
 
 HOST_AVAILABILITY = f"""
 WITH {TASKS},
-judged AS (
+marked AS (
     SELECT *, bool_and(outcome = 'url_unavailable') OVER (PARTITION BY url) AS dead
     FROM tasks WHERE outcome <> 'pending')
 SELECT {HOST} AS host, count(*) AS tasks, {tally("success", "url_unavailable", "other_error")},
     count(DISTINCT url) AS n_urls, count(DISTINCT url) FILTER (dead) AS dead_urls,
     url_unavailable / count(*) AS unavailable_share
-FROM judged GROUP BY host
+FROM marked GROUP BY host
 """
 
 ERROR_BREAKDOWN = f"""

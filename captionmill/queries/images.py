@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from captionmill.imaging.decoders import decode_with_pillow
+from captionmill.imaging.models import PretrainedModel
 from captionmill.operators import images
 from captionmill.queries.inputs import phrase_captioner
 from captionmill.sources.catalog import load_table
@@ -31,3 +33,10 @@ def generate_captions(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = load_table(spark, data_dir, "image_cache").select("cache_key", "instance", "content")
     captions = images.generate_captions(copies, phrase_captioner(spark, data_dir))
     return captions.select("cache_key", "instance", "phrase_id", "caption", "error_kind")
+
+
+def caption_with_pretrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same files captioned by the default pretrained model. Executors need the ``pretrained`` extra."""
+    copies = load_table(spark, data_dir, "image_cache").select("cache_key", "instance", "content")
+    captions = images.generate_captions(copies, images.Captioner(PretrainedModel(), decode_with_pillow))
+    return captions.select("cache_key", "instance", "caption", "error_kind")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from captionmill.operators import jobs
 from captionmill.plans.uploads import rebuild_job_store, record_job_audit
@@ -30,6 +31,14 @@ def answer_job_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.answer_polls(load_table(spark, data_dir, "job_events"))
 
 
+def lookup_polled_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each id whose results page was asked for, how often, and the job's present status if there is such a job."""
+    events = load_table(spark, data_dir, "job_events")
+    asked = jobs.polls(events).groupBy("job_id").agg(F.count("*").alias("polls"))
+    known = jobs.job_progress(events).select("job_id", "status")
+    return jobs.lookup_jobs(asked, known).select("job_id", "polls", "found", "status")
+
+
 def job_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of the jobs' submissions, failures, completions and page requests."""
     return record_job_audit(load_table(spark, data_dir, "job_events"), scratch_path(spark, "job-audit"))

@@ -58,6 +58,12 @@ counted AS (
 SELECT event_id, job_id, total > 0 AS found, completed, {_STATUS}, {_PROGRESS} FROM counted
 """
 
+LOOKUP_POLLED_JOBS = f"""
+WITH {JOB_STATE}
+SELECT job_id, count(*) AS polls, total IS NOT NULL AS found, {_STATUS}
+FROM polls LEFT JOIN jobs USING (job_id) GROUP BY job_id, total, completed
+"""
+
 JOB_AUDIT_LOG = f"""
 WITH {JOB_STATE}
 SELECT job_id, done_at AS ts, 'ERROR' AS level, 'task_failed' AS event, task_idx, filename
@@ -72,8 +78,9 @@ FROM polls p WHERE NOT EXISTS (SELECT 1 FROM jobs j WHERE j.job_id = p.job_id AN
 STALLED_JOB_TASKS = f"""
 WITH {JOB_STATE}
 SELECT job_id, task_idx, filename,
-    if(EXISTS (SELECT 1 FROM happenings h WHERE h.kind = 'cancelled' AND h.job_id = t.job_id AND h.task_idx = t.task_idx),
-        'cancelled', 'lost') AS reason,
+    CASE WHEN EXISTS (
+        SELECT 1 FROM happenings h WHERE h.kind = 'cancelled' AND h.job_id = t.job_id AND h.task_idx = t.task_idx
+    ) THEN 'cancelled' ELSE 'lost' END AS reason,
     last_progress_at
 FROM tasks t JOIN jobs USING (job_id) WHERE done_at IS NULL AND {IS_QUIET}
 """

@@ -9,7 +9,8 @@ _LINE = (
 )
 
 PARSE_METRIC_SCRAPES = rf"""
-WITH pages AS (SELECT DISTINCT scrape_id, instance, scraped_at, string_split(body, chr(10)) AS page FROM metric_scrapes),
+WITH pages AS (
+    SELECT DISTINCT scrape_id, instance, scraped_at, string_split(body, chr(10)) AS page FROM metric_scrapes),
 lines AS (SELECT * EXCLUDE (page), generate_subscripts(page, 1) AS line_no, unnest(page) AS line FROM pages),
 matched AS (
     SELECT *, regexp_extract(trim(line, ' ' || chr(9) || chr(13)), '{_LINE}', ['name', 'braces', 'number', 'ms']) AS m
@@ -53,7 +54,8 @@ ranges AS (
     FROM last_minute GROUP BY instance, mode, labels, step HAVING count(*) >= 2),
 rates AS (
     SELECT *, increase * (span
-        + least(if(head >= 1.1e0 * gap, gap / 2, head), if(increase > 0 AND opening >= 0, span * opening / increase, NULL))
+        + least(if(head >= 1.1e0 * gap, gap / 2, head),
+            if(increase > 0 AND opening >= 0, span * opening / increase, NULL))
         + if(tail >= 1.1e0 * gap, gap / 2, tail)) / span / 60 AS rate
     FROM ranges),
 memory_means AS (

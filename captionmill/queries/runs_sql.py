@@ -36,7 +36,8 @@ FROM ({RUN_THROUGHPUT}) JOIN caption_runs USING (run_id)
 RUN_PROGRESS_TICKS = f"""
 WITH {TASKS},
 lengths AS (
-    SELECT run_id, epoch_us(started_at) AS began, max(epoch_us(greatest(submitted_at, finished_at, started_at))) AS ended
+    SELECT run_id, epoch_us(started_at) AS began,
+        max(epoch_us(greatest(submitted_at, finished_at, started_at))) AS ended
     FROM caption_runs JOIN tasks USING (run_id) GROUP BY ALL),
 ticks AS (SELECT run_id, began, unnest(generate_series(1, (ended - began) // 30000000 + 1)) AS k FROM lengths),
 seen AS (

@@ -26,6 +26,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.adaptive.skewJoin.enabled": "true",
             # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # At the default of 4096 rows, one batch of photographs would take gigabytes.
+            "spark.sql.parquet.columnarReaderBatchSize": "512",
+            # Recording a Python call site for every column expression makes plans slow to build.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             **(settings or {}),
         }

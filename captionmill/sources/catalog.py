@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from captionmill.schemas import TABLES
 from captionmill.sources import files
@@ -15,7 +16,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet with the declared schema of the input table ``name``, which spares Spark a job to infer it."""
     files.require(spark, path, f"table {name}")
-    return spark.read.schema(TABLES[name]).parquet(files.literal(path))
+    schema = StructType.fromDDL(TABLES[name])
+    return spark.read.schema(schema).parquet(files.literal(path)).select(*schema.names)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -27,7 +27,6 @@ class Entry(NamedTuple):
 
     path: str
     name: str
-    size: int
     is_file: bool
 
 
@@ -53,11 +52,6 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found: {path}")
 
 
-def size(spark: SparkSession, path: str) -> int:
-    store, location = _hadoop(spark, path)
-    return store.getFileStatus(location).getLen()
-
-
 def literal(path: str) -> str:
     """Escape ``path`` for readers, which would otherwise treat brackets and stars as patterns."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -69,7 +63,7 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[En
     entries = []
     for status in store.globStatus(location) or []:
         path = status.getPath().toString()
-        entries.append(Entry(path, posixpath.basename(path), status.getLen(), status.isFile()))
+        entries.append(Entry(path, posixpath.basename(path), status.isFile()))
     return sorted(entries, key=lambda entry: entry.name)
 
 
@@ -117,6 +111,14 @@ class Draft(OwnFolder):
     def publish(self) -> None:
         rename(self.spark, self.path, self.target)
 
+    def supersede(self, extension: str) -> None:
+        """Publish in place of an earlier output, which is kept beside it as ``.earlier-<name>-<id>``."""
+        check_replaceable(self.spark, self.target, extension)
+        if exists(self.spark, self.target):
+            parent, name = posixpath.split(self.target.rstrip("/"))
+            rename(self.spark, self.target, posixpath.join(parent, f".earlier-{name}-{uuid.uuid4().hex}"))
+        self.publish()
+
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     store, location = _hadoop(spark, path)
@@ -128,10 +130,7 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
 
 
 def check_replaceable(spark: SparkSession, path: str, extension: str) -> None:
-    """Raise unless ``path`` is absent or holds nothing but an earlier Spark output of ``*.extension`` files.
-
-    Spark's overwrite mode clears the whole target, so a mistyped path must not get that far.
-    """
+    """Raise unless ``path`` is absent or holds nothing but an earlier Spark output of ``*.extension`` files."""
     store, location = _hadoop(spark, path)
     earlier_output = re.compile(rf"_SUCCESS|_temporary|\..*\.crc|part-.*\.{extension}")
     if store.isFile(location) or not all(earlier_output.fullmatch(entry.name) for entry in list_folder(spark, path)):

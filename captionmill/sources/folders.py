@@ -7,8 +7,9 @@ from contextlib import nullcontext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from captionmill.operators.grouping import use_all_cores
 from captionmill.operators.ordering import number_rows
-from captionmill.operators.python_stage import compute_columns, use_all_cores
+from captionmill.operators.python_stage import compute_columns
 from captionmill.sources import files
 
 UPLOAD_MANIFEST = "request_id bigint, part_no bigint, filename string, size bigint, stored_as string"
@@ -39,8 +40,9 @@ def read_metric_files(spark: SparkSession, folder: str, pattern: str = "*.prom")
 
 def write_text(lines: DataFrame, path: str) -> None:
     """Write a single text column as a folder of files that replaces an earlier one."""
-    files.check_replaceable(lines.sparkSession, path, "txt")
-    lines.write.mode("overwrite").text(path)
+    with files.Draft(lines.sparkSession, path) as draft:
+        lines.write.text(draft.path)
+        draft.supersede("txt")
 
 
 def _upload_path(spark: SparkSession, root: str) -> Column:

@@ -9,8 +9,8 @@ from captionmill.sources import files
 
 HEADER = ("ImageID", "Caption")
 
-# Finds the run in paths such as ``run-17.csv`` or ``run_id=17/part-00000.csv``; the last match counts.
-RUN_IN_PATH = r".*/run(?:_id=|[-_])(-?\d+)[./]"
+# Finds the run in paths such as ``run-17.csv`` or ``run_id=17/part-00000.csv``.
+RUN_IN_PATH = r"(?:^|/)run(?:_id=|[-_])(-?\d+)[./]"
 
 # RFC 4180 quoting. By default Spark escapes quotes with a backslash and trims values.
 _DIALECT = {
@@ -28,9 +28,10 @@ def write_results_csv(results: DataFrame, path: str) -> None:
 
     Failures are written like captions; only tasks without an image id are left out.
     """
-    files.check_replaceable(results.sparkSession, path, "csv")
     records = results.where(F.col("image_id").isNotNull()).select("image_id", "result").toDF(*HEADER)
-    records.write.mode("overwrite").options(**_DIALECT).csv(path)
+    with files.Draft(results.sparkSession, path) as draft:
+        records.write.options(**_DIALECT).csv(draft.path)
+        draft.supersede("csv")
 
 
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -44,15 +45,16 @@ def read_unquoted_results(spark: SparkSession, folder: str, run_in_path: str = R
     """Read result files that were written without quoting, as ``file, run_id, line, image_id, caption``.
 
     Captions were cleaned of commas but ids were not, so a line is split at its last comma. A line without one has a
-    null ``image_id`` and ``caption``. Header lines are skipped.
+    null ``image_id`` and ``caption``. Header lines are skipped. ``run_in_path`` is matched against a file's name
+    and that of its folder.
     """
     files.require(spark, folder, "folder of result files")
     lines = spark.read.option("recursiveFileLookup", True).text(files.literal(folder))
-    line = F.col("value")
+    line, folder_and_name = F.col("value"), F.substring_index("_metadata.file_path", "/", -2)
     caption = F.when(line.contains(","), F.substring_index(line, ",", -1))
     return lines.where(line != ",".join(HEADER)).select(
         F.col("_metadata.file_path").alias("file"),
-        F.regexp_extract("_metadata.file_path", run_in_path, 1).try_cast("bigint").alias("run_id"),
+        F.regexp_extract(folder_and_name, run_in_path, 1).try_cast("bigint").alias("run_id"),
         line.alias("line"),
         F.left(line, F.length(line) - F.length(caption) - 1).alias("image_id"),
         caption.alias("caption"),

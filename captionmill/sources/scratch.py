@@ -43,7 +43,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard the scratch tables made within the block, so that a long-running stream does not pile them up."""
+    """Discard the scratch tables made within the block when it ends. Frames that rest on them end with it."""
     with OwnFolder(spark, _current_folder(spark), "scope") as own:
         token = _scope.set(own.folder)
         try:

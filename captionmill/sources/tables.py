@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from captionmill.operators.grouping import first_per_key
+from captionmill.operators.grouping import first_per_key, lookup_join
 from captionmill.sources import files
 
 
@@ -74,7 +74,9 @@ class BatchTable:
 
     def append_missing(self, rows: DataFrame, identity: str) -> None:
         """Append the rows whose ``identity`` the table does not hold yet, so that a replay adds nothing."""
-        self.append(rows.join(self.history(), identity, "anti"))
+        if self.batches():
+            rows = lookup_join(rows, self.history().select(identity).distinct(), identity, "anti")
+        self.append(rows)
 
     def upsert_better(self, rows: DataFrame, order: Sequence[Column]) -> None:
         """Make each key's row the first by ``order`` of its current row and ``rows``. The current one wins a tie."""

@@ -9,16 +9,17 @@ from captionmill.functions.text import is_blank, strip_text
 from captionmill.sources import files
 
 
-def write_url_list(pool: DataFrame, path: str) -> bool:
-    """Write ``url`` in order of ``pos``, unless ``path`` exists. Returns whether it wrote.
+def write_url_list(pool: DataFrame, path: str, is_sorted: bool = False) -> bool:
+    """Write ``url`` in order of ``pos``, unless ``path`` exists, and return whether it did.
 
     The list gets its name only when it is complete, so an existing list is never the remains of a stopped job.
+    ``is_sorted`` saves a shuffle for a pool that comes straight from ``ordered_pool``.
     """
     spark = pool.sparkSession
     if files.exists(spark, path):
         return False
     with files.Draft(spark, path) as draft:
-        pool.orderBy("pos").select("url").write.text(draft.path)
+        (pool if is_sorted else pool.orderBy("pos")).select("url").write.text(draft.path)
         draft.publish()
     return True
 

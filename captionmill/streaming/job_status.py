@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import timedelta
+from itertools import chain
 from typing import NamedTuple
 
 import pandas as pd
@@ -24,7 +25,7 @@ _NO_SLOT = -2
 
 # ``amount`` is the number of tasks for a creation, and 1 or 0 for a failed or finished task.
 _CLAIM = ["slot", "micros", "event_id", "amount"]
-_STATE = "announced boolean, " + ", ".join(f"{name} array<bigint>" for name in _CLAIM)
+_STATE = "announced boolean, claims array<array<bigint>>"
 _CHANGE = "job_id string, micros bigint, total bigint, completed bigint, failed bigint, announce boolean"
 
 
@@ -50,15 +51,15 @@ def _earliest_claims(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _update_job(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (job_id,) = key
+    arrived = (claim.tolist() for batch in batches for claim in batch["claim"])
     if job_id is None:
-        yield pd.DataFrame([_Change(None, max(claims["micros"].max() for claims in batches))])
+        yield pd.DataFrame([_Change(None, max(micros for _, micros, _, _ in arrived))])
         return
 
-    announced, *held = state.get if state.exists else (False,)
-    slots = {slot: claim for slot, *claim in zip(*held)}
-    for claims in batches:
-        for slot, *claim in zip(*[claims[name].tolist() for name in _CLAIM]):
-            slots[slot] = min(claim, slots.get(slot, claim))
+    announced, held = state.get if state.exists else (False, [])
+    slots: dict[int, list[int]] = {}
+    for slot, *claim in chain(held, arrived):
+        slots[slot] = min(claim, slots.get(slot, claim))
 
     complete = False
     if _CREATION in slots:
@@ -68,7 +69,7 @@ def _update_job(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         failures = sum(failed for _, _, failed in results)
         last_progress = max([created_at, *[done_at for done_at, _, _ in results]])
         yield pd.DataFrame([_Change(job_id, last_progress, total, len(results), failures, complete and not announced)])
-    state.update((announced or complete, list(slots), *map(list, zip(*slots.values()))))
+    state.update((announced or complete, [[slot, *claim] for slot, claim in slots.items()]))
 
 
 class JobStatusStream(StreamJob):
@@ -94,6 +95,7 @@ class JobStatusStream(StreamJob):
         claims = source.select("job_id", slot, F.unix_micros("ts"), "event_id", amount).toDF("job_id", *_CLAIM)
         return (
             claims.mapInPandas(_earliest_claims, claims.schema.toNullable())
+            .select("job_id", F.array(*_CLAIM).alias("claim"))
             .groupBy("job_id")
             .applyInPandasWithState(_update_job, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout)
         )

@@ -37,11 +37,14 @@ class RunProgressStream(StreamJob):
         self.windows = self._table("windows", schema, keys=["run_id", "window_start"])
 
     def transform(self, source: DataFrame) -> DataFrame:
-        events = progress_events(with_outcome(source))
-        if self.lateness is not None:
-            events = events.withWatermark("ts", f"{self.lateness.total_seconds()} seconds")
+        tasks = with_outcome(source).select("task_id", "run_id", "submitted_at", "finished_at", "outcome")
+        if self.lateness is None:
+            events = progress_events(tasks.dropDuplicates(["task_id"]))
+        else:
+            watermark = f"{self.lateness.total_seconds()} seconds"
+            events = progress_events(tasks).withWatermark("ts", watermark).dropDuplicates()
         window = F.window("ts", f"{self.every.total_seconds()} seconds")
-        counts = events.dropDuplicates().groupBy("run_id", window).agg(*outcome_counts(PROGRESS_COUNTS))
+        counts = events.groupBy("run_id", window).agg(*outcome_counts(PROGRESS_COUNTS))
         return counts.select("run_id", F.col("window.start").alias("window_start"), *PROGRESS_COUNTS)
 
     def publish(self, rows: DataFrame, batch: int) -> None:

@@ -88,7 +88,8 @@ def _web_and_cache(rng: random.Random) -> tuple[list, list]:
         name = url.rpartition("/")[2]
         if attempt == 1 and name.endswith(".jpg") and rng.random() < 0.4:
             for machine in rng.sample(MACHINES, rng.randint(1, 3)):
-                cache[name, machine] = at(rng.randint(0, 1)), rng.choice([body, body, body and body[:30], _content(rng)])
+                stored_at = at(rng.randint(0, 1))
+                cache[name, machine] = stored_at, rng.choice([body, body, body and body[:30], _content(rng)])
     cache["orphan.jpg", "m1"] = at(0), _content(rng)
     return answers, [(*key, *value) for key, value in cache.items()]
 
@@ -98,7 +99,8 @@ def _metadata(rng: random.Random) -> list:
     for shard in [*SHARDS[:4], SHARDS[5], "unlisted.parquet"]:
         for row_no in [-(2**40), *rng.sample(range(200), 60), 2**50]:
             url = rng.choice([URLS[20], rng.choice(URLS), rng.choice([*URLS, "", "", ""])])
-            rows.append((shard, row_no, rng.choice([None] + [rng.choice(PADDING) + url + rng.choice(PADDING)] * 20), None))
+            padded = rng.choice(PADDING) + url + rng.choice(PADDING)
+            rows.append((shard, row_no, rng.choice([None] + [padded] * 20), None))
     return rows
 
 
@@ -155,7 +157,8 @@ def _metrics(rng: random.Random) -> tuple[list, list]:
             lines = rng.sample(ODD_METRIC_LINES, 3)
             for metric, job, cpu, mode, value in series:
                 value = rng.choice([float(value)] * 25 + [None, math.nan, math.inf])
-                samples.append((metric, machine, job, cpu, mode, at(now), value, at(now + rng.choice([1, 1, 300, 301]))))
+                received_at = at(now + rng.choice([1, 1, 300, 301]))
+                samples.append((metric, machine, job, cpu, mode, at(now), value, received_at))
                 labels = ", ".join(rng.sample([f'cpu="{cpu}"', f'mode="{mode}"'], 2))
                 stamp = rng.choice(["", "", f" {int(1000 * (NOON.timestamp() + now - 1))}"])
                 lines.append(f"{metric}{{{labels}}} {value}{stamp}")

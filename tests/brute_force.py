@@ -159,7 +159,8 @@ class Service:
             kind, result = "unavailable", "URL Unavailable"
         else:
             kind, result = ("caption", "ERROR_CAPTION_FAILED_") if caption is None else (None, caption)
-        return dict(url=url, id=stem or url, hit=hit, kind=kind, caption=caption, result=result, outcome=outcome_of(result))
+        outcome = outcome_of(result)
+        return dict(url=url, id=stem or url, hit=hit, kind=kind, caption=caption, result=result, outcome=outcome)
 
     def decode_images(self):
         for row in self.table("upload_files"):
@@ -195,6 +196,10 @@ class Service:
             tally = [outcomes[name] for name in ("success", "url_unavailable", "other_error")]
             yield pass_no, len(tasks), hits, with_id - hits, *tally, len(cache)
 
+    def summarise_logged_run(self):
+        outcomes = Counter(self.process(url, self.cache)["outcome"] for url in self.lines)
+        yield 1, len(self.lines), *[outcomes[name] for name in ("success", "url_unavailable", "other_error", "pending")]
+
     def resume_caption_run(self):
         logged = {task["url"]: task["result"] for task in self.finished_tasks if task["result"] is not None}
         for url in {row["url"].strip() for row in self.metadata}:

@@ -14,7 +14,6 @@ def spark():
         # Nothing may depend on the session's zone, so the tests run in one with an awkward offset.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.memory": "4g",
         # Lets the Python workers import the stand-ins in tests.fakes.
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),

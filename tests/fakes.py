@@ -18,6 +18,8 @@ import numpy as np
 from captionmill.imaging.models import Phrase
 from captionmill.sources.web import LiveWeb
 
+STUCK_SECONDS = 600
+
 
 def png_chunk(kind: bytes, body: bytes) -> bytes:
     return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
@@ -69,7 +71,7 @@ def calls_in(log: str | Path) -> Counter:
 
 @dataclass(frozen=True)
 class ShadeModel:
-    """Says how red a picture's first pixel is, and chokes on the shade 13."""
+    """Says how red a picture's first pixel is, chokes on the shade 13, and gets stuck on ``slow_shade``."""
 
     log: str | None = None
     slow_shade: int | None = None
@@ -82,7 +84,8 @@ class ShadeModel:
             if 13 in shades:
                 raise ArithmeticError
             if self.slow_shade in shades:
-                time.sleep(120)
+                _note(self.log, "stuck")
+                time.sleep(STUCK_SECONDS)
             for shade in shades:
                 _note(self.log, f"shade {shade}")
             return [Phrase(f" shade\n{shade} ") for shade in shades]

@@ -1,6 +1,7 @@
 import time
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -8,10 +9,12 @@ from captionmill.operators.captioning import BulkSetup, caption_urls
 from captionmill.operators.estimates import estimate_live_share
 from captionmill.operators.images import Captioner
 from captionmill.plans import bulk, cache, deadline
+from captionmill.queries.runs import cut_at_deadline, run_summary
+from captionmill.sources.catalog import load_table
 from captionmill.sources.results_csv import read_results_csv
 from tests.brute_force import sha256
 from tests.comparing import assert_rows, rows_of
-from tests.fakes import FakeSite, ShadeModel, solid
+from tests.fakes import STUCK_SECONDS, FakeSite, ShadeModel, calls_in, solid
 from tests.tables import at, frame, snapshot
 
 PAGES = {
@@ -23,7 +26,8 @@ PAGES = {
     "h/gone.jpg": [404],
     "h/back.jpg": [503, 503, solid(6)],
 }
-LINES = ["h/one.jpg", "h/3/twin.png", "h/2/twin.jpg", " h/one.jpg", "", "h/cached.jpg", "h/page.jpg", "h/gone.jpg", "h/"]
+GOOD_LINES = ["h/one.jpg", "h/3/twin.png", "h/2/twin.jpg", " h/one.jpg"]
+LINES = [*GOOD_LINES, "", "h/cached.jpg", "h/page.jpg", "h/gone.jpg", "h/"]
 
 
 @pytest.fixture
@@ -43,21 +47,24 @@ def setup(site, model) -> BulkSetup:
 
 @pytest.fixture
 def cache_dir(spark, tmp_path) -> str:
-    copies = frame(spark, "image_cache", [("cached.jpg", "m1", at(0), solid(99)), ("cached.jpg", "m2", at(1), solid(5))])
-    cache.import_worker_caches(copies, str(tmp_path / "cache"))
+    copies = [("cached.jpg", "m1", at(0), solid(99)), ("cached.jpg", "m2", at(1), solid(5))]
+    cache.import_worker_caches(frame(spark, "image_cache", copies), str(tmp_path / "cache"))
     return str(tmp_path / "cache")
 
 
 @pytest.fixture
 def run(spark, tmp_path, cache_dir):
     def run_list(setup: BulkSetup, lines: list[str] = LINES, **options) -> bulk.BulkRun:
-        (tmp_path / "list.txt").write_text("\n".join(lines))
-        return bulk.caption_url_list(spark, str(tmp_path / "list.txt"), cache_dir, str(tmp_path / "out"), setup, **options)
+        url_list = tmp_path / "list.txt"
+        url_list.write_text("\n".join(lines))
+        return bulk.caption_url_list(spark, str(url_list), cache_dir, str(tmp_path / "out"), setup, **options)
 
     return run_list
 
 
-def test_all_outputs_come_from_one_pass_and_the_next_run_uses_the_cache(spark, run, setup, site, model, cache_dir, tmp_path):
+def test_all_outputs_come_from_one_pass_and_the_next_run_uses_the_cache(
+    spark, run, setup, site, model, cache_dir, tmp_path
+):
     first = run(setup)
     records = [
         *[("one", "shade 1")] * 2,
@@ -107,14 +114,32 @@ def test_without_any_time_everything_is_pending(run, setup, site):
     assert rows_of(stopped.results, "outcome") == [("pending",)] * 8 and not site.requests()
 
 
+def test_logged_runs_can_be_reported_on_and_resumed(spark, run, setup, site, cache_dir, tmp_path):
+    log_dir = str(tmp_path / "log")
+    run(setup, budget_hours=0, log_dir=log_dir)
+    run(setup, GOOD_LINES, log_dir=log_dir)
+    assert rows_of(run_summary(spark, log_dir)) == [(1, 8, 0, 0, 0, 8), (2, 4, 4, 0, 0, 0)]
+    assert cut_at_deadline(spark, log_dir).where("outcome = 'success'").count() == 4
+
+    wanted, log = frame(spark, "url string", [(line,) for line in LINES]), load_table(spark, log_dir, "task_log")
+    table = bulk.resume_captioning(wanted, log, cache.shared_cache(spark, cache_dir).read(), str(tmp_path / "t"), setup)
+    assert rows_of(table.groupBy("origin").count()) == [("log", 3), ("new", 4)]
+    assert set(site.requests().values()) == {1}
+
+
 def test_the_deadline_cancels_the_running_wave_and_keeps_the_earlier_ones(spark, run, tmp_path, monkeypatch):
     monkeypatch.setattr(deadline, "FIRST_WAVE_ROWS_PER_CORE", 1)
     first_wave = spark.sparkContext.defaultParallelism
     pages = {f"h/{99 - n}.jpg": [solid(1 if n < first_wave else 2)] for n in range(first_wave + 3)}
-    stuck_later = BulkSetup(FakeSite(pages, str(tmp_path / "requests")).web(), Captioner(ShadeModel(slow_shade=2)))
-    started = time.monotonic()
-    stopped = run(stuck_later, list(pages), budget_hours=20 / 3600)
-    assert time.monotonic() - started < 60
+    model = ShadeModel(str(tmp_path / "model-calls"), slow_shade=2)
+
+    def two_hours_pass_once_the_model_is_stuck() -> float:
+        return time.monotonic() + (7200 if calls_in(model.log)["stuck"] else 0)
+
+    monkeypatch.setattr(deadline, "time", SimpleNamespace(monotonic=two_hours_pass_once_the_model_is_stuck))
+    setup, started = BulkSetup(FakeSite(pages, str(tmp_path / "requests")).web(), Captioner(model)), time.monotonic()
+    stopped = run(setup, list(pages), budget_hours=1)
+    assert time.monotonic() - started < STUCK_SECONDS / 2
     outcomes = ["success"] * first_wave + ["pending"] * 3
     assert_rows(stopped.results.select("url", "outcome"), zip(pages, outcomes))
     assert "Tasks Pending at End (Not Processed): 3" in stopped.report
@@ -191,7 +216,8 @@ def test_consolidation_stores_intact_copies_and_lists_the_others(spark, tmp_path
     copies = [("a.jpg", "m1", at(0), solid(1)), ("a.jpg", "m2", at(9), solid(2)[:-3]), ("b.jpg", "m1", at(0), None)]
     cache.consolidate_worker_caches(frame(spark, "image_cache", copies), str(tmp_path / "cache"), str(tmp_path / "bad"))
     assert rows_of(cache.shared_cache(spark, str(tmp_path / "cache")).read()) == [("a.jpg", None, solid(1))]
-    assert rows_of(spark.read.parquet(str(tmp_path / "bad"))) == [("a.jpg", "m2", "undecodable"), ("b.jpg", "m1", "empty_data")]
+    damaged = spark.read.parquet(str(tmp_path / "bad"))
+    assert rows_of(damaged) == [("a.jpg", "m2", "undecodable"), ("b.jpg", "m1", "empty_data")]
 
 
 def test_rekeying_copies_the_bytes_and_leaves_the_old_cache(spark, cache_dir, tmp_path):

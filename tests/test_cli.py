@@ -18,7 +18,8 @@ FILES = "--files {data}/upload_files.parquet"
 def run(spark, awkward_dir, tmp_path):
     write_parquet(tmp_path / "shards" / "a.parquet", "link string", [(url,) for url in URLS])
     write_parquet(tmp_path / "manifest.parquet", "filename string, url string", [("a.parquet", "not needed")])
-    for name, content in {"lists/a.txt": "\n".join(URLS).encode(), "old/run-1.csv": b"a,b", "pics/a.png": solid(1)}.items():
+    loose_files = {"lists/a.txt": "\n".join(URLS).encode(), "old/run-1.csv": b"a,b", "pics/a.png": solid(1)}
+    for name, content in loose_files.items():
         (tmp_path / name).parent.mkdir()
         (tmp_path / name).write_bytes(content)
     for table in ("upload_requests", "task_log"):

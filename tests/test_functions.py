@@ -113,10 +113,10 @@ def test_outcomes_and_display_states(apply):
 
 
 def test_bulk_labels_can_be_read_back(apply):
-    parsed = apply(
-        lambda kind: labels.parse_failure(labels.failure_label(kind, F.lit("X"), labels.BULK_LABELS)), labels.BULK_LABELS
-    )
-    assert parsed == {
+    def spell_and_parse(kind):
+        return labels.parse_failure(labels.failure_label(kind, F.lit("X"), labels.BULK_LABELS))
+
+    assert apply(spell_and_parse, labels.BULK_LABELS) == {
         kind: {"error_kind": kind, "detail": "X" if "%s" in label else ""} for kind, label in labels.BULK_LABELS.items()
     }
 
@@ -134,5 +134,7 @@ def test_integer_division_is_exact_for_all_longs(apply):
 
 def test_periods_are_aligned_to_the_epoch_whatever_the_zone(apply):
     times, hour = [at(0), at(0.000001), at(3599)], timedelta(hours=1)
-    assert list(apply(lambda ts: clock.period_start(ts, hour), times, "timestamp").values()) == [at(0)] * 3
-    assert list(apply(lambda ts: clock.period_end(ts, hour), times, "timestamp").values()) == [at(0), at(3600), at(3600)]
+    starts = apply(lambda ts: clock.period_start(ts, hour), times, "timestamp")
+    ends = apply(lambda ts: clock.period_end(ts, hour), times, "timestamp")
+    assert list(starts.values()) == [at(0)] * 3
+    assert list(ends.values()) == [at(0), at(3600), at(3600)]

@@ -34,12 +34,13 @@ def test_salted_join_spreads_a_key_that_holds_most_rows(spark, no_broadcasts):
     assert sum(sizes) == 8000 and max(sizes) < 3000
 
 
-def test_only_a_lookup_of_known_small_size_is_joined_without_salt(spark, tmp_path):
-    write_parquet(tmp_path / "small 1%.parquet", "key bigint", [(1,)])
-    small, unknown = spark.read.parquet(str(tmp_path)), spark.range(5).toDF("key")
-    assert reads_at_most(small, 10_000) and not reads_at_most(small, 10) and not reads_at_most(unknown, 10_000)
-    assert lookup_join(unknown, small, "key").sameSemantics(unknown.join(small, "key", "left"))
-    assert not lookup_join(small, unknown, "key").sameSemantics(small.join(unknown, "key", "left"))
+def test_only_a_join_with_a_side_of_known_small_size_goes_without_salt(spark, tmp_path):
+    write_parquet(tmp_path / "small.parquet", "key bigint", [(1,)])
+    small, large = spark.read.parquet(str(tmp_path)), spark.range(10**9).toDF("key")
+    unknown = spark.sparkContext.parallelize([(1,)]).toDF("key bigint")
+    assert reads_at_most(small, 10_000) and not reads_at_most(small, 10) and not reads_at_most(unknown, 10**15)
+    assert lookup_join(large, small, "key").sameSemantics(large.join(small, "key", "left"))
+    assert not lookup_join(large, unknown, "key").sameSemantics(large.join(unknown, "key", "left"))
 
 
 def test_number_rows_counts_across_partitions(spark):
@@ -62,7 +63,8 @@ def test_running_totals_do_not_depend_on_the_blocks(spark, block_width):
     rng = random.Random(block_width)
     rows = [(rng.choice("aaab"), rng.randint(0, 60), rng.randint(-3, 5)) for _ in range(200)]
     block = F.floor(F.col("at") / block_width)
-    totals = running_totals(frame(spark, "key string, at int, n int", rows), ["key"], ["at"], block, {"sum": F.col("n")})
+    amounts = frame(spark, "key string, at int, n int", rows)
+    totals = running_totals(amounts, ["key"], ["at"], block, {"sum": F.col("n")})
     assert_rows(totals, [(key, at, n, sum(m for k, t, m in rows if k == key and t <= at)) for key, at, n in rows])
 
 
@@ -73,8 +75,8 @@ def test_streaks_do_not_depend_on_the_blocks(spark, block_width):
     expected = []
     for (key, value), members in groupby(rows, lambda row: (row[0], row[2])):
         times = [at for _, at, _ in members]
-        expected.append((key, value, len(times), times[0], times[-1], times[-1] + 1 if times[-1] < 149 else None))
+        expected.append((key, value, len(times), times[-1], times[-1] + 1 if times[-1] < 149 else None))
     block = F.floor(F.col("at") / block_width)
     found = streaks(frame(spark, "key string, at int, value string", rows), ["key"], ["at"], block, "value")
-    ends = [F.col(end)["at"].alias(end) for end in ("first", "last", "next")]
+    ends = [F.col(end)["at"].alias(end) for end in ("last", "next")]
     assert_rows(found.select("key", "value", "length", *ends), expected)

@@ -35,7 +35,8 @@ def test_png_round_trip(data, colour_type, filters):
     if colour_type == 3:
         encoded, expected = encode_png(samples, 3, filters, PALETTE.tobytes()), PALETTE[samples[..., 0]]
     else:
-        encoded, expected = encode_png(samples, colour_type, filters), samples[..., [0, 1, 2] if colour_type & 2 else [0] * 3]
+        channels = [0, 1, 2] if colour_type in (2, 6) else [0, 0, 0]
+        encoded, expected = encode_png(samples, colour_type, filters), samples[..., channels]
     assert np.array_equal(decode_png(encoded), expected)
 
 
@@ -79,7 +80,10 @@ def test_tensors_equal_a_pixel_by_pixel_resize(shape):
 def test_whole_tensors_arrive_as_a_column(spark):
     spec = TensorSpec(2, (0, 0, 0), (1, 1, 1))
     rows = images.preprocess_images(frame(spark, "id int, content binary", [(1, solid(255)), (2, b"?")]), spec)
-    assert rows_of(rows, "id", "error_kind", "pixel_values") == [(1, None, [1.0] * 4 + [0.0] * 8), (2, "undecodable", None)]
+    assert rows_of(rows, "id", "error_kind", "pixel_values") == [
+        (1, None, [1.0] * 4 + [0.0] * 8),
+        (2, "undecodable", None),
+    ]
 
 
 def test_a_folder_of_files_is_decoded_by_content_not_by_name(spark, tmp_path):
@@ -102,9 +106,10 @@ def test_the_decoder_can_be_replaced(spark):
 
 
 def test_a_picture_that_breaks_the_model_fails_alone(spark):
-    pictures = frame(spark, "id int, content binary", [(1, solid(1)), (2, solid(13)), (3, solid(3)), (4, None), (5, b"?")])
-    captions = images.generate_captions(pictures.coalesce(1), Captioner(ShadeModel()), empty_kind="empty_data")
-    assert rows_of(captions, "id", "caption", "error_kind", "error_detail") == [
+    contents = [(1, solid(1)), (2, solid(13)), (3, solid(3)), (4, None), (5, b"?")]
+    pictures = frame(spark, "id int, content binary", contents * 100)
+    captions = images.generate_captions(pictures, Captioner(ShadeModel()), empty_kind="empty_data")
+    assert rows_of(captions.distinct(), "id", "caption", "error_kind", "error_detail") == [
         (1, "shade 1", None, None),
         (2, None, "caption", "ArithmeticError"),
         (3, "shade 3", None, None),

@@ -67,4 +67,5 @@ def test_the_dashboard_stores_samples_quarantine_and_panels(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "lines" / "kind=sample")), "line_no") == [(2,), (5,), (6,)]
     quarantine = spark.read.parquet(str(tmp_path / "lines" / "kind=quarantine"))
     assert rows_of(quarantine, "scrape_id", "line_no", "line") == [(7, 3, "<h1>Busy</h1>")]
-    assert_rows(spark.read.parquet(str(tmp_path / "panels")), [("ram", "m", at(t), 87.5, "red") for t in range(0, 300, 15)])
+    panels = spark.read.parquet(str(tmp_path / "panels"))
+    assert_rows(panels, [("ram", "m", at(t), 87.5, "red") for t in range(0, 300, 15)])

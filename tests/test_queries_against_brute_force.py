@@ -25,6 +25,7 @@ service_of = functools.cache(brute_force.Service)
         images.generate_captions,
         cache.consolidate_worker_caches,
         bulk.rerun_with_warm_cache,
+        bulk.summarise_logged_run,
         bulk.resume_caption_run,
         bulk.retry_unavailable_urls,
         uploads.safe_filenames,
@@ -112,7 +113,8 @@ def test_untried_urls_that_fail_get_higher_scores(spark, data_root, scale, least
     service = service_of(str(data_root / scale))
     untried = {row["url"].strip() for row in service.metadata} - {task["url"] for task in service.table("task_log")}
     scored = rows_of(diagnostics.predict_url_availability(spark, service.data_dir))
-    assert sorted((url, fails) for url, _, fails in scored) == sorted((u, (u, 1) not in service.bodies) for u in untried)
+    expected = sorted((url, (url, 1) not in service.bodies) for url in untried)
+    assert sorted((url, fails) for url, _, fails in scored) == expected
 
     _, chances, fails = map(pd.Series, zip(*scored))
     assert chances.between(0, 1).all()

@@ -19,7 +19,8 @@ RUNS = [(1, at(0), at(270), 0.125), (2, at(500), None, 24.0)]
 
 def test_closing_reports(spark, tmp_path):
     results.write_run_reports(frame(spark, "task_log", LOG), frame(spark, "caption_runs", RUNS), str(tmp_path / "out"))
-    first, second = "".join(part.read_text() for part in sorted((tmp_path / "out").glob("part-*"))).strip().split("\n\n")
+    text = "".join(part.read_text() for part in sorted((tmp_path / "out").glob("part-*")))
+    first, second = text.strip().split("\n\n")
     assert first.splitlines() == [
         "Run 1",
         "Requested Duration: 0.12 hours (450 s)",
@@ -62,8 +63,8 @@ def test_loads_can_come_in_any_order_and_be_replayed(spark, tmp_path):
         before = snapshot(table_dir)
         results.merge_run_results(frame(spark, "task_log", loads[0]), str(table_dir))
         assert snapshot(table_dir) == before
-        merged = results.caption_table(spark, str(table_dir)).read()
-        assert rows_of(merged, "url", "task_id", "outcome") == [("h/a.jpg", 1, "success"), ("h/b.jpg", 5, "other_error")]
+        merged = results.caption_table(spark, str(table_dir)).read().select("url", "task_id", "outcome")
+        assert rows_of(merged) == [("h/a.jpg", 1, "success"), ("h/b.jpg", 5, "other_error")]
 
 
 def test_unquoted_files_are_split_at_the_last_comma_and_loaded_once(spark, tmp_path):

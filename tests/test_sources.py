@@ -21,7 +21,13 @@ ANSWER = ("url", "attempts", "http_status", "error_kind", "content")
 
 
 def test_live_failures_are_values_and_each_url_is_requested_once(spark, tmp_path):
-    pages = {"ok": [b"within {timeout}"], "empty": [b""], "gone": [404], "slow": [requests.Timeout()], "bug": [KeyError()]}
+    pages = {
+        "ok": [b"within {timeout}"],
+        "empty": [b""],
+        "gone": [404],
+        "slow": [requests.Timeout()],
+        "bug": [KeyError()],
+    }
     site = FakeSite(pages, str(tmp_path / "calls"))
     answers = site.web().fetch(frame(spark, "url string", [(url,) for url in pages]))
     assert rows_of(answers, *ANSWER) == [
@@ -40,7 +46,8 @@ def test_the_default_client_turns_a_malformed_url_into_a_value(spark):
 
 
 def test_live_and_recorded_web_retry_alike(spark, tmp_path):
-    site = FakeSite({"late": [503, ConnectionError(), b"abc", b"later"], "too late": [500] * 3 + [b"x"]}, str(tmp_path / "calls"))
+    pages = {"late": [503, ConnectionError(), b"abc", b"later"], "too late": [500] * 3 + [b"x"]}
+    site = FakeSite(pages, str(tmp_path / "calls"))
     recorded = [("late", 1, 503, 1, None, b"?"), ("late", 3, 200, 1, None, b"abc"), ("late", 4, 200, 1, None, b"later")]
     recorded += [("too late", n, 500 if n < 4 else 200, 1, None, b"x") for n in range(1, 5)]
     wanted = frame(spark, "url string", [("late",), ("too late",), ("unknown",)])
@@ -53,7 +60,8 @@ def test_live_and_recorded_web_retry_alike(spark, tmp_path):
 
 
 def test_recorded_answers_obey_the_timeout(spark):
-    web = RecordedWeb(frame(spark, "web_responses", [("a", 1, 200, 500, None, None), ("b", 1, 404, 501, None, b"x")]), 0.5)
+    recorded = [("a", 1, 200, 500, None, None), ("b", 1, 404, 501, None, b"x")]
+    web = RecordedWeb(frame(spark, "web_responses", recorded), timeout_seconds=0.5)
     answers = web.fetch(frame(spark, "url string", [("a",), ("b",)]))
     assert rows_of(answers, *ANSWER) == [("a", 1, 200, None, b""), ("b", 1, None, "unavailable", None)]
 
@@ -76,6 +84,7 @@ def test_results_survive_the_csv_for_spark_and_for_other_readers(spark, tmp_path
     results_csv.write_results_csv(frame(spark, schema, [*records, (None, "no id")]), str(path))
 
     assert_rows(results_csv.read_results_csv(spark, str(path)), records)
+    assert len(list(tmp_path.glob(".earlier-results.csv-*"))) == 1
     read_by_python = []
     for part in path.glob("part-*"):
         with part.open(newline="", encoding="utf-8") as text:
@@ -152,7 +161,7 @@ class TestBatchTable:
         table.append(frame(spark, self.SCHEMA, [("a", 1)]))
         before = snapshot(tmp_path)
         with pytest.raises(Exception, match="power cut"):
-            table.append(spark.range(1, numPartitions=1).select(F.raise_error(F.lit("power cut")).cast("string").alias("key")))
+            table.append(spark.range(1, numPartitions=1).selectExpr("string(raise_error('power cut')) AS key"))
         assert snapshot(tmp_path) == before and rows_of(table.read()) == [("a", 1)]
 
     def test_an_upsert_writes_only_what_it_improves(self, spark, table):
@@ -173,7 +182,8 @@ def test_a_scratch_scope_discards_only_what_was_made_inside_it(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.scratch_root(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     assert os.path.isdir(scratch.scratch_root(session("local[2]", {})))

@@ -24,7 +24,7 @@ from captionmill.streaming.pool import UrlPoolStream
 from captionmill.streaming.progress import RunProgressStream
 from tests.brute_force import Service
 from tests.comparing import assert_rows, rows_of
-from tests.fakes import FakeSite, ShadeModel, solid
+from tests.fakes import STUCK_SECONDS, FakeSite, ShadeModel, solid
 from tests.tables import at, frame, write_parquet
 
 
@@ -91,9 +91,10 @@ def test_a_published_batch_is_neither_downloaded_nor_captioned_again(spark, tmp_
 
 def test_the_time_budget_stops_a_batch_and_the_next_run_takes_it_up(spark, tmp_path):
     job, source, site = list_job(spark, tmp_path, ShadeModel(slow_shade=2))
+    crash_after_publishing(job, source, 0)
     started = time.monotonic()
-    assert rows_of(job.run(source, budget=timedelta(seconds=15)), "caption") == [("shade 1",)]
-    assert time.monotonic() - started < 60
+    assert rows_of(job.run(source, budget=timedelta(seconds=5)), "caption") == [("shade 1",)]
+    assert time.monotonic() - started < STUCK_SECONDS / 2
     job.setup = BulkSetup(site.web(), Captioner(ShadeModel()))
     assert rows_of(job.run(source), "caption") == [("shade 1",), ("shade 2",)]
 
@@ -128,7 +129,8 @@ def test_run_progress(spark, awkward_dir, feed, root):
 def test_a_watermark_trades_very_late_rows_for_bounded_state(spark, root, tmp_path):
     job = RunProgressStream(spark, root, lateness=timedelta(minutes=1))
     for task_id, second in enumerate([3600, 3590, 0]):
-        write_parquet(tmp_path / "in" / f"{task_id}.parquet", "task_log", [(task_id, 1, "u", "m", at(second), None, None)])
+        task = (task_id, 1, "u", "m", at(second), None, None)
+        write_parquet(tmp_path / "in" / f"{task_id}.parquet", "task_log", [task])
         windows = job.run(watch_table(spark, str(tmp_path / "in"), "task_log"))
     assert_rows(windows.select("window_start", "submitted"), [(at(3570), 1), (at(3600), 1)])
 

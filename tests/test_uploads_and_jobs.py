@@ -91,8 +91,9 @@ def job_events(job_id: str, total: int, done: int, kind: str = "finished") -> li
 
 
 def test_progress_is_truncated_and_failures_count_as_done(spark):
-    events = job_events("a", 3, 2) + job_events("b", 50, 29) + job_events("c", 100, 29) + job_events("d", 2, 2, "failed")
-    assert rows_of(jobs.job_progress(frame(spark, "job_events", events)), "job_id", "progress", "status", "seconds") == [
+    events = job_events("a", 3, 2) + job_events("b", 50, 29) + job_events("c", 100, 29)
+    progress = jobs.job_progress(frame(spark, "job_events", events + job_events("d", 2, 2, "failed")))
+    assert rows_of(progress, "job_id", "progress", "status", "seconds") == [
         ("a", 66, "processing", None),
         ("b", 57, "processing", None),
         ("c", 28, "processing", None),

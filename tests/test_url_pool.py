@@ -31,7 +31,9 @@ def shard_folder(tmp_path) -> Path:
     ("count", "strip_first", "lines", "n_unique"),
     [(3, False, "baa", 4), (9, False, "baac", 4), (3, True, "bac", 3), (0, False, "", 4)],
 )
-def test_the_list_holds_the_first_distinct_urls(spark, shard_folder, tmp_path, caplog, count, strip_first, lines, n_unique):
+def test_the_list_holds_the_first_distinct_urls(
+    spark, shard_folder, tmp_path, caplog, count, strip_first, lines, n_unique
+):
     with caplog.at_level(logging.WARNING):
         made = build_url_pool(spark, str(shard_folder), str(tmp_path / "list"), count, strip_first=strip_first)
     assert lines_of(tmp_path / "list") == list(lines)
@@ -73,7 +75,8 @@ class TestStaging:
         write_shard(tmp_path / "shards" / "present.parquet", ["p1", "p2"])
         write_shard(tmp_path / "shards" / "unlisted.parquet", ["u1"])
         broken_off = [body[:20], ConnectionResetError()]
-        return FakeSite({"flaky": [503, broken_off, [body[:20], body[20:]]], "torn": [broken_off]}, str(tmp_path / "calls"))
+        pages = {"flaky": [503, broken_off, [body[:20], body[20:]]], "torn": [broken_off]}
+        return FakeSite(pages, str(tmp_path / "calls"))
 
     @pytest.fixture
     def manifest(self, spark):

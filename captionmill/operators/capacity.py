@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from captionmill.functions.clock import MINUTE, ceil_div, floor_div, micros, period_end, period_number
@@ -49,29 +49,31 @@ def run_utilisation(runs: DataFrame, task_log: DataFrame, samples: DataFrame) ->
     machines = tasks.groupBy("run_id", "instance").agg(
         F.count_if("ok").alias("success"), F.max("finished_at").alias("finished_at")
     )
-    tallies = machines.groupBy("run_id").agg(
-        F.sum("success").alias("success"), F.count("instance").alias("machines"), F.max("finished_at").alias("last")
-    )
-    periods = runs.join(tallies, "run_id", "left").withColumn("ended_at", F.coalesce("ended_at", "last"))
+    ended_at = F.coalesce("ended_at", F.max("finished_at").over(Window.partitionBy("run_id")))
+    stints = runs.join(machines, "run_id", "left").withColumn("ended_at", ended_at)
 
     watched = samples.groupBy("instance").agg(F.min("ts").alias("since"), (F.max("ts") + LOOKBACK).alias("until"))
-    stints = machines.select("run_id", "instance").join(periods.where(F.col("ended_at").isNotNull()), "run_id")
     begin = ceil_div(F.unix_micros(F.greatest("started_at", "since")), micros(STEP))
     end = period_number(F.least("ended_at", "until"), STEP) + 1
-    wanted = lookup_join(stints, watched, "instance", "inner").select(
-        "run_id", "instance", F.inline(_cells_covering(begin, end))
+    overlaps = lookup_join(stints, watched, "instance").withColumns(
+        {"begin": begin, "end": F.when(F.isnotnull("ended_at") & F.isnotnull("until"), end).otherwise(begin)}
+    )
+    wanted = overlaps.select(
+        "run_id", "instance", "success", F.inline_outer(_cells_covering(F.col("begin"), F.col("end")))
+    )
+    sums = [F.sum("cpu_sum").alias("cpu_sum"), F.sum("cpu_steps").alias("cpu_steps"), F.max("ram_peak").alias("ram")]
+    per_machine = (
+        wanted.join(_usage_cells(samples), ["instance", "width", "start"], "left")
+        .groupBy("run_id", "instance", "success")
+        .agg(*sums)
     )
-    usage = (
-        wanted.join(_usage_cells(samples), ["instance", "width", "start"])
-        .groupBy("run_id")
-        .agg(
-            F.count_distinct("instance").alias("monitored"),
-            F.try_divide(F.sum("cpu_sum"), F.sum("cpu_steps")).alias("mean_cpu_pct"),
-            F.max("ram_peak").alias("peak_ram_pct"),
-        )
+    return per_machine.groupBy("run_id").agg(
+        F.zeroifnull(F.sum("success")).alias("success"),
+        F.count("instance").alias("machines"),
+        F.count("cpu_steps").alias("monitored"),
+        F.try_divide(F.sum("cpu_sum"), F.sum("cpu_steps")).alias("mean_cpu_pct"),
+        F.max("ram").alias("peak_ram_pct"),
     )
-    counts = [F.zeroifnull(name).alias(name) for name in ("success", "machines", "monitored")]
-    return periods.join(usage, "run_id", "left").select("run_id", *counts, "mean_cpu_pct", "peak_ram_pct")
 
 
 def machine_capacity(task_log: DataFrame, samples: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from captionmill.functions.labels import BULK_LABELS, result_label, result_outcome
 from captionmill.functions.text import strip_text
 from captionmill.functions.urls import KEY_BY_ID
-from captionmill.operators.grouping import first_per_key, lookup_join
+from captionmill.operators.grouping import first_per_key, lookup_join, pictures_with_keys
 from captionmill.operators.images import Captioner, generate_captions
 from captionmill.operators.pool import validate_url_tasks
 from captionmill.sources.scratch import store
@@ -47,9 +47,10 @@ def route_urls(urls: DataFrame, cache: DataFrame, key_by: str = KEY_BY_ID) -> Da
         cache.select("cache_key", F.lit(True).alias("cached"))
     )
     keys = mentions.groupBy("cache_key").agg(
-        F.bool_or("cached").alias("cache_hit"), (F.count_if(~F.col("cached")) > 1).alias("shares_key")
+        F.bool_or("cached").alias("cache_hit"), F.count_if(~F.col("cached")).alias("n_urls")
     )
-    notable = keys.where(F.col("cache_hit") | F.col("shares_key"))
+    wanted = keys.where(F.col("n_urls") > 0).withColumn("shares_key", F.col("n_urls") > 1).drop("n_urls")
+    notable = wanted.where(F.col("cache_hit") | F.col("shares_key"))
     return lookup_join(tasks, notable, "cache_key").fillna({"cache_hit": False, "shares_key": False})
 
 
@@ -83,7 +84,7 @@ def caption_downloads(downloads: DataFrame, captioner: Captioner) -> DataFrame:
 def caption_routed(routed: DataFrame, downloads: DataFrame, cache: DataFrame, setup: BulkSetup) -> DataFrame:
     """Give every routed URL its ``caption``, ``result`` and ``outcome``, whatever fails. The result is stored."""
     hits = routed.where("cache_hit").drop("error_kind")
-    wanted = cache.select("cache_key", "content").join(hits.select("cache_key").distinct(), "cache_key", "semi")
+    wanted = pictures_with_keys(cache.select("cache_key", "content"), hits.select("cache_key").distinct())
     from_cache = lookup_join(hits, generate_captions(wanted, setup.captioner), "cache_key")
     from_web = caption_downloads(downloads, setup.captioner)
     refused = routed.where(F.col("error_kind").isNotNull())

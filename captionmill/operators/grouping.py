@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 # Spark's default limit for broadcasting a table.
 SMALL_TABLE_BYTES = 10 * 1024 * 1024
+KEY_LIST_BYTES = 256 * 1024 * 1024
 
+_HASH_ENTRY_BYTES = 96
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
@@ -25,9 +27,10 @@ def first_per_key(
     ranks = [rank if isinstance(rank, str) else rank.alias(f"_rank{n}") for n, rank in enumerate(order)]
     first = F.min(F.struct(*ranks, *[name for name in others if name not in named])).alias("_first")
     # Spark sorts to aggregate structs and compares eight leading bytes first. Those are the same for all URLs,
-    # whereas a leading hash settles nearly every comparison.
-    grouped = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(first, *aggregates)
-    extras = grouped.columns[len(keys) + 2 :]
+    # whereas a leading hash settles nearly every comparison. Other keys keep a partitioning that joins can reuse.
+    leading = [F.xxhash64("url").alias("_hash")] if "url" in keys else []
+    grouped = rows.groupBy(*leading, *keys).agg(first, *aggregates)
+    extras = grouped.columns[grouped.columns.index("_first") + 1 :]
     return grouped.select(*keys, *[f"_first.{name}" for name in others], *extras)
 
 
@@ -43,14 +46,28 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if reads_at_most(rows, cores * _ROW_GROUP_BYTES) else rows
 
 
+def _may_broadcast(rows: DataFrame) -> bool:
+    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def pictures_with_keys(pictures: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that match one of the distinct ``keys`` in all of its columns.
+
+    Sparing the pictures a shuffle is worth a far larger broadcast than Spark would make by itself, so the keys are
+    measured and broadcast up to ``KEY_LIST_BYTES``. Beyond that, both sides are shuffled.
+    """
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_BYTES
+    fits = _may_broadcast(keys) and (keys.select(F.sum(row_bytes)).first()[0] or 0) <= KEY_LIST_BYTES
+    return pictures.join(F.broadcast(keys) if fits else keys, keys.columns, "semi")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
     If either side is of checked small size, a hot key can do no harm and Spark may broadcast as it sees fit. Any
     other join goes through ``salted_join``.
     """
-    may_broadcast = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") not in ("-1", "-1b")
-    if may_broadcast and any(reads_at_most(side, SMALL_TABLE_BYTES) for side in (lookup, rows)):
+    if _may_broadcast(rows) and any(reads_at_most(side, SMALL_TABLE_BYTES) for side in (lookup, rows)):
         return rows.join(lookup, on, how)
     return salted_join(rows, lookup, on, how)
 

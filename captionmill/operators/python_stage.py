@@ -1,4 +1,4 @@
-"""The one way in which this package runs Python over rows: as Arrow batches, a few rows at a time."""
+"""Running downloads, decoding and inference over a DataFrame: as Arrow batches, a few rows at a time."""
 
 from __future__ import annotations
 

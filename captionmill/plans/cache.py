@@ -10,6 +10,7 @@ from captionmill.functions.urls import KEY_BY_ID
 from captionmill.imaging.decoders import Decoder, decode_png
 from captionmill.operators.cache import check_copies, choose_intact_copies, newest_copies, plan_rekeying
 from captionmill.operators.captioning import download_misses, new_cache_entries, route_urls
+from captionmill.operators.grouping import pictures_with_keys
 from captionmill.operators.pool import SOURCE_ORDER, fetchable_urls, first_occurrences, strip_urls
 from captionmill.sources.scratch import store
 from captionmill.sources.tables import BatchTable
@@ -34,9 +35,9 @@ def consolidate_worker_caches(
     Returns the choice made for each key.
     """
     checked = store(check_copies(worker_caches, decoder), "checked-copies")
-    choices = choose_intact_copies(checked)
+    choices = store(choose_intact_copies(checked), "chosen-copies")
     chosen = choices.select("cache_key", F.col("kept_instance").alias("instance"))
-    kept = worker_caches.join(chosen, ["cache_key", "instance"], "semi")
+    kept = pictures_with_keys(worker_caches, chosen)
     checked.where(F.col("damage").isNotNull()).select("cache_key", "instance", "damage").write.parquet(damage_report)
     shared_cache(worker_caches.sparkSession, cache_dir).append_missing(kept, "cache_key")
     return choices

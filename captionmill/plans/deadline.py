@@ -42,10 +42,11 @@ def cancelled_at(spark: SparkSession, deadline: float) -> Iterator[None]:
     watchdog.start()
     try:
         yield
-    except (Py4JJavaError, PySparkException) as error:
-        if tag not in str(error):
+    except (Py4JJavaError, PySparkException):
+        if time.monotonic() < deadline:
             raise
         log.info("the time budget ended; unfinished work was cancelled")
+        log.debug("the cancelled job ended with", exc_info=True)
     finally:
         over.set()
         watchdog.join()

@@ -6,6 +6,7 @@ tasks, which have no JVM gateway, and go through Arrow.
 
 from __future__ import annotations
 
+import functools
 import posixpath
 import re
 import uuid
@@ -142,11 +143,15 @@ def scanned_name(field: str = "file_name") -> Column:
     return F.url_decode(F.replace(F.col(f"_metadata.{field}"), F.lit("+"), F.lit("%2B")))
 
 
+@functools.cache
+def _arrow_store(scheme: str, authority: str) -> tuple[arrow_fs.FileSystem, str]:
+    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+
+
 def _arrow(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, authority, inner = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(/.*)", path).groups()
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), inner
-    store, root = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
+    """Split by hand, because Hadoop's paths look like URIs but are not percent-encoded."""
+    scheme, authority, inner = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(/.*)", path).groups("")
+    store, root = _arrow_store(scheme, authority)
     return store, root.rstrip("/") + inner
 
 
@@ -156,6 +161,11 @@ def open_in_task(path: str) -> pa.NativeFile:
     return store.open_input_file(inner)
 
 
+def read_in_task(path: str) -> bytes:
+    with open_in_task(path) as source:
+        return source.read()
+
+
 def read_parquet_in_task(path: str) -> pa.Table:
     """Read a small Parquet file or folder, given by its fully qualified path, into memory."""
     store, inner = _arrow(path)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import nullcontext
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionmill.operators.grouping import use_all_cores
 from captionmill.operators.ordering import number_rows
 from captionmill.operators.python_stage import compute_columns
+from captionmill.session import ship_package
 from captionmill.sources import files
 
 UPLOAD_MANIFEST = "request_id bigint, part_no bigint, filename string, size bigint, stored_as string"
@@ -79,26 +82,24 @@ def write_upload_folders(uploads: DataFrame, root: str) -> None:
 def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
     """Read ``request_id, part_no, filename, size, content`` from one folder per request.
 
-    The executors open the files that the manifest names, so the folders are never listed, no bytes are shuffled, and
-    empty files are kept. Without a manifest the files are listed instead: they keep their names on disk and are
-    ordered by them, and empty ones go unseen.
+    The executors open the files that the manifest names, so the folders are never listed and empty files are kept.
+    A file is opened only if its ``content`` is used. Without a manifest the files are listed instead: they keep their
+    names on disk and are ordered by them, and empty ones go unseen.
     """
+    ship_package(spark)
 
-    def read(paths: list[str]) -> list[tuple]:
-        contents = []
-        for path in paths:
-            with files.open_in_task(path) as upload:
-                contents.append((upload.read(),))
-        return contents
+    @F.pandas_udf("binary")
+    def contents_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for paths in batches:
+            for start in range(0, len(paths), _FILES_PER_CALL):
+                yield paths.iloc[start : start + _FILES_PER_CALL].map(files.read_in_task)
 
     if files.exists(spark, f"{root}/manifest"):
         manifest = spark.read.schema(UPLOAD_MANIFEST).parquet(files.literal(f"{root}/manifest"))
     else:
         manifest = _list_uploads(spark, root)
-    located = manifest.select("request_id", "part_no", "filename", "size", _upload_path(spark, root).alias("path"))
-    return compute_columns(
-        use_all_cores(located), ["path"], "content binary", lambda: nullcontext(read), _FILES_PER_CALL, drop=["path"]
-    )
+    content = contents_of(_upload_path(spark, root)).alias("content")
+    return use_all_cores(manifest).select("request_id", "part_no", "filename", "size", content)
 
 
 def _list_uploads(spark: SparkSession, root: str) -> DataFrame:

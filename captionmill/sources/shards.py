@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from captionmill.operators.ordering import number_rows
 from captionmill.operators.python_stage import compute_columns
 from captionmill.sources import files
 from captionmill.sources.scratch import store
@@ -81,6 +82,11 @@ def read_shards(
     )
 
 
+def scan_url_metadata(spark: SparkSession, folder: str, url_column: str = URL_COLUMN) -> DataFrame:
+    """Read a folder of shards as one ordered table of ``pos, shard, url``, with the files in order of name."""
+    return number_rows(read_shards(spark, folder, url_column), ["shard", "row_no"]).drop("row_no")
+
+
 def stage_shards(manifest: DataFrame, folder: str, web: Web, retries: int = RETRIES) -> DataFrame:
     """Download the shards of a manifest (``filename, url``) that ``folder`` does not hold yet.
 

@@ -35,6 +35,10 @@ class BatchTable:
     schema: str
     keys: Sequence[str] = ()
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def batches(self) -> list[int]:
         found = files.list_folder(self.spark, self.path, "batch=*")
         return sorted(int(entry.name.removeprefix("batch=")) for entry in found)
@@ -47,7 +51,7 @@ class BatchTable:
         rows = self.history()
         if self.keys:
             rows = first_per_key(rows, self.keys, [-F.col("batch")])
-        return rows.select(*StructType.fromDDL(self.schema).names)
+        return rows.select(self.columns)
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan(self._folder(batch), self.schema)

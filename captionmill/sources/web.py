@@ -68,11 +68,13 @@ class LiveWeb:
 
     ``open_session`` returns a ``requests.Session`` or something like it, which is the place to set up proxies and
     headers. Rows are dealt out by a hash of the URL, so a host that serves most pictures does not make a slow task.
+    A lost task repeats its downloads; raise ``tasks``, by default the shuffle partitions, to keep that share small.
     """
 
     timeout_seconds: float = TIMEOUT_SECONDS
     pause_seconds: float = 5.0
     connections: int = 8
+    tasks: int | None = None
     open_session: Callable[[], Any] = _requests_session
 
     def fetch(self, wanted: DataFrame, retries: int = 0, keep: Callable[[Column], Column] = or_empty) -> DataFrame:
@@ -84,8 +86,7 @@ class LiveWeb:
 
     def _request(self, wanted: DataFrame, inputs: list[str], retries: int) -> DataFrame:
         # An explicit number keeps adaptive execution from merging partitions, whose rows are tiny but slow.
-        spark = wanted.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = self.tasks or int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         dealt = wanted.repartition(tasks, "url")
         return compute_columns(dealt, inputs, _ANSWER_COLUMNS, lambda: self._connect(retries), 16 * self.connections)
 

@@ -1,14 +1,10 @@
-"""Streams of metric samples: storing them exactly once, and keeping the usage panels current.
-
-Samples count however late they come, so no watermark could bound a state store, and there are too many to keep in
-one for ever. Both jobs look back at their own tables instead, and only at the hours that a batch touches.
-"""
+"""Streams of metric samples: storing them exactly once, and keeping the usage panels current."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionmill.functions.clock import HOUR, micros, micros_between, period_number, period_start
@@ -16,20 +12,11 @@ from captionmill.operators.series import LOOKBACK, is_finite
 from captionmill.operators.usage import panel_inputs, usage_panels
 from captionmill.schemas import SERIES, TABLES
 from captionmill.streaming.job import StreamJob
+from captionmill.streaming.lookback import same_hours, unseen, with_hour
 
 _STORED_SAMPLE = f"{TABLES['metric_samples']}, hour bigint"
 
 
-def _with_hour(samples: DataFrame) -> DataFrame:
-    return samples.withColumn("hour", period_number("ts", HOUR))
-
-
-def _same_hours(arrived: DataFrame, margin: int = 0) -> Column:
-    """A filter for stored rows within ``margin`` hours of those that arrived; Parquet statistics skip the others."""
-    hours = [row.hour for row in arrived.select("hour").distinct().collect()]
-    return F.col("hour").isin(sorted({hour + shift for hour in hours for shift in range(-margin, margin + 1)}))
-
-
 class SampleIngestStream(StreamJob):
     """Appends each distinct sample once: to ``samples``, or with the ``reason`` invalid or late to ``quarantine``."""
 
@@ -42,11 +29,10 @@ class SampleIngestStream(StreamJob):
     def publish(self, rows: DataFrame, batch: int) -> None:
         is_late = micros_between("ts", "received_at") > micros(self.late_after)
         reason = F.when(~is_finite(F.col("value")), "invalid").when(is_late, "late")
-        arrived = _with_hour(rows).withColumn("reason", reason)
-        same_hours = _same_hours(arrived)
+        arrived = with_hour(rows, "ts").withColumn("reason", reason)
+        hours = same_hours(arrived)
         for table, belongs in ((self.samples, F.isnull("reason")), (self.quarantine, F.isnotnull("reason"))):
-            known = table.read().where(same_hours)
-            table.write(arrived.where(belongs).distinct().join(known, [*SERIES, "ts"], "anti"), batch)
+            table.write(unseen(arrived.where(belongs), table, [*SERIES, "ts"], hours), batch)
 
     def result(self) -> DataFrame:
         """How many samples were ``on_time``, ``late`` and ``invalid``, per machine and hour."""
@@ -69,7 +55,7 @@ class UsageStream(StreamJob):
         self.usage = self._table("usage", schema, keys=["instance", "t"])
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        self.readings.write(_with_hour(panel_inputs(rows)), batch)
+        self.readings.write(with_hour(panel_inputs(rows).distinct(), "ts"), batch)
         arrived = self.readings.read_batch(batch)
         touched = arrived.select("instance", period_number("ts", LOOKBACK).alias("period")).distinct()
 
@@ -78,7 +64,7 @@ class UsageStream(StreamJob):
             placed = timed.withColumn("period", period_number(time, LOOKBACK))
             return placed.join(touched.withColumn("period", periods), ["instance", "period"], "semi").drop("period")
 
-        stored = self.readings.read().where(_same_hours(arrived, margin=1)).select(*SERIES, "ts", "value")
+        stored = self.readings.read().where(same_hours(arrived, margin=1)).select(*SERIES, "ts", "value")
         pcts = [F.max(F.when(F.col("panel") == panel, F.col("pct"))).alias(f"{panel}_pct") for panel in ("cpu", "ram")]
         usage = usage_panels(around_arrivals(stored, "ts", periods_before=1)).groupBy("instance", "t").agg(*pcts)
         self.usage.write(around_arrivals(usage, "t", periods_before=0), batch)

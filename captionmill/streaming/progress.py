@@ -8,53 +8,71 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from captionmill.functions.labels import outcome_counts
-from captionmill.operators.runs import (
-    PROGRESS_COUNTS,
-    PROGRESS_INTERVAL,
-    progress_events,
-    tasks_in_flight,
-    with_outcome,
-)
+from captionmill.operators import runs
+from captionmill.operators.runs import PROGRESS_COUNTS, PROGRESS_INTERVAL
 from captionmill.streaming.job import StreamJob
+from captionmill.streaming.lookback import same_hours, unseen, with_hour
+
+_WINDOW = ("run_id", "window_start")
+_COUNTS = "run_id bigint, window_start timestamp, " + ", ".join(f"{name} bigint" for name in PROGRESS_COUNTS)
+
+
+def _count_in_windows(events: DataFrame, every: timedelta) -> DataFrame:
+    window = F.window("ts", f"{every.total_seconds()} seconds")
+    counts = events.groupBy("run_id", window).agg(*outcome_counts(PROGRESS_COUNTS))
+    return counts.select("run_id", F.col("window.start").alias("window_start"), *PROGRESS_COUNTS)
+
+
+def _with_totals(windows: DataFrame) -> DataFrame:
+    """Add the run's figures so far. They are summed on reading, or a late row would change all later windows."""
+    so_far = Window.partitionBy("run_id").orderBy("window_start")
+    totals = {"total_success": F.sum("success"), "active": F.sum(runs.tasks_in_flight())}
+    return windows.withColumns({name: total.over(so_far) for name, total in totals.items()})
 
 
 class RunProgressStream(StreamJob):
-    """Counts each run's submissions and outcomes in tumbling windows, upserted into the table ``windows``.
+    """Counts each run's submissions and outcomes in tumbling windows, however late or often a row comes.
 
-    By default a row counts however late it comes, at the price of remembering every task. With ``lateness``, a
-    watermark lets Spark forget what is older than that, and rows that old are no longer counted.
+    Each batch appends its new tasks to ``tasks`` and their counts to ``counts``; a window is the sum of its rows.
     """
 
+    def __init__(self, spark: SparkSession, root: str, every: timedelta = PROGRESS_INTERVAL):
+        super().__init__(spark, root)
+        self.every = every
+        self.tasks = self._table(
+            "tasks",
+            "task_id bigint, run_id bigint, submitted_at timestamp, finished_at timestamp, outcome string, hour bigint",
+        )
+        self.counts = self._table("counts", _COUNTS)
+
+    def publish(self, rows: DataFrame, batch: int) -> None:
+        arrived = with_hour(runs.with_outcome(rows), "submitted_at")
+        self.tasks.write(unseen(arrived, self.tasks, ["task_id"], same_hours(arrived)), batch)
+        self.counts.write(_count_in_windows(runs.progress_events(self.tasks.read_batch(batch)), self.every), batch)
+
+    def result(self) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in PROGRESS_COUNTS]
+        return _with_totals(self.counts.read().groupBy(*_WINDOW).agg(*sums))
+
+
+class WatermarkedProgressStream(StreamJob):
+    """The same report from Spark's state alone, without a table of tasks. Rows older than ``lateness`` are lost."""
+
     keeps_state = True
 
-    def __init__(
-        self, spark: SparkSession, root: str, every: timedelta = PROGRESS_INTERVAL, lateness: timedelta | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, lateness: timedelta, every: timedelta = PROGRESS_INTERVAL):
         super().__init__(spark, root)
-        self.every = every
         self.lateness = lateness
-        schema = ", ".join(["run_id bigint", "window_start timestamp", *[f"{name} bigint" for name in PROGRESS_COUNTS]])
-        self.windows = self._table("windows", schema, keys=["run_id", "window_start"])
+        self.every = every
+        self.windows = self._table("windows", _COUNTS, keys=_WINDOW)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        tasks = with_outcome(source).select("task_id", "run_id", "submitted_at", "finished_at", "outcome")
-        if self.lateness is None:
-            events = progress_events(tasks.dropDuplicates(["task_id"]))
-        else:
-            watermark = f"{self.lateness.total_seconds()} seconds"
-            events = progress_events(tasks).withWatermark("ts", watermark).dropDuplicates()
-        window = F.window("ts", f"{self.every.total_seconds()} seconds")
-        counts = events.groupBy("run_id", window).agg(*outcome_counts(PROGRESS_COUNTS))
-        return counts.select("run_id", F.col("window.start").alias("window_start"), *PROGRESS_COUNTS)
+        events = runs.progress_events(runs.with_outcome(source))
+        recent = events.withWatermark("ts", f"{self.lateness.total_seconds()} seconds")
+        return _count_in_windows(recent.dropDuplicates(), self.every)
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         self.windows.write(rows, batch)
 
     def result(self) -> DataFrame:
-        """The windows with the run's ``total_success`` and ``active`` tasks so far.
-
-        These are summed on reading, since one late row would otherwise change all the windows after its own.
-        """
-        so_far = Window.partitionBy("run_id").orderBy("window_start")
-        totals = {"total_success": F.sum("success").over(so_far), "active": F.sum(tasks_in_flight()).over(so_far)}
-        return self.windows.read().withColumns(totals)
+        return _with_totals(self.windows.read())

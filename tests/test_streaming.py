@@ -3,6 +3,7 @@
 import random
 import time
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from captionmill.streaming.job import StreamJob
 from captionmill.streaming.job_status import JobStatusStream
 from captionmill.streaming.metrics import SampleIngestStream, UsageStream
 from captionmill.streaming.pool import UrlPoolStream
-from captionmill.streaming.progress import RunProgressStream
+from captionmill.streaming.progress import RunProgressStream, WatermarkedProgressStream
 from tests.brute_force import Service
 from tests.comparing import assert_rows, rows_of
 from tests.fakes import STUCK_SECONDS, FakeSite, ShadeModel, solid
@@ -115,8 +116,9 @@ def test_url_pool(spark, awkward_dir, feed, root):
     assert rows_of(job.work_list.read()) == rows_of(urls.select("url").distinct())
 
 
-def test_run_progress(spark, awkward_dir, feed, root):
-    windows = feed(RunProgressStream(spark, root), "task_log")
+@pytest.mark.parametrize("make_job", [RunProgressStream, partial(WatermarkedProgressStream, lateness=timedelta(1))])
+def test_run_progress(spark, awkward_dir, feed, root, make_job):
+    windows = feed(make_job(spark, root), "task_log")
     task_log = load_table(spark, awkward_dir, "task_log")
     on_the_grid = task_log.select("run_id", F.lit(at(-60)).alias("started_at")).distinct()
     ticks = set(rows_of(runs.progress_ticks(task_log, on_the_grid), "run_id", "t", "success", "active"))
@@ -127,7 +129,7 @@ def test_run_progress(spark, awkward_dir, feed, root):
 
 
 def test_a_watermark_trades_very_late_rows_for_bounded_state(spark, root, tmp_path):
-    job = RunProgressStream(spark, root, lateness=timedelta(minutes=1))
+    job = WatermarkedProgressStream(spark, root, lateness=timedelta(minutes=1))
     for task_id, second in enumerate([3600, 3590, 0]):
         task = (task_id, 1, "u", "m", at(second), None, None)
         write_parquet(tmp_path / "in" / f"{task_id}.parquet", "task_log", [task])

@@ -29,6 +29,10 @@ def extract_image_id(url: Column) -> Column:
     return F.when(has_inner_dot & url.contains("/"), F.greatest(stem, before_first_dot)).otherwise(before_first_dot)
 
 
+def url_key(url: Column) -> Column:
+    return F.sha2(url, 256)
+
+
 def cache_key(url: Column, image_id: Column, key_by: str = KEY_BY_ID) -> Column:
     """A picture's address in the cache.
 
@@ -38,7 +42,7 @@ def cache_key(url: Column, image_id: Column, key_by: str = KEY_BY_ID) -> Column:
     if key_by == KEY_BY_ID:
         return F.concat(image_id, F.lit(".jpg"))
     if key_by == KEY_BY_URL:
-        return F.sha2(url, 256)
+        return url_key(url)
     raise ValueError(f"key_by must be {KEY_BY_ID!r} or {KEY_BY_URL!r}, not {key_by!r}")
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from captionmill.functions.blobs import byte_count, digest, fingerprint
-from captionmill.functions.clock import newest_first
-from captionmill.functions.urls import KEY_BY_URL, cache_key
+from captionmill.functions.clock import newest_first, seconds_between
+from captionmill.functions.urls import url_key
 from captionmill.imaging.decoders import Decoder, decode_png
 from captionmill.operators.grouping import first_per_key, lookup_join
 from captionmill.operators.images import inspect_images
@@ -39,6 +39,28 @@ def lookup_cache(tasks: DataFrame, cache: DataFrame) -> DataFrame:
     return found.fillna({"cache_hit": False})
 
 
+def disk_usage(worker_caches: DataFrame) -> DataFrame:
+    """Per machine, its files and bytes, those that a shared cache would save, and how fast its disk is filling.
+
+    A copy is *redundant* if another machine has a newer one. Nothing is ever evicted, so ``bytes_per_hour``, taken
+    between a machine's first and last file, says how long a disk will last.
+    """
+    copies = worker_caches.select("cache_key", "instance", "stored_at", byte_count("content").alias("n_bytes"))
+    hours = seconds_between(F.min("stored_at"), F.max("stored_at")) / 3600
+    held = copies.groupBy("instance").agg(
+        F.count("*").alias("files"), F.sum("n_bytes").alias("n_bytes"), hours.alias("hours")
+    )
+    needed = newest_copies(copies).groupBy("instance").agg(F.count("*").alias("kept"), F.sum("n_bytes").alias("bytes"))
+    return held.join(needed, "instance", "left").select(
+        "instance",
+        "files",
+        "n_bytes",
+        (F.col("files") - F.zeroifnull("kept")).alias("redundant_files"),
+        (F.col("n_bytes") - F.zeroifnull("bytes")).alias("redundant_bytes"),
+        F.try_divide("n_bytes", "hours").alias("bytes_per_hour"),
+    )
+
+
 def check_copies(worker_caches: DataFrame, decoder: Decoder = decode_png) -> DataFrame:
     """Replace each copy's content by its ``sha256`` and its ``damage``, which is null if it decodes."""
     checked = inspect_images(worker_caches.withColumn("sha256", digest("content")), decoder)
@@ -72,7 +94,7 @@ def plan_rekeying(cache: DataFrame, urls: DataFrame) -> DataFrame:
             "n_urls": n_urls,
             "verdict": F.when(n_urls == 0, "orphan").when(n_urls == 1, "moved").otherwise("ambiguous"),
             "url": owner,
-            "url_key": cache_key(owner, F.lit(None), KEY_BY_URL),
+            "url_key": url_key(owner),
         }
     )
 

@@ -9,24 +9,21 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from captionmill.functions.clock import floor_div, period_number, seconds_between
+from captionmill.functions.clock import floor_div, seconds_between
 from captionmill.functions.labels import URL_UNAVAILABLE
 from captionmill.functions.urls import url_host
 from captionmill.operators.grouping import lookup_join
-from captionmill.operators.ordering import running_totals
+from captionmill.operators.ordering import number_rows
 from captionmill.operators.runs import distinct_tasks, finished, successful
 from captionmill.sources.scratch import store
 
 # An effect is drawn towards zero as if this many ordinary examples had been seen as well.
 PRIOR_WEIGHT = 4.0
 
-_BLOCK = timedelta(seconds=10)
-
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -77,21 +74,33 @@ def predict_availability(model: AdditiveModel, urls: DataFrame) -> DataFrame:
     return scored.select(*urls.columns, (1 / (1 + F.exp(-F.col("log_odds")))).alias("p_unavailable"))
 
 
+def likeliest_first(model: AdditiveModel, urls: DataFrame) -> DataFrame:
+    """Number the URLs from the most to the least likely to answer, for a run that will not get through all of them.
+
+    Chances are compared in steps of five points and ties are shuffled by hash, so that the list does not send the
+    whole cluster to one good host at a time.
+    """
+    order = [F.floor(F.col("p_unavailable") * 20), F.xxhash64("url"), "url"]
+    return number_rows(predict_availability(model, urls), order)
+
+
 def with_task_features(tasks: DataFrame) -> DataFrame:
     """Add what a task's time is predicted from: its ``machine`` and its URL's ``host``."""
     return tasks.withColumns({"machine": F.coalesce("instance", F.lit("")), "host": url_host("url")})
 
 
 def timed_successes(task_log: DataFrame, hold_out_one_in: int = 5) -> DataFrame:
-    """The successful tasks with their features and ``seconds``; the last part of each run is marked ``held_out``."""
+    """The successful tasks with their features and ``seconds``; the last part of each run is marked ``held_out``.
+
+    All runs are numbered in one range sort, which splits a large run even if its tasks share one time.
+    """
     seconds = seconds_between("submitted_at", "finished_at").alias("seconds")
     featured = with_task_features(successful(task_log))
-    tasks = store(distinct_tasks(featured, "run_id", "submitted_at", "machine", "host", seconds), "timed-tasks")
-    block = period_number("submitted_at", _BLOCK)
-    placed = running_totals(tasks, ["run_id"], ["submitted_at", "task_id"], block, {"place": F.lit(1)})
-    sized = lookup_join(placed, store(tasks.groupBy("run_id").count(), "run-sizes"), "run_id")
-    n = F.col("count")
-    return sized.select(*tasks.columns, (F.col("place") > n - floor_div(n, hold_out_one_in)).alias("held_out"))
+    tasks = distinct_tasks(featured, "run_id", "submitted_at", "machine", "host", seconds)
+    numbered = number_rows(tasks, ["run_id", "submitted_at", "task_id"])
+    last_kept = (F.max("pos") - floor_div(F.count("*"), hold_out_one_in)).alias("last_kept")
+    split = lookup_join(numbered, store(numbered.groupBy("run_id").agg(last_kept), "run-splits"), "run_id")
+    return split.select(*tasks.columns, (F.col("pos") > F.col("last_kept")).alias("held_out"))
 
 
 def learn_task_seconds(tasks: DataFrame) -> AdditiveModel:

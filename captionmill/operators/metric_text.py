@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from captionmill.functions.clock import HOUR, period_start
 from captionmill.operators.grouping import use_all_cores
 
 _METRIC = "[A-Za-z_:][A-Za-z0-9_:]*+"
@@ -31,7 +32,7 @@ def _name_and_value(pair: Column) -> Column:
 
 
 def parse_pages(scrapes: DataFrame) -> DataFrame:
-    """One row for each line that is neither blank nor a comment, with its ``scrape_id, line_no, instance``.
+    """One row for each line that is neither blank nor a comment, with ``scrape_id, line_no, instance, scraped_at``.
 
     A sample has ``metric, labels, ts, value``. ``labels`` is a sorted list of ``name=value`` without empty values, so
     equal label sets are equal lists; ``ts`` is the page's time unless the line has its own. A line that is
@@ -63,6 +64,7 @@ def parse_pages(scrapes: DataFrame) -> DataFrame:
         "scrape_id",
         (F.col("index") + 1).alias("line_no"),
         "instance",
+        "scraped_at",
         *[F.when(~F.col("malformed"), value).alias(name) for name, value in sample.items()],
         F.when(F.col("malformed"), line).alias("line"),
         "malformed",
@@ -73,3 +75,21 @@ def label_value(labels: Column, name: str) -> Column:
     """The value of one label in a ``labels`` list; empty if it is absent."""
     pair = F.get(F.filter(labels, lambda pair: pair.startswith(f"{name}=")), 0)
     return F.coalesce(F.substr(pair, F.lit(len(name) + 2)), F.lit(""))
+
+
+def scrape_health(scrapes: DataFrame) -> DataFrame:
+    """Per machine and hour, how many scrapes were made and ``failed``, and how many lines were usable or not.
+
+    A panel that looks calm may only be starved of samples; ``up_share`` and ``malformed_lines`` tell.
+    """
+    machine_hour = ["instance", period_start("scraped_at", HOUR).alias("hour_start")]
+    pages = (
+        scrapes.select("scrape_id", *machine_hour, F.col("body").isNull().alias("failed"))
+        .distinct()
+        .groupBy("instance", "hour_start")
+        .agg(F.count("*").alias("scrapes"), F.count_if("failed").alias("failed"))
+    )
+    counts = {"samples": F.count("metric"), "malformed_lines": F.count_if("malformed")}
+    lines = parse_pages(scrapes).groupBy(*machine_hour).agg(*[count.alias(name) for name, count in counts.items()])
+    health = pages.join(lines, ["instance", "hour_start"], "left").fillna(0, list(counts))
+    return health.withColumn("up_share", 1 - F.col("failed") / F.col("scrapes"))

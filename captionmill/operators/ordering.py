@@ -2,7 +2,8 @@
 
 The per-key operators cut each key's rows into *blocks* of neighbouring rows, work within the blocks in parallel, and
 pass only a few numbers per block from one block to the next. ``block`` must never decrease along ``order``; a minute
-of a timestamp is a typical choice. It affects how the work is split, never the result.
+of a timestamp is a typical choice. It affects how the work is split, never the result: a task holds one key's rows
+of one block.
 """
 
 from __future__ import annotations

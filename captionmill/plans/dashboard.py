@@ -21,8 +21,8 @@ def store_samples(scrapes: DataFrame, output_dir: str) -> DataFrame:
     to ``<output_dir>/kind=quarantine``.
     """
     kind = F.when(F.col("malformed"), "quarantine").otherwise("sample")
-    lines = write_table(parse_pages(scrapes).withColumn("kind", kind).drop("malformed"), output_dir, ["kind"])
-    return lines.where(F.col("kind") == "sample").drop("kind", "line")
+    lines = parse_pages(scrapes).withColumn("kind", kind).drop("malformed", "scraped_at")
+    return write_table(lines, output_dir, ["kind"]).where(F.col("kind") == "sample").drop("kind", "line")
 
 
 def build_dashboard(

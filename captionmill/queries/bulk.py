@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionmill.functions.labels import FINISHED_OUTCOMES, OUTCOMES
+from captionmill.functions.urls import KEY_BY_URL
+from captionmill.operators.captioning import caption_distinct_urls
+from captionmill.operators.pool import distinct_urls
 from captionmill.plans import bulk
-from captionmill.plans.cache import import_worker_caches, shared_cache
+from captionmill.plans.cache import import_worker_caches, rekey_by_url, shared_cache
 from captionmill.plans.url_pool import publish_pool
 from captionmill.queries.inputs import bulk_setup, current_cache
 from captionmill.queries.runs import run_summary
@@ -31,6 +35,15 @@ def caption_url_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prepare_run(spark, data_dir, scratch_path(spark, "run"))().results
 
 
+def caption_after_rekeying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct URL's result once the cache is keyed by URL, so that none is captioned from another's picture."""
+    metadata, cache_dir = load_table(spark, data_dir, "url_metadata"), scratch_path(spark, "cache")
+    rekey_by_url(current_cache(spark, data_dir), metadata, cache_dir)
+    setup = replace(bulk_setup(spark, data_dir), key_by=KEY_BY_URL)
+    results = caption_distinct_urls(distinct_urls(metadata), shared_cache(spark, cache_dir).read(), setup)
+    return results.drop("result")
+
+
 def caption_within_time_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally and sustained throughput of a run over the pool that may take one day at most."""
     run = _prepare_run(spark, data_dir, scratch_path(spark, "run"))(budget_hours=bulk.BUDGET_HOURS)

@@ -65,3 +65,8 @@ def audit_cache_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     urls = fetchable_urls(load_table(spark, data_dir, "url_metadata"))
     fingerprints = cache.newest_fingerprints(load_table(spark, data_dir, "image_cache"))
     return cache.audit_cache_hits(urls, fingerprints, recorded_web(spark, data_dir))
+
+
+def worker_cache_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much disk each machine's own cache takes, how much of it is redundant, and how fast it grows."""
+    return cache.disk_usage(load_table(spark, data_dir, "image_cache"))

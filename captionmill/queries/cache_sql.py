@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in ``cache``."""
 
-from captionmill.queries.shared_sql import SUCCESSES, URLS
+from captionmill.queries.shared_sql import SUCCESSES, URLS, seconds
 
 _NEWEST = """newest AS (
     SELECT cache_key, instance, coalesce(content, ''::BLOB) AS cached FROM image_cache
@@ -55,3 +55,14 @@ SELECT u.url, cache_key,
         ELSE 'different' END AS verdict
 FROM urls u JOIN newest USING (cache_key) LEFT JOIN successes s ON s.url = u.url AND attempt = 1
 """
+
+WORKER_CACHE_USAGE = f"""
+WITH {_NEWEST},
+copies AS (
+    SELECT instance, stored_at, coalesce(octet_length(content), 0) AS size, cached IS NULL AS redundant
+    FROM image_cache LEFT JOIN newest USING (cache_key, instance))
+SELECT instance, count(*) AS files, CAST(sum(size) AS BIGINT) AS n_bytes,
+    count(*) FILTER (redundant) AS redundant_files, CAST(sum(if(redundant, size, 0)) AS BIGINT) AS redundant_bytes,
+    n_bytes / nullif({seconds("min(stored_at)", "max(stored_at)")} / 3600, 0) AS bytes_per_hour
+FROM copies GROUP BY instance
+"""

@@ -9,7 +9,8 @@ from captionmill.operators import diagnostics, forecasts
 from captionmill.operators.pool import distinct_urls
 from captionmill.queries.inputs import recorded_web
 from captionmill.sources.catalog import load_table
-from captionmill.sources.scratch import store
+from captionmill.sources.scratch import scratch_path, store
+from captionmill.sources.url_lists import write_url_list
 from captionmill.sources.web import no_body
 
 
@@ -63,13 +64,21 @@ def frequent_captions(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_url_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each untried URL's predicted chance of being dead, beside whether a request for it really ``fails``."""
     task_log = load_table(spark, data_dir, "task_log")
-    pool = distinct_urls(load_table(spark, data_dir, "url_metadata"))
-    untried = forecasts.untried_urls(pool, task_log)
+    untried = forecasts.untried_urls(distinct_urls(load_table(spark, data_dir, "url_metadata")), task_log)
     scored = forecasts.predict_availability(forecasts.learn_availability(task_log), untried)
     answers = recorded_web(spark, data_dir).fetch(scored, keep=no_body)
     return answers.select("url", "p_unavailable", F.col("error_kind").isNotNull().alias("fails"))
 
 
+def prioritise_untried_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs that no run has tried, written as a list that starts with those most likely to be alive."""
+    task_log = load_table(spark, data_dir, "task_log")
+    untried = forecasts.untried_urls(distinct_urls(load_table(spark, data_dir, "url_metadata")), task_log)
+    ordered = forecasts.likeliest_first(forecasts.learn_availability(task_log), untried)
+    write_url_list(ordered, scratch_path(spark, "urls"), is_sorted=True)
+    return ordered
+
+
 def predict_task_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true and the predicted time of the last fifth of each run's successes, learned from the rest."""
     tasks = store(forecasts.timed_successes(load_table(spark, data_dir, "task_log")), "split-tasks")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from captionmill.operators import capacity, series, usage
+from captionmill.operators import capacity, metric_text, series, usage
 from captionmill.plans import dashboard
 from captionmill.queries.inputs import metric_samples
 from captionmill.schemas import SERIES
@@ -22,6 +22,11 @@ def usage_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.build_dashboard(load_table(spark, data_dir, "metric_scrapes"), scratch_path(spark, "dashboard"))
 
 
+def scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably each machine delivered its metric pages, by the hour."""
+    return metric_text.scrape_health(load_table(spark, data_dir, "metric_scrapes"))
+
+
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The idle counters of the last hour, which is what the CPU panel loads."""
     selected = series.select_series(metric_samples(spark, data_dir), usage.CPU_SECONDS, {"mode": "idle"})

@@ -29,6 +29,17 @@ SELECT scrape_id, CAST(line_no AS INTEGER) AS line_no, instance, m.name AS metri
 FROM labelled WHERE len(list_distinct([pair.name FOR pair IN pairs])) = len(pairs)
 """
 
+SCRAPE_HEALTH = rf"""
+WITH samples AS (SELECT scrape_id, count(*) AS parsed FROM ({PARSE_METRIC_SCRAPES}) GROUP BY scrape_id),
+pages AS (
+    SELECT *, len([line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '^[ \t\r]*[^ \t\r#]')]) AS seen
+    FROM (SELECT DISTINCT * FROM metric_scrapes))
+SELECT instance, {cut_down("scraped_at", 3600)} AS hour_start, count(*) AS scrapes, count(*) - count(body) AS failed,
+    CAST(coalesce(sum(parsed), 0) AS BIGINT) AS samples,
+    CAST(coalesce(sum(seen - coalesce(parsed, 0)), 0) AS BIGINT) AS malformed_lines, count(body) / count(*) AS up_share
+FROM pages LEFT JOIN samples USING (scrape_id) GROUP BY instance, hour_start
+"""
+
 _READINGS = """readings AS (
     SELECT DISTINCT metric, instance, mode, struct_pack(scrape_job, cpu) AS labels, epoch_us(ts) AS ts, value
     FROM metric_samples WHERE isfinite(value))"""

@@ -196,6 +196,13 @@ class Service:
             tally = [outcomes[name] for name in ("success", "url_unavailable", "other_error")]
             yield pass_no, len(tasks), hits, with_id - hits, *tally, len(cache)
 
+    def caption_after_rekeying(self):
+        urls = {row["url"].strip() for row in self.metadata}
+        claims = Counter(f"{stem_of(url)}.jpg" for url in urls)
+        unambiguous = {key: content for key, content in self.cache.items() if claims[key] == 1}
+        for url in urls:
+            yield tuple(value for name, value in self.process(url, unambiguous).items() if name != "result")
+
     def summarise_logged_run(self):
         outcomes = Counter(self.process(url, self.cache)["outcome"] for url in self.lines)
         yield 1, len(self.lines), *[outcomes[name] for name in ("success", "url_unavailable", "other_error", "pending")]

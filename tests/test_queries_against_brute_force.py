@@ -25,6 +25,7 @@ service_of = functools.cache(brute_force.Service)
         images.generate_captions,
         cache.consolidate_worker_caches,
         bulk.rerun_with_warm_cache,
+        bulk.caption_after_rekeying,
         bulk.summarise_logged_run,
         bulk.resume_caption_run,
         bulk.retry_unavailable_urls,
@@ -122,6 +123,15 @@ def test_untried_urls_that_fail_get_higher_scores(spark, data_root, scale, least
     assert auc >= least_auc
 
 
+def test_the_top_of_a_prioritised_list_is_more_alive_than_its_end(spark, data_root):
+    service = service_of(str(data_root / "sf0.1"))
+    untried = {row["url"].strip() for row in service.metadata} - {task["url"] for task in service.table("task_log")}
+    places, urls, _ = zip(*sorted(rows_of(diagnostics.prioritise_untried_urls(spark, service.data_dir))))
+    assert places == tuple(range(len(untried))) and set(urls) == untried
+    dead, third = [(url, 1) not in service.bodies for url in urls], len(urls) // 3
+    assert 2 * sum(dead[:third]) < sum(dead[-third:])
+
+
 def test_task_times_are_predicted_for_the_last_fifth_of_each_run(spark, data_dir):
     split = f"""
         WITH {TASKS} SELECT task_id, run_id, seconds,

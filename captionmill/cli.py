@@ -17,13 +17,15 @@ from captionmill.imaging.models import PhraseModel, PretrainedModel
 from captionmill.operators.captioning import BulkSetup
 from captionmill.operators.images import Captioner, generate_captions
 from captionmill.operators.pool import POOL_TARGET
+from captionmill.operators.runs import result_records
 from captionmill.operators.uploads import MAX_REQUEST_BYTES, UploadRules
 from captionmill.plans import bulk, cache, dashboard, results, url_pool
-from captionmill.plans.uploads import UploadStore
+from captionmill.plans.uploads import UploadStore, rebuild_job_store, record_job_audit, record_upload_audit
 from captionmill.queries import ready_made_queries
 from captionmill.session import build_session
 from captionmill.sources import folders
 from captionmill.sources.catalog import read_table, watch_table
+from captionmill.sources.results_csv import write_results_csv
 from captionmill.sources.scratch import scratch_scope
 from captionmill.sources.shards import URL_COLUMN, ShardError, read_shards
 from captionmill.sources.url_lists import read_url_list, watch_url_lists
@@ -56,6 +58,8 @@ _OPTIONS = {
     "--cache": dict(required=True, help="folder of the shared download cache"),
     "--worker-caches": dict(required=True, help="Parquet table of the files in the workers' caches"),
     "--task-log": dict(required=True, help="Parquet table of the tasks of earlier runs"),
+    "--runs": dict(required=True, help="Parquet table of earlier runs"),
+    "--events": dict(required=True, help="Parquet table of upload job events"),
     "--requests": dict(required=True, help="Parquet table of upload requests"),
     "--files": dict(required=True, help="Parquet table of uploaded files"),
     "--scrapes": dict(required=True, help="Parquet table of raw metric pages"),
@@ -173,6 +177,20 @@ def merge_results(spark: SparkSession, args: argparse.Namespace) -> None:
     results.merge_run_results(read_table(spark, args.task_log, "task_log"), args.output)
 
 
+@_command("--task-log", "--output")
+def export_results(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the results in a task log as CSV."""
+    write_results_csv(result_records(read_table(spark, args.task_log, "task_log")), args.output)
+
+
+@_command("--task-log", "--runs", "--output")
+def report_runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each run's closing report, and its progress as gauges for monitoring."""
+    task_log, runs = read_table(spark, args.task_log, "task_log"), read_table(spark, args.runs, "caption_runs")
+    results.write_run_reports(task_log, runs, f"{args.output}/reports.txt")
+    results.publish_progress_gauges(task_log, f"{args.output}/gauges.txt")
+
+
 @_command("--inbox", "--output")
 def import_results(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load result files that were written without quoting."""
@@ -192,6 +210,13 @@ def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
     cache.consolidate_worker_caches(copies, args.cache, args.output, _DECODERS[args.decoder])
 
 
+@_command("--cache", "--meta-dir", "--url-col", "--output")
+def rekey_cache(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a cache keyed by image id into one keyed by URL."""
+    old_cache = cache.shared_cache(spark, args.cache).read()
+    cache.rekey_by_url(old_cache, read_shards(spark, args.meta_dir, args.url_col), args.output)
+
+
 @_command("--images", "--output", *_MODEL)
 def caption_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Caption a folder of image files."""
@@ -200,9 +225,18 @@ def caption_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @_command("--requests", "--output", *_UPLOADS)
 def caption_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn upload requests into jobs and caption their files."""
+    """Turn upload requests into jobs, caption their files, and add them to the audit log."""
     requests, files = read_table(spark, args.requests, "upload_requests"), read_table(spark, args.files, "upload_files")
     UploadStore(spark, args.output).process(requests, files, _captioner(spark, args), _rules(args))
+    record_upload_audit(requests, files, f"{args.output}/audit", _rules(args))
+
+
+@_command("--events", "--output")
+def record_jobs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the upload jobs' results pages and audit log up to date with their events."""
+    events = read_table(spark, args.events, "job_events")
+    rebuild_job_store(events, f"{args.output}/pages")
+    record_job_audit(events, f"{args.output}/audit")
 
 
 @_command("--scrapes", "--output")

@@ -14,8 +14,9 @@ from captionmill.functions.blobs import byte_count, digest, fingerprint
 from captionmill.functions.clock import newest_first, seconds_between
 from captionmill.functions.urls import url_key
 from captionmill.imaging.decoders import Decoder, decode_png
-from captionmill.operators.grouping import first_per_key, lookup_join
+from captionmill.operators.grouping import first_per_key
 from captionmill.operators.images import inspect_images
+from captionmill.operators.joins import lookup_join
 from captionmill.sources.web import Web
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from captionmill.functions.clock import MINUTE, ceil_div, floor_div, micros, period_end, period_number
-from captionmill.operators.grouping import lookup_join
+from captionmill.operators.joins import lookup_join
 from captionmill.operators.runs import distinct_tasks, successful
 from captionmill.operators.series import LOOKBACK, STEP
 from captionmill.operators.usage import cpu_usage, usage_panels

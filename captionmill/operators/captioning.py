@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from captionmill.functions.labels import BULK_LABELS, result_label, result_outcome
 from captionmill.functions.text import strip_text
 from captionmill.functions.urls import KEY_BY_ID
-from captionmill.operators.grouping import first_per_key, lookup_join, pictures_with_keys
+from captionmill.operators.grouping import first_per_key
 from captionmill.operators.images import Captioner, generate_captions
+from captionmill.operators.joins import lookup_join, pictures_with_keys
 from captionmill.operators.pool import validate_url_tasks
 from captionmill.sources.scratch import store
 from captionmill.sources.web import Web

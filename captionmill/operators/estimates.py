@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from captionmill.functions.text import strip_text
-from captionmill.functions.urls import extract_image_id
-from captionmill.operators.pool import distinct_urls, drop_blank_urls
+from captionmill.operators.pool import distinct_urls, drop_blank_urls, validate_url_tasks
 from captionmill.sources.web import Web, no_body
 
 
@@ -16,11 +14,11 @@ def estimate_pool_size(metadata: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
     Only HyperLogLog sketches are shuffled, and the overall figures are the union of the shards' sketches.
     """
-    identified = drop_blank_urls(metadata).select("shard", "url", extract_image_id(strip_text("url")).alias("id"))
+    identified = validate_url_tasks(drop_blank_urls(metadata))
     sketches = identified.groupBy("shard").agg(
         F.count("*").alias("non_blank"),
         F.hll_sketch_agg("url", sketch_bits).alias("urls"),
-        F.hll_sketch_agg(F.nullif("id", F.lit("")), sketch_bits).alias("ids"),
+        F.hll_sketch_agg(F.when(F.col("error_kind").isNull(), F.col("image_id")), sketch_bits).alias("ids"),
     )
     overall = sketches.agg(
         F.lit("").alias("shard"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from captionmill.functions.clock import floor_div, seconds_between
 from captionmill.functions.labels import URL_UNAVAILABLE
 from captionmill.functions.urls import url_host
-from captionmill.operators.grouping import lookup_join
+from captionmill.operators.joins import lookup_join
 from captionmill.operators.ordering import number_rows
 from captionmill.operators.runs import distinct_tasks, finished, successful
 from captionmill.sources.scratch import store

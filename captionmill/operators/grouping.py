@@ -1,4 +1,4 @@
-"""Keeping tasks even: picking and joining by key when one key may hold a large share of all rows."""
+"""Picking one row per key."""
 
 from __future__ import annotations
 
@@ -7,13 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark's default limit for broadcasting a table.
-SMALL_TABLE_BYTES = 10 * 1024 * 1024
-KEY_LIST_BYTES = 256 * 1024 * 1024
-
-_HASH_ENTRY_BYTES = 96
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *aggregates: Column
@@ -32,63 +25,3 @@ def first_per_key(
     grouped = rows.groupBy(*leading, *keys).agg(first, *aggregates)
     extras = grouped.columns[grouped.columns.index("_first") + 1 :]
     return grouped.select(*keys, *[f"_first.{name}" for name in others], *extras)
-
-
-def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
-    """True if the sources of ``rows`` are known to hold at most ``limit_bytes`` together. It runs no Spark job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size())) <= limit_bytes
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Before costly work per row, spread an input that is too small to give every core a Parquet row group."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if reads_at_most(rows, cores * _ROW_GROUP_BYTES) else rows
-
-
-def _may_broadcast(rows: DataFrame) -> bool:
-    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-
-
-def pictures_with_keys(pictures: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep the rows that match one of the distinct ``keys`` in all of its columns.
-
-    Sparing the pictures a shuffle is worth a far larger broadcast than Spark would make by itself, so the keys are
-    measured and broadcast up to ``KEY_LIST_BYTES``. Beyond that, both sides are shuffled.
-    """
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_BYTES
-    fits = _may_broadcast(keys) and (keys.select(F.sum(row_bytes)).first()[0] or 0) <= KEY_LIST_BYTES
-    return pictures.join(F.broadcast(keys) if fits else keys, keys.columns, "semi")
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
-
-    If either side is of checked small size, a hot key can do no harm and Spark may broadcast as it sees fit. Any
-    other join goes through ``salted_join``.
-    """
-    if _may_broadcast(rows) and any(reads_at_most(side, SMALL_TABLE_BYTES) for side in (lookup, rows)):
-        return rows.join(lookup, on, how)
-    return salted_join(rows, lookup, on, how)
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "left") -> DataFrame:
-    """Shuffle-join ``rows`` to ``lookup``, spreading every hot key over all shuffle partitions.
-
-    A key is hot if it has more rows than an even partition would, so there are fewer hot keys than partitions; that
-    bounds both the broadcast list of them and the copies made of their lookup rows. Other keys join as usual.
-    Adaptive execution alone is not enough, because it leaves a join unsplit when one side is an aggregate.
-    """
-    fanout = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.xxhash64(on).alias("_hot")).count()
-    even_share = sizes.select(F.sum("count") / fanout).scalar()
-    hot_keys = F.broadcast(sizes.where(F.col("count") > even_share).select("_hot"))
-
-    def with_fanout(side: DataFrame) -> DataFrame:
-        marked = side.join(hot_keys, F.xxhash64(on) == F.col("_hot"), "left")
-        return marked.withColumn("_salt", F.when(F.col("_hot").isNull(), 1).otherwise(fanout)).drop("_hot")
-
-    # The source partition is a salt that a retried task reproduces and that also tells identical rows apart.
-    spread = with_fanout(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salt"))
-    copied = with_fanout(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
-    return spread.join(copied, [on, "_salt"], how).drop("_salt")

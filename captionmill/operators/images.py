@@ -22,8 +22,8 @@ from captionmill.functions.text import clean_caption
 from captionmill.imaging.decoders import Decoder, decode_png
 from captionmill.imaging.models import CaptionModel, load_once
 from captionmill.imaging.tensors import TensorSpec, to_tensor
-from captionmill.operators.grouping import use_all_cores
 from captionmill.operators.python_stage import compute_columns
+from captionmill.operators.sizing import use_all_cores
 
 # Takes a batch of RGB pictures and returns one tuple of values per picture.
 PictureStage = Callable[[Sequence[np.ndarray]], Sequence[tuple]]

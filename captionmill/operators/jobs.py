@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from captionmill.functions.clock import MINUTE, micros, micros_between, period_number, seconds_between
 from captionmill.functions.labels import UPLOAD_LABELS, display_state, log_level
-from captionmill.operators.grouping import first_per_key, lookup_join
+from captionmill.operators.grouping import first_per_key
+from captionmill.operators.joins import lookup_join
 from captionmill.operators.ordering import running_totals
 
 STALLED_AFTER = timedelta(minutes=10)
@@ -44,9 +45,10 @@ def result_events(events: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def _tasks(events: DataFrame, *result_columns: Column) -> DataFrame:
-    """One row per task: ``job_id, task_idx, filename, created_at`` and, once it is done, ``done_at, failed``."""
-    tasks = creation_events(events, "filenames").select(
-        "job_id", F.col("ts").alias("created_at"), F.posexplode("filenames").alias("task_idx", "filename")
+    """One row per task: ``task_idx, filename``, its job's ``created_at, total``, and ``done_at, failed`` if done."""
+    jobs = creation_events(events, "filenames", F.size("filenames").alias("total"))
+    tasks = jobs.select(
+        "job_id", F.col("ts").alias("created_at"), "total", F.posexplode("filenames").alias("task_idx", "filename")
     )
     results = result_events(events, *result_columns).withColumnRenamed("ts", "done_at").drop("event_id")
     return tasks.join(results, ["job_id", "task_idx"], "left")
@@ -127,8 +129,9 @@ def answer_polls(events: DataFrame) -> DataFrame:
     Creations, results and polls are put on one timeline per job, along which the tasks are counted. Polls are never
     paired with results, so a job that is both large and much watched costs only the sum of the two.
     """
+    once_per_job = F.when(F.col("task_idx") == 0, F.col("created_at"))
     marks = F.array(
-        F.struct(F.col("created_at").alias("ts"), F.lit(1).alias("total"), F.lit(0).alias("completed")),
+        F.struct(once_per_job.alias("ts"), F.col("total"), F.lit(0).alias("completed")),
         F.struct(F.col("done_at").alias("ts"), F.lit(0).alias("total"), F.lit(1).alias("completed")),
     )
     changes = _tasks(events).select("job_id", F.inline(marks)).where(F.col("ts").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from captionmill.functions.clock import HOUR, period_start
-from captionmill.operators.grouping import use_all_cores
+from captionmill.operators.sizing import use_all_cores
 
 _METRIC = "[A-Za-z_:][A-Za-z0-9_:]*+"
 _LABEL = r'[A-Za-z_][A-Za-z0-9_]*+="(?:[^"\\]++|\\[\\"n])*+"'

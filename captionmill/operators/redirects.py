@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from captionmill.operators.grouping import lookup_join
+from captionmill.operators.joins import lookup_join
 from captionmill.sources.scratch import store
 
 # HTTP clients commonly give up after this many redirects.

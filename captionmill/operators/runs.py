@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from captionmill.functions.clock import HOUR, floor_div, micros, micros_between, newest_first, seconds_between
 from captionmill.functions.labels import FINISHED_OUTCOMES, OUTCOMES, outcome_counts, task_outcome
 from captionmill.functions.text import is_blank
-from captionmill.operators.grouping import first_per_key, lookup_join
+from captionmill.operators.grouping import first_per_key
+from captionmill.operators.joins import lookup_join
 from captionmill.operators.pool import drop_blank_urls, validate_url_tasks
 
 PROGRESS_INTERVAL = timedelta(seconds=30)

@@ -53,9 +53,11 @@ def select_series(
 
     Without ``end``, the range ends at the latest sample of any metric.
     """
-    bounds = (F.max("ts") - span, F.max("ts"))
-    first, last = [samples.select(bound).scalar() for bound in bounds] if end is None else (end - span, end)
-    selected = samples.where((F.col("metric") == metric) & F.col("ts").between(first, last))
+    if end is None:
+        in_range = F.col("ts") >= samples.select(F.max("ts") - span).scalar()
+    else:
+        in_range = F.col("ts").between(end - span, end)
+    selected = samples.where((F.col("metric") == metric) & in_range)
     for name, value in (labels or {}).items():
         selected = selected.where(F.col(name) == value)
     return selected.distinct()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from captionmill.functions.clock import HOUR, floor_div, period_start
 from captionmill.functions.filenames import ALLOWED_EXTENSIONS, has_allowed_extension, job_id_of, safe_filename
 from captionmill.functions.labels import UPLOAD_LABELS, log_level, result_label
-from captionmill.operators.grouping import lookup_join
 from captionmill.operators.images import Captioner, generate_captions
+from captionmill.operators.joins import lookup_join
 from captionmill.operators.ordering import running_totals
 
 MAX_REQUEST_BYTES = 100 * 1024 * 1024

@@ -14,7 +14,8 @@ from captionmill.functions.labels import OUTCOMES, URL_UNAVAILABLE, bulk_labels,
 from captionmill.functions.reports import closing_report
 from captionmill.operators import captioning
 from captionmill.operators.captioning import RESULT_COLUMNS, BulkSetup
-from captionmill.operators.grouping import first_per_key, lookup_join
+from captionmill.operators.grouping import first_per_key
+from captionmill.operators.joins import lookup_join
 from captionmill.operators.pool import distinct_urls
 from captionmill.operators.runs import latest_first, latest_results, tasks_in_flight, url_results, with_throughput
 from captionmill.plans.cache import shared_cache

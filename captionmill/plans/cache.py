@@ -10,7 +10,7 @@ from captionmill.functions.urls import KEY_BY_ID
 from captionmill.imaging.decoders import Decoder, decode_png
 from captionmill.operators.cache import check_copies, choose_intact_copies, newest_copies, plan_rekeying
 from captionmill.operators.captioning import download_misses, new_cache_entries, route_urls
-from captionmill.operators.grouping import pictures_with_keys
+from captionmill.operators.joins import pictures_with_keys
 from captionmill.operators.pool import SOURCE_ORDER, fetchable_urls, first_occurrences, strip_urls
 from captionmill.sources.scratch import store
 from captionmill.sources.tables import BatchTable

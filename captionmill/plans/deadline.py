@@ -70,6 +70,7 @@ def run_in_waves(
         while start < total and (began := time.monotonic()) < deadline:
             results.append(work(numbered.where(F.col("_turn").between(start, start + size - 1)).drop("_turn")))
             now = time.monotonic()
+            log.info("%d of %d done, %.2f hours left", min(start + size, total), total, (deadline - now) / 3600)
             next_seconds = min((deadline - now) / 2, LONGEST_WAVE_SECONDS)
             start, size = start + size, max(smallest, int(size * next_seconds / (now - began)))
     return results

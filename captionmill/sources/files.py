@@ -1,6 +1,6 @@
-"""File system access that works on every store Spark can read.
+"""File system access for local disks, HDFS and object stores alike.
 
-The functions that take a session go through Hadoop and handle names and sizes. Those that do not are for use inside
+The functions that take a session go through Hadoop and handle names. Those that do not are for use inside
 tasks, which have no JVM gateway, and go through Arrow.
 """
 
@@ -32,7 +32,7 @@ class Entry(NamedTuple):
 
 
 def _hadoop(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -138,9 +138,9 @@ def check_replaceable(spark: SparkSession, path: str, extension: str) -> None:
         raise FileExistsError(f"{path} holds something other than an earlier {extension} output")
 
 
-def scanned_name(field: str = "file_name") -> Column:
-    """The ``file_name`` or ``file_path`` of the file that a row was read from, without Spark's percent-encoding."""
-    return F.url_decode(F.replace(F.col(f"_metadata.{field}"), F.lit("+"), F.lit("%2B")))
+def scanned_name() -> Column:
+    """The name of the file that a row was read from, without Spark's percent-encoding."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
 @functools.cache

@@ -9,9 +9,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from captionmill.operators.grouping import use_all_cores
 from captionmill.operators.ordering import number_rows
 from captionmill.operators.python_stage import compute_columns
+from captionmill.operators.sizing import use_all_cores
 from captionmill.session import ship_package
 from captionmill.sources import files
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from captionmill.functions.blobs import or_empty
 from captionmill.operators.grouping import first_per_key
 from captionmill.operators.python_stage import Compute, compute_columns
+from captionmill.operators.sizing import is_small
 from captionmill.sources import files
 
 TIMEOUT_SECONDS = 60.0
@@ -147,6 +148,9 @@ class RecordedWeb:
         status = F.when(F.col("elapsed_ms") <= self.timeout_seconds * 1000, F.col("http_status"))
         succeeded = status < FIRST_ERROR_STATUS
         decisive = self.responses.where(attempt.between(1, last_attempt) & (succeeded | (attempt == last_attempt)))
+        if is_small(wanted) and not is_small(decisive):
+            # A left join cannot broadcast its left side, so a few requests would have the whole crawl shuffled.
+            decisive = decisive.join(F.broadcast(wanted.select("url")), "url", "semi")
         body = F.when(succeeded, keep(F.col("content")))
         answers = wanted.join(
             decisive.select("url", "attempt", status.alias("http_status"), body.alias("content")), "url", "left"

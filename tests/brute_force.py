@@ -8,7 +8,7 @@ import string
 import unicodedata
 import zlib
 from collections import Counter, defaultdict
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -48,18 +48,19 @@ def decode(content: bytes | None) -> list[list[tuple]] | None:
     return picture
 
 
-def resize_axis(planes: np.ndarray, axis: int, size: int) -> np.ndarray:
-    lines = np.moveaxis(planes, axis, 0)
-    scale, resized = len(lines) / size, []
+@lru_cache
+def _contributions(length: int, size: int) -> list[list[float]]:
+    scale, rows = length / size, []
     for target in range(size):
-        distances = [abs(source + 0.5 - (target + 0.5) * scale) / max(scale, 1) for source in range(len(lines))]
-        weights = {
-            source: (1.5 * x - 2.5) * x * x + 1 if x < 1 else -0.5 * (x - 1) * (x - 2) ** 2
-            for source, x in enumerate(distances)
-            if x < 2
-        }
-        resized.append(sum(lines[source] * weight for source, weight in weights.items()) / sum(weights.values()))
-    return np.moveaxis(np.floor(np.array(resized) + 0.5).clip(0, 255), 0, axis)
+        distances = [abs(source + 0.5 - (target + 0.5) * scale) / max(scale, 1) for source in range(length)]
+        weights = [(1.5 * x - 2.5) * x * x + 1 if x < 1 else -0.5 * (x - 1) * min(x - 2, 0) ** 2 for x in distances]
+        rows.append(np.divide(weights, sum(weights)).tolist())
+    return rows
+
+
+def resize_axis(planes: np.ndarray, axis: int, size: int) -> np.ndarray:
+    resized = np.tensordot(_contributions(planes.shape[axis], size), planes, (1, axis))
+    return np.moveaxis(np.floor(resized + 0.5).clip(0, 255), 0, axis)
 
 
 def tensor(picture, size=384, means=(0.48145466, 0.4578275, 0.40821073), spreads=(0.26862954, 0.26130258, 0.27577711)):

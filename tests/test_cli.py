@@ -37,6 +37,10 @@ def run(spark, awkward_dir, tmp_path):
         f"resume --urls {{tmp}}/lists --cache {{tmp}}/cache {LOG} {WEB} {MODEL} --output",
         f"retry {LOG} {WEB} {MODEL} --output",
         f"merge-results {LOG} --output",
+        f"export-results {LOG} --output",
+        f"report-runs {LOG} --runs {{data}}/caption_runs.parquet --output",
+        "rekey-cache --cache {tmp}/cache --meta-dir {tmp}/shards --url-col link --output",
+        "record-jobs --events {data}/job_events.parquet --output",
         "import-results --inbox {tmp}/old --output",
         f"prefetch --meta-dir {{tmp}}/shards --url-col link {WEB} --cache",
         "consolidate --worker-caches {data}/image_cache.parquet --decoder png --output {tmp}/damaged --cache",

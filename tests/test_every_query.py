@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -42,6 +43,11 @@ def plan_of(capsys):
     return explain
 
 
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(ready_made_queries())
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_plan_shape_and_empty_tables(spark, empty_dir, plan_of, name):
     result = QUERIES[name](spark, empty_dir)

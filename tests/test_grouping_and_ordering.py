@@ -4,8 +4,11 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from captionmill.operators.grouping import first_per_key, lookup_join, reads_at_most, salted_join
+from captionmill.operators import joins
+from captionmill.operators.grouping import first_per_key
+from captionmill.operators.joins import lookup_join, salted_join
 from captionmill.operators.ordering import number_rows, running_totals, streaks
+from captionmill.operators.sizing import reads_at_most
 from tests.comparing import assert_rows, rows_of
 from tests.tables import frame, write_parquet
 
@@ -43,6 +46,16 @@ def test_only_a_join_with_a_side_of_known_small_size_goes_without_salt(spark, tm
     assert not lookup_join(large, unknown, "key").sameSemantics(large.join(unknown, "key", "left"))
 
 
+def test_wanted_keys_are_broadcast_only_while_they_fit(spark, monkeypatch):
+    pictures = frame(spark, "key string, content binary", [("a", b"1"), ("b", b"2")])
+    keys = frame(spark, "key string", [("a",), ("c",)])
+    for limit, expected_side in ((10**6, F.broadcast(keys)), (100, keys)):
+        monkeypatch.setattr(joins, "KEY_LIST_BYTES", limit)
+        kept = joins.pictures_with_keys(pictures, keys)
+        assert kept.sameSemantics(pictures.join(expected_side, "key", "semi"))
+        assert rows_of(kept) == [("a", b"1")]
+
+
 def test_number_rows_counts_across_partitions(spark):
     values = random.Random(2).sample(range(10**9), 3000)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -63,9 +63,12 @@ class PhraseModel:
         weights, bias = np.array(table["weights"], np.int64), np.array(table["bias"], np.int64)
         centres = 2 * np.arange(self.grid) + 1
 
+        @functools.lru_cache(maxsize=1024)
+        def grid_points(*sides: int) -> tuple[np.ndarray, ...]:
+            return np.ix_(*[centres * side // (2 * self.grid) for side in sides])
+
         def features(picture: np.ndarray) -> np.ndarray:
-            rows, columns = (centres * side // (2 * self.grid) for side in picture.shape[:2])
-            return picture[rows[:, None], columns].ravel()
+            return picture[grid_points(*picture.shape[:2])].ravel()
 
         def describe(pictures: Sequence[np.ndarray]) -> list[Phrase]:
             scores = np.array([features(picture) for picture in pictures], np.int64) @ weights.T + bias

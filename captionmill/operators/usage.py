@@ -1,7 +1,7 @@
 """CPU and memory use of the machines, from samples with at least ``metric, instance, mode, ts, value``.
 
-Once on the grid, a machine has a fixed number of rows per hour, however many samples it sent. The windows over a
-machine in this module all come after that point.
+Episodes and outages are first found within blocks of time. Only the rows at a block's edges then give up their block
+and meet the machine's other edges, so no task sorts a machine's whole history.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ MEMORY_TOTAL = "node_memory_MemTotal_bytes"
 # Three missed samples.
 MIN_OUTAGE = timedelta(seconds=15)
 
+_BLOCK = HOUR
+
 
 def cpu_counters(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("metric") == CPU_SECONDS).drop("metric")
@@ -62,20 +64,25 @@ def usage_panels(samples: DataFrame, step: timedelta = STEP, red_from: float = R
 
 def overload_episodes(panels: DataFrame, step: timedelta = STEP) -> DataFrame:
     """The unbroken sequences of red steps of each panel and machine."""
-    # Along neighbouring steps, the step's number and the row's number rise together.
-    episode = period_number("t", step) - F.row_number().over(Window.partitionBy("panel", "instance").orderBy("t"))
-    return (
-        panels.where(F.col("band") == "red")
-        .withColumn("episode", episode)
-        .groupBy("panel", "instance", "episode")
-        .agg(
-            F.min("t").alias("first_t"),
-            F.max("t").alias("last_t"),
-            F.count("*").alias("n_steps"),
-            F.max("pct").alias("peak_pct"),
+
+    def join_neighbours(pieces: DataFrame) -> DataFrame:
+        # Along an episode, the step's number and the count of red steps rise together.
+        steps_so_far = F.sum("n_steps").over(Window.partitionBy("panel", "instance", "block").orderBy("last_t"))
+        placed = pieces.withColumn("episode", period_number("last_t", step) - steps_so_far)
+        return placed.groupBy("panel", "instance", "block", "episode").agg(
+            F.min("first_t").alias("first_t"),
+            F.max("last_t").alias("last_t"),
+            F.sum("n_steps").alias("n_steps"),
+            F.max("peak_pct").alias("peak_pct"),
         )
-        .drop("episode")
+
+    t, block = F.col("t"), F.col("block")
+    red_steps = panels.where(F.col("band") == "red").withColumns(
+        {"block": period_number(t, _BLOCK), "first_t": t, "last_t": t, "n_steps": F.lit(1), "peak_pct": F.col("pct")}
     )
+    is_inside = period_number(F.col("first_t") - step, _BLOCK) == period_number(F.col("last_t") + step, _BLOCK)
+    within_blocks = join_neighbours(red_steps).withColumn("block", F.when(is_inside, block))
+    return join_neighbours(within_blocks).drop("block", "episode")
 
 
 def hourly_rollup(panels: DataFrame) -> DataFrame:
@@ -103,9 +110,17 @@ def machine_outages(samples: DataFrame, min_gap: timedelta = MIN_OUTAGE) -> Data
         .groupBy("instance", period_number("ts", min_gap))
         .agg(F.min("ts").alias("back_at"), F.max("ts").alias("until"))
     )
-    last_seen = F.lag("until").over(Window.partitionBy("instance").orderBy("back_at"))
-    neighbours = periods.select("instance", last_seen.alias("last_seen"), "back_at")
-    gaps = neighbours.where(micros_between("last_seen", "back_at") >= micros(min_gap))
+    in_block = Window.partitionBy("instance", "block").orderBy("back_at")
+    previous_reading = F.lag("until").over(in_block)
+    is_inside = previous_reading.isNotNull() & F.lead("back_at").over(in_block).isNotNull()
+    is_gap = micros_between("last_seen", "back_at") >= micros(min_gap)
+    gaps = (
+        periods.withColumn("block", period_number("back_at", _BLOCK))
+        .withColumns({"last_seen": previous_reading, "block": F.when(is_inside, F.col("block"))})
+        .where(is_gap | F.col("block").isNull())
+        .select("instance", F.coalesce("last_seen", previous_reading).alias("last_seen"), "back_at")
+        .where(is_gap)
+    )
 
     counters = readings(cpu_counters(samples)).distinct()
     ends = gaps.withColumn("ts", F.explode(F.array("last_seen", "back_at"))).join(counters, ["instance", "ts"], "left")

@@ -12,10 +12,11 @@ HEADER = ("ImageID", "Caption")
 # Finds the run in paths such as ``run-17.csv`` or ``run_id=17/part-00000.csv``.
 RUN_IN_PATH = r"(?:^|/)run(?:_id=|[-_])(-?\d+)[./]"
 
-# RFC 4180 quoting. By default Spark escapes quotes with a backslash and trims values.
+# RFC 4180 quoting. By default Spark escapes quotes with a backslash, trims values, and drops a NUL beside a quote.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,

@@ -85,8 +85,9 @@ class BatchTable:
 
     def upsert_better(self, rows: DataFrame, order: Sequence[Column]) -> None:
         """Make each key's row the first by ``order`` of its current row and ``rows``. The current one wins a tie."""
-        rivals = self.read().withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
-        self.append(first_per_key(rivals, self.keys, [*order, "_new"]).where("_new"))
+        # Replaced rows lose anyway, so the whole history may compete and needs no shuffle of its own.
+        rivals, is_new = self.history().unionByName(rows, allowMissingColumns=True), F.col("batch").isNull()
+        self.append(first_per_key(rivals, self.keys, [*order, is_new]).where(is_new))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

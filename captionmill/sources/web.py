@@ -70,12 +70,14 @@ class LiveWeb:
     ``open_session`` returns a ``requests.Session`` or something like it, which is the place to set up proxies and
     headers. Rows are dealt out by a hash of the URL, so a host that serves most pictures does not make a slow task.
     A lost task repeats its downloads; raise ``tasks``, by default the shuffle partitions, to keep that share small.
+    A fetched body beyond ``max_body_bytes``, such as an endless stream, fails its row instead of the executor.
     """
 
     timeout_seconds: float = TIMEOUT_SECONDS
     pause_seconds: float = 5.0
     connections: int = 8
     tasks: int | None = None
+    max_body_bytes: int = 100 * 1024 * 1024
     open_session: Callable[[], Any] = _requests_session
 
     def fetch(self, wanted: DataFrame, retries: int = 0, keep: Callable[[Column], Column] = or_empty) -> DataFrame:
@@ -122,7 +124,7 @@ class LiveWeb:
                 if status >= FIRST_ERROR_STATUS:
                     return _Answer(status, "http", str(status))
                 if path is None:
-                    return _Answer(status, content=b"".join(response.iter_content(_CHUNK_BYTES)))
+                    return _Answer(status, content=self._read_whole(response.iter_content(_CHUNK_BYTES)))
                 files.publish_in_task(path, response.iter_content(_CHUNK_BYTES))
                 return _Answer(status)
         except OSError as error:
@@ -130,6 +132,14 @@ class LiveWeb:
         except Exception as error:
             return _Answer(error_kind="wrapper", error_detail=type(error).__name__)
 
+    def _read_whole(self, chunks: Iterator[bytes]) -> bytes:
+        body = bytearray()
+        for chunk in chunks:
+            body += chunk
+            if len(body) > self.max_body_bytes:
+                raise OverflowError(f"body exceeds {self.max_body_bytes} bytes")
+        return bytes(body)
+
 
 @dataclass(frozen=True)
 class RecordedWeb:

@@ -18,7 +18,8 @@ def spark():
         # Lets the Python workers import the stand-ins in tests.fakes.
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

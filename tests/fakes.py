@@ -14,7 +14,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
+from pyspark import TaskContext
 
+from captionmill.imaging.decoders import decode_png
 from captionmill.imaging.models import Phrase
 from captionmill.sources.web import LiveWeb
 
@@ -96,6 +98,13 @@ class ShadeModel:
         return Counter({line: n for line, n in calls_in(self.log).items() if line.startswith("shade")})
 
 
+def decode_after_a_crash(data: bytes) -> np.ndarray:
+    """A decoder that kills its worker on each task's first attempt."""
+    if TaskContext.get().attemptNumber() == 0:
+        os._exit(1)
+    return decode_png(data)
+
+
 @dataclass(frozen=True)
 class FakeSite:
     """Plays the part of ``requests.Session``.

@@ -14,7 +14,7 @@ from captionmill.sources.catalog import load_table
 from captionmill.sources.results_csv import read_results_csv
 from tests.brute_force import sha256
 from tests.comparing import assert_rows, rows_of
-from tests.fakes import STUCK_SECONDS, FakeSite, ShadeModel, calls_in, solid
+from tests.fakes import STUCK_SECONDS, FakeSite, ShadeModel, calls_in, decode_after_a_crash, solid
 from tests.tables import at, frame, snapshot
 
 PAGES = {
@@ -108,6 +108,12 @@ def test_url_keys_keep_twins_apart_and_http_labels_show_the_status(run, setup):
     ]
 
 
+def test_workers_that_die_while_captioning_cost_no_row_and_no_second_download(run, site):
+    survived = run(BulkSetup(site.web(), Captioner(ShadeModel(), decode_after_a_crash)), GOOD_LINES)
+    assert rows_of(survived.results, "caption") == [(f"shade {n}",) for n in (1, 1, 2, 3)]
+    assert set(site.requests().values()) == {1}
+
+
 def test_without_any_time_everything_is_pending(run, setup, site):
     stopped = run(setup, budget_hours=0)
     assert rows_of(stopped.summary, "submitted", "success", "pending") == [(8, 0, 8)]

@@ -1,5 +1,6 @@
 import random
 from datetime import timedelta
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -47,6 +48,26 @@ def test_alignment_equals_a_search_at_every_step(spark, step, lookback):
     assert_rows(aligned.select("t", "sample_ts", "value"), expected)
 
 
+def test_episodes_run_on_across_hours(spark):
+    spans = [(-600, -3), (-1, -1), (1, 5), (7, 239), (241, 479), (720, 720), (959, 1700)]
+    red = [("cpu", "m", at(15 * n), 80.0 + n % 7, "red") for first, last in spans for n in range(first, last + 1)]
+    panels = frame(spark, "panel string, instance string, t timestamp, pct double, band string", red)
+    assert_rows(
+        usage.overload_episodes(panels).select("first_t", "last_t", "n_steps"),
+        [(at(15 * first), at(15 * last), last - first + 1) for first, last in spans],
+    )
+
+
+def test_outages_equal_a_walk_along_the_readings(spark):
+    rng = random.Random(6)
+    seconds = list(accumulate(rng.choice([1, 5, 5, 14, 15, 16, 900, 3600, 9000]) for _ in range(500)))
+    outages = usage.machine_outages(idle_counter(spark, {second: second % 10 for second in seconds}))
+    assert_rows(
+        outages.select("last_seen", "back_at", "rebooted"),
+        [(at(gone), at(back), back % 10 < gone % 10) for gone, back in pairwise(seconds) if back - gone >= 15],
+    )
+
+
 def test_a_given_range_includes_both_its_ends(spark):
     samples = idle_counter(spark, {s: s for s in (9, 10, 20, 21)})
     selected = series.select_series(samples, usage.CPU_SECONDS, {"instance": "m"}, timedelta(seconds=10), at(20))

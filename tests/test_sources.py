@@ -27,15 +27,17 @@ def test_live_failures_are_values_and_each_url_is_requested_once(spark, tmp_path
         "gone": [404],
         "slow": [requests.Timeout()],
         "bug": [KeyError()],
+        "video": [[b"x" * 15] * 2],
     }
     site = FakeSite(pages, str(tmp_path / "calls"))
-    answers = site.web().fetch(frame(spark, "url string", [(url,) for url in pages]))
+    answers = site.web(max_body_bytes=20).fetch(frame(spark, "url string", [(url,) for url in pages]))
     assert rows_of(answers, *ANSWER) == [
         ("bug", 1, None, "wrapper", None),
         ("empty", 1, 200, None, b""),
         ("gone", 1, 404, "http", None),
         ("ok", 1, 200, None, b"within 60.0"),
         ("slow", 1, None, "unavailable", None),
+        ("video", 1, None, "wrapper", None),
     ]
     assert site.requests() == dict.fromkeys(pages, 1)
 
@@ -77,6 +79,7 @@ def test_a_hand_made_list_is_read_in_order(spark, tmp_path):
 def test_results_survive_the_csv_for_spark_and_for_other_readers(spark, tmp_path):
     rng = random.Random(8)
     pieces = [",", '"', "\\", "\n", "\r", " ", "\t", "#", "a", "\xe9", "\N{SUNRISE}", "null", '""']
+    pieces += ["\0", "\x1f", "\x85", "\N{BYTE ORDER MARK}"]
     records = [tuple("".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in "ab") for _ in range(3000)]
     records.append(results_csv.HEADER)
     path, schema = tmp_path / "results.csv", "image_id string, result string"

@@ -61,14 +61,15 @@ def download_misses(routed: DataFrame, web: Web) -> DataFrame:
     return web.fetch(misses.drop("error_kind"))
 
 
-def new_cache_entries(downloads: DataFrame) -> DataFrame:
+def new_cache_entries(downloads: DataFrame, cache: DataFrame) -> DataFrame:
     """One ``cache_key, source_url, content`` per key among the successful downloads; the lowest ``place`` wins.
 
-    Only downloads that share their key are shuffled to find the winner.
+    Only downloads that share their key are shuffled, to find the winner and to see whether an earlier wave of the
+    same run has put the key into ``cache`` in the meantime.
     """
     arrived = downloads.where(F.col("error_kind").isNull())
     entries = arrived.select("cache_key", F.col("url").alias("source_url"), "content", "place", "shares_key")
-    winners = first_per_key(entries.where("shares_key"), ["cache_key"], ["place"])
+    winners = first_per_key(entries.where("shares_key"), ["cache_key"], ["place"]).join(cache, "cache_key", "anti")
     return entries.where(~F.col("shares_key")).unionByName(winners).drop("place", "shares_key")
 
 

@@ -3,6 +3,8 @@
 Each operator is a single Python stage that takes ``content`` away and puts its results in, so pixels and tensors
 reach the JVM only when they are the result. A bad picture fails its own row: ``error_kind`` says where it failed and
 ``error_detail`` names the exception.
+
+Rows that name a file in ``spooled_at`` are read from there at the last moment, so their bytes pass through no join.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from captionmill.imaging.models import CaptionModel, load_once
 from captionmill.imaging.tensors import TensorSpec, to_tensor
 from captionmill.operators.python_stage import compute_columns
 from captionmill.operators.sizing import use_all_cores
+from captionmill.sources.folders import with_file_content
 
 # Takes a batch of RGB pictures and returns one tuple of values per picture.
 PictureStage = Callable[[Sequence[np.ndarray]], Sequence[tuple]]
@@ -54,7 +57,7 @@ def map_pictures(
     """
     width = len(StructType.fromDDL(outputs))
     return compute_columns(
-        use_all_cores(images),
+        with_file_content(images) if "spooled_at" in images.columns else use_all_cores(images),
         ["content"],
         f"error_kind string, error_detail string, {outputs}",
         lambda: nullcontext(partial(_process_batch, decoder, load_stage(), (None,) * width)),

@@ -115,7 +115,7 @@ def caption_uploads(
     """
     accepted = accepted_files(admissions, uploads, rules)
     named = number_tasks(accepted.select("request_id", "part_no", "filename"))
-    captions = generate_captions(accepted.select("request_id", "part_no", "content"), captioner, "empty_data")
+    captions = generate_captions(accepted.drop("filename"), captioner, "empty_data")
     return named.join(captions, ["request_id", "part_no"]).select(
         "request_id",
         "task_idx",

@@ -102,27 +102,29 @@ def hourly_rollup(panels: DataFrame) -> DataFrame:
     return rolled.select(*hour, "scope", F.coalesce("instance", F.lit("")).alias("instance"), *figures)
 
 
-def machine_outages(samples: DataFrame, min_gap: timedelta = MIN_OUTAGE) -> DataFrame:
-    """The gaps in each machine's readings; it ``rebooted`` if a CPU counter came back lower than it left."""
+def _gaps(samples: DataFrame, min_gap: timedelta) -> DataFrame:
+    """``instance, last_seen, back_at`` for each two neighbouring reading times at least ``min_gap`` apart."""
     # No gap fits within a period of min_gap, so only each period's first and last reading matter.
     periods = (
         readings(samples)
         .groupBy("instance", period_number("ts", min_gap))
         .agg(F.min("ts").alias("back_at"), F.max("ts").alias("until"))
+        .withColumn("block", period_number("back_at", _BLOCK))
     )
     in_block = Window.partitionBy("instance", "block").orderBy("back_at")
     previous_reading = F.lag("until").over(in_block)
     is_inside = previous_reading.isNotNull() & F.lead("back_at").over(in_block).isNotNull()
     is_gap = micros_between("last_seen", "back_at") >= micros(min_gap)
-    gaps = (
-        periods.withColumn("block", period_number("back_at", _BLOCK))
-        .withColumns({"last_seen": previous_reading, "block": F.when(is_inside, F.col("block"))})
-        .where(is_gap | F.col("block").isNull())
-        .select("instance", F.coalesce("last_seen", previous_reading).alias("last_seen"), "back_at")
-        .where(is_gap)
-    )
 
-    counters = readings(cpu_counters(samples)).distinct()
+    within_blocks = periods.withColumns({"last_seen": previous_reading, "block": F.when(is_inside, F.col("block"))})
+    gaps_and_edges = within_blocks.where(is_gap | F.col("block").isNull())
+    across_blocks = gaps_and_edges.withColumn("last_seen", F.coalesce("last_seen", previous_reading))
+    return across_blocks.where(is_gap).select("instance", "last_seen", "back_at")
+
+
+def machine_outages(samples: DataFrame, min_gap: timedelta = MIN_OUTAGE) -> DataFrame:
+    """The gaps in each machine's readings; it ``rebooted`` if a CPU counter came back lower than it left."""
+    gaps, counters = _gaps(samples, min_gap), readings(cpu_counters(samples)).distinct()
     ends = gaps.withColumn("ts", F.explode(F.array("last_seen", "back_at"))).join(counters, ["instance", "ts"], "left")
     before, after = (F.max(F.when(F.col("ts") == F.col(end), F.col("value"))) for end in ("last_seen", "back_at"))
     per_counter = ends.groupBy(*series_columns(counters), "last_seen", "back_at").agg((after < before).alias("reset"))

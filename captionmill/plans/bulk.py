@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from captionmill.functions.labels import OUTCOMES, URL_UNAVAILABLE, bulk_labels, result_label, result_outcome
+from captionmill.functions.labels import FINISHED_OUTCOMES, URL_UNAVAILABLE, bulk_labels, result_label, result_outcome
 from captionmill.functions.reports import closing_report
 from captionmill.operators import captioning
 from captionmill.operators.captioning import RESULT_COLUMNS, BulkSetup
@@ -24,7 +24,7 @@ from captionmill.plans.run_log import RunLog, now
 from captionmill.sources import files
 from captionmill.sources.folders import write_text
 from captionmill.sources.results_csv import write_results_csv
-from captionmill.sources.scratch import store
+from captionmill.sources.scratch import store, stored_briefly
 from captionmill.sources.tables import BatchTable
 from captionmill.sources.url_lists import read_url_list
 from captionmill.sources.web import RETRIES
@@ -54,10 +54,12 @@ def caption_url_list(
 ) -> BulkRun:
     """Caption every line of a URL list, replacing ``results.csv`` and ``report.txt`` in ``output_dir``.
 
-    Lookups see the cache as it stood at the start, so results do not depend on timing; the downloads are added to it
-    at the end. With ``budget_hours`` the list is worked through from its top in waves, whatever is running at the
-    deadline is cancelled, and the lines without a result are ``pending``. With ``log_dir`` each wave is added to the
-    task log there as it finishes, so that ``resume_captioning`` can go on after a run that was killed.
+    Downloads go into the cache before they are captioned, but lookups see the cache as it stood at the start, so that
+    results do not depend on timing.
+
+    With ``budget_hours`` the list is worked through from its top in waves, whatever is running at the deadline is
+    cancelled, and the lines without a result are ``pending``. With ``log_dir`` each wave is added to the task log
+    there as it finishes, so that ``resume_captioning`` can go on after a run that was killed.
     """
     started = time.monotonic()
     csv_path, report_path = f"{output_dir}/results.csv", f"{output_dir}/report.txt"
@@ -73,23 +75,23 @@ def caption_url_list(
     def by_line(done: DataFrame, how: str) -> DataFrame:
         return lookup_join(lines.select("url"), done.select(*RESULT_COLUMNS), "url", how)
 
-    def process(wave: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def process(wave: DataFrame) -> DataFrame:
         submitted_at = now()
-        downloads = store(captioning.download_misses(wave, setup.web), "downloads")
-        done = captioning.caption_routed(wave, downloads, cached, setup)
+        with stored_briefly(captioning.download_misses(wave, setup.web), "downloads") as downloads:
+            cache.append(captioning.new_cache_entries(downloads, cache.read()))
+            done = captioning.caption_routed(wave, downloads, cached, setup)
         if run_log:
             run_log.add_tasks(by_line(done, "inner"), submitted_at, now())
-        return downloads, done
+        return done
 
     if budget_hours is None:
         waves = [process(routed)]
     else:
         waves = run_in_waves(routed, ["place"], process, started + budget_hours * 3600) or [process(routed.limit(0))]
-    downloads, done = (reduce(DataFrame.unionByName, parts) for parts in zip(*waves))
+    done = reduce(DataFrame.unionByName, waves)
 
     results = by_line(done, "left").fillna({"outcome": "pending"})
     write_results_csv(results, csv_path)
-    cache.append(captioning.new_cache_entries(downloads))
     if run_log:
         run_log.add_tasks(results.where(F.col("outcome") == "pending"), run_log.started_at, None)
         run_log.close(budget_hours)
@@ -105,12 +107,13 @@ def caption_url_list(
 def _tally(routed: DataFrame, done: DataFrame) -> DataFrame:
     """Count lines from the tables of distinct URLs, each URL weighing as many ``lines`` as it has."""
     outcome, hit = F.col("outcome"), F.col("cache_hit")
+    # In the union below, the rows of ``routed`` are those without an outcome.
     listed = outcome.isNull()
     conditions = {
         "submitted": listed,
         "cache_hits": listed & hit,
         "cache_misses": listed & ~hit & F.col("cache_key").isNotNull(),
-        **{name: outcome == name for name in OUTCOMES},
+        **{name: outcome == name for name in FINISHED_OUTCOMES},
     }
     counts = routed.unionByName(done, allowMissingColumns=True).agg(
         *[F.zeroifnull(F.sum(F.when(holds, F.col("lines")))).alias(name) for name, holds in conditions.items()]

@@ -12,7 +12,7 @@ from captionmill.operators.cache import check_copies, choose_intact_copies, newe
 from captionmill.operators.captioning import download_misses, new_cache_entries, route_urls
 from captionmill.operators.joins import pictures_with_keys
 from captionmill.operators.pool import SOURCE_ORDER, fetchable_urls, first_occurrences, strip_urls
-from captionmill.sources.scratch import store
+from captionmill.sources.scratch import store, stored_briefly
 from captionmill.sources.tables import BatchTable
 from captionmill.sources.web import Web
 
@@ -47,8 +47,9 @@ def prefetch(metadata: DataFrame, cache_dir: str, web: Web, key_by: str = KEY_BY
     """Download the pool's cache misses into the cache. Of several URLs for a key, the first in source order wins."""
     cache = shared_cache(metadata.sparkSession, cache_dir)
     urls = first_occurrences(strip_urls(metadata)).select("url", F.struct(*SOURCE_ORDER).alias("place"))
-    downloads = store(download_misses(route_urls(urls, cache.read(), key_by), web), "downloads")
-    cache.append(new_cache_entries(downloads))
+    cached = cache.read()
+    with stored_briefly(download_misses(route_urls(urls, cached, key_by), web), "downloads") as downloads:
+        cache.append(new_cache_entries(downloads, cached))
 
 
 def rekey_by_url(old_cache: DataFrame, metadata: DataFrame, new_cache_dir: str) -> DataFrame:

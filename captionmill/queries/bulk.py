@@ -57,9 +57,11 @@ def rerun_with_warm_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def tally(pass_no: int) -> DataFrame:
         summary = run().summary
-        cache_keys = shared_cache(spark, f"{root}/cache").read().select(F.count_distinct("cache_key")).scalar()
+        cache_keys = shared_cache(spark, f"{root}/cache").read().select(F.count_distinct("cache_key")).first()[0]
         counts = ("submitted", "cache_hits", "cache_misses", *FINISHED_OUTCOMES)
-        return summary.select(F.lit(pass_no).alias("pass_no"), *counts, cache_keys.alias("cache_keys"))
+        return summary.select(
+            F.lit(pass_no).alias("pass_no"), *counts, F.lit(cache_keys).cast("bigint").alias("cache_keys")
+        )
 
     return tally(1).unionByName(tally(2))
 

@@ -79,14 +79,9 @@ def write_upload_folders(uploads: DataFrame, root: str) -> None:
     manifest.write.parquet(f"{root}/manifest")
 
 
-def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Read ``request_id, part_no, filename, size, content`` from one folder per request.
-
-    The executors open the files that the manifest names, so the folders are never listed and empty files are kept.
-    A file is opened only if its ``content`` is used. Without a manifest the files are listed instead: they keep their
-    names on disk and are ordered by them, and empty ones go unseen.
-    """
-    ship_package(spark)
+def with_file_content(rows: DataFrame) -> DataFrame:
+    """Set ``content`` to the bytes of the file at ``spooled_at``. No file is opened unless they are used."""
+    ship_package(rows.sparkSession)
 
     @F.pandas_udf("binary")
     def contents_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -94,12 +89,22 @@ def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
             for start in range(0, len(paths), _FILES_PER_CALL):
                 yield paths.iloc[start : start + _FILES_PER_CALL].map(files.read_in_task)
 
+    return use_all_cores(rows.drop("content")).withColumn("content", contents_of("spooled_at"))
+
+
+def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Read ``request_id, part_no, filename, size, spooled_at, content`` from one folder per request.
+
+    The executors open the files that the manifest names, so the folders are never listed and empty files are kept.
+    Without a manifest the files are listed instead: they keep their names on disk and are ordered by them, and empty
+    ones go unseen.
+    """
     if files.exists(spark, f"{root}/manifest"):
         manifest = spark.read.schema(UPLOAD_MANIFEST).parquet(files.literal(f"{root}/manifest"))
     else:
         manifest = _list_uploads(spark, root)
-    content = contents_of(_upload_path(spark, root)).alias("content")
-    return use_all_cores(manifest).select("request_id", "part_no", "filename", "size", content)
+    path = _upload_path(spark, root).alias("spooled_at")
+    return with_file_content(manifest.select("request_id", "part_no", "filename", "size", path))
 
 
 def _list_uploads(spark: SparkSession, root: str) -> DataFrame:

@@ -57,6 +57,13 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``store``, for a table too large to leave lying around. It is discarded when the block ends."""
+    with OwnFolder(rows.sparkSession, _current_folder(rows.sparkSession), purpose) as own:
+        yield write_table(rows, f"{own.folder}/table")
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once as a reliable checkpoint, which keeps the partitions and their order as they are."""
     context = rows.sparkSession.sparkContext

@@ -69,9 +69,10 @@ class UploadStream(StreamJob):
     def publish(self, rows: DataFrame, batch: int) -> None:
         # Requests that arrive together have neighbouring ids, so their range spares reading most of the table.
         first, last = rows.select(F.min("request_id"), F.max("request_id")).first()
-        stored = read_table(self.spark, self.files_dir, "upload_files")
-        files = stored.where(F.col("request_id").between(F.lit(first), F.lit(last)))
-        self.store.admissions.write(admit_requests(rows, files, self.rules), batch)
+        in_range = F.col("request_id").between(F.lit(first), F.lit(last))
+        files = read_table(self.spark, self.files_dir, "upload_files").where(in_range)
+        unseen = rows.join(self.store.admissions.read().where(in_range), "request_id", "anti")
+        self.store.admissions.write(admit_requests(unseen, files, self.rules), batch)
         self.store.carry_out(batch, files, self.captioner, self.rules)
 
     def result(self) -> DataFrame:

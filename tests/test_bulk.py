@@ -151,6 +151,15 @@ def test_the_deadline_cancels_the_running_wave_and_keeps_the_earlier_ones(spark,
     assert "Tasks Pending at End (Not Processed): 3" in stopped.report
 
 
+def test_a_key_shared_across_waves_is_cached_once_from_its_earliest_line(spark, run, setup, cache_dir, monkeypatch):
+    monkeypatch.setattr(deadline, "FIRST_WAVE_ROWS_PER_CORE", 1)
+    rest_of_first_wave = [f"h/{n}/" for n in range(spark.sparkContext.defaultParallelism)]
+    finished = run(setup, ["h/3/twin.png", *rest_of_first_wave, "h/2/twin.jpg"], budget_hours=1)
+    assert rows_of(finished.results.where("image_id = 'twin'"), "caption") == [("shade 2",), ("shade 3",)]
+    cached = cache.shared_cache(spark, cache_dir).read()
+    assert rows_of(cached, "cache_key", "source_url") == [("cached.jpg", None), ("twin.jpg", "h/3/twin.png")]
+
+
 def test_a_failure_before_the_deadline_is_not_swallowed(spark):
     with pytest.raises(Exception, match="disk full"), deadline.cancelled_at(spark, time.monotonic() + 600):
         spark.range(1).selectExpr("raise_error('disk full')").collect()

@@ -111,7 +111,8 @@ def test_upload_folders_round_trip_and_contain_their_files(spark, tmp_path):
     uploads = [(1, 0, "../../x.png", 3, b"abc"), (1, -4, "/etc/y", 0, b""), (1, 7, None, 9, None), (2, 0, "", 1, b"z")]
     root = tmp_path / "in box"
     folders.write_upload_folders(frame(spark, "upload_files", uploads), str(root))
-    assert_rows(folders.read_upload_folders(spark, str(root)), [(*row[:4], row[4] or b"") for row in uploads])
+    read_back = folders.read_upload_folders(spark, str(root)).drop("spooled_at")
+    assert_rows(read_back, [(*row[:4], row[4] or b"") for row in uploads])
     spooled = {os.path.relpath(path, root) for path in snapshot(tmp_path) if "/manifest/" not in path}
     assert spooled == {"1/part-0", "1/part--4", "1/part-7", "2/part-0"}
 

@@ -1,6 +1,7 @@
 """Each stream gets shuffled rows in several batches, crashes in the middle of one, and must end like the batch job."""
 
 import random
+import shutil
 import time
 from datetime import timedelta
 from functools import partial
@@ -100,10 +101,12 @@ def test_the_time_budget_stops_a_batch_and_the_next_run_takes_it_up(spark, tmp_p
     assert rows_of(job.run(source), "caption") == [("shade 1",), ("shade 2",)]
 
 
-def test_uploads(spark, awkward_dir, feed, root):
+def test_uploads(spark, awkward_dir, feed, root, tmp_path):
     job = UploadStream(spark, root, table_path(awkward_dir, "upload_files"), phrase_captioner(spark, awkward_dir))
     outcomes = list(Service(awkward_dir).stream_caption_uploads())
     assert_rows(feed(job, "upload_requests"), outcomes)
+    shutil.copy(tmp_path / "inbox" / "0.parquet", tmp_path / "inbox" / "sent-again.parquet")
+    assert_rows(job.run(watch_table(spark, str(tmp_path / "inbox"), "upload_requests")), outcomes)
     job_ids = rows_of(job.store.jobs.read(), "request_id", "job_id")
     assert len(job_ids) == sum(status == "complete" for _, status, *_ in outcomes)
     assert set(job_ids) == set(rows_of(job.store.tasks.read(), "request_id", "job_id"))

@@ -4,6 +4,7 @@ from captionmill.operators import jobs, uploads
 from captionmill.operators.images import Captioner
 from captionmill.operators.uploads import UploadRules
 from captionmill.plans.uploads import UploadStore, rebuild_job_store, record_job_audit, record_upload_audit
+from captionmill.sources.folders import read_upload_folders, write_upload_folders
 from tests.comparing import assert_rows, rows_of
 from tests.fakes import ShadeModel, solid
 from tests.tables import at, frame, snapshot
@@ -59,6 +60,16 @@ def test_only_accepted_files_are_captioned_and_a_replay_adds_nothing(spark, requ
     assert snapshot(tmp_path / "store") == before and model.captioned() == {"shade 1": 1}
 
 
+def test_of_spooled_uploads_only_the_accepted_files_are_opened(spark, requests, files, tmp_path):
+    write_upload_folders(files, str(tmp_path))
+    for spooled in tmp_path.glob("[0-9]/part-*"):
+        if spooled not in (tmp_path / "1" / "part-2", tmp_path / "1" / "part-9"):
+            spooled.unlink()
+    store = UploadStore(spark, str(tmp_path / "store"))
+    store.process(requests, read_upload_folders(spark, str(tmp_path)), Captioner(ShadeModel()))
+    assert rows_of(store.tasks.read(), "task_idx", "caption") == [(0, "shade 1"), (1, None)]
+
+
 def test_work_that_was_cut_short_is_finished_by_the_next_call(spark, requests, files, tmp_path):
     store = UploadStore(spark, str(tmp_path))
     with pytest.raises(Exception, match="No such file"):

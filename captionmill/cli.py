@@ -28,6 +28,7 @@ from captionmill.sources.catalog import read_table, watch_table
 from captionmill.sources.results_csv import write_results_csv
 from captionmill.sources.scratch import scratch_scope
 from captionmill.sources.shards import URL_COLUMN, ShardError, read_shards
+from captionmill.sources.tables import write_table
 from captionmill.sources.url_lists import read_url_list, watch_url_lists
 from captionmill.sources.web import RETRIES, TIMEOUT_SECONDS, LiveWeb, RecordedWeb, Web
 from captionmill.streaming.captions import UploadStream, UrlCaptionStream
@@ -220,7 +221,7 @@ def rekey_cache(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("--images", "--output", *_MODEL)
 def caption_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Caption a folder of image files."""
-    generate_captions(folders.read_image_files(spark, args.images), _captioner(spark, args)).write.parquet(args.output)
+    write_table(generate_captions(folders.read_image_files(spark, args.images), _captioner(spark, args)), args.output)
 
 
 @_command("--requests", "--output", *_UPLOADS)
@@ -269,7 +270,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("name", "--data", "--output")
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder and write its result as Parquet."""
-    ready_made_queries()[args.name](spark, args.data).write.parquet(args.output)
+    write_table(ready_made_queries()[args.name](spark, args.data), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:

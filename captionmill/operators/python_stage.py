@@ -1,9 +1,15 @@
-"""Running downloads, decoding and inference over a DataFrame: as Arrow batches, a few rows at a time."""
+"""Running downloads, decoding and inference over a DataFrame: as Arrow batches, a few rows at a time.
+
+Both stages add the columns that the DDL string ``outputs`` declares. Each task enters ``open_task()`` once, to connect
+or to load, and uses the function that it yields. ``rows_at_once`` bounds how many results a task holds.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, as_completed, wait
 from contextlib import AbstractContextManager
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,35 +18,73 @@ from pyspark.sql.types import StructType
 
 from captionmill.session import ship_package
 
-# Takes one list per input column and returns one tuple of new values per row.
-Compute = Callable[..., Sequence[tuple]]
+# Some input rows, with one tuple of new values for each.
+_Piece = tuple[pa.RecordBatch, Sequence[tuple]]
 
 
 def compute_columns(
     rows: DataFrame,
     inputs: Sequence[str],
     outputs: str,
-    open_task: Callable[[], AbstractContextManager[Compute]],
-    rows_per_call: int,
+    open_task: Callable[[], AbstractContextManager[Callable[..., Sequence[tuple]]]],
+    rows_at_once: int,
     drop: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the columns that the DDL string ``outputs`` declares, and leave out those in ``drop``.
+    """Call a function that takes a list per input column and returns a tuple per row; then leave out ``drop``."""
+
+    def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
+        with open_task() as compute:
+            for batch in batches:
+                for start in range(0, batch.num_rows, rows_at_once):
+                    piece = batch.slice(start, rows_at_once)
+                    yield piece, compute(*[piece[name].to_pylist() for name in inputs])
+
+    return _add_columns(rows, outputs, drop, in_order)
+
+
+def compute_in_threads(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    outputs: str,
+    open_task: Callable[[], AbstractContextManager[Callable[..., tuple]]],
+    rows_at_once: int,
+    threads: int,
+) -> DataFrame:
+    """Call a function that mostly waits once per row. Rows leave as they finish, so a slow one holds up no other."""
+
+    def as_they_finish(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
+        with open_task() as compute, ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                arguments = zip(*[batch[name].to_pylist() for name in inputs])
+                finished = _finished((pool.submit(compute, *values) for values in arguments), 2 * threads)
+                while some := dict(islice(finished, rows_at_once)):
+                    yield batch.take(list(some)), list(some.values())
+
+    return _add_columns(rows, outputs, (), as_they_finish)
+
 
-    Each task enters ``open_task()`` once, to connect or to load, and calls the function it yields for every
-    ``rows_per_call`` rows. That number bounds how many downloads or decoded pictures a task holds at once.
-    """
+def _finished(calls: Iterable[Future], at_most_open: int) -> Iterator[tuple[int, tuple]]:
+    """Yield each call's place and result as it ends, drawing further calls only while few are open."""
+    places: dict[Future, int] = {}
+    for place, call in enumerate(calls):
+        places[call] = place
+        if len(places) >= at_most_open:
+            for done in wait(places, return_when=FIRST_COMPLETED).done:
+                yield places.pop(done), done.result()
+    for done in as_completed(places):
+        yield places[done], done.result()
+
+
+def _add_columns(
+    rows: DataFrame, outputs: str, drop: Sequence[str], work: Callable[[Iterator[pa.RecordBatch]], Iterator[_Piece]]
+) -> DataFrame:
     ship_package(rows.sparkSession)
-    added = StructType.fromDDL(outputs)
-    kept = rows.drop(*drop).schema
+    added, kept = StructType.fromDDL(outputs), rows.drop(*drop).schema
     types = [to_arrow_type(column.dataType) for column in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with open_task() as compute:
-            for batch in batches:
-                for start in range(0, batch.num_rows, rows_per_call):
-                    piece = batch.slice(start, rows_per_call)
-                    values = compute(*[piece[name].to_pylist() for name in inputs])
-                    arrays = [pa.array(column, kind) for column, kind in zip(zip(*values), types, strict=True)]
-                    yield pa.record_batch(piece.select(kept.names).columns + arrays, kept.names + added.names)
+        for piece, values in work(batches):
+            arrays = [pa.array(column, kind) for column, kind in zip(zip(*values), types, strict=True)]
+            yield pa.record_batch(piece.select(kept.names).columns + arrays, kept.names + added.names)
 
     return rows.mapInArrow(run, StructType(kept.fields + added.fields))

@@ -13,7 +13,7 @@ from captionmill.operators.captioning import download_misses, new_cache_entries,
 from captionmill.operators.joins import pictures_with_keys
 from captionmill.operators.pool import SOURCE_ORDER, fetchable_urls, first_occurrences, strip_urls
 from captionmill.sources.scratch import store, stored_briefly
-from captionmill.sources.tables import BatchTable
+from captionmill.sources.tables import BatchTable, write_table
 from captionmill.sources.web import Web
 
 
@@ -38,7 +38,7 @@ def consolidate_worker_caches(
     choices = store(choose_intact_copies(checked), "chosen-copies")
     chosen = choices.select("cache_key", F.col("kept_instance").alias("instance"))
     kept = pictures_with_keys(worker_caches, chosen)
-    checked.where(F.col("damage").isNotNull()).select("cache_key", "instance", "damage").write.parquet(damage_report)
+    write_table(checked.where(F.col("damage").isNotNull()).select("cache_key", "instance", "damage"), damage_report)
     shared_cache(worker_caches.sparkSession, cache_dir).append_missing(kept, "cache_key")
     return choices
 

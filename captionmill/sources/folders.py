@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import nullcontext
+from urllib.parse import unquote
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,18 @@ def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return reader.load(files.literal(folder))
 
 
+def _all_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``path, length, content`` of every file. Spark lists the empty ones but does not scan them, so they are added."""
+    scanned = _binary_files(spark, folder, pattern).select("path", "length", "content")
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scanned.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(scanned, "path", "anti").withColumns({"length": F.lit(0), "content": F.lit(b"")})
+    return scanned.unionByName(empty)
+
+
 def read_image_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Read the non-empty files below ``folder`` as ``path, content``, ready for the image operators."""
-    return _binary_files(spark, folder, pattern).select("path", "content")
+    """Read the files below ``folder`` as ``path, content``, ready for the image operators."""
+    return _all_files(spark, folder, pattern).select("path", "content")
 
 
 def read_metric_files(spark: SparkSession, folder: str, pattern: str = "*.prom") -> DataFrame:
@@ -95,9 +106,8 @@ def with_file_content(rows: DataFrame) -> DataFrame:
 def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
     """Read ``request_id, part_no, filename, size, spooled_at, content`` from one folder per request.
 
-    The executors open the files that the manifest names, so the folders are never listed and empty files are kept.
-    Without a manifest the files are listed instead: they keep their names on disk and are ordered by them, and empty
-    ones go unseen.
+    The executors open the files that the manifest names, so the folders are never listed. Without a manifest they
+    are, and the files keep their names on disk and are ordered by them.
     """
     if files.exists(spark, f"{root}/manifest"):
         manifest = spark.read.schema(UPLOAD_MANIFEST).parquet(files.literal(f"{root}/manifest"))
@@ -109,7 +119,7 @@ def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
 
 def _list_uploads(spark: SparkSession, root: str) -> DataFrame:
     steps = F.split(F.substr("path", F.lit(len(files.qualify(spark, root)) + 2)), "/")
-    listed = _binary_files(spark, root, "*").where(F.size(steps) == 2)
+    listed = _all_files(spark, root, "*").where(F.size(steps) == 2)
     named = listed.select(
         F.get(steps, 0).try_cast("bigint").alias("request_id"),
         F.get(steps, 1).alias("filename"),

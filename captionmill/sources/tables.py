@@ -16,6 +16,8 @@ from captionmill.sources import files
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a path that must not exist yet, and return them as read from there."""
+    if files.exists(rows.sparkSession, path):
+        raise FileExistsError(f"output exists already: {path}")
     rows.write.partitionBy(list(partition_by)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 

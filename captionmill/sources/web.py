@@ -10,9 +10,9 @@ from __future__ import annotations
 import queue
 import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
+from http.cookiejar import DefaultCookiePolicy
 from typing import Any, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from captionmill.functions.blobs import or_empty
 from captionmill.operators.grouping import first_per_key
-from captionmill.operators.python_stage import Compute, compute_columns
+from captionmill.operators.python_stage import compute_columns, compute_in_threads
 from captionmill.operators.sizing import is_small
 from captionmill.sources import files
 
@@ -29,6 +29,7 @@ RETRIES = 20
 FIRST_ERROR_STATUS = 400
 
 _CHUNK_BYTES = 1024 * 1024
+_BODIES_AT_ONCE = 16
 _ANSWER_COLUMNS = "attempts int, http_status int, error_kind string, error_detail string, content binary"
 
 
@@ -60,7 +61,10 @@ class Web(Protocol):
 def _requests_session() -> Any:
     import requests
 
-    return requests.Session()
+    session = requests.Session()
+    # A task visits thousands of hosts, and no answer should depend on which it saw before.
+    session.cookies.set_policy(DefaultCookiePolicy(allowed_domains=[]))
+    return session
 
 
 @dataclass(frozen=True)
@@ -91,10 +95,12 @@ class LiveWeb:
         # An explicit number keeps adaptive execution from merging partitions, whose rows are tiny but slow.
         tasks = self.tasks or int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         dealt = wanted.repartition(tasks, "url")
-        return compute_columns(dealt, inputs, _ANSWER_COLUMNS, lambda: self._connect(retries), 16 * self.connections)
+        return compute_in_threads(
+            dealt, inputs, _ANSWER_COLUMNS, lambda: self._connect(retries), _BODIES_AT_ONCE, self.connections
+        )
 
     @contextmanager
-    def _connect(self, retries: int) -> Iterator[Compute]:
+    def _connect(self, retries: int) -> Iterator[Callable[..., tuple]]:
         idle: queue.SimpleQueue = queue.SimpleQueue()
 
         def download(url: str, path: str | None = None) -> tuple:
@@ -107,8 +113,7 @@ class LiveWeb:
         with ExitStack() as stack:
             for _ in range(self.connections):
                 idle.put(stack.enter_context(self.open_session()))
-            threads = stack.enter_context(ThreadPoolExecutor(self.connections))
-            yield lambda *columns: list(threads.map(download, *columns))
+            yield download
 
     def _try_until_answered(self, session: Any, url: str, path: str | None, retries: int) -> tuple:
         attempts, answer = 1, self._try(session, url, path)

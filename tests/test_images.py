@@ -89,11 +89,12 @@ def test_whole_tensors_arrive_as_a_column(spark):
 def test_a_folder_of_files_is_decoded_by_content_not_by_name(spark, tmp_path):
     (tmp_path / "deep").mkdir()
     (tmp_path / "deep" / "a.jpg").write_bytes(solid(9))
-    (tmp_path / "b.png").write_bytes(b"<html>")
+    (tmp_path / "b 5%+.png").write_bytes(b"<html>")
+    (tmp_path / "no bytes.png").write_bytes(b"")
     decoded = images.decode_images(read_image_files(spark, str(tmp_path)))
     assert_rows(
         decoded.select("error_kind", "width", "height", "rgb"),
-        [(None, 3, 2, b"\x09\0\0" * 6), ("undecodable", None, None, None)],
+        [(None, 3, 2, b"\x09\0\0" * 6), ("undecodable", None, None, None), ("empty_data", None, None, None)],
     )
 
 

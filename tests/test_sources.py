@@ -1,6 +1,8 @@
 import csv
 import os
 import random
+import threading
+from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from captionmill.functions.blobs import byte_count
 from captionmill.operators.metric_text import parse_pages
+from captionmill.operators.python_stage import compute_in_threads
 from captionmill.sources import folders, results_csv, scratch, url_lists
 from captionmill.sources.tables import BatchTable
 from captionmill.sources.web import LiveWeb, RecordedWeb
@@ -42,6 +45,23 @@ def test_live_failures_are_values_and_each_url_is_requested_once(spark, tmp_path
     assert site.requests() == dict.fromkeys(pages, 1)
 
 
+def test_a_slow_row_holds_up_no_other(spark):
+    @contextmanager
+    def first_row_waits_for_the_last():
+        last_done = threading.Event()
+
+        def compute(number: int) -> tuple:
+            if number == 499:
+                last_done.set()
+            return -number, number > 0 or last_done.wait(60)
+
+        yield compute
+
+    rows = spark.range(500, numPartitions=1)
+    done = compute_in_threads(rows, ["id"], "negated bigint, in_time boolean", first_row_waits_for_the_last, 16, 2)
+    assert_rows(done, [(number, -number, True) for number in range(500)])
+
+
 def test_the_default_client_turns_a_malformed_url_into_a_value(spark):
     answers = LiveWeb().fetch(frame(spark, "url string", [("http://",)]))
     assert rows_of(answers, "error_kind", "error_detail") == [("unavailable", "InvalidURL")]
@@ -127,10 +147,12 @@ def test_upload_folders_without_a_manifest_are_ordered_by_name(spark, tmp_path):
     for name in ("7/b c.png", "7/a.png", "12/z.jpg", "notes/n.txt"):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(name)
+    (tmp_path / "7" / "empty.png").touch()
     uploads = folders.read_upload_folders(spark, str(tmp_path)).orderBy("part_no")
     assert [(row.request_id, row.filename, row.content) for row in uploads.collect()] == [
         (7, "a.png", b"7/a.png"),
         (7, "b c.png", b"7/b c.png"),
+        (7, "empty.png", b""),
         (12, "z.jpg", b"12/z.jpg"),
     ]
 

@@ -47,7 +47,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as bundle:
         for module in sorted(_PACKAGE_DIR.rglob("*.py")):
             bundle.writestr(module.relative_to(_PACKAGE_DIR.parent).as_posix(), module.read_bytes())
-    path = files.qualify(spark, f"{scratch_root(spark)}/captionmill-{uuid.uuid4().hex}.zip")
+    path = f"{scratch_root(spark)}/captionmill-{uuid.uuid4().hex}.zip"
     files.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(path)
+    context.addPyFile(files.as_uri(spark, path))
     _supplied_contexts.add(context)

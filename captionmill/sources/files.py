@@ -42,6 +42,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` qualified and percent-encoded, for the few Spark calls that take a URI instead."""
+    store, location = _hadoop(spark, path)
+    return store.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     store, location = _hadoop(spark, path)
     return store.exists(location)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from captionmill.functions.blobs import byte_count
 from captionmill.operators.metric_text import parse_pages
 from captionmill.operators.python_stage import compute_in_threads
-from captionmill.sources import folders, results_csv, scratch, url_lists
+from captionmill.sources import files, folders, results_csv, scratch, url_lists
 from captionmill.sources.tables import BatchTable
 from captionmill.sources.web import LiveWeb, RecordedWeb
 from tests.comparing import assert_rows, rows_of
@@ -206,6 +206,10 @@ def test_a_scratch_scope_discards_only_what_was_made_inside_it(spark):
     assert not os.path.exists(inside.removeprefix("file://")) and kept.count() == 3
 
 
+def test_paths_with_spaces_become_valid_uris(spark, tmp_path):
+    assert files.as_uri(spark, str(tmp_path / "shared dir")) == (tmp_path / "shared dir").as_uri()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, settings: dict):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

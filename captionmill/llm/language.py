@@ -6,7 +6,6 @@ back to calibrate the probabilities and to learn how unfamiliar a text of a know
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from captionmill.llm.arrays import GOLDEN, owners, reduce_lists
-from captionmill.llm.stages import add_columns, valid_text
+from captionmill.llm.stages import add_columns, per_worker, valid_text
 from captionmill.llm.tables import balanced_sample
 from captionmill.llm.texts import WordMemo, letters, split_words
 from captionmill.operators.sizing import use_all_cores
@@ -47,40 +46,41 @@ class LanguageModel:
     length_exponent: float = 0.0
     min_familiarity: float = 0.0
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_memo"}
+    def probabilities(self, logits: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
+        evidence = np.clip(n_subwords, 1, _FULL_EVIDENCE) / _FULL_EVIDENCE
+        return _softmax(logits * (self.sharpness * evidence**self.length_exponent)[:, None])
+
+
+class LanguageIdentifier:
+    """Applies a model to batches of texts, adding up the subwords of each distinct word only once."""
 
-    @functools.cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._sum_subwords)
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self._memo = WordMemo(self._sum_subwords)
 
     def _sum_subwords(self, words: pa.Array) -> pa.Array:
         word, bucket = _subwords(words)
-        weights = (None if row is None else row.take(bucket) for row in [*self.votes, self.seen, None])
-        sums = np.column_stack([np.bincount(word, weight, len(words)) for weight in weights])
-        return pa.FixedSizeListArray.from_arrays(sums.astype(np.float32).ravel(), sums.shape[1])
+        sums = [np.bincount(word, row.take(bucket), len(words)) for row in (*self.model.votes, self.model.seen)]
+        table = np.column_stack([*sums, np.bincount(word, minlength=len(words))]).astype(np.float32)
+        return pa.FixedSizeListArray.from_arrays(table.ravel(), table.shape[1])
 
     def summarise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text: the logits of its mean embedding, the share of its subwords seen in training, and their number."""
         words, offsets = split_words(texts)
-        by_word = self._memo(words).flatten().to_numpy().reshape(-1, len(self.languages) + 2)
+        by_word = self._memo(words).flatten().to_numpy().reshape(-1, len(self.model.languages) + 2)
         sums = reduce_lists(np.add, by_word.astype(np.float64), offsets)
         means = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
         return means[:, :-1], means[:, -1], sums[:, -1]
 
-    def probabilities(self, logits: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
-        evidence = np.clip(n_subwords, 1, _FULL_EVIDENCE) / _FULL_EVIDENCE
-        return _softmax(logits * (self.sharpness * evidence**self.length_exponent)[:, None])
-
     def predict(self, texts: pa.Array, min_score: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's likeliest language, its probability, and whether the text is rejected."""
-        logits, familiarity, n_subwords = self.summarise(texts)
-        if not self.languages:
+        model, (logits, familiarity, n_subwords) = self.model, self.summarise(texts)
+        if not model.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), n_subwords == 0
-        probabilities = self.probabilities(logits, n_subwords)
-        language = np.where(n_subwords > 0, np.array(self.languages)[probabilities.argmax(axis=1)], UNDETERMINED)
+        probabilities = model.probabilities(logits, n_subwords)
+        language = np.where(n_subwords > 0, np.array(model.languages)[probabilities.argmax(axis=1)], UNDETERMINED)
         score = np.where(n_subwords > 0, probabilities.max(axis=1), 0)
-        return language, score, (n_subwords == 0) | (score < min_score) | (familiarity < self.min_familiarity)
+        return language, score, (n_subwords == 0) | (score < min_score) | (familiarity < model.min_familiarity)
 
 
 def train_language_model(
@@ -114,10 +114,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     that knows no language calls every text ``und`` and rejects no others. Rows are handled one by one, repeated or
     not; other columns pass through unless named like the new ones. No rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    identifier = per_worker(docs.sparkSession, LanguageIdentifier, model)
 
     def identify(texts: pa.Array) -> tuple[np.ndarray, ...]:
-        return shared.value.predict(texts, min_score)
+        return identifier().predict(texts, min_score)
 
     outputs, batch_bytes = "lang_pred string, score double, rejected boolean", (16 << 20) // (len(model.languages) + 4)
     return add_columns(use_all_cores(docs), [valid_text()], outputs, identify, batch_bytes)

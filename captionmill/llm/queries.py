@@ -8,12 +8,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from captionmill.llm.decontamination import flag_contaminated
 from captionmill.llm.html_text import extract_main_text
 from captionmill.llm.language import identify_languages, train_language_model
 from captionmill.llm.licenses import scan_licenses
+from captionmill.llm.near_duplicates import Similarity, find_near_duplicates
 from captionmill.llm.quality import judge_quality
+from captionmill.llm.repeats import remove_repeats
+from captionmill.llm.sentence_pieces import encode_pieces
+from captionmill.llm.token_files import read_token_files, write_token_files
+from captionmill.llm.toxicity import labelled_sample, score_toxicity, train_toxicity_model
 from captionmill.sources import files
 from captionmill.sources.catalog import table_path
+from captionmill.sources.scratch import scratch_path
+
+END_OF_DOCUMENT = 2
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -32,12 +41,40 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document copies a benchmark item, and if so which one most closely, and where."""
+    flagged = flag_contaminated(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "similarity", "start_word", "stop_word")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length."""
     pages = extract_main_text(load_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` ones."""
+    docs = load_table(spark, data_dir, "documents")
+    labels = load_table(spark, data_dir, "labels").where(~_held_out())
+    scored = score_toxicity(docs, train_toxicity_model(labelled_sample(docs, labels)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted, "worst_word")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = encode_pieces(load_table(spark, data_dir, "documents"), verify=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as compressed token files, and list from those where each lies, with a checksum."""
+    folder = scratch_path(spark, "token-files")
+    write_token_files(load_table(spark, data_dir, "documents"), folder, END_OF_DOCUMENT)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document quotes, and the strictest category among them."""
     scanned = scan_licenses(load_table(spark, data_dir, "documents"))
@@ -56,3 +93,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents")
     identified = identify_languages(docs, train_language_model(docs.where(~_held_out())))
     return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, linking those that share 80 % of their word pairs."""
+    return find_near_duplicates(load_table(spark, data_dir, "documents"), Similarity(shingle_words=2, min_percent=80))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, with a digest of the rest."""
+    cut = remove_repeats(load_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=100)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return cut.select(
+        "doc_id",
+        (F.length("kept_bytes") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +22,8 @@ BATCH_BYTES = 1 << 20
 
 # What a kernel returns: an Arrow array, a NumPy array or a list for each output column.
 Columns = Sequence[pa.Array | np.ndarray | list]
+Kernel = Callable[..., Iterable[Columns]]
+T = TypeVar("T")
 
 _ROW_OVERHEAD_BYTES = 64
 
@@ -29,6 +33,21 @@ def valid_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+class _BuiltOnce:
+    def __init__(self, build: Callable[[], T]):
+        self._build = build
+
+    @functools.cached_property
+    def built(self) -> T:
+        return self._build()
+
+
+def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
+    """Broadcast ``arguments``, and return a getter for the object that each Python worker builds from them once."""
+    shared = spark.sparkContext.broadcast(_BuiltOnce(functools.partial(build, *arguments)))
+    return lambda: shared.value.built
+
+
 def add_columns(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -54,31 +73,37 @@ def add_columns(
     return rows.select(*other_columns(rows, schema.names), F.inline(F.array(F.arrow_udf(run, schema)(arguments))))
 
 
-def flat_map(rows: DataFrame, outputs: str, kernel: Callable[..., Columns], batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Replace each batch by the rows that ``kernel`` makes of it, given an Arrow array per column of ``rows``."""
-    return _map_batches(rows, outputs, lambda *columns: [kernel(*columns)], kernel.__name__, _bounded, batch_bytes)
+def flat_map(rows: DataFrame, outputs: str, kernel: Kernel, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Replace each batch by the rows that ``kernel`` yields for it, given an Arrow array per column of ``rows``."""
+    return _map_batches(rows, outputs, kernel, functools.partial(_bounded, limit=batch_bytes))
 
 
-def map_groups(rows: DataFrame, key: str, outputs: str, kernel: Callable[..., Iterable[Columns]]) -> DataFrame:
-    """Like ``flat_map``, with all rows of an integer ``key`` side by side in one batch; ``kernel`` yields its results.
+def map_groups(rows: DataFrame, key: str, outputs: str, kernel: Kernel) -> DataFrame:
+    """Like ``flat_map``, with all rows of an integer ``key`` side by side in one batch.
 
     A batch holds many groups, which spares small ones a Python call each. The caller must bound a group's size.
     """
     grouped = rows.repartition(key).sortWithinPartitions(key)
-    return _map_batches(grouped, outputs, kernel, kernel.__name__, _whole_groups, key)
+    return _map_batches(grouped, outputs, kernel, functools.partial(_whole_groups, key=key))
 
 
-def _map_batches(rows: DataFrame, outputs: str, kernel: Callable, name: str, rebatch: Callable, by: int | str):
+def map_partitions(rows: DataFrame, outputs: str, kernel: Kernel) -> DataFrame:
+    """Like ``flat_map``, with each partition as one batch. The caller must bound a partition's size."""
+    return _map_batches(rows, outputs, kernel, _all_at_once)
+
+
+def _map_batches(rows: DataFrame, outputs: str, kernel: Kernel, rebatch: Callable) -> DataFrame:
     ship_package(rows.sparkSession)
     schema = StructType.fromDDL(outputs)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in rebatch(batches, by):
+        for piece in rebatch(batches):
             for columns in kernel(*piece.columns):
-                yield _as_batch(columns, arrow_schema)
+                if len(columns[0]):
+                    yield _as_batch(columns, arrow_schema)
 
-    run.__name__ = name
+    run.__name__ = kernel.__name__
     return rows.mapInArrow(run, schema)
 
 
@@ -114,3 +139,8 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Re
         held = batch[last:]
     if held is not None and held.num_rows:
         yield held
+
+
+def _all_at_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        yield pa.concat_batches(held)

@@ -181,7 +181,8 @@ def _descend(texts: pa.Array, labels: np.ndarray, n_languages: int) -> tuple[np.
 
 def _calibrate(model: LanguageModel, texts: pa.Array, labels: np.ndarray) -> LanguageModel:
     """Choose the temperature, as a power of a text's length, under which the held-back labels are likeliest."""
-    logits, familiarity, n_subwords = model.summarise(_shortened(texts, np.random.default_rng(1)))
+    excerpts = _shortened(texts, np.random.default_rng(1))
+    logits, familiarity, n_subwords = LanguageIdentifier(model).summarise(excerpts)
 
     def loss(candidate: LanguageModel) -> float:
         return -np.log(candidate.probabilities(logits, n_subwords)[np.arange(len(labels)), labels] + 1e-9).mean()

@@ -47,7 +47,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_rows: int = 1000
     carried = other_columns(docs, ["removed", "kept_bytes"])
     packed = docs.select(F.col("doc_id").cast("long"), F.struct(*carried).alias("document"))
     inputs = [F.col("document.text").cast("binary"), F.col("starts"), F.col("stops")]
-    cut = add_columns(attach(packed, spans, "doc_id", "left"), inputs, "text string, kept_bytes binary", _cut)
+    cut = add_columns(packed.join(spans, "doc_id", "left"), inputs, "text string, kept_bytes binary", _cut)
     removed = F.coalesce(F.arrays_zip("starts", "stops"), F.array()).cast("array<struct<start: bigint, stop: bigint>>")
     text = F.when(F.col("document.text").isNotNull(), F.col("text"))
     updated = cut.withColumn("document", column_named("document").withField("text", text))
@@ -144,8 +144,9 @@ def _order_windows(entries: DataFrame, segments: DataFrame, parser: PrefixFreePa
 
     located = entries.withColumn("offset", F.col("start") - F.col("start") % _SEGMENT_BYTES)
     context = F.substring("data", F.col("start") - F.col("offset") + 1, F.col("count") - 1 + parser.depth)
-    filled = attach(segments, located, ["doc_id", "offset"])
-    filled = filled.select("group", "split", "doc_id", "start", "lead", context.alias("context"))
+    filled = located.join(segments, ["doc_id", "offset"]).select(
+        "group", "split", "doc_id", "start", "lead", context.alias("context")
+    )
     return map_groups(filled, "group", "doc_id bigint, start int, stop int, forward bigint, backward bigint", order)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ ROWS_PER_BAND = 2
 MIN_WINDOW_SIMILARITY = 0.5
 
 _SHINGLES = [f"shingle{n}" for n in range(WINDOW_SHINGLES)]
+# About 20 MB, which holds the windows of 6,000 words of templates.
+_INDEX_ROWS_PER_PASS = 200_000
 
 
 def bands_needed(collision_probability: float) -> int:
@@ -131,9 +134,16 @@ def _retrieve(docs: DataFrame, wordings: DataFrame, bands: int) -> DataFrame:
     texts = docs.select(row_key().alias("row_key"), _words("text").alias("words"))
     windows = _banded_windows(texts, F.size("words") - 3, WINDOW_STRIDE, bands)
     shared = sum(F.array_contains("wanted", F.col(name)).cast("int") for name in _SHINGLES)
-    hits = attach(windows, keep(index, "license-index"), "band_key").where(shared >= 2)
+    hits = _join_in_place(windows, keep(index, "license-index")).where(shared >= 2)
     # The passage leaves room for a quarter of the template's length in inserted words, on either side.
     slack = F.shiftright("length", 2) + 1
     first = F.greatest(F.col("start") - F.col("offset") - slack, F.lit(0))
     passage = F.slice("words", first + 1, F.col("length") + 2 * slack)
     return hits.select("row_key", "template", passage.alias("passage")).distinct()
+
+
+def _join_in_place(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Every window refers to its whole text and must never be shuffled, so a large index is broadcast part by part."""
+    passes = max(1, math.ceil(index.count() / _INDEX_ROWS_PER_PASS))
+    parts = (index.where(F.pmod(F.xxhash64(*index.columns), passes) == part) for part in range(passes))
+    return reduce(DataFrame.union, (windows.join(F.broadcast(part), "band_key") for part in parts))

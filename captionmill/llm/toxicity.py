@@ -35,6 +35,8 @@ _LONGEST_WORD = 24
 _STEM_LENGTHS = range(4, 9)
 # A cue is at least this many times as frequent in toxic texts as in clean ones.
 _MIN_RATE_RATIO = 10
+# A cue is taken for a coincidence in a document that has one with this many times the evidence.
+_EXPLAINS_AWAY = 20
 _EXAMPLES_PER_KIND = 4000
 _MISSPELLINGS_PER_WITNESS = 8
 _BATCH_BYTES = 4 << 20
@@ -176,12 +178,12 @@ def _cues(vocabulary: DataFrame) -> DataFrame:
 
 
 def _witnesses(sentences: DataFrame, cues: DataFrame) -> dict[str, int]:
-    """The commonest witnesses, with their numbers of toxic sentences. A far stronger cue explains a weak one away."""
+    """The commonest witnesses, with their numbers of toxic sentences."""
     numbered = sentences.where("toxic").select("document", F.xxhash64("words").alias("sentence"), "words")
     cued = attach(numbered.withColumn("word", F.explode("words")), cues, "word").groupBy("document", "sentence")
     best = cued.agg(F.max(F.struct("evidence", "word")).alias("best")).select("document", "sentence", "best.*")
     strongest = F.max("evidence").over(Window.partitionBy("document"))
-    toxic_sentences = best.withColumn("strongest", strongest).where(4 * F.col("evidence") >= F.col("strongest"))
+    toxic_sentences = best.withColumn("needed", strongest / _EXPLAINS_AWAY).where(F.col("evidence") >= F.col("needed"))
     counts = toxic_sentences.groupBy("word").agg(F.count_distinct("sentence").alias("sentences"))
     return dict(counts.orderBy(F.desc("sentences"), "word").limit(_EXAMPLES_PER_KIND // 4).collect())
 

@@ -4,31 +4,35 @@ The classes are the connected components of *all* links, yet the work in a large
 
 1. Documents with the same shingle set are represented by one of them.
 2. A document that shares any band bucket is compared once, with the most central document among its buckets.
-3. Buckets whose members now lie in one component are settled. In the others, a document is set aside if too few of
-   its shingles occur outside its component for any link, which is an exact bound.
-4. What is left is compared across components, in tiles of bounded size, first by sketch and then by text.
+3. Buckets whose members now lie in one component are settled. The others are pooled by their largest component, so
+   that two documents meet once and not in every band.
+4. A document is set aside if too few of its shingles occur outside its component for any link, which is an exact
+   bound. The rest of a pool is compared across components in tiles of bounded size, by sketch and then by set, and a
+   tile reports one link per pair of components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from captionmill.llm.arrays import RollingHash, mix, offsets_of, owners, ranges, reduce_lists, run_heads, slices
 from captionmill.llm.components import connected_components
 from captionmill.llm.setsketch import SetSketch
 from captionmill.llm.stages import Columns, add_columns, flat_map, map_groups
-from captionmill.llm.tables import attach, keep, keep_only_result, one_row_per_id
+from captionmill.llm.tables import attach, column_named, keep, keep_only_result, one_row_per_id
 from captionmill.llm.texts import rows_as_bytes, split_words, to_bytes
 from captionmill.operators.sizing import use_all_cores
 
 _PAIR = "doc_id bigint, other_id bigint"
+_PAIRS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -36,8 +40,8 @@ class Similarity:
     """Documents are linked if the intersection of their shingle sets is at least ``min_percent`` of the union.
 
     Words are runs of anything but ASCII white space, with A-Z lowered. A text of fewer than ``shingle_words`` words
-    has them all as its one shingle. The last two fields only divide the work: buckets of more than ``crowd_size``
-    documents are thinned by the exact bound, and a task compares about ``tile_size`` documents with as many.
+    has them all as its one shingle. The last two fields only divide the work: pools with a bucket of more than
+    ``crowd_size`` are thinned by the exact bound, and a task compares about ``tile_size`` documents with as many.
     """
 
     shingle_words: int = 5
@@ -64,6 +68,14 @@ class Similarity:
         """Whether sets of these sizes are linked if they have ``shared`` shingles in common; works on arrays."""
         return 100 * shared >= self.min_percent * (size + other_size - shared)
 
+    def are_linked(self, first: np.ndarray, second: np.ndarray) -> bool:
+        return self.is_link(len(np.intersect1d(first, second, assume_unique=True)), len(first), len(second))
+
+    def is_plausible(self, left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
+        """Whether pairs of register rows and set sizes leave room for a link."""
+        estimates = self.sketch.similarity(left, right, n_left, n_right)
+        return estimates >= self.sketch.least_estimate(self.min_percent / 100)
+
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``kept``.
@@ -78,7 +90,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, one row of the first document of each class, and every row without an id."""
     copies = keep(find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id"), "copies")
-    return attach(one_row_per_id(docs), copies, "doc_id", "anti").to(docs.schema)
+    return attach(one_row_per_id(docs), copies, "doc_id", "anti").select(*map(column_named, docs.columns))
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -103,7 +115,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         digest = np.column_stack([reduce_lists(np.add, part, offsets) for part in (shingles, mix(shingles))])
         return np.diff(offsets), rows_as_bytes(digest), rows_as_bytes(similarity.sketch.registers(shingles, offsets))
 
-    return add_columns(texts, [F.col("text")], "n_shingles bigint, digest binary, registers binary", sketch).drop("text")
+    outputs = "n_shingles bigint, digest binary, registers binary"
+    return add_columns(texts, [F.col("text")], outputs, sketch).drop("text")
 
 
 def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -118,9 +131,9 @@ def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     plausible = _estimate(spokes.where(F.col("doc_id") != F.col("other_id")), candidates, similarity)
     components = connected_components(keep(_verify(plausible, candidates, similarity), "links"))
-    unsettled = keep(_unsettled(members, components), "unsettled")
-    hopeful = keep(_hopeful(unsettled, candidates, similarity), "hopeful")
-    further = keep(_verify(_compare_in_tiles(hopeful, candidates, similarity), candidates, similarity), "links")
+    pooled = keep(_pools(members, components), "pools")
+    hopeful = keep(_hopeful(pooled, candidates, similarity), "hopeful")
+    further = keep(_links_in_tiles(_tiles(hopeful, candidates, similarity.tile_size), similarity), "links")
     return connected_components(components.union(further))
 
 
@@ -146,12 +159,10 @@ def _register_rows(registers: pa.Array) -> np.ndarray:
 
 def _estimate(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose sketches leave room for a link."""
-    sketch = similarity.sketch
-    least = sketch.least_estimate(similarity.min_percent / 100)
 
     def estimate(ids, other_ids, sizes, registers, other_sizes, other_registers) -> Iterator[Columns]:
         rows = _register_rows(registers), _register_rows(other_registers)
-        plausible = sketch.similarity(*rows, sizes.to_numpy(), other_sizes.to_numpy()) >= least
+        plausible = similarity.is_plausible(*rows, sizes.to_numpy(), other_sizes.to_numpy())
         yield ids.filter(plausible), other_ids.filter(plausible)
 
     return flat_map(_with_both(pairs, candidates, "n_shingles", "registers"), _PAIR, estimate)
@@ -161,34 +172,38 @@ def _verify(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) ->
     """The pairs that are linked. Texts travel instead of sets, being smaller."""
 
     def verify(ids, other_ids, texts, other_texts) -> Iterator[Columns]:
-        sets = [np.split(values, offsets[1:-1]) for values, offsets in map(similarity.shingle_sets, (texts, other_texts))]
-        linked = [similarity.is_link(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) for a, b in zip(*sets)]
+        sides = map(similarity.shingle_sets, (texts, other_texts))
+        linked = list(map(similarity.are_linked, *(np.split(values, offsets[1:-1]) for values, offsets in sides)))
         yield ids.filter(linked), other_ids.filter(linked)
 
     return flat_map(_with_both(pairs, candidates, "text"), _PAIR, verify)
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members, with their ``component``, of the buckets that hold more than one component."""
+def _pools(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``pool, doc_id, component`` for the buckets with several components, and the ``size`` of the largest of them."""
     labelled = attach(members, components.toDF("doc_id", "component"), "doc_id", "left").select(
         "bucket", "size", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    return attach(labelled, keep(_crossing(labelled, "bucket"), "mixed-buckets"), "bucket", "semi")
+    weights = keep(labelled.groupBy("component").agg(F.count("*").alias("weight")), "component-weights")
+    largest = F.max(F.struct("weight", "component"))["component"].alias("pool")
+    mixed = keep(_crossing(attach(labelled, weights, "component"), "bucket", largest), "mixed-buckets")
+    return attach(labelled, mixed, "bucket").groupBy("pool", "doc_id", "component").agg(F.max("size").alias("size"))
 
 
-def _crossing(rows: DataFrame, key: str) -> DataFrame:
+def _crossing(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """The values of ``key`` that occur in more than one ``component``."""
-    spread = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("crosses"))
-    return spread.where("crosses").select(key)
+    spread = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("crosses"), *aggregates)
+    return spread.where("crosses").drop("crosses")
 
 
-def _hopeful(unsettled: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _hopeful(pooled: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that might yet be linked, with ``reach``: the most shingles they can share with another component.
 
     Without this, many texts around one long piece of boilerplate would all be compared with each other in vain.
     """
     crowded = F.col("size") > similarity.crowd_size
-    crowd = keep(unsettled.where(crowded).select("doc_id", "component").distinct(), "crowd")
+    crowded_pools = keep(pooled.where(crowded).select("pool").distinct(), "crowded-pools")
+    crowd = keep(attach(pooled, crowded_pools, "pool").select("doc_id", "component").distinct(), "crowd")
 
     def list_shingles(ids, components, texts) -> Iterator[Columns]:
         shingles, offsets = similarity.shingle_sets(texts)
@@ -199,50 +214,57 @@ def _hopeful(unsettled: DataFrame, candidates: DataFrame, similarity: Similarity
     shingles = flat_map(texts, "doc_id bigint, component bigint, shingle bigint", list_shingles)
     crossing = keep(_crossing(shingles, "shingle"), "crossing-shingles")
     counts = attach(shingles, crossing, "shingle", "semi").groupBy("doc_id").count()
-    sized = unsettled.join(candidates.select("doc_id", "n_shingles"), "doc_id").join(counts, "doc_id", "left")
-    reach = F.when(crowded, F.zeroifnull("count")).otherwise(F.col("n_shingles"))
+    marked = attach(pooled, crowded_pools.withColumn("counted", F.lit(True)), "pool", "left")
+    sized = marked.join(candidates.select("doc_id", "n_shingles"), "doc_id").join(counts, "doc_id", "left")
+    reach = F.when(F.col("counted"), F.zeroifnull("count")).otherwise(F.col("n_shingles"))
     hopeful = sized.where(similarity.is_link(reach, F.col("n_shingles"), reach))
-    return hopeful.select("bucket", "doc_id", "component", "n_shingles", reach.alias("reach"))
+    return hopeful.select("pool", "doc_id", "component", reach.alias("reach"))
 
 
-def _compare_in_tiles(hopeful: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs from one bucket and two components whose bounds and sketches leave room for a link.
+def _tiles(hopeful: DataFrame, candidates: DataFrame, tile_size: int) -> DataFrame:
+    """Seat the documents of each pool so that any two from different components share a ``tile``.
 
-    Every such pair has a member outside the bucket's largest component. Those *probes* are dealt into the rows of a
-    grid and all members into its columns, so that each probe meets each member in one tile.
+    One of the two lies outside the pool's largest component. Those *probes* are dealt into the rows of a grid, and all
+    members into its columns.
     """
-    by_component = hopeful.groupBy("bucket", "component").count().groupBy("bucket")
-    grids = by_component.agg(
-        F.max_by("component", "count").alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / similarity.tile_size).alias("rows"),
-        F.ceil(F.sum("count") / similarity.tile_size).alias("columns"),
+    is_probe = F.col("component") != F.col("pool")
+    grids = hopeful.groupBy("pool").agg(
+        F.ceil(F.count_if(is_probe) / tile_size).alias("rows"), F.ceil(F.count("*") / tile_size).alias("columns")
     )
-    placed = attach(hopeful, keep(grids.where(F.col("rows") > 0), "grids"), "bucket")
+    placed = attach(hopeful, keep(grids.where(F.col("rows") > 0), "grids"), "pool")
     row, column = (F.pmod(F.xxhash64("doc_id"), F.col(extent)) for extent in ("rows", "columns"))
 
-    def seats(extent: str, is_probe: bool, tile_at):
+    def seats(extent: str, probing: bool, tile_at: Callable[[Column], Column]) -> Column:
         places = F.sequence(F.lit(0), F.col(extent) - 1)
-        return F.transform(places, lambda n: F.struct(tile_at(n).alias("tile"), F.lit(is_probe).alias("is_probe")))
+        return F.transform(places, lambda n: F.struct(tile_at(n).alias("tile"), F.lit(probing).alias("is_probe")))
 
-    as_member = seats("rows", False, lambda n: F.xxhash64("bucket", n, column))
-    as_probe = seats("columns", True, lambda n: F.xxhash64("bucket", row, n))
-    all_seats = F.when(F.col("component") == F.col("largest"), as_member).otherwise(F.concat(as_member, as_probe))
-    seated = placed.join(candidates.select("doc_id", "registers"), "doc_id").select(
-        F.inline(all_seats), "doc_id", "component", "n_shingles", "reach", "registers"
-    )
-    least = similarity.sketch.least_estimate(similarity.min_percent / 100)
+    as_member = seats("rows", False, lambda n: F.xxhash64("pool", n, column))
+    as_probe = seats("columns", True, lambda n: F.xxhash64("pool", row, n))
+    all_seats = F.inline(F.when(is_probe, F.concat(as_member, as_probe)).otherwise(as_member))
+    document = "component", "n_shingles", "reach", "registers", "text"
+    return placed.join(candidates, "doc_id").select(all_seats, *document)
+
+
+def _links_in_tiles(seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of components that a probe and a member of one tile link."""
 
     def compare(*columns: pa.Array) -> Iterator[Columns]:
-        tile, is_probe, ids, component, size, reach = (values.to_numpy(zero_copy_only=False) for values in columns[:-1])
-        registers, tile = _register_rows(columns[-1]), np.cumsum(run_heads(tile))
+        tile, is_probe, component, size, reach = (values.to_numpy(zero_copy_only=False) for values in columns[:-2])
+        registers, texts, tile = _register_rows(columns[-2]), columns[-1], np.cumsum(run_heads(tile))
+        set_of = functools.lru_cache(2 * similarity.tile_size)(lambda n: similarity.shingle_sets(texts[n : n + 1])[0])
         probes, members = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
         first, last = (np.searchsorted(tile[members], tile[probes], side) for side in ("left", "right"))
-        for part in slices(last - first, 1 << 15):
-            counts = (last - first)[part]
+        links = set()
+        for part in slices(last - first, _PAIRS_AT_ONCE):
+            counts = last[part] - first[part]
             a, b = np.repeat(probes[part], counts), members[ranges(first[part], counts)]
-            possible = (component[a] != component[b]) & similarity.is_link(np.minimum(reach[a], reach[b]), size[a], size[b])
-            a, b = a[possible], b[possible]
-            plausible = similarity.sketch.similarity(registers[a], registers[b], size[a], size[b]) >= least
-            yield np.maximum(ids[a], ids[b])[plausible], np.minimum(ids[a], ids[b])[plausible]
-
-    return map_groups(seated, "tile", _PAIR, compare).distinct()
+            within_reach = similarity.is_link(np.minimum(reach[a], reach[b]), size[a], size[b])
+            a, b = np.compress(within_reach & (component[a] != component[b]), [a, b], axis=1)
+            a, b = np.compress(similarity.sketch.share_a_band(registers[a], registers[b]), [a, b], axis=1)
+            a, b = np.compress(similarity.is_plausible(registers[a], registers[b], size[a], size[b]), [a, b], axis=1)
+            for probe, member, ends in zip(a.tolist(), b.tolist(), zip(*np.sort(component[[a, b]], axis=0).tolist())):
+                if ends not in links and similarity.are_linked(set_of(probe), set_of(member)):
+                    links.add(ends)
+        yield np.array(list(links), np.int64).reshape(-1, 2).T
+
+    return map_groups(seated, "tile", _PAIR, compare)

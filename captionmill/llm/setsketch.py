@@ -6,6 +6,7 @@ register holds the truncated logarithm of the least point that it got.
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
@@ -64,6 +65,11 @@ class SetSketch:
         """The registers of the union."""
         return np.maximum(left, right)
 
+    def share_a_band(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair of rows, whether all registers of any one band are equal."""
+        equal = (left == right).reshape(-1, self.bands, self.rows_per_band)
+        return functools.reduce(np.logical_and, np.moveaxis(equal, 2, 0)).any(axis=1)
+
     def similarity(self, left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
         """For each pair of rows, the Jaccard similarity under which its registers are likeliest, given the set sizes.
 

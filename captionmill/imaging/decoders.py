@@ -5,9 +5,10 @@ from __future__ import annotations
 import io
 import struct
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided
 
 Decoder = Callable[[bytes], np.ndarray]
 
@@ -16,8 +17,11 @@ PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 PNG_PALETTE_TYPE = 3
 
-# A few kilobytes can claim to be billions of pixels; such a file fails its row instead of the executor.
-MAX_PIXELS = 200_000_000
+# Rows are inflated in bands, so memory follows the data that a file holds and not the size that it claims.
+_BAND_BYTES = 16 * 1024 * 1024
+_BAND_ROWS = 1024
+# One step along the diagonals costs about as much as this many bytes in a plain loop.
+_BYTES_PER_STEP = 64
 
 
 def decode_with_pillow(data: bytes) -> np.ndarray:
@@ -32,11 +36,13 @@ def decode_png(data: bytes) -> np.ndarray:
     """Decode a complete 8-bit, non-interlaced PNG with no library but NumPy. Alpha is dropped, not blended."""
     chunks = _png_chunks(data)
     width, height, depth, colour_type, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if depth != 8 or colour_type not in PNG_SAMPLES or any(methods) or not 0 < width * height <= MAX_PIXELS:
+    if depth != 8 or colour_type not in PNG_SAMPLES or any(methods) or not width * height:
         raise ValueError("unsupported PNG header")
     samples = PNG_SAMPLES[colour_type]
-    scanlines = _inflate(chunks.get(b"IDAT", b""), height * (1 + width * samples)).reshape(height, -1)
-    pixels = _unfilter(scanlines, samples).reshape(height, width, samples)
+    bands = []
+    for scanlines in _inflate(chunks.get(b"IDAT", b""), height, 1 + width * samples):
+        bands.append(_unfilter(scanlines, bands[-1][-1] if bands else np.zeros(width * samples, np.uint8), samples))
+    pixels = np.concatenate(bands).reshape(height, width, samples)
     if colour_type == PNG_PALETTE_TYPE:
         palette = np.frombuffer(chunks.get(b"PLTE", b""), np.uint8).reshape(-1, 3)
         if pixels.max() >= len(palette):
@@ -60,19 +66,51 @@ def _png_chunks(data: bytes) -> dict[bytes, bytearray]:
     return chunks
 
 
-def _inflate(compressed: bytes, length: int) -> np.ndarray:
-    stream = zlib.decompressobj()
-    raw = stream.decompress(compressed, length + 1)
-    if len(raw) != length or not stream.eof:
-        raise ValueError("PNG data does not match its header")
-    return np.frombuffer(raw, np.uint8)
+def _inflate(compressed: bytes, height: int, line_bytes: int) -> Iterator[np.ndarray]:
+    stream, band_rows = zlib.decompressobj(), min(max(1, _BAND_BYTES // line_bytes), _BAND_ROWS)
+    for top in range(0, height, band_rows):
+        length = min(band_rows, height - top) * line_bytes
+        raw, compressed = stream.decompress(compressed, length), stream.unconsumed_tail
+        if len(raw) != length:
+            raise ValueError("PNG data is shorter than its header says")
+        yield np.frombuffer(raw, np.uint8).reshape(-1, line_bytes)
+    if stream.decompress(compressed, 1) or not stream.eof:
+        raise ValueError("PNG data does not end where its header says")
 
 
-def _unfilter(scanlines: np.ndarray, samples: int) -> np.ndarray:
+def _unfilter(scanlines: np.ndarray, above: np.ndarray, samples: int) -> np.ndarray:
     """Undo the row filters None, Sub, Up, Average and Paeth, named by each scanline's first byte."""
-    rows = scanlines[:, 1:].copy()
-    above = np.zeros_like(rows[0])
-    for kind, row in zip(scanlines[:, 0].tolist(), rows):
+    kinds, rows = scanlines[:, 0], scanlines[:, 1:]
+    if kinds.max() > 4:
+        raise ValueError("unknown PNG row filter")
+    bytes_to_loop_over, steps = np.count_nonzero(kinds >= 3) * rows.shape[1], len(rows) + rows.shape[1] // samples
+    undo = _unfilter_diagonals if bytes_to_loop_over > _BYTES_PER_STEP * steps else _unfilter_rows
+    return undo(kinds, rows.copy(), above, samples)
+
+
+def _unfilter_diagonals(kinds: np.ndarray, rows: np.ndarray, above: np.ndarray, samples: int) -> np.ndarray:
+    """A pixel depends on those to its left and above, so all pixels of a rising diagonal can be done at once."""
+    height, width = len(rows), rows.shape[1] // samples
+    diagonals = np.zeros((height + width + 1, height + 1, samples), np.int16)
+    across, down, sample = diagonals.strides
+    pixels = as_strided(diagonals[1:], (height + 1, width, samples), (across + down, across, sample))
+    pixels[0], pixels[1:] = above.reshape(width, samples), rows.reshape(height, width, samples)
+    uses = [(kinds == kind).repeat(samples).reshape(height, samples) for kind in range(1, 5)]
+    for step in range(2, len(diagonals)):
+        top, bottom = max(0, step - 1 - width), min(height, step - 1)
+        left, up = diagonals[step - 1, top + 1 : bottom + 1], diagonals[step - 1, top:bottom]
+        corner, current = diagonals[step - 2, top:bottom], diagonals[step, top + 1 : bottom + 1]
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
+        for used, prediction in zip(uses, (left, up, (left + up) >> 1, nearest)):
+            current += used[top:bottom] * prediction
+        current &= 255
+    return pixels[1:].astype(np.uint8).reshape(height, -1)
+
+
+def _unfilter_rows(kinds: np.ndarray, rows: np.ndarray, above: np.ndarray, samples: int) -> np.ndarray:
+    """The faster way for small pictures, and for those with few Average and Paeth rows."""
+    for kind, row in zip(kinds.tolist(), rows):
         if kind == 1:
             row[:] = row.reshape(-1, samples).cumsum(axis=0, dtype=np.uint8).ravel()
         elif kind == 2:
@@ -83,8 +121,6 @@ def _unfilter(scanlines: np.ndarray, samples: int) -> np.ndarray:
             for at in range(samples, len(line)):
                 line[at] = (line[at] + predict(line[at - samples], prior[at], prior[at - samples])) & 255
             row[:] = line[samples:]
-        elif kind != 0:
-            raise ValueError("unknown PNG row filter")
         above = row
     return rows
 

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spark's readers skip names that start with a dot.
@@ -91,7 +91,8 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 class OwnFolder:
     """A new folder under ``parent`` that exists for the length of a ``with`` block.
 
-    These folders, and the unfinished files of ``publish_in_task``, are all that this package ever deletes.
+    Besides these folders, the package deletes only its own checkpoints, the temporary folder that it makes for a local
+    session, and the unfinished files of ``publish_in_task``.
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
@@ -107,6 +108,12 @@ class OwnFolder:
         store.delete(location, True)
 
 
+def discard_checkpoint(frozen: DataFrame) -> None:
+    """Delete the folder that Spark made when this package called ``checkpoint()`` for ``frozen``."""
+    store, location = _hadoop(frozen.sparkSession, frozen._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    store.delete(location, True)
+
+
 class Draft(OwnFolder):
     """An output in the making: written to ``path``, where readers do not look, until ``publish`` moves it."""
 
@@ -139,7 +146,7 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
 def check_replaceable(spark: SparkSession, path: str, extension: str) -> None:
     """Raise unless ``path`` is absent or holds nothing but an earlier Spark output of ``*.extension`` files."""
     store, location = _hadoop(spark, path)
-    earlier_output = re.compile(rf"_SUCCESS|_temporary|\..*\.crc|part-.*\.{extension}")
+    earlier_output = re.compile(rf"_SUCCESS|_temporary|\..*\.crc|part-.*\.{extension}|\w+=.*")
     if store.isFile(location) or not all(earlier_output.fullmatch(entry.name) for entry in list_folder(spark, path)):
         raise FileExistsError(f"{path} holds something other than an earlier {extension} output")
 
@@ -172,6 +179,12 @@ def read_in_task(path: str) -> bytes:
         return source.read()
 
 
+def list_in_task(folder: str) -> list[arrow_fs.FileInfo]:
+    """The entries directly in a fully qualified folder."""
+    store, inner = _arrow(folder)
+    return store.get_file_info(arrow_fs.FileSelector(inner))
+
+
 def read_parquet_in_task(path: str) -> pa.Table:
     """Read a small Parquet file or folder, given by its fully qualified path, into memory."""
     store, inner = _arrow(path)

@@ -4,51 +4,87 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import nullcontext
-from urllib.parse import unquote
+from fnmatch import fnmatchcase
+from functools import reduce
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from captionmill.operators.ordering import number_rows
 from captionmill.operators.python_stage import compute_columns
 from captionmill.operators.sizing import use_all_cores
 from captionmill.session import ship_package
 from captionmill.sources import files
+from captionmill.sources.scratch import store
 
 UPLOAD_MANIFEST = "request_id bigint, part_no bigint, filename string, size bigint, stored_as string"
+METRIC_FILES = "*.prom"
 
 _FILES_PER_CALL = 32
+_ENTRIES_PER_BATCH = 10_000
+_ENTRY = "path string, is_file boolean, length bigint, modified_at timestamp"
 
 
-def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``path, length, modified_at`` of the files below ``folder`` whose name matches ``pattern``, empty ones included.
+
+    The executors list the tree level by level, so no process sees all paths. Like Spark's own readers, this passes
+    over names that start with a dot or an underscore.
+    """
     files.require(spark, folder, "folder")
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(files.literal(folder))
+    ship_package(spark)
+    schema = to_arrow_schema(StructType.fromDDL(_ENTRY))
 
+    def entries_of(parent: str) -> Iterator[tuple]:
+        for entry in files.list_in_task(parent):
+            name = entry.base_name
+            if not name.startswith((".", "_")) and (not entry.is_file or fnmatchcase(name, pattern)):
+                yield f"{parent}/{name}", entry.is_file, entry.size, entry.mtime_ns and entry.mtime_ns // 1000
 
-def _all_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``path, length, content`` of every file. Spark lists the empty ones but does not scan them, so they are added."""
-    scanned = _binary_files(spark, folder, pattern).select("path", "length", "content")
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scanned.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.join(scanned, "path", "anti").withColumns({"length": F.lit(0), "content": F.lit(b"")})
-    return scanned.unionByName(empty)
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (entry for batch in batches for parent in batch["path"].to_pylist() for entry in entries_of(parent))
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema)
+
+    levels, parents = [], spark.range(1, numPartitions=1).select(F.lit(files.qualify(spark, folder)).alias("path"))
+    while True:
+        level = store(parents.mapInArrow(list_folders, _ENTRY), "listing")
+        levels.append(level.where("is_file").drop("is_file"))
+        if level.where(~F.col("is_file")).isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        parents = level.where(~F.col("is_file")).select("path").repartition(spark.sparkContext.defaultParallelism)
 
 
 def read_image_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Read the files below ``folder`` as ``path, content``, ready for the image operators."""
-    return _all_files(spark, folder, pattern).select("path", "content")
+    """Read the files below ``folder`` as ``path, spooled_at, content``, ready for the image operators."""
+    return with_file_content(list_files(spark, folder, pattern).select("path", F.col("path").alias("spooled_at")))
+
 
+def read_metric_files(spark: SparkSession, folder: str, pattern: str = METRIC_FILES) -> DataFrame:
+    """Read the metric text files below ``folder`` as scrapes, by the rules of ``as_scrapes``."""
+    return as_scrapes(list_files(spark, folder, pattern))
 
-def read_metric_files(spark: SparkSession, folder: str, pattern: str = "*.prom") -> DataFrame:
-    """Read metric text files as scrapes: a file's folder names its machine, and its last change is its time."""
-    return _binary_files(spark, folder, pattern).select(
-        F.xxhash64("path", "modificationTime").alias("scrape_id"),
-        F.element_at(F.split("path", "/"), -2).alias("instance"),
-        F.col("modificationTime").alias("scraped_at"),
+
+def as_scrapes(listed: DataFrame) -> DataFrame:
+    """Open the files of a listing as ``scrape_id, instance, scraped_at, body``, with their ``path``.
+
+    A file's folder names its machine, plainly or as ``instance=<percent-encoded name>``. Its time is that of its last
+    change, unless its name gives one as in ``page@<epoch microseconds>.prom``.
+    """
+    folder = F.element_at(F.split("path", "/"), -2)
+    instance = F.when(folder.startswith("instance="), F.try_url_decode(F.substring_index(folder, "instance=", -1)))
+    named_time = F.timestamp_micros(F.regexp_extract("path", r"@(-?\d{1,18})\.\w+\z", 1).try_cast("bigint"))
+    return with_file_content(use_all_cores(listed).withColumn("spooled_at", F.col("path"))).select(
+        F.xxhash64("path", "modified_at").alias("scrape_id"),
+        F.coalesce(instance, folder).alias("instance"),
+        F.coalesce(named_time, "modified_at").alias("scraped_at"),
         F.col("content").cast("string").alias("body"),
+        "path",
     )
 
 
@@ -100,7 +136,7 @@ def with_file_content(rows: DataFrame) -> DataFrame:
             for start in range(0, len(paths), _FILES_PER_CALL):
                 yield paths.iloc[start : start + _FILES_PER_CALL].map(files.read_in_task)
 
-    return use_all_cores(rows.drop("content")).withColumn("content", contents_of("spooled_at"))
+    return rows.withColumn("content", contents_of("spooled_at"))
 
 
 def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +155,7 @@ def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
 
 def _list_uploads(spark: SparkSession, root: str) -> DataFrame:
     steps = F.split(F.substr("path", F.lit(len(files.qualify(spark, root)) + 2)), "/")
-    listed = _all_files(spark, root, "*").where(F.size(steps) == 2)
+    listed = list_files(spark, root).where(F.size(steps) == 2)
     named = listed.select(
         F.get(steps, 0).try_cast("bigint").alias("request_id"),
         F.get(steps, 1).alias("filename"),

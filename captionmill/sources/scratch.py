@@ -6,15 +6,22 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from captionmill.sources.files import OwnFolder
+from captionmill.sources.files import OwnFolder, discard_checkpoint
 from captionmill.sources.tables import write_table
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+class _Scope(NamedTuple):
+    folder: str
+    at_exit: ExitStack
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -24,16 +31,18 @@ def scratch_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_root()
+    return _local_root().name
 
 
 @functools.cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="captionmill-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder that lasts until the interpreter ends."""
+    return tempfile.TemporaryDirectory(prefix="captionmill-", ignore_cleanup_errors=True)
 
 
 def _current_folder(spark: SparkSession) -> str:
-    return _scope.get() or f"{scratch_root(spark)}/captionmill-{spark.sparkContext.applicationId}"
+    scope = _scope.get()
+    return scope.folder if scope else f"{scratch_root(spark)}/captionmill-{spark.sparkContext.applicationId}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -43,9 +52,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard the scratch tables made within the block when it ends. Frames that rest on them end with it."""
-    with OwnFolder(spark, _current_folder(spark), "scope") as own:
-        token = _scope.set(own.folder)
+    """Discard the scratch tables and checkpoints made within the block when it ends, and so the frames on them."""
+    with OwnFolder(spark, _current_folder(spark), "scope") as own, ExitStack() as at_exit:
+        token = _scope.set(_Scope(own.folder, at_exit))
         try:
             yield
         finally:
@@ -69,4 +78,7 @@ def freeze(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(scratch_root(rows.sparkSession))
-    return rows.checkpoint()
+    frozen = rows.checkpoint()
+    if scope := _scope.get():
+        scope.at_exit.callback(discard_checkpoint, frozen)
+    return frozen

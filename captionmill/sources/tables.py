@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``write_table``, but an earlier table at ``path`` gives way and is kept beside it under a hidden name."""
+    files.check_replaceable(rows.sparkSession, path, "parquet")
+    with files.Draft(rows.sparkSession, path) as draft:
+        rows.write.partitionBy(list(partition_by)).parquet(draft.path)
+        draft.supersede("parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """An ordinary Parquet folder partitioned by ``batch``, readable with ``spark.read.parquet``.
@@ -31,12 +40,14 @@ class BatchTable:
     a batch holds at most one row per key and replaces that key's earlier rows, so an upsert writes only its changes.
 
     A table has one writer at a time. A frame read from it does not see batches that are written later.
+    ``rows_per_file``, unless 0, keeps the files small for readers that pick single ones.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
+    rows_per_file: int = 0
 
     @property
     def columns(self) -> list[str]:
@@ -68,14 +79,14 @@ class BatchTable:
         """Add ``rows`` as batch number ``batch``, unless that is there already."""
         if not self.has_batch(batch):
             with files.Draft(self.spark, self._folder(batch)) as draft:
-                self._save(rows, draft.path)
+                self._save(rows, draft.path, batch)
                 draft.publish()
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as the next batch. No rows make no batch, except for the table's first."""
         batch = max(self.batches(), default=-1) + 1
         with files.Draft(self.spark, self._folder(batch)) as draft:
-            self._save(rows, draft.path)
+            self._save(rows, draft.path, batch)
             if batch == 0 or not self._scan(draft.path, self.schema).isEmpty():
                 draft.publish()
 
@@ -94,8 +105,33 @@ class BatchTable:
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(folder)
+    def _save(self, rows: DataFrame, folder: str, batch: int) -> None:
+        rows.to(StructType.fromDDL(self.schema)).write.option("maxRecordsPerFile", self.rows_per_file).parquet(folder)
 
     def _scan(self, folder: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(files.literal(folder))
+
+
+class HourlyTable(BatchTable):
+    """A batch table with a column ``hour``, of which a few hours can be read without even listing the others.
+
+    Each batch has a folder per hour, and ``_hours/<hour>/`` names the batches that have one.
+    """
+
+    def read_hours(self, hours: Iterable[int]) -> DataFrame:
+        named = (
+            f"{self._folder(int(entry.name))}/hour={hour}"
+            for hour in hours
+            for entry in files.list_folder(self.spark, f"{self.path}/_hours/{hour}")
+        )
+        # A batch is named before it is published, so a stopped job may have left a name without a folder.
+        folders = [files.literal(folder) for folder in named if files.exists(self.spark, folder)]
+        if not folders:
+            return self.spark.range(0).to(StructType.fromDDL(self.schema))
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path)
+        return reader.parquet(*folders).select(self.columns)
+
+    def _save(self, rows: DataFrame, folder: str, batch: int) -> None:
+        rows.to(StructType.fromDDL(self.schema)).hint("rebalance", "hour").write.partitionBy("hour").parquet(folder)
+        for entry in files.list_folder(self.spark, folder, "hour=*"):
+            files.make_folder(self.spark, f"{self.path}/_hours/{entry.name.removeprefix('hour=')}/{batch}")

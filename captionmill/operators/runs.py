@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from captionmill.functions.clock import HOUR, floor_div, micros, micros_between, newest_first, seconds_between
 from captionmill.functions.labels import FINISHED_OUTCOMES, OUTCOMES, outcome_counts, task_outcome
-from captionmill.functions.text import is_blank
+from captionmill.functions.text import is_blank, strip_text
 from captionmill.operators.grouping import first_per_key
 from captionmill.operators.joins import lookup_join
 from captionmill.operators.pool import drop_blank_urls, validate_url_tasks
+from captionmill.sources.scratch import store
 
 PROGRESS_INTERVAL = timedelta(seconds=30)
 PROGRESS_COUNTS = ("submitted", *FINISHED_OUTCOMES)
 
+_TICKS_PER_ARRAY = 10_000
+
 
 def with_outcome(task_log: DataFrame) -> DataFrame:
     """Add ``outcome``: ``success``, ``url_unavailable``, ``other_error`` or ``pending``."""
@@ -95,10 +98,16 @@ def progress_ticks(task_log: DataFrame, runs: DataFrame, every: timedelta = PROG
     totals = busy.withColumns(
         {
             **{name: F.sum(name).over(in_run) for name in PROGRESS_COUNTS},
+            "first_quiet_tick": F.when(F.lag("tick").over(in_run).isNull(), 1).otherwise(F.col("tick")),
             "last_quiet_tick": F.coalesce(F.lead("tick").over(in_run) - 1, "tick"),
         }
     )
-    ticks = totals.withColumn("tick", F.explode(F.sequence("tick", "last_quiet_tick")))
+    # A quiet gap is unfolded in two steps, so that no array grows with its length.
+    stretches = F.sequence("first_quiet_tick", "last_quiet_tick", F.lit(_TICKS_PER_ARRAY))
+    stretch = F.sequence("stretch", F.least(F.col("stretch") + _TICKS_PER_ARRAY - 1, "last_quiet_tick"))
+    ticks = totals.withColumnRenamed("tick", "busy_tick").withColumn("stretch", F.explode(stretches))
+    has_begun = (F.col("tick") >= F.col("busy_tick")).cast("int")
+    ticks = ticks.withColumn("tick", F.explode(stretch)).withColumns({n: F.col(n) * has_begun for n in PROGRESS_COUNTS})
     elapsed = F.col("tick") * every.total_seconds()
     return ticks.select(
         "run_id",
@@ -148,3 +157,21 @@ def latest_results(task_log: DataFrame) -> DataFrame:
     """``url, result`` from each URL's latest task that returned anything, failure labels included."""
     returned = url_results(task_log).where(F.col("result").isNotNull()).drop("run_id", "outcome")
     return first_per_key(returned, ["url"], latest_first()).select("url", "result")
+
+
+def caption_collection(metadata: DataFrame, task_log: DataFrame) -> DataFrame:
+    """Add to each metadata row its URL's best ``caption``, with ``run_id`` and ``finished_at``, and a ``status``.
+
+    The status is the outcome of that best task, or says why there is none: ``no_url``, ``untried`` or ``pending``.
+    """
+    tasks = with_outcome(task_log).select("url", "task_id", "run_id", "finished_at", "result", "outcome")
+    is_pending = F.col("outcome") == "pending"
+    best = first_per_key(tasks.where(~is_blank("url")), ["url"], [is_pending, *best_first()])
+    keyed = metadata.withColumn("stripped", strip_text("url"))
+    return lookup_join(keyed, store(best.withColumnRenamed("url", "stripped"), "best-tasks"), "stripped").select(
+        *metadata.columns,
+        F.when(is_blank("url"), "no_url").otherwise(F.coalesce("outcome", F.lit("untried"))).alias("status"),
+        F.when(F.col("outcome") == "success", F.col("result")).alias("caption"),
+        F.when(~is_pending, F.col("run_id")).alias("run_id"),
+        "finished_at",
+    )

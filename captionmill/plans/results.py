@@ -10,7 +10,7 @@ from captionmill.operators import runs as run_operators
 from captionmill.sources.folders import write_text
 from captionmill.sources.results_csv import read_unquoted_results
 from captionmill.sources.scratch import store
-from captionmill.sources.tables import BatchTable
+from captionmill.sources.tables import BatchTable, replace_table
 
 GAUGES = ("progression_number", "progression_ratio")
 
@@ -27,6 +27,13 @@ def merge_run_results(task_log: DataFrame, table_dir: str) -> None:
     table.upsert_better(run_operators.url_results(task_log), run_operators.best_first())
 
 
+def publish_collection(metadata: DataFrame, task_log: DataFrame, output: str) -> DataFrame:
+    """Write the metadata with each row's caption, or the reason for none, in a folder per shard; return that table."""
+    captioned = run_operators.caption_collection(metadata, task_log)
+    # Rebalancing gathers a small shard in one file, and still splits a large one over many tasks.
+    return replace_table(captioned.hint("rebalance", "shard"), output, ["shard"]).select(captioned.columns)
+
+
 def import_unquoted_results(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
     """Load unquoted result files into ``<output_dir>/results`` and return that table.
 

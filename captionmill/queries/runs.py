@@ -81,3 +81,9 @@ def merge_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     for load in (task_log.where(is_earlier), task_log.where(~is_earlier)):
         results.merge_run_results(load, table_dir)
     return results.caption_table(spark, table_dir).read()
+
+
+def publish_captioned_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metadata row with its best caption or the reason for none, written shard by shard and read back."""
+    tables = load_table(spark, data_dir, "url_metadata"), load_table(spark, data_dir, "task_log")
+    return results.publish_collection(*tables, scratch_path(spark, "collection"))

@@ -83,3 +83,13 @@ SELECT url, task_id, run_id, {as_utc("finished_at")} AS finished_at, result, out
 FROM tasks t WHERE outcome <> 'pending' AND {strip("url")} <> ''
 QUALIFY row_number() OVER (PARTITION BY url ORDER BY outcome = 'success' DESC, t.finished_at DESC, task_id DESC) = 1
 """
+
+PUBLISH_CAPTIONED_COLLECTION = f"""
+WITH best AS ({MERGE_RUN_RESULTS}),
+listed AS (SELECT *, coalesce({strip("url")}, '') AS stripped FROM url_metadata)
+SELECT shard, row_no, listed.url, title,
+    CASE WHEN stripped = '' THEN 'no_url' WHEN stripped NOT IN (SELECT url FROM task_log) THEN 'untried'
+        ELSE coalesce(outcome, 'pending') END AS status,
+    if(outcome = 'success', result, NULL) AS caption, run_id, finished_at
+FROM listed LEFT JOIN best ON best.url = stripped
+"""

@@ -1,7 +1,8 @@
 from itertools import permutations
 
+from captionmill.functions.reports import progress_line
 from captionmill.operators.metric_text import parse_pages
-from captionmill.operators.runs import cut_at_deadline
+from captionmill.operators.runs import cut_at_deadline, progress_ticks
 from captionmill.plans import results
 from captionmill.sources.folders import read_metric_files
 from tests.comparing import assert_rows, rows_of
@@ -80,3 +81,19 @@ def test_unquoted_files_are_split_at_the_last_comma_and_loaded_once(spark, tmp_p
     )
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
     assert rows_of(quarantine, "run_id", "line") == [(7, "no comma"), (None, "a,b")]
+
+
+def test_progress_is_reported_from_the_start_of_a_run_that_begins_quietly(spark):
+    log = frame(spark, "task_log", [(1, 1, "h/a.jpg", "m", at(100), at(110), "a cat")])
+    ticks = progress_ticks(log, frame(spark, "caption_runs", RUNS))
+    quiet = [(at(second), 0, 0, 0.0) for second in (30, 60, 90)]
+    assert_rows(ticks.select("t", "submitted", "success", "rate"), [*quiet, (at(120), 1, 1, 1 / 120)])
+    assert ticks.orderBy("t").select(progress_line()).first()[0] == (
+        "Submitted: 0, Success: 0 (URL Unavail: 0, Other Err: 0), Active: 0, Rate: 0.00 img/s, Elapsed: 0.01 hrs"
+    )
+
+
+def test_a_gap_of_weeks_has_every_tick_once(spark):
+    log = frame(spark, "task_log", [(1, 1, "h/a.jpg", "m", at(0), at(30 * 25_000), "a cat")])
+    ticks = progress_ticks(log, frame(spark, "caption_runs", RUNS))
+    assert ticks.count() == ticks.select("t").distinct().count() == 25_001

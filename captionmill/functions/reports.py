@@ -17,6 +17,7 @@ COUNT_LINES = {
     "other_error": "Other Errors: %d",
     "pending": "Tasks Pending at End (Not Processed): %d",
 }
+NOT_STARTED_LINE = "Lines Not Started: %d"
 THROUGHPUT_LINE = "Average Throughput (Successful Tasks): %s images/sec (%s images/hour)"
 PROGRESS_LINE = (
     "Submitted: %d, Success: %d (URL Unavail: %d, Other Err: %d), Active: %d, Rate: %s img/s, Elapsed: %s hrs"

@@ -29,6 +29,8 @@ Describe = Callable[[Sequence[np.ndarray]], Sequence[Phrase]]
 
 
 class CaptionModel(Protocol):
+    """A model may also have ``pictures_per_task``, the number that it captions in a minute or so."""
+
     def load(self) -> Describe:
         """Load the weights and return a function that gives one phrase for each RGB picture of a batch."""
 
@@ -51,6 +53,7 @@ class PhraseModel:
     grid: int = 4
     # Two objects for one path load separately, since the table may have been retrained in between.
     version: uuid.UUID = field(default_factory=uuid.uuid4)
+    pictures_per_task: int = 100_000
 
     @classmethod
     def stored_at(cls, spark: SparkSession, path: str) -> PhraseModel:

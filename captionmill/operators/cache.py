@@ -16,7 +16,8 @@ from captionmill.functions.urls import url_key
 from captionmill.imaging.decoders import Decoder, decode_png
 from captionmill.operators.grouping import first_per_key
 from captionmill.operators.images import inspect_images
-from captionmill.operators.joins import lookup_join
+from captionmill.operators.joins import lookup_join, pictures_with_keys
+from captionmill.sources.scratch import store
 from captionmill.sources.web import Web
 
 
@@ -24,14 +25,23 @@ def _newest_copy_first() -> list[Column]:
     return [newest_first("stored_at"), F.col("instance")]
 
 
+def _newest_per_key(copies: DataFrame) -> DataFrame:
+    return first_per_key(copies, ["cache_key"], _newest_copy_first())
+
+
+def choose_newest_copies(worker_caches: DataFrame) -> DataFrame:
+    """``cache_key, instance`` of each key's latest copy, damaged or not; ties go to the first machine by name."""
+    return _newest_per_key(worker_caches.select("cache_key", "instance", "stored_at")).drop("stored_at")
+
+
 def newest_copies(worker_caches: DataFrame) -> DataFrame:
-    """Each key's most recently stored copy, damaged or not; ties go to the first machine by name."""
-    return first_per_key(worker_caches, ["cache_key"], _newest_copy_first())
+    """The copies that ``choose_newest_copies`` names, with their content, which takes no part in the choice."""
+    return pictures_with_keys(worker_caches, store(choose_newest_copies(worker_caches), "newest-copies"))
 
 
 def newest_fingerprints(worker_caches: DataFrame) -> DataFrame:
     """``newest_copies`` with ``n_bytes`` and ``sha256`` in place of the content."""
-    return newest_copies(worker_caches.select("cache_key", "instance", "stored_at", *fingerprint("content")))
+    return _newest_per_key(worker_caches.select("cache_key", "instance", "stored_at", *fingerprint("content")))
 
 
 def lookup_cache(tasks: DataFrame, cache: DataFrame) -> DataFrame:
@@ -51,7 +61,8 @@ def disk_usage(worker_caches: DataFrame) -> DataFrame:
     held = copies.groupBy("instance").agg(
         F.count("*").alias("files"), F.sum("n_bytes").alias("n_bytes"), hours.alias("hours")
     )
-    needed = newest_copies(copies).groupBy("instance").agg(F.count("*").alias("kept"), F.sum("n_bytes").alias("bytes"))
+    newest = _newest_per_key(copies).groupBy("instance")
+    needed = newest.agg(F.count("*").alias("kept"), F.sum("n_bytes").alias("bytes"))
     return held.join(needed, "instance", "left").select(
         "instance",
         "files",
@@ -106,7 +117,8 @@ def audit_cache_hits(urls: DataFrame, fingerprints: DataFrame, web: Web) -> Data
     The cached side is only a length and a digest. It is a prefix of the live body if that many leading bytes of the
     body have the same digest.
     """
-    hits = lookup_join(urls, fingerprints.select("cache_key", "n_bytes", "sha256"), "cache_key", "inner")
+    cached = store(fingerprints.select("cache_key", "n_bytes", "sha256"), "fingerprints")
+    hits = store(lookup_join(urls, cached, "cache_key", "inner"), "cache-hits")
     is_prefix = digest(F.substr("content", F.lit(1), F.col("n_bytes").cast("int"))) == F.col("sha256")
     verdict = (
         F.when(F.col("error_kind").isNotNull(), "unreachable")

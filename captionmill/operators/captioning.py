@@ -6,22 +6,24 @@ bytes go straight to the model; only the captions are joined back to whoever ask
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from captionmill.functions.labels import BULK_LABELS, result_label, result_outcome
-from captionmill.functions.text import strip_text
 from captionmill.functions.urls import KEY_BY_ID
 from captionmill.operators.grouping import first_per_key
 from captionmill.operators.images import Captioner, generate_captions
-from captionmill.operators.joins import lookup_join, pictures_with_keys
+from captionmill.operators.joins import join_pictures, lookup_join, pictures_with_keys
 from captionmill.operators.pool import validate_url_tasks
+from captionmill.operators.python_stage import STAMP_TYPE
 from captionmill.sources.scratch import store
 from captionmill.sources.web import Web
 
 RESULT_COLUMNS = ("url", "image_id", "cache_hit", "error_kind", "caption", "result", "outcome")
+NOT_STARTED = "not_started"
 
 
 @dataclass(frozen=True)
@@ -41,74 +43,84 @@ class BulkSetup:
 def route_urls(urls: DataFrame, cache: DataFrame, key_by: str = KEY_BY_ID) -> DataFrame:
     """Validate distinct stripped URLs and look their keys up, without reading any cached bytes.
 
-    Adds ``cache_hit``, and ``shares_key`` for URLs whose key another one has too.
+    Adds ``cache_hit``, the ``cache_file`` that holds a hit, and ``shares_key`` for URLs whose key another one has too.
     """
     tasks = validate_url_tasks(urls, key_by)
-    mentions = tasks.select("cache_key", F.lit(False).alias("cached")).unionByName(
-        cache.select("cache_key", F.lit(True).alias("cached"))
-    )
+    mentions = tasks.select("cache_key").unionByName(cache.select("cache_key", "cache_file"), allowMissingColumns=True)
     keys = mentions.groupBy("cache_key").agg(
-        F.bool_or("cached").alias("cache_hit"), F.count_if(~F.col("cached")).alias("n_urls")
+        F.max("cache_file").alias("cache_file"), F.count_if(F.isnull("cache_file")).alias("n_urls")
     )
     wanted = keys.where(F.col("n_urls") > 0).withColumn("shares_key", F.col("n_urls") > 1).drop("n_urls")
-    notable = wanted.where(F.col("cache_hit") | F.col("shares_key"))
-    return lookup_join(tasks, notable, "cache_key").fillna({"cache_hit": False, "shares_key": False})
+    notable = wanted.where(F.isnotnull("cache_file") | F.col("shares_key"))
+    routed = lookup_join(tasks, notable, "cache_key").fillna({"shares_key": False})
+    return routed.withColumn("cache_hit", F.isnotnull("cache_file"))
 
 
-def download_misses(routed: DataFrame, web: Web) -> DataFrame:
+def download_misses(routed: DataFrame, web: Web, deadline: float = math.inf) -> DataFrame:
     """Request, once and without retry, the routed URLs that have an id and are not cached."""
     misses = routed.where(F.col("error_kind").isNull() & ~F.col("cache_hit"))
-    return web.fetch(misses.drop("error_kind"))
+    return web.fetch_until(misses.drop("error_kind"), deadline)
 
 
-def new_cache_entries(downloads: DataFrame, cache: DataFrame) -> DataFrame:
-    """One ``cache_key, source_url, content`` per key among the successful downloads; the lowest ``place`` wins.
+def new_cache_entries(downloads: DataFrame, added_since: DataFrame) -> DataFrame:
+    """One ``cache_key, source_url, content`` per missed key among stored downloads; the lowest ``place`` wins.
 
-    Only downloads that share their key are shuffled, to find the winner and to see whether an earlier wave of the
-    same run has put the key into ``cache`` in the meantime.
+    ``added_since`` has the keys that were cached after the lookup. The losers are found without reading any bytes.
     """
-    arrived = downloads.where(F.col("error_kind").isNull())
-    entries = arrived.select("cache_key", F.col("url").alias("source_url"), "content", "place", "shares_key")
-    winners = first_per_key(entries.where("shares_key"), ["cache_key"], ["place"]).join(cache, "cache_key", "anti")
-    return entries.where(~F.col("shares_key")).unionByName(winners).drop("place", "shares_key")
+    arrived = downloads.where(F.isnull("error_kind") & F.isnotnull("http_status") & ~F.col("cache_hit"))
+    entries = arrived.where(F.isnotnull("cache_key")).withColumnRenamed("url", "source_url")
+    rivals = entries.where("shares_key").select("cache_key", "source_url", "place")
+    winners = first_per_key(rivals, ["cache_key"], ["place", "source_url"]).join(added_since, "cache_key", "anti")
+    losers = store(rivals.select("source_url").join(winners, "source_url", "anti"), "outranked-urls")
+    return join_pictures(entries.select("cache_key", "source_url", "content"), losers, ["source_url"], "anti")
+
 
+def cached_pictures(hits: DataFrame, cache: DataFrame) -> DataFrame:
+    """``cache_key, content`` for routed hits. Only the files that hold one are opened, however large the cache is."""
+    # One name per file, which is no more than Spark itself needs to plan the scan.
+    wanted_files = [row.cache_file for row in hits.select("cache_file").distinct().collect()]
+    nearby = cache.where(F.col("cache_file").isin(wanted_files)).select("cache_key", "content")
+    return pictures_with_keys(nearby, hits.select("cache_key").distinct())
 
-def caption_downloads(downloads: DataFrame, captioner: Captioner) -> DataFrame:
+
+def caption_downloads(downloads: DataFrame, captioner: Captioner, deadline: float | None = None) -> DataFrame:
     """Replace ``content`` by ``caption``. A failed download keeps its own ``error_kind`` and ``error_detail``."""
     failure = F.struct("error_kind", "error_detail")
     marked = downloads.withColumn("_failure", F.when(F.col("error_kind").isNotNull(), failure))
-    captioned = generate_captions(marked.drop("error_kind", "error_detail"), captioner)
+    captioned = generate_captions(marked.drop("error_kind", "error_detail"), captioner, deadline=deadline)
     first_failure = F.coalesce("_failure", failure)
     merged = captioned.withColumns({name: first_failure[name] for name in ("error_kind", "error_detail")})
     return merged.drop("_failure")
 
 
-def caption_routed(routed: DataFrame, downloads: DataFrame, cache: DataFrame, setup: BulkSetup) -> DataFrame:
-    """Give every routed URL its ``caption``, ``result`` and ``outcome``, whatever fails. The result is stored."""
+def caption_routed(
+    routed: DataFrame, downloads: DataFrame, cache: DataFrame, setup: BulkSetup, deadline: float = math.inf
+) -> DataFrame:
+    """Give every routed URL its ``caption``, ``result`` and ``outcome``, whatever fails, and its stamp's columns.
+
+    A URL that the deadline interrupts is ``pending``; one that it comes before is ``not_started``.
+    """
     hits = routed.where("cache_hit").drop("error_kind")
-    wanted = pictures_with_keys(cache.select("cache_key", "content"), hits.select("cache_key").distinct())
-    from_cache = lookup_join(hits, generate_captions(wanted, setup.captioner), "cache_key")
-    from_web = caption_downloads(downloads, setup.captioner)
-    refused = routed.where(F.col("error_kind").isNotNull())
+    captions = generate_captions(cached_pictures(hits, cache), setup.captioner, deadline=deadline)
+    from_cache = lookup_join(hits, captions, "cache_key")
+
+    requested = downloads.withColumnRenamed("stamp", "request").withColumn("arrived", F.isnotnull("content"))
+    began = F.col("request.submitted_at")
+    whole_task = F.struct(F.coalesce("stamp.instance", "request.instance"), began, "stamp.finished_at").cast(STAMP_TYPE)
+    from_web = caption_downloads(requested, setup.captioner, deadline).withColumn(
+        "stamp", F.when(F.col("arrived"), whole_task).otherwise(F.col("request"))
+    )
+
+    at_once = F.struct(F.lit(None), F.current_timestamp(), F.current_timestamp()).cast(STAMP_TYPE)
+    refused = routed.where(F.col("error_kind").isNotNull()).withColumn("stamp", at_once)
     tasks = from_cache.unionByName(from_web, allowMissingColumns=True).unionByName(refused, allowMissingColumns=True)
 
     if not setup.http_labels:
         tasks = tasks.replace("http", "unavailable", "error_kind")
     result = result_label(F.col("caption"), F.col("error_kind"), F.col("error_detail"), BULK_LABELS)
-    labelled = tasks.select(*routed.columns, "caption", result.alias("result"))
-    return store(labelled.withColumn("outcome", result_outcome(F.col("result"))), "captions")
-
-
-def caption_distinct_urls(urls: DataFrame, cache: DataFrame, setup: BulkSetup) -> DataFrame:
-    """Run all steps for distinct stripped URLs, reading ``cache`` but not adding to it.
-
-    The work is done by the time this returns; using the result again repeats no download and no inference.
-    """
-    routed = store(route_urls(urls, cache, setup.key_by), "routed-urls")
-    return caption_routed(routed, download_misses(routed, setup.web), cache, setup).select(*RESULT_COLUMNS)
-
-
-def caption_urls(rows: DataFrame, cache: DataFrame, setup: BulkSetup) -> DataFrame:
-    """Strip each row's ``url`` and add its result. Rows may repeat a URL or have a blank one."""
-    stripped = rows.withColumn("url", F.coalesce(strip_text("url"), F.lit("")))
-    return lookup_join(stripped, caption_distinct_urls(stripped.select("url").distinct(), cache, setup), "url")
+    outcome = (
+        F.when(F.isnull("submitted_at"), NOT_STARTED)
+        .when(F.isnull("finished_at"), "pending")
+        .otherwise(result_outcome(F.col("result")))
+    )
+    return tasks.select(*routed.columns, "caption", result.alias("result"), "stamp.*").withColumn("outcome", outcome)

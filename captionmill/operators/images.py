@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,23 +24,33 @@ from captionmill.functions.text import clean_caption
 from captionmill.imaging.decoders import Decoder, decode_png
 from captionmill.imaging.models import CaptionModel, load_once
 from captionmill.imaging.tensors import TensorSpec, to_tensor
-from captionmill.operators.python_stage import compute_columns
-from captionmill.operators.sizing import use_all_cores
+from captionmill.operators.python_stage import STAMP_TYPE, compute_columns, stamped
+from captionmill.operators.sizing import in_tasks_of, use_all_cores
 from captionmill.sources.folders import with_file_content
 
 # Takes a batch of RGB pictures and returns one tuple of values per picture.
 PictureStage = Callable[[Sequence[np.ndarray]], Sequence[tuple]]
 
 BATCH_SIZE = 32
+# A minute or two of work for a real model on one core, which is the most that a straggler or a retry should cost.
+PICTURES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
 class Captioner:
-    """How bytes become a caption: the model, the decoder, and how many pictures the model sees at once."""
+    """How bytes become a caption: the model, the decoder, and how many pictures the model sees at once.
+
+    ``pictures_per_task`` overrides the model's own attribute of that name, which a fast model should have.
+    """
 
     model: CaptionModel
     decoder: Decoder = decode_png
     batch_size: int = BATCH_SIZE
+    pictures_per_task: int | None = None
+
+    @property
+    def task_size(self) -> int:
+        return self.pictures_per_task or getattr(self.model, "pictures_per_task", PICTURES_PER_TASK)
 
 
 def map_pictures(
@@ -49,18 +59,34 @@ def map_pictures(
     outputs: str,
     decoder: Decoder = decode_png,
     batch_size: int = BATCH_SIZE,
+    spread: Callable[[DataFrame], DataFrame] = use_all_cores,
+    deadline: float | None = None,
 ) -> DataFrame:
     """Replace ``content`` by the ``outputs`` that a stage computes from the decoded pictures.
 
     ``error_kind`` is ``empty_data``, ``undecodable``, ``stage_failed`` or null. A stage that cannot be loaded, or a
-    decoder whose library is missing, is no fault of any row and fails the job.
+    decoder whose library is missing, is no fault of any row and fails the job. With a ``deadline`` by ``time.time()``,
+    each row gets a ``stamp``, and tasks end there with what they have; the rows left over are null otherwise.
     """
-    width = len(StructType.fromDDL(outputs))
+    nulls = (None,) * len(StructType.fromDDL(outputs))
+
+    def open_task() -> AbstractContextManager:
+        stage = cache(load_stage)
+
+        def process(contents: list[bytes | None]) -> list[tuple]:
+            return _process_batch(decoder, stage(), nulls, contents)
+
+        def process_in_time(contents: list[bytes | None]) -> list[tuple]:
+            results, stamp = stamped(deadline, partial(process, contents))
+            return [(*values, stamp) for values in results or [(None, None, *nulls)] * len(contents)]
+
+        return nullcontext(process if deadline is None else process_in_time)
+
     return compute_columns(
-        with_file_content(images) if "spooled_at" in images.columns else use_all_cores(images),
+        with_file_content(spread(images.drop("content"))) if "spooled_at" in images.columns else spread(images),
         ["content"],
-        f"error_kind string, error_detail string, {outputs}",
-        lambda: nullcontext(partial(_process_batch, decoder, load_stage(), (None,) * width)),
+        f"error_kind string, error_detail string, {outputs}" + ("" if deadline is None else f", stamp {STAMP_TYPE}"),
+        open_task,
         batch_size,
         drop=["content"],
     )
@@ -135,10 +161,13 @@ def summarise_tensors(images: DataFrame, spec: TensorSpec = TensorSpec(), decode
     return map_tensors(images, summarise, outputs, spec, decoder)
 
 
-def generate_captions(images: DataFrame, captioner: Captioner, empty_kind: str = "caption") -> DataFrame:
+def generate_captions(
+    images: DataFrame, captioner: Captioner, empty_kind: str = "caption", deadline: float | None = None
+) -> DataFrame:
     """Give each picture's cleaned ``caption`` and the model's ``phrase_id``.
 
-    ``error_kind`` is ``empty_kind`` for missing bytes and ``caption`` for any other failure.
+    ``error_kind`` is ``empty_kind`` for missing bytes and ``caption`` for any other failure. The pictures are
+    counted first, to size the tasks, so downloads should have been stored. ``deadline`` is that of ``map_pictures``.
     """
     described = map_pictures(
         images,
@@ -146,6 +175,8 @@ def generate_captions(images: DataFrame, captioner: Captioner, empty_kind: str =
         "caption string, phrase_id bigint",
         captioner.decoder,
         captioner.batch_size,
+        partial(in_tasks_of, rows_per_task=captioner.task_size),
+        deadline,
     )
     kind = F.col("error_kind")
     return described.withColumns(

@@ -45,12 +45,17 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "left")
     return spread.join(copied, [on, "_salt"], how).drop("_salt")
 
 
-def pictures_with_keys(pictures: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep the rows that match one of the distinct ``keys`` in all of its columns.
-
-    Sparing the pictures a shuffle is worth a far larger broadcast than Spark would make by itself, so the keys are
-    measured and broadcast up to ``KEY_LIST_BYTES``. Beyond that, both sides are shuffled.
-    """
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Measure a narrow table. Sparing pictures a shuffle is worth a far larger broadcast than Spark would make."""
     row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_BYTES
-    fits = may_broadcast(keys) and (keys.select(F.sum(row_bytes)).first()[0] or 0) <= KEY_LIST_BYTES
-    return pictures.join(F.broadcast(keys) if fits else keys, keys.columns, "semi")
+    return may_broadcast(keys) and (keys.select(F.sum(row_bytes)).first()[0] or 0) <= KEY_LIST_BYTES
+
+
+def join_pictures(pictures: DataFrame, narrow: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join without moving the pictures if ``narrow`` is at most ``KEY_LIST_BYTES``; beyond that, shuffle both sides."""
+    return pictures.join(F.broadcast(narrow) if fits_broadcast(narrow) else narrow, on, how)
+
+
+def pictures_with_keys(pictures: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that match one of the distinct ``keys`` in all of its columns."""
+    return join_pictures(pictures, keys, keys.columns, "semi")

@@ -48,6 +48,14 @@ def first_occurrences(metadata: DataFrame, *aggregates: Column) -> DataFrame:
     return first_per_key(metadata.select("url", *SOURCE_ORDER), ["url"], SOURCE_ORDER, *aggregates)
 
 
+def first_places(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each ``url`` once with its first ``place``: that of a list's lines, else source order, else the URL's own."""
+    if "place" not in rows.columns:
+        order = SOURCE_ORDER if set(SOURCE_ORDER) <= set(rows.columns) else ["url"]
+        rows = rows.withColumn("place", F.struct(*order))
+    return first_per_key(rows.select("url", "place"), ["url"], ["place"], *aggregates)
+
+
 def ordered_pool(metadata: DataFrame, strip_first: bool = False) -> DataFrame:
     """All distinct non-blank URLs as ``pos, url, shard, row_no``, numbered from 0 in order of first occurrence."""
     usable = strip_urls(metadata) if strip_first else drop_blank_urls(metadata)

@@ -6,10 +6,15 @@ or to load, and uses the function that it yields. ``rows_at_once`` bounds how ma
 
 from __future__ import annotations
 
+import math
+import socket
+import threading
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, as_completed, wait
 from contextlib import AbstractContextManager
 from itertools import islice
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +26,39 @@ from captionmill.session import ship_package
 # Some input rows, with one tuple of new values for each.
 _Piece = tuple[pa.RecordBatch, Sequence[tuple]]
 
+# Where and when a row was worked on. It is null if the work never began, and has no end if it was cut off.
+STAMP_TYPE = "struct<instance: string, submitted_at: timestamp, finished_at: timestamp>"
+
+Result = TypeVar("Result")
+
+
+def call_until(deadline: float, work: Callable[[], Result]) -> Result | None:
+    """Return what ``work`` returns, or None if ``time.time()`` reaches ``deadline`` first.
+
+    Python cannot interrupt a call, so one that is cut off is left to end in the background.
+    """
+    if deadline == math.inf:
+        return work()
+    outcome: Future = Future()
+
+    def run() -> None:
+        try:
+            outcome.set_result(work())
+        except BaseException as error:
+            outcome.set_exception(error)
+
+    threading.Thread(target=run, daemon=True).start()
+    return outcome.result() if wait([outcome], deadline - time.time()).done else None
+
+
+def stamped(deadline: float, work: Callable[[], Result]) -> tuple[Result | None, tuple | None]:
+    """Like ``call_until``, with a stamp beside the result. After the deadline nothing is begun."""
+    began = time.time_ns() // 1000
+    if began >= deadline * 1e6:
+        return None, None
+    result = call_until(deadline, work)
+    return result, (socket.gethostname(), began, None if result is None else time.time_ns() // 1000)
+
 
 def compute_columns(
     rows: DataFrame,

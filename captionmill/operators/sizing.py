@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 # Spark's default limit for broadcasting a table.
@@ -36,3 +38,14 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     if sum(sizes) > cores * _ROW_GROUP_BYTES or (len(sizes) == 1 and len(rows.inputFiles()) >= cores):
         return rows
     return rows.repartition(cores)
+
+
+def in_tasks_of(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Like ``use_all_cores``, but also split an input whose row groups would give a task far more rows than this.
+
+    It counts the rows, so they should come from files rather than from a costly stage.
+    """
+    tasks, cores = math.ceil(rows.count() / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism
+    if tasks > max(cores, 2 * sum(_source_sizes(rows)) // _ROW_GROUP_BYTES):
+        return rows.repartition(tasks)
+    return use_all_cores(rows)

@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 import logging
+import math
+import threading
 import time
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionmill.functions.labels import FINISHED_OUTCOMES, URL_UNAVAILABLE, bulk_labels, result_label, result_outcome
-from captionmill.functions.reports import closing_report
+from captionmill.functions.reports import NOT_STARTED_LINE, PROGRESS_LINE, closing_report
 from captionmill.operators import captioning
-from captionmill.operators.captioning import RESULT_COLUMNS, BulkSetup
-from captionmill.operators.grouping import first_per_key
+from captionmill.operators.captioning import NOT_STARTED, RESULT_COLUMNS, BulkSetup
 from captionmill.operators.joins import lookup_join
-from captionmill.operators.pool import distinct_urls
-from captionmill.operators.runs import latest_first, latest_results, tasks_in_flight, url_results, with_throughput
-from captionmill.plans.cache import shared_cache
-from captionmill.plans.deadline import run_in_waves
+from captionmill.operators.pool import first_places, strip_urls
+from captionmill.operators.runs import PROGRESS_INTERVAL, latest_first, latest_results, url_results, with_throughput
+from captionmill.plans.cache import JobCache
+from captionmill.plans.deadline import GRACE_SECONDS, cancelled_at, waves
 from captionmill.plans.run_log import RunLog, now
 from captionmill.sources import files
 from captionmill.sources.folders import write_text
-from captionmill.sources.results_csv import write_results_csv
-from captionmill.sources.scratch import store, stored_briefly
+from captionmill.sources.results_csv import append_results_csv, write_results_csv
+from captionmill.sources.scratch import scratch_path, scratch_scope, store, stored_briefly
 from captionmill.sources.tables import BatchTable
 from captionmill.sources.url_lists import read_url_list
 from captionmill.sources.web import RETRIES
@@ -33,6 +36,12 @@ log = logging.getLogger(__name__)
 
 BUDGET_HOURS = 24.0
 
+_DONE = (
+    "url string, lines bigint, image_id string, cache_key string, cache_hit boolean, error_kind string, caption string,"
+    " result string, outcome string, instance string, submitted_at timestamp, finished_at timestamp"
+)
+_COPIES_PER_ARRAY = 100_000
+
 
 @dataclass(frozen=True)
 class BulkRun:
@@ -54,117 +63,177 @@ def caption_url_list(
 ) -> BulkRun:
     """Caption every line of a URL list, replacing ``results.csv`` and ``report.txt`` in ``output_dir``.
 
-    Downloads go into the cache before they are captioned, but lookups see the cache as it stood at the start, so that
-    results do not depend on timing.
+    The list is worked through from its top in waves of a few minutes. Each wave's downloads go into the cache, and its
+    results into the CSV and the task log, so ``resume_captioning`` can go on after a run that was killed. The log lies
+    in ``log_dir``, or else in ``output_dir``. A progress line is logged every 30 seconds.
 
-    With ``budget_hours`` the list is worked through from its top in waves, whatever is running at the deadline is
-    cancelled, and the lines without a result are ``pending``. With ``log_dir`` each wave is added to the task log
-    there as it finishes, so that ``resume_captioning`` can go on after a run that was killed.
+    When ``budget_hours`` have passed, every finished caption is kept; lines that were being worked on are ``pending``,
+    and the rest are ``not_started`` and do not count as submitted.
     """
-    started = time.monotonic()
+    started, budget = time.monotonic(), math.inf if budget_hours is None else budget_hours * 3600
+    stop_time = time.time() + budget
     csv_path, report_path = f"{output_dir}/results.csv", f"{output_dir}/report.txt"
     files.check_replaceable(spark, csv_path, "csv")
     files.check_replaceable(spark, report_path, "txt")
     lines = read_url_list(spark, url_list)
-    run_log = RunLog(spark, log_dir) if log_dir else None
-    cache = shared_cache(spark, cache_dir)
-    cached = cache.read()
-    urls = first_per_key(lines, ["url"], ["place"], F.count("*").alias("lines"))
-    routed = store(captioning.route_urls(urls, cached, setup.key_by), "routed-urls")
-
-    def by_line(done: DataFrame, how: str) -> DataFrame:
-        return lookup_join(lines.select("url"), done.select(*RESULT_COLUMNS), "url", how)
-
-    def process(wave: DataFrame) -> DataFrame:
-        submitted_at = now()
-        with stored_briefly(captioning.download_misses(wave, setup.web), "downloads") as downloads:
-            cache.append(captioning.new_cache_entries(downloads, cache.read()))
-            done = captioning.caption_routed(wave, downloads, cached, setup)
-        if run_log:
-            run_log.add_tasks(by_line(done, "inner"), submitted_at, now())
-        return done
-
-    if budget_hours is None:
-        waves = [process(routed)]
-    else:
-        waves = run_in_waves(routed, ["place"], process, started + budget_hours * 3600) or [process(routed.limit(0))]
-    done = reduce(DataFrame.unionByName, waves)
-
-    results = by_line(done, "left").fillna({"outcome": "pending"})
-    write_results_csv(results, csv_path)
-    if run_log:
-        run_log.add_tasks(results.where(F.col("outcome") == "pending"), run_log.started_at, None)
-        run_log.close(budget_hours)
+    run_log, cache = RunLog(spark, log_dir or output_dir), JobCache(spark, cache_dir, setup.key_by)
+    routed = cache.route(first_places(lines, F.count("*").alias("lines")))
+    done, tally = BatchTable(spark, scratch_path(spark, "waves"), _DONE), Counter()
+
+    first_wave = setup.captioner.task_size * spark.sparkContext.defaultParallelism
+    with _reporting_progress(tally, started):
+        for number, wave in enumerate(waves(routed, ["place"], first_wave, started + budget)):
+            tally["active"], most_copies = wave.select(F.sum("lines"), F.max("lines")).first()
+            cancelled = wave.withColumns({"outcome": F.lit("pending"), "submitted_at": F.lit(now())})
+            with cancelled_at(spark, started + budget + GRACE_SECONDS), scratch_scope(spark):
+                with cache.captions(wave, setup, stop_time) as captions:
+                    done.write(captions, number)
+            # This takes effect only if the wave had to be cancelled.
+            done.write(cancelled, number)
+
+            begun = done.read_batch(number).where(F.col("outcome") != NOT_STARTED)
+            tasks = _one_row_per_line(begun, most_copies)
+            (append_results_csv if number else write_results_csv)(tasks.where(F.isnotnull("finished_at")), csv_path)
+            run_log.add_tasks(tasks)
+            tally.update(dict(begun.groupBy("outcome").sum("lines").collect()), active=-tally["active"])
+    if not done.batches():
+        write_results_csv(done.read(), csv_path)
+        run_log.add_tasks(done.read())
+    run_log.close(budget_hours)
 
     timing = {"budget_hours": F.lit(budget_hours).cast("double"), "seconds": F.lit(time.monotonic() - started)}
-    summary = with_throughput(_tally(routed, done).withColumns(timing))
-    report = summary.select(closing_report()).first()[0]
+    summary = with_throughput(_summary(routed, tally).withColumns(timing))
+    left_over = F.when(F.col(NOT_STARTED) > 0, F.format_string(NOT_STARTED_LINE, NOT_STARTED))
+    report = summary.select(F.concat_ws("\n", closing_report(), left_over)).first()[0]
     write_text(spark.range(1, numPartitions=1).select(F.lit(report)), report_path)
     log.info("run finished\n%s", report)
-    return BulkRun(results, summary, report)
-
-
-def _tally(routed: DataFrame, done: DataFrame) -> DataFrame:
-    """Count lines from the tables of distinct URLs, each URL weighing as many ``lines`` as it has."""
-    outcome, hit = F.col("outcome"), F.col("cache_hit")
-    # In the union below, the rows of ``routed`` are those without an outcome.
-    listed = outcome.isNull()
-    conditions = {
-        "submitted": listed,
-        "cache_hits": listed & hit,
-        "cache_misses": listed & ~hit & F.col("cache_key").isNotNull(),
-        **{name: outcome == name for name in FINISHED_OUTCOMES},
-    }
-    counts = routed.unionByName(done, allowMissingColumns=True).agg(
-        *[F.zeroifnull(F.sum(F.when(holds, F.col("lines")))).alias(name) for name, holds in conditions.items()]
+    results = lookup_join(lines.select("url"), done.read().select(*RESULT_COLUMNS), "url")
+    return BulkRun(results.fillna({"outcome": NOT_STARTED}), summary, report)
+
+
+@contextmanager
+def _reporting_progress(tally: Counter, started: float) -> Iterator[None]:
+    """Log the lines of the finished waves by outcome, and those of the running one as active, at regular times."""
+    over = threading.Event()
+
+    def report() -> None:
+        while not over.wait(PROGRESS_INTERVAL.total_seconds()):
+            finished, seconds = [tally[outcome] for outcome in FINISHED_OUTCOMES], time.monotonic() - started
+            active = tally["active"] + tally["pending"]
+            rate, hours = f"{tally['success'] / seconds:.2f}", f"{seconds / 3600:.2f}"
+            log.info(PROGRESS_LINE, sum(finished) + active, *finished, active, rate, hours)
+
+    reporter = threading.Thread(target=report, daemon=True)
+    reporter.start()
+    try:
+        yield
+    finally:
+        over.set()
+        reporter.join()
+
+
+def _one_row_per_line(urls: DataFrame, most_copies: int) -> DataFrame:
+    """Repeat each row ``lines`` times. A URL that fills much of the list is first dealt out to many tasks."""
+    if most_copies > _COPIES_PER_ARRAY:
+        remaining = F.explode(F.sequence("lines", F.lit(1), F.lit(-_COPIES_PER_ARRAY)))
+        dealt = urls.withColumn("lines", remaining).repartition(urls.sparkSession.sparkContext.defaultParallelism)
+        urls = dealt.withColumn("lines", F.least("lines", F.lit(_COPIES_PER_ARRAY)))
+    return urls.withColumn("lines", F.explode(F.sequence(F.lit(1), "lines"))).drop("lines")
+
+
+def _summary(routed: DataFrame, tally: Counter) -> DataFrame:
+    def lines_where(condition: str):
+        return F.zeroifnull(F.sum(F.when(F.expr(condition), F.col("lines"))))
+
+    outcomes = {name: tally[name] for name in (*FINISHED_OUTCOMES, "pending")}
+    counts = {"submitted": sum(outcomes.values()), **outcomes}
+    listed = routed.agg(
+        lines_where("cache_hit").alias("cache_hits"),
+        lines_where("NOT cache_hit AND cache_key IS NOT NULL").alias("cache_misses"),
+        (lines_where("true") - counts["submitted"]).alias(NOT_STARTED),
     )
-    return counts.withColumn("pending", tasks_in_flight())
+    return listed.withColumns({name: F.lit(count).cast("bigint") for name, count in counts.items()})
+
+
+def collection_table(spark: SparkSession, path: str) -> BatchTable:
+    """One result per URL of a collection. Its ``origin`` is ``log``, ``new`` or ``retry``."""
+    return BatchTable(spark, path, "url string, origin string, result string, outcome string, caption string", ["url"])
+
+
+def _with_outcomes(results: DataFrame) -> DataFrame:
+    outcome = result_outcome(F.col("result"))
+    return results.withColumns({"outcome": outcome, "caption": F.when(outcome == "success", F.col("result"))})
 
 
 def resume_captioning(
-    wanted: DataFrame, task_log: DataFrame, cache: DataFrame, table_dir: str, setup: BulkSetup
+    wanted: DataFrame, task_log: DataFrame, cache_dir: str, table_dir: str, setup: BulkSetup
 ) -> DataFrame:
     """Complete a table with one result per distinct URL of ``wanted``, and return it.
 
     A URL for which any run logged a result keeps the latest one (``origin`` is ``log``). Only those that were never
-    submitted, were left pending or raised are processed (``new``). URLs already in the table are left alone.
+    submitted, were left pending or raised are processed (``new``), and their downloads are cached. URLs already in
+    the table are left alone, and it grows wave by wave, so a restart that is stopped can itself be resumed.
     """
-    schema = "url string, origin string, result string, outcome string, caption string"
-    table = BatchTable(wanted.sparkSession, table_dir, schema)
-    missing = distinct_urls(wanted).join(table.read(), "url", "anti")
+    spark = wanted.sparkSession
+    table, cache = collection_table(spark, table_dir), JobCache(spark, cache_dir, setup.key_by)
+    missing = first_places(strip_urls(wanted)).join(table.history(), "url", "anti")
     missing = store(missing.join(latest_results(task_log), "url", "left"), "missing-urls")
+    table.append(_with_outcomes(missing.where(F.isnotnull("result")).withColumn("origin", F.lit("log"))))
 
-    logged = missing.where(F.col("result").isNotNull()).withColumn("origin", F.lit("log"))
-    undone = missing.where(F.col("result").isNull()).select("url")
-    new = captioning.caption_distinct_urls(undone, cache, setup).select("url", "result", F.lit("new").alias("origin"))
-    outcome = result_outcome(F.col("result"))
-    derived = {"outcome": outcome, "caption": F.when(outcome == "success", F.col("result"))}
-    table.append(logged.unionByName(new).withColumns(derived))
+    routed = cache.route(missing.where(F.isnull("result")).drop("result"))
+    for wave in waves(routed, ["place"], setup.captioner.task_size * spark.sparkContext.defaultParallelism, math.inf):
+        with scratch_scope(spark), cache.captions(wave, setup) as captions:
+            table.append(_with_outcomes(captions.withColumn("origin", F.lit("new"))))
     return table.read()
 
 
+def finish_collection(
+    wanted: DataFrame, task_log: DataFrame, cache_dir: str, table_dir: str, setup: BulkSetup, retries: int = RETRIES
+) -> DataFrame:
+    """Resume, then retry every URL of the table that is unavailable; those that answer get the origin ``retry``."""
+    results = resume_captioning(wanted, task_log, cache_dir, table_dir, setup)
+    dead = first_places(strip_urls(wanted)).join(results.where(F.col("outcome") == "url_unavailable"), "url", "semi")
+    answered = _retry(dead, setup, retries, cache_dir).where(F.col("status") != "unavailable")
+    table = collection_table(wanted.sparkSession, table_dir)
+    table.append(_with_outcomes(answered.withColumn("origin", F.lit("retry"))))
+    return table.read()
+
+
+def _retry(urls: DataFrame, setup: BulkSetup, retries: int, cache_dir: str | None) -> DataFrame:
+    """Request distinct URLs past the cache, add what arrives to it, and store ``attempts, status, caption, result``."""
+    cache = JobCache(urls.sparkSession, cache_dir, setup.key_by) if cache_dir else None
+    wanted = cache.route(urls).drop("error_kind") if cache else store(urls, "dead-urls")
+    with stored_briefly(setup.web.fetch(wanted, retries), "downloads") as answers:
+        if cache:
+            cache.add(answers)
+        kind = F.col("error_kind")
+        status = F.when(kind.isNull(), "recovered").when(kind == "caption", "undecodable").otherwise("unavailable")
+        result = result_label(F.col("caption"), kind, F.col("error_detail"), bulk_labels())
+        captioned = captioning.caption_downloads(answers, setup.captioner)
+        return store(captioned.withColumns({"status": status, "result": result}), "retries")
+
+
 def latest_result_table(spark: SparkSession, path: str) -> BatchTable:
     """The latest result per URL. ``attempts`` is set where a retry has replaced the result of the task named."""
     schema = "url string, task_id bigint, finished_at timestamp, result string, attempts int"
     return BatchTable(spark, path, schema, keys=["url"])
 
 
-def retry_unavailable(task_log: DataFrame, table_dir: str, setup: BulkSetup, retries: int = RETRIES) -> DataFrame:
+def retry_unavailable(
+    task_log: DataFrame, table_dir: str, setup: BulkSetup, retries: int = RETRIES, cache_dir: str | None = None
+) -> DataFrame:
     """Request again, past the cache, the URLs whose latest result is ``URL Unavailable``, and caption what arrives.
 
     The log is first merged into the table of latest results at ``table_dir``, and every answer is upserted there, so
     no later call requests that URL again. Returns ``url, attempts, status, caption`` for the URLs tried.
+    With ``cache_dir``, downloads whose key that cache lacks are added to it.
     """
     table = latest_result_table(task_log.sparkSession, table_dir)
     logged = url_results(task_log).drop("run_id", "outcome").withColumn("attempts", F.lit(None).cast("int"))
     table.upsert_better(logged, latest_first())
 
     dead = table.read().where((F.col("result") == URL_UNAVAILABLE) & F.col("attempts").isNull())
-    answers = setup.web.fetch(dead.select("url", "task_id", "finished_at"), retries)
-    tried = store(captioning.caption_downloads(answers, setup.captioner), "retries")
-
-    kind = F.col("error_kind")
-    status = F.when(kind.isNull(), "recovered").when(kind == "caption", "undecodable").otherwise("unavailable")
-    result = result_label(F.col("caption"), kind, F.col("error_detail"), bulk_labels())
-    table.append(tried.where(status != "unavailable").withColumn("result", result))
-    return tried.select("url", "attempts", status.alias("status"), "caption")
+    wanted = dead.select("url", "task_id", "finished_at", F.col("task_id").alias("place"))
+    tried = _retry(wanted, setup, retries, cache_dir)
+    table.append(tried.where(F.col("status") != "unavailable"))
+    return tried.select("url", "attempts", "status", "caption")

@@ -2,29 +2,85 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionmill.functions.blobs import digest
+from captionmill.functions.text import strip_text
 from captionmill.functions.urls import KEY_BY_ID
 from captionmill.imaging.decoders import Decoder, decode_png
-from captionmill.operators.cache import check_copies, choose_intact_copies, newest_copies, plan_rekeying
-from captionmill.operators.captioning import download_misses, new_cache_entries, route_urls
-from captionmill.operators.joins import pictures_with_keys
-from captionmill.operators.pool import SOURCE_ORDER, fetchable_urls, first_occurrences, strip_urls
+from captionmill.operators import captioning
+from captionmill.operators.cache import check_copies, choose_intact_copies, choose_newest_copies, plan_rekeying
+from captionmill.operators.captioning import RESULT_COLUMNS, BulkSetup
+from captionmill.operators.joins import join_pictures, lookup_join, pictures_with_keys
+from captionmill.operators.pool import fetchable_urls, first_places, strip_urls
 from captionmill.sources.scratch import store, stored_briefly
-from captionmill.sources.tables import BatchTable, write_table
+from captionmill.sources.tables import BatchTable, replace_table
 from captionmill.sources.web import Web
 
+# Lookups read whole files, which at this size hold 100 MB or so of photographs.
+PICTURES_PER_FILE = 1024
+
 
 def shared_cache(spark: SparkSession, path: str) -> BatchTable:
     """The cache at ``path``: one row per key, never evicted or replaced. ``source_url`` is null if unknown."""
-    return BatchTable(spark, path, "cache_key string, source_url string, content binary")
+    return BatchTable(spark, path, "cache_key string, source_url string, content binary", (), PICTURES_PER_FILE)
+
+
+class JobCache:
+    """The shared cache as one job uses it.
+
+    Downloads are added to it, but lookups see only the batches before ``first_new_batch``, by default those that are
+    there now. Otherwise URLs that share a key would get different captions depending on when their turn came.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key_by: str = KEY_BY_ID, first_new_batch: int | None = None):
+        self.table, self.key_by = shared_cache(spark, path), key_by
+        self.first_new_batch = max(self.table.batches(), default=-1) + 1 if first_new_batch is None else first_new_batch
+        old = self.table.history().where(F.col("batch") < self.first_new_batch)
+        self.at_start = old.select("cache_key", "content", F.col("_metadata.file_name").alias("cache_file"))
+
+    def route(self, urls: DataFrame) -> DataFrame:
+        """Look up distinct stripped URLs, each with its ``place``, and store the outcome."""
+        return store(captioning.route_urls(urls, self.at_start, self.key_by), "routed-urls")
+
+    def add(self, downloads: DataFrame) -> None:
+        """Cache the successful ones among the stored downloads of routed URLs."""
+        added = self.table.history().where(F.col("batch") >= self.first_new_batch).select("cache_key")
+        self.table.append(captioning.new_cache_entries(downloads, added))
+
+    @contextmanager
+    def captions(self, routed: DataFrame, setup: BulkSetup, deadline: float = math.inf) -> Iterator[DataFrame]:
+        """Download and cache the misses, and yield all captions as a frame to be written within the block."""
+        with stored_briefly(captioning.download_misses(routed, setup.web, deadline), "downloads") as downloads:
+            self.add(downloads)
+            yield captioning.caption_routed(routed, downloads, self.at_start, setup, deadline)
+
+    def caption_urls(self, rows: DataFrame, setup: BulkSetup) -> DataFrame:
+        """Strip each row's ``url`` and add its result. Rows may repeat a URL or have a blank one.
+
+        The work is done by the time this returns; using the result again repeats no download and no inference.
+        """
+        stripped = rows.withColumn("url", F.coalesce(strip_text("url"), F.lit("")))
+        # An earlier call may have cached any of the keys, so each must compete for its entry.
+        routed = self.route(first_places(stripped)).withColumn("shares_key", F.lit(True))
+        with self.captions(routed, setup) as captions:
+            return lookup_join(stripped, store(captions.select(*RESULT_COLUMNS), "captions"), "url")
+
+
+def _add_copies(worker_caches: DataFrame, chosen: DataFrame, cache_dir: str) -> None:
+    cache = shared_cache(worker_caches.sparkSession, cache_dir)
+    missing = store(chosen.join(cache.read(), "cache_key", "anti"), "missing-copies")
+    cache.append(pictures_with_keys(worker_caches, missing))
 
 
 def import_worker_caches(worker_caches: DataFrame, cache_dir: str) -> None:
     """Add each key's newest copy, damaged or not, unless the shared cache has the key."""
-    shared_cache(worker_caches.sparkSession, cache_dir).append_missing(newest_copies(worker_caches), "cache_key")
+    _add_copies(worker_caches, choose_newest_copies(worker_caches), cache_dir)
 
 
 def consolidate_worker_caches(
@@ -32,24 +88,21 @@ def consolidate_worker_caches(
 ) -> DataFrame:
     """Add each key's newest *intact* copy to the shared cache, and list the damaged copies at ``damage_report``.
 
-    Returns the choice made for each key.
+    Returns the choice made for each key. An earlier report is replaced.
     """
     checked = store(check_copies(worker_caches, decoder), "checked-copies")
     choices = store(choose_intact_copies(checked), "chosen-copies")
-    chosen = choices.select("cache_key", F.col("kept_instance").alias("instance"))
-    kept = pictures_with_keys(worker_caches, chosen)
-    write_table(checked.where(F.col("damage").isNotNull()).select("cache_key", "instance", "damage"), damage_report)
-    shared_cache(worker_caches.sparkSession, cache_dir).append_missing(kept, "cache_key")
+    replace_table(checked.where(F.col("damage").isNotNull()).select("cache_key", "instance", "damage"), damage_report)
+    _add_copies(worker_caches, choices.select("cache_key", F.col("kept_instance").alias("instance")), cache_dir)
     return choices
 
 
 def prefetch(metadata: DataFrame, cache_dir: str, web: Web, key_by: str = KEY_BY_ID) -> None:
     """Download the pool's cache misses into the cache. Of several URLs for a key, the first in source order wins."""
-    cache = shared_cache(metadata.sparkSession, cache_dir)
-    urls = first_occurrences(strip_urls(metadata)).select("url", F.struct(*SOURCE_ORDER).alias("place"))
-    cached = cache.read()
-    with stored_briefly(download_misses(route_urls(urls, cached, key_by), web), "downloads") as downloads:
-        cache.append(new_cache_entries(downloads, cached))
+    cache = JobCache(metadata.sparkSession, cache_dir, key_by)
+    routed = cache.route(first_places(strip_urls(metadata)))
+    with stored_briefly(captioning.download_misses(routed, web), "downloads") as downloads:
+        cache.add(downloads)
 
 
 def rekey_by_url(old_cache: DataFrame, metadata: DataFrame, new_cache_dir: str) -> DataFrame:
@@ -61,7 +114,8 @@ def rekey_by_url(old_cache: DataFrame, metadata: DataFrame, new_cache_dir: str)
     plan = store(plan_rekeying(old_cache.select("cache_key"), fetchable_urls(metadata)), "rekeying")
     present = new_cache.read().select(F.col("cache_key").alias("url_key"))
     to_move = plan.where(F.col("verdict") == "moved").join(present, "url_key", "anti")
-    moved = old_cache.select("cache_key", "content").join(to_move, "cache_key")
+    new_keys = to_move.select("cache_key", "url_key", "url")
+    moved = join_pictures(old_cache.select("cache_key", "content"), new_keys, ["cache_key"])
     new_cache.append(moved.select(F.col("url_key").alias("cache_key"), F.col("url").alias("source_url"), "content"))
 
     stored = new_cache.read().select(F.col("cache_key").alias("url_key"), digest("content").alias("sha256"))

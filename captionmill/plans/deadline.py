@@ -6,9 +6,8 @@ import logging
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionmill.operators.ordering import number_rows
+from captionmill.sources.scratch import store
 
 log = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
-FIRST_WAVE_ROWS_PER_CORE = 64
-LONGEST_WAVE_SECONDS = 3600.0
+LONGEST_WAVE_SECONDS = 300.0
+# Tasks stop at the deadline by themselves. They have this long to hand in what they have before they are cancelled.
+GRACE_SECONDS = 300.0
 
 _CHECK_EVERY_SECONDS = 0.2
 
@@ -53,24 +52,16 @@ def cancelled_at(spark: SparkSession, deadline: float) -> Iterator[None]:
         context.removeJobTag(tag)
 
 
-def run_in_waves(
-    rows: DataFrame, order: Sequence[str], work: Callable[[DataFrame], Result], deadline: float
-) -> list[Result]:
-    """Apply ``work`` to successive parts of ``rows`` and return the results of those that finished in time.
+def waves(rows: DataFrame, order: Sequence[str], smallest: int, deadline: float) -> Iterator[DataFrame]:
+    """Yield successive parts of ``rows`` until they end or ``time.monotonic()`` passes ``deadline``.
 
-    A small first wave measures the speed. Each later one is sized to take half of the time left, an hour at most, so
-    that there are few waves and the one that the deadline cuts off is short.
+    A first wave of the ``smallest`` size measures the caller's speed. Each later one is sized to take half of the time
+    left, and a few minutes at most, so that results appear steadily and the last wave is short.
     """
-    spark = rows.sparkSession
-    smallest = FIRST_WAVE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    results = []
-    with cancelled_at(spark, deadline):
-        numbered = number_rows(rows, order, "_turn")
-        total, start, size = numbered.count(), 0, smallest
-        while start < total and (began := time.monotonic()) < deadline:
-            results.append(work(numbered.where(F.col("_turn").between(start, start + size - 1)).drop("_turn")))
-            now = time.monotonic()
-            log.info("%d of %d done, %.2f hours left", min(start + size, total), total, (deadline - now) / 3600)
-            next_seconds = min((deadline - now) / 2, LONGEST_WAVE_SECONDS)
-            start, size = start + size, max(smallest, int(size * next_seconds / (now - began)))
-    return results
+    total, start, size = rows.count(), 0, smallest
+    numbered = store(number_rows(rows, order, "_turn"), "turns") if total > size else rows.withColumn("_turn", F.lit(0))
+    while start < total and (began := time.monotonic()) < deadline:
+        yield numbered.where(F.col("_turn").between(start, start + size - 1)).drop("_turn")
+        now = time.monotonic()
+        next_seconds = min((deadline - now) / 2, LONGEST_WAVE_SECONDS)
+        start, size = start + size, max(smallest, int(size * next_seconds / (now - began)))

@@ -16,32 +16,29 @@ def now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _next_free(rows: DataFrame, id_column: str) -> int:
-    return rows.select(F.coalesce(F.max(id_column) + 1, F.lit(1))).first()[0]
+def _next_free(table: BatchTable, id_column: str) -> int:
+    """Ids only grow, so the highest is in the last batch."""
+    batches = table.batches()
+    return (table.read_batch(batches[-1]).select(F.max(id_column)).first()[0] or 0) + 1 if batches else 1
 
 
 class RunLog:
     """Adds one run to ``task_log`` and ``caption_runs`` in a data folder, which takes one run at a time.
 
-    Tasks are logged wave by wave and carry their wave's times. The run itself is listed when it ends, so one that was
-    killed is known only by the tasks it had finished.
+    Tasks are logged wave by wave, with the machine and the times that they recorded themselves. The run is listed when
+    it ends, so one that was killed is known only by its tasks.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.tasks = BatchTable(spark, table_path(data_dir, "task_log"), TABLES["task_log"])
         self.runs = BatchTable(spark, table_path(data_dir, "caption_runs"), TABLES["caption_runs"])
-        self.run_id = max(_next_free(table.read(), "run_id") for table in (self.tasks, self.runs))
+        self.run_id = max(_next_free(table, "run_id") for table in (self.tasks, self.runs))
         self.started_at = now()
 
-    def add_tasks(self, results: DataFrame, submitted_at: datetime, finished_at: datetime | None) -> None:
-        """Log a task for each row of ``url, result``. Without ``finished_at`` they are pending."""
-        stamps = {
-            "task_id": _next_free(self.tasks.read(), "task_id") + F.monotonically_increasing_id(),
-            "run_id": F.lit(self.run_id),
-            "submitted_at": F.lit(submitted_at),
-            "finished_at": F.lit(finished_at).cast("timestamp"),
-        }
-        self.tasks.append(results.select("url", "result").withColumns(stamps))
+    def add_tasks(self, tasks: DataFrame) -> None:
+        """Log a task for each row of ``url, instance, submitted_at, finished_at, result``."""
+        task_id = _next_free(self.tasks, "task_id") + F.monotonically_increasing_id()
+        self.tasks.append(tasks.withColumns({"task_id": task_id, "run_id": F.lit(self.run_id)}))
 
     def close(self, budget_hours: float | None) -> None:
         """List the run. One that had no budget is given the time it took."""

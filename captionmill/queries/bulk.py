@@ -9,30 +9,32 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from captionmill.functions.blobs import digest
 from captionmill.functions.labels import FINISHED_OUTCOMES, OUTCOMES
 from captionmill.functions.urls import KEY_BY_URL
-from captionmill.operators.captioning import caption_distinct_urls
-from captionmill.operators.pool import distinct_urls
+from captionmill.operators.captioning import NOT_STARTED
+from captionmill.operators.joins import lookup_join
+from captionmill.operators.pool import POOL_TARGET, distinct_urls, validate_url_tasks
 from captionmill.plans import bulk
-from captionmill.plans.cache import import_worker_caches, rekey_by_url, shared_cache
+from captionmill.plans.cache import JobCache, rekey_by_url, shared_cache
 from captionmill.plans.url_pool import publish_pool
-from captionmill.queries.inputs import bulk_setup, current_cache
+from captionmill.queries.inputs import bulk_setup, current_cache, new_shared_cache
 from captionmill.queries.runs import run_summary
 from captionmill.sources.catalog import load_table
-from captionmill.sources.scratch import scratch_path
+from captionmill.sources.scratch import scratch_path, store
 
 
-def _prepare_run(spark: SparkSession, data_dir: str, root: str) -> Callable[..., bulk.BulkRun]:
-    """Write the URL list and the shared cache under ``root``, and return the job that runs over them."""
-    publish_pool(load_table(spark, data_dir, "url_metadata"), f"{root}/urls")
-    import_worker_caches(load_table(spark, data_dir, "image_cache"), f"{root}/cache")
+def _prepare_run(spark: SparkSession, data_dir: str, count: int | None = None) -> Callable[..., bulk.BulkRun]:
+    """List all URLs, or the first ``count``, and return the job that runs over them with a given cache."""
+    root = scratch_path(spark, "run")
+    publish_pool(load_table(spark, data_dir, "url_metadata"), f"{root}/urls", count)
     setup = bulk_setup(spark, data_dir)
-    return partial(bulk.caption_url_list, spark, f"{root}/urls", f"{root}/cache", f"{root}/output", setup)
+    return partial(bulk.caption_url_list, spark, f"{root}/urls", output_dir=f"{root}/output", setup=setup)
 
 
 def caption_url_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The caption or failure of every line of the pool's URL list."""
-    return _prepare_run(spark, data_dir, scratch_path(spark, "run"))().results
+    return _prepare_run(spark, data_dir, POOL_TARGET)(new_shared_cache(spark, data_dir)).results
 
 
 def caption_after_rekeying(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,24 +42,22 @@ def caption_after_rekeying(spark: SparkSession, data_dir: str) -> DataFrame:
     metadata, cache_dir = load_table(spark, data_dir, "url_metadata"), scratch_path(spark, "cache")
     rekey_by_url(current_cache(spark, data_dir), metadata, cache_dir)
     setup = replace(bulk_setup(spark, data_dir), key_by=KEY_BY_URL)
-    results = caption_distinct_urls(distinct_urls(metadata), shared_cache(spark, cache_dir).read(), setup)
-    return results.drop("result")
+    return JobCache(spark, cache_dir, KEY_BY_URL).caption_urls(distinct_urls(metadata), setup).drop("result")
 
 
 def caption_within_time_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tally and sustained throughput of a run over the pool that may take one day at most."""
-    run = _prepare_run(spark, data_dir, scratch_path(spark, "run"))(budget_hours=bulk.BUDGET_HOURS)
-    return run.summary.select("submitted", *OUTCOMES, "budget_hours", "seconds", "per_sec", "per_hour")
+    """The tally and sustained throughput of a run over all URLs that may take one day at most."""
+    run = _prepare_run(spark, data_dir)(new_shared_cache(spark, data_dir), budget_hours=bulk.BUDGET_HOURS)
+    return run.summary.select("submitted", *OUTCOMES, NOT_STARTED, "budget_hours", "seconds", "per_sec", "per_hour")
 
 
 def rerun_with_warm_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tallies of two runs over one list, the second with the cache that the first has filled."""
-    root = scratch_path(spark, "run")
-    run = _prepare_run(spark, data_dir, root)
+    run, cache_dir = _prepare_run(spark, data_dir, POOL_TARGET), new_shared_cache(spark, data_dir)
 
     def tally(pass_no: int) -> DataFrame:
-        summary = run().summary
-        cache_keys = shared_cache(spark, f"{root}/cache").read().select(F.count_distinct("cache_key")).first()[0]
+        summary = run(cache_dir).summary
+        cache_keys = shared_cache(spark, cache_dir).read().select(F.count_distinct("cache_key")).first()[0]
         counts = ("submitted", "cache_hits", "cache_misses", *FINISHED_OUTCOMES)
         return summary.select(
             F.lit(pass_no).alias("pass_no"), *counts, F.lit(cache_keys).cast("bigint").alias("cache_keys")
@@ -67,10 +67,10 @@ def rerun_with_warm_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarise_logged_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tally of a run over the pool, counted from the task log that the run itself keeps."""
-    root = scratch_path(spark, "run")
-    _prepare_run(spark, data_dir, root)(log_dir=f"{root}/log")
-    return run_summary(spark, f"{root}/log")
+    """The tally of a run over all URLs, counted from the task log that the run itself keeps."""
+    log_dir = scratch_path(spark, "log")
+    _prepare_run(spark, data_dir)(new_shared_cache(spark, data_dir), log_dir=log_dir)
+    return run_summary(spark, log_dir)
 
 
 def resume_caption_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def resume_caption_run(spark: SparkSession, data_dir: str) -> DataFrame:
     results = bulk.resume_captioning(
         load_table(spark, data_dir, "url_metadata"),
         load_table(spark, data_dir, "task_log"),
-        current_cache(spark, data_dir),
+        new_shared_cache(spark, data_dir),
         scratch_path(spark, "results"),
         bulk_setup(spark, data_dir),
     )
@@ -89,3 +89,13 @@ def retry_unavailable_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """What comes of trying the URLs again that earlier runs found unavailable."""
     task_log = load_table(spark, data_dir, "task_log")
     return bulk.retry_unavailable(task_log, scratch_path(spark, "latest-results"), bulk_setup(spark, data_dir))
+
+
+def finish_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One result per URL after resuming and then retrying, with the digest of what the cache now holds for it."""
+    tables = load_table(spark, data_dir, "url_metadata"), load_table(spark, data_dir, "task_log")
+    cache_dir = new_shared_cache(spark, data_dir)
+    results = bulk.finish_collection(*tables, cache_dir, scratch_path(spark, "results"), bulk_setup(spark, data_dir))
+    digests = shared_cache(spark, cache_dir).read().select("cache_key", digest("content").alias("cached_sha256"))
+    cached = lookup_join(validate_url_tasks(results), store(digests, "digests"), "cache_key")
+    return cached.select("url", "origin", "outcome", "caption", "cached_sha256")

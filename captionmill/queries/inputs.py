@@ -8,7 +8,9 @@ from captionmill.imaging.models import PhraseModel
 from captionmill.operators.cache import newest_copies
 from captionmill.operators.captioning import BulkSetup
 from captionmill.operators.images import Captioner
+from captionmill.plans.cache import import_worker_caches
 from captionmill.sources.catalog import load_table, table_path
+from captionmill.sources.scratch import scratch_path
 from captionmill.sources.web import RecordedWeb
 
 
@@ -28,6 +30,13 @@ def current_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_copies(load_table(spark, data_dir, "image_cache"))
 
 
+def new_shared_cache(spark: SparkSession, data_dir: str) -> str:
+    """Fill a shared cache in scratch space from the workers' caches, and return its folder."""
+    cache_dir = scratch_path(spark, "cache")
+    import_worker_caches(load_table(spark, data_dir, "image_cache"), cache_dir)
+    return cache_dir
+
+
 def metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples without their time of arrival, which is no part of a series."""
     return load_table(spark, data_dir, "metric_samples").drop("received_at")

@@ -29,12 +29,17 @@ def write_results_csv(results: DataFrame, path: str) -> None:
 
     Failures are written like captions; only tasks without an image id are left out.
     """
-    records = results.where(F.col("image_id").isNotNull()).select("image_id", "result").toDF(*HEADER)
     with files.Draft(results.sparkSession, path) as draft:
-        records.write.options(**_DIALECT).csv(draft.path)
+        append_results_csv(results, draft.path)
         draft.supersede("csv")
 
 
+def append_results_csv(results: DataFrame, path: str) -> None:
+    """Add files with further results to the folder at ``path``."""
+    records = results.where(F.col("image_id").isNotNull()).select("image_id", "result").toDF(*HEADER)
+    records.write.mode("append").options(**_DIALECT).csv(path)
+
+
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read back ``image_id, caption`` exactly as ``write_results_csv`` was given them."""
     reader = spark.read.schema(", ".join(f"{name} string" for name in HEADER)).options(**_DIALECT, multiLine=True)

@@ -1,17 +1,20 @@
 """Downloads as a DataFrame operation, from the live web or from a table of recorded answers.
 
 A failure is a value, never an exception: ``error_kind`` is ``http`` for a status of 400 or more, ``unavailable`` if
-no answer came in time, and ``wrapper`` for anything unforeseen. Downloads are as lazy as any other transformation and
-are repeated by every action, so jobs store them before using them twice.
+no whole answer came in time, and ``wrapper`` for anything unforeseen. Only a destination that cannot be written fails
+the job. Downloads without retries are as lazy as any other transformation and are repeated by every action, so jobs
+store them before using them twice.
 """
 
 from __future__ import annotations
 
+import math
 import queue
 import time
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
+from functools import partial, reduce
 from http.cookiejar import DefaultCookiePolicy
 from typing import Any, NamedTuple, Protocol
 
@@ -20,17 +23,19 @@ from pyspark.sql import functions as F
 
 from captionmill.functions.blobs import or_empty
 from captionmill.operators.grouping import first_per_key
-from captionmill.operators.python_stage import compute_columns, compute_in_threads
+from captionmill.operators.joins import fits_broadcast
+from captionmill.operators.python_stage import STAMP_TYPE, call_until, compute_columns, compute_in_threads, stamped
 from captionmill.operators.sizing import is_small
 from captionmill.sources import files
+from captionmill.sources.scratch import store
 
 TIMEOUT_SECONDS = 60.0
 RETRIES = 20
 FIRST_ERROR_STATUS = 400
 
-_CHUNK_BYTES = 1024 * 1024
+_CHUNK_BYTES = 64 * 1024
 _BODIES_AT_ONCE = 16
-_ANSWER_COLUMNS = "attempts int, http_status int, error_kind string, error_detail string, content binary"
+_ANSWER_COLUMNS = f"http_status int, error_kind string, error_detail string, content binary, stamp {STAMP_TYPE}"
 
 
 class _Answer(NamedTuple):
@@ -40,13 +45,25 @@ class _Answer(NamedTuple):
     content: bytes | None = None
 
 
+class _RequestFailed(Exception):
+    """Carries a failure of the web, as its cause, past code whose own failures must not be mistaken for one."""
+
+
+@contextmanager
+def _blaming_the_web() -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        raise _RequestFailed from error
+
+
 def no_body(_body: Column) -> Column:
     """A ``keep`` for callers that only want to know whether a URL answers."""
     return F.lit(b"")
 
 
 class Web(Protocol):
-    """Both methods keep the rows of ``wanted`` and add ``attempts, http_status, error_kind, error_detail``."""
+    """All methods keep the rows of ``wanted`` and add ``attempts, http_status, error_kind, error_detail``."""
 
     def fetch(self, wanted: DataFrame, retries: int = 0, keep: Callable[[Column], Column] = or_empty) -> DataFrame:
         """Request each row's ``url`` and add the body as ``content``, null on failure.
@@ -54,6 +71,9 @@ class Web(Protocol):
         ``keep`` reduces a body right where it arrives, for callers that need only its length or digest.
         """
 
+    def fetch_until(self, wanted: DataFrame, deadline: float) -> DataFrame:
+        """Like ``fetch``, but stopping when ``time.time()`` reaches ``deadline``, as each row's ``stamp`` shows."""
+
     def save(self, wanted: DataFrame, retries: int = 0) -> DataFrame:
         """Stream each row's ``url`` into the file at its fully qualified ``path``, whole or not at all."""
 
@@ -74,39 +94,59 @@ class LiveWeb:
     ``open_session`` returns a ``requests.Session`` or something like it, which is the place to set up proxies and
     headers. Rows are dealt out by a hash of the URL, so a host that serves most pictures does not make a slow task.
     A lost task repeats its downloads; raise ``tasks``, by default the shuffle partitions, to keep that share small.
-    A fetched body beyond ``max_body_bytes``, such as an endless stream, fails its row instead of the executor.
+
+    ``timeout_seconds`` is for the whole answer, whatever its size, so it also ends trickling and endless ones. Retries
+    go in rounds with one pause each, so the time spent waiting does not grow with the number of dead URLs.
     """
 
     timeout_seconds: float = TIMEOUT_SECONDS
     pause_seconds: float = 5.0
     connections: int = 8
     tasks: int | None = None
-    max_body_bytes: int = 100 * 1024 * 1024
     open_session: Callable[[], Any] = _requests_session
 
     def fetch(self, wanted: DataFrame, retries: int = 0, keep: Callable[[Column], Column] = or_empty) -> DataFrame:
-        answers = self._request(wanted, ["url"], retries)
-        return answers.withColumn("content", F.when(F.col("error_kind").isNull(), keep(F.col("content"))))
+        def request(rows: DataFrame) -> DataFrame:
+            answers = self._request(rows, ["url"]).drop("stamp")
+            return answers.withColumn("content", F.when(F.col("error_kind").isNull(), keep(F.col("content"))))
+
+        return self._in_rounds(wanted, request, retries)
+
+    def fetch_until(self, wanted: DataFrame, deadline: float) -> DataFrame:
+        return self._request(wanted.withColumn("attempts", F.lit(1)), ["url"], deadline)
 
     def save(self, wanted: DataFrame, retries: int = 0) -> DataFrame:
-        return self._request(wanted, ["url", "path"], retries).drop("content")
+        def request(rows: DataFrame) -> DataFrame:
+            return self._request(rows, ["url", "path"]).drop("content", "stamp")
+
+        return self._in_rounds(wanted, request, retries)
+
+    def _in_rounds(self, wanted: DataFrame, request: Callable[[DataFrame], DataFrame], retries: int) -> DataFrame:
+        answers, arrived, failed = request(wanted.withColumn("attempts", F.lit(1))), [], F.isnotnull("error_kind")
+        for attempt in range(2, retries + 2):
+            answers = store(answers, "answers")
+            if answers.where(failed).isEmpty():
+                break
+            arrived.append(answers.where(~failed))
+            time.sleep(self.pause_seconds)
+            answers = request(answers.where(failed).select(wanted.columns).withColumn("attempts", F.lit(attempt)))
+        return reduce(DataFrame.unionByName, arrived, answers)
 
-    def _request(self, wanted: DataFrame, inputs: list[str], retries: int) -> DataFrame:
+    def _request(self, wanted: DataFrame, inputs: list[str], deadline: float = math.inf) -> DataFrame:
         # An explicit number keeps adaptive execution from merging partitions, whose rows are tiny but slow.
         tasks = self.tasks or int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        dealt = wanted.repartition(tasks, "url")
-        return compute_in_threads(
-            dealt, inputs, _ANSWER_COLUMNS, lambda: self._connect(retries), _BODIES_AT_ONCE, self.connections
-        )
+        dealt, connect = wanted.repartition(tasks, "url"), partial(self._connect, deadline)
+        return compute_in_threads(dealt, inputs, _ANSWER_COLUMNS, connect, _BODIES_AT_ONCE, self.connections)
 
     @contextmanager
-    def _connect(self, retries: int) -> Iterator[Callable[..., tuple]]:
+    def _connect(self, deadline: float) -> Iterator[Callable[..., tuple]]:
         idle: queue.SimpleQueue = queue.SimpleQueue()
 
         def download(url: str, path: str | None = None) -> tuple:
             session = idle.get()
             try:
-                return self._try_until_answered(session, url, path, retries)
+                answer, stamp = stamped(deadline, partial(self._try, session, url, path))
+                return *(answer or _Answer()), stamp
             finally:
                 idle.put(session)
 
@@ -115,35 +155,33 @@ class LiveWeb:
                 idle.put(stack.enter_context(self.open_session()))
             yield download
 
-    def _try_until_answered(self, session: Any, url: str, path: str | None, retries: int) -> tuple:
-        attempts, answer = 1, self._try(session, url, path)
-        while answer.error_kind and attempts <= retries:
-            time.sleep(self.pause_seconds)
-            attempts, answer = attempts + 1, self._try(session, url, path)
-        return attempts, *answer
-
     def _try(self, session: Any, url: str, path: str | None) -> _Answer:
+        due = time.time() + self.timeout_seconds
         try:
-            with session.get(url, timeout=self.timeout_seconds, stream=True) as response:
-                status = response.status_code
-                if status >= FIRST_ERROR_STATUS:
-                    return _Answer(status, "http", str(status))
-                if path is None:
-                    return _Answer(status, content=self._read_whole(response.iter_content(_CHUNK_BYTES)))
-                files.publish_in_task(path, response.iter_content(_CHUNK_BYTES))
-                return _Answer(status)
-        except OSError as error:
-            return _Answer(error_kind="unavailable", error_detail=type(error).__name__)
-        except Exception as error:
-            return _Answer(error_kind="wrapper", error_detail=type(error).__name__)
-
-    def _read_whole(self, chunks: Iterator[bytes]) -> bytes:
-        body = bytearray()
-        for chunk in chunks:
-            body += chunk
-            if len(body) > self.max_body_bytes:
-                raise OverflowError(f"body exceeds {self.max_body_bytes} bytes")
-        return bytes(body)
+            answer = call_until(due, partial(self._transfer, session, url, path, due))
+            return answer or _Answer(error_kind="unavailable", error_detail=TimeoutError.__name__)
+        except _RequestFailed as failure:
+            kind = "unavailable" if isinstance(failure.__cause__, OSError) else "wrapper"
+            return _Answer(error_kind=kind, error_detail=type(failure.__cause__).__name__)
+
+    def _transfer(self, session: Any, url: str, path: str | None, due: float) -> _Answer:
+        def body() -> Iterator[bytes]:
+            with _blaming_the_web():
+                for chunk in response.iter_content(_CHUNK_BYTES):
+                    if time.time() >= due:
+                        raise TimeoutError
+                    yield chunk
+
+        with ExitStack() as stack:
+            with _blaming_the_web():
+                response = stack.enter_context(session.get(url, timeout=self.timeout_seconds, stream=True))
+            status = response.status_code
+            if status >= FIRST_ERROR_STATUS:
+                return _Answer(status, "http", str(status))
+            if path is None:
+                return _Answer(status, content=b"".join(body()))
+            files.publish_in_task(path, body())
+            return _Answer(status)
 
 
 @dataclass(frozen=True)
@@ -163,7 +201,7 @@ class RecordedWeb:
         status = F.when(F.col("elapsed_ms") <= self.timeout_seconds * 1000, F.col("http_status"))
         succeeded = status < FIRST_ERROR_STATUS
         decisive = self.responses.where(attempt.between(1, last_attempt) & (succeeded | (attempt == last_attempt)))
-        if is_small(wanted) and not is_small(decisive):
+        if not is_small(decisive) and (fits_broadcast(wanted.select("url")) if keep is or_empty else is_small(wanted)):
             # A left join cannot broadcast its left side, so a few requests would have the whole crawl shuffled.
             decisive = decisive.join(F.broadcast(wanted.select("url")), "url", "semi")
         body = F.when(succeeded, keep(F.col("content")))
@@ -182,6 +220,10 @@ class RecordedWeb:
             "content",
         )
 
+    def fetch_until(self, wanted: DataFrame, deadline: float) -> DataFrame:
+        now = F.current_timestamp()
+        return self.fetch(wanted).withColumn("stamp", F.struct(F.lit(None), now, now).cast(STAMP_TYPE))
+
     def save(self, wanted: DataFrame, retries: int = 0) -> DataFrame:
         if self.mirror is None:
             raise ValueError("saving recorded files needs a mirror folder")

@@ -7,11 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from captionmill.operators.captioning import BulkSetup, caption_urls
+from captionmill.operators.captioning import BulkSetup
 from captionmill.operators.images import Captioner
 from captionmill.operators.pool import drop_blank_urls
 from captionmill.operators.uploads import UploadRules, admit_requests
 from captionmill.plans.bulk import BUDGET_HOURS
+from captionmill.plans.cache import JobCache
 from captionmill.plans.uploads import UploadStore
 from captionmill.sources.catalog import read_table
 from captionmill.streaming.job import StreamJob
@@ -20,13 +21,16 @@ from captionmill.streaming.job import StreamJob
 class UrlCaptionStream(StreamJob):
     """Captions a stream of ``url``, with or without ``shard, row_no``, into the table ``results``.
 
-    The cache is only read. Were downloads added to it, URLs that share a key would get different captions depending
-    on how they fell into batches.
+    Downloads are added to the cache at ``cache_dir``. Lookups see it as it stood when the job was first made, which
+    ``cache_start`` remembers across restarts, so captions do not depend on how the URLs fall into batches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, cache: DataFrame, setup: BulkSetup):
+    def __init__(self, spark: SparkSession, root: str, cache_dir: str, setup: BulkSetup):
         super().__init__(spark, root)
-        self.cache = cache
+        start = self._table("cache_start", "first_new_batch bigint")
+        if_new = F.lit(JobCache(spark, cache_dir).first_new_batch).alias("first_new_batch")
+        start.write(spark.range(1, numPartitions=1).select(if_new), 0)
+        self.cache = JobCache(spark, cache_dir, setup.key_by, start.read().first().first_new_batch)
         self.setup = setup
         self.results = self._table(
             "results",
@@ -44,7 +48,7 @@ class UrlCaptionStream(StreamJob):
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         if not self.results.has_batch(batch):
-            self.results.write(caption_urls(drop_blank_urls(rows), self.cache, self.setup), batch)
+            self.results.write(self.cache.caption_urls(drop_blank_urls(rows), self.setup), batch)
 
     def result(self) -> DataFrame:
         return self.results.read()

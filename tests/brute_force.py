@@ -223,6 +223,23 @@ class Service:
                 status = "unavailable" if not attempt else "undecodable" if caption is None else "recovered"
                 yield url, attempt or 21, status, caption
 
+    def finish_collection(self):
+        results, cache = {url: rest for url, *rest in self.resume_caption_run()}, dict(self.cache)
+        in_order = dict.fromkeys(row["url"].strip() for row in self.metadata)
+        for url in in_order:
+            if results[url][0] == "new" and stem_of(url) and (url, 1) in self.bodies:
+                cache.setdefault(f"{stem_of(url)}.jpg", self.bodies[url, 1])
+        for url in in_order:
+            answers = [self.bodies[url, n] for n in range(1, 22) if (url, n) in self.bodies]
+            if results[url][1] == "url_unavailable" and answers:
+                caption = self.phrase(answers[0])[1]
+                outcome = "other_error" if caption is None else outcome_of(caption)
+                results[url] = "retry", outcome, caption if outcome == "success" else None
+                cache.setdefault(f"{stem_of(url)}.jpg", answers[0])
+        for url, result in results.items():
+            content = cache.get(f"{stem_of(url)}.jpg") if stem_of(url) else None
+            yield url, *result, None if content is None else sha256(content)
+
     def stream_caption_urls(self):
         for row in self.metadata:
             task = self.process(row["url"].strip(), self.cache)

@@ -110,7 +110,8 @@ class FakeSite:
     """Plays the part of ``requests.Session``.
 
     ``pages`` gives each URL's answers in turn, the last one for ever: a body, a status, an exception to raise, or a
-    list of chunks among which an exception breaks the transfer off. Other URLs cannot be reached.
+    list of chunks among which an exception breaks the transfer off and a number is a pause in seconds.
+    Other URLs cannot be reached.
     """
 
     pages: dict[str, list]
@@ -138,6 +139,9 @@ class FakeSite:
             for chunk in answer if isinstance(answer, list) else [answer]:
                 if isinstance(chunk, Exception):
                     raise chunk
+                if isinstance(chunk, float):
+                    time.sleep(chunk)
+                    continue
                 yield chunk.replace(b"{timeout}", str(timeout).encode())
 
         yield SimpleNamespace(status_code=answer if isinstance(answer, int) else 200, iter_content=iter_content)

@@ -1,14 +1,18 @@
+import logging
+import socket
 import time
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from captionmill.operators.captioning import BulkSetup, caption_urls
+from captionmill.operators.captioning import BulkSetup
 from captionmill.operators.estimates import estimate_live_share
 from captionmill.operators.images import Captioner
 from captionmill.plans import bulk, cache, deadline
+from captionmill.queries.diagnostics import worker_throughput
 from captionmill.queries.runs import cut_at_deadline, run_summary
 from captionmill.sources.catalog import load_table
 from captionmill.sources.results_csv import read_results_csv
@@ -114,27 +118,79 @@ def test_workers_that_die_while_captioning_cost_no_row_and_no_second_download(ru
     assert set(site.requests().values()) == {1}
 
 
-def test_without_any_time_everything_is_pending(run, setup, site):
+def test_without_any_time_nothing_is_started(run, setup, site):
     stopped = run(setup, budget_hours=0)
-    assert rows_of(stopped.summary, "submitted", "success", "pending") == [(8, 0, 8)]
-    assert rows_of(stopped.results, "outcome") == [("pending",)] * 8 and not site.requests()
+    assert rows_of(stopped.summary, "submitted", "success", "pending", "not_started") == [(0, 0, 0, 8)]
+    assert rows_of(stopped.results, "outcome") == [("not_started",)] * 8 and not site.requests()
+    assert "Tasks Submitted: 0\n" in stopped.report and stopped.report.endswith("Lines Not Started: 8")
 
 
 def test_logged_runs_can_be_reported_on_and_resumed(spark, run, setup, site, cache_dir, tmp_path):
     log_dir = str(tmp_path / "log")
     run(setup, budget_hours=0, log_dir=log_dir)
     run(setup, GOOD_LINES, log_dir=log_dir)
-    assert rows_of(run_summary(spark, log_dir)) == [(1, 8, 0, 0, 0, 8), (2, 4, 4, 0, 0, 0)]
+    assert rows_of(run_summary(spark, log_dir)) == [(1, 0, 0, 0, 0, 0), (2, 4, 4, 0, 0, 0)]
     assert cut_at_deadline(spark, log_dir).where("outcome = 'success'").count() == 4
 
     wanted, log = frame(spark, "url string", [(line,) for line in LINES]), load_table(spark, log_dir, "task_log")
-    table = bulk.resume_captioning(wanted, log, cache.shared_cache(spark, cache_dir).read(), str(tmp_path / "t"), setup)
+    table = bulk.resume_captioning(wanted, log, cache_dir, str(tmp_path / "t"), setup)
     assert rows_of(table.groupBy("origin").count()) == [("log", 3), ("new", 4)]
     assert set(site.requests().values()) == {1}
 
 
-def test_the_deadline_cancels_the_running_wave_and_keeps_the_earlier_ones(spark, run, tmp_path, monkeypatch):
-    monkeypatch.setattr(deadline, "FIRST_WAVE_ROWS_PER_CORE", 1)
+def test_every_caption_finished_by_the_deadline_is_kept(spark, run, tmp_path):
+    pages = {f"h/{n}.jpg": [solid(2 if n == 77 else 1)] for n in range(200)}
+    model = ShadeModel(str(tmp_path / "model-calls"), slow_shade=2)
+    setup = BulkSetup(FakeSite(pages, str(tmp_path / "requests")).web(), Captioner(model, batch_size=1))
+    stopped = run(setup, list(pages), budget_hours=30 / 3600)
+    summary, finished = stopped.summary.first(), model.captioned()["shade 1"]
+    assert summary.seconds < STUCK_SECONDS / 4 and finished >= 100
+    assert (summary.submitted, summary.success, summary.pending) == (200, finished, 200 - finished)
+    written = read_results_csv(spark, str(tmp_path / "out" / "results.csv"))
+    assert rows_of(written, "caption") == [("shade 1",)] * finished
+    assert ("h/77.jpg",) in rows_of(stopped.results.where("outcome = 'pending'"), "url")
+
+
+def test_a_run_that_fails_midway_leaves_results_that_are_not_repeated(spark, run, cache_dir, tmp_path, monkeypatch):
+    first_wave = spark.sparkContext.defaultParallelism
+    site = FakeSite({f"h/{n}.jpg": [solid(20 + n)] for n in range(first_wave + 3)}, str(tmp_path / "requests"))
+    model = ShadeModel(str(tmp_path / "model-calls"))
+    setup = BulkSetup(site.web(), Captioner(model, pictures_per_task=1))
+
+    def one_wave_and_a_power_cut(*arguments):
+        yield next(deadline.waves(*arguments))
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(bulk, "waves", one_wave_and_a_power_cut)
+        run(setup, list(site.pages))
+    assert read_results_csv(spark, str(tmp_path / "out" / "results.csv")).count() == first_wave
+
+    wanted = frame(spark, "url string", [(url,) for url in site.pages])
+    log = load_table(spark, str(tmp_path / "out"), "task_log")
+    table = bulk.resume_captioning(wanted, log, cache_dir, str(tmp_path / "table"), setup)
+    assert rows_of(table.groupBy("origin").count()) == [("log", first_wave), ("new", 3)]
+    assert set(site.requests().values()) == set(model.captioned().values()) == {1}
+
+
+def test_a_run_reports_its_progress_and_logs_real_times_and_machines(spark, run, setup, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(bulk, "PROGRESS_INTERVAL", timedelta(seconds=0.2))
+    with caplog.at_level(logging.INFO, "captionmill"):
+        run(setup, GOOD_LINES)
+    assert "Submitted: 4, Success: 0 (URL Unavail: 0, Other Err: 0), Active: 4, Rate: 0.00 img/s" in caplog.text
+    times = rows_of(load_table(spark, str(tmp_path / "out"), "task_log"), "submitted_at", "finished_at")
+    assert len(times) == 4 and len({began for began, _ in times}) == 3 and all(began < end for began, end in times)
+    assert set(rows_of(worker_throughput(spark, str(tmp_path / "out")), "instance")) == {(socket.gethostname(),)}
+
+
+def test_a_url_that_fills_the_list_gets_all_its_lines(spark, run, setup, tmp_path, monkeypatch):
+    monkeypatch.setattr(bulk, "_COPIES_PER_ARRAY", 4)
+    run(setup, ["h/one.jpg"] * 9 + ["h/cached.jpg"] * 4)
+    written = read_results_csv(spark, str(tmp_path / "out" / "results.csv"))
+    assert rows_of(written.groupBy("image_id").count()) == [("cached", 4), ("one", 9)]
+
+
+def test_a_wave_that_outlasts_the_grace_is_cancelled_and_the_earlier_ones_stay(spark, run, tmp_path, monkeypatch):
     first_wave = spark.sparkContext.defaultParallelism
     pages = {f"h/{99 - n}.jpg": [solid(1 if n < first_wave else 2)] for n in range(first_wave + 3)}
     model = ShadeModel(str(tmp_path / "model-calls"), slow_shade=2)
@@ -143,7 +199,8 @@ def test_the_deadline_cancels_the_running_wave_and_keeps_the_earlier_ones(spark,
         return time.monotonic() + (7200 if calls_in(model.log)["stuck"] else 0)
 
     monkeypatch.setattr(deadline, "time", SimpleNamespace(monotonic=two_hours_pass_once_the_model_is_stuck))
-    setup, started = BulkSetup(FakeSite(pages, str(tmp_path / "requests")).web(), Captioner(model)), time.monotonic()
+    setup = BulkSetup(FakeSite(pages, str(tmp_path / "requests")).web(), Captioner(model, pictures_per_task=1))
+    started = time.monotonic()
     stopped = run(setup, list(pages), budget_hours=1)
     assert time.monotonic() - started < STUCK_SECONDS / 2
     outcomes = ["success"] * first_wave + ["pending"] * 3
@@ -151,8 +208,8 @@ def test_the_deadline_cancels_the_running_wave_and_keeps_the_earlier_ones(spark,
     assert "Tasks Pending at End (Not Processed): 3" in stopped.report
 
 
-def test_a_key_shared_across_waves_is_cached_once_from_its_earliest_line(spark, run, setup, cache_dir, monkeypatch):
-    monkeypatch.setattr(deadline, "FIRST_WAVE_ROWS_PER_CORE", 1)
+def test_a_key_shared_across_waves_is_cached_once_from_its_earliest_line(spark, run, site, model, cache_dir):
+    setup = BulkSetup(site.web(), Captioner(model, pictures_per_task=1))
     rest_of_first_wave = [f"h/{n}/" for n in range(spark.sparkContext.defaultParallelism)]
     finished = run(setup, ["h/3/twin.png", *rest_of_first_wave, "h/2/twin.jpg"], budget_hours=1)
     assert rows_of(finished.results.where("image_id = 'twin'"), "caption") == [("shade 2",), ("shade 3",)]
@@ -165,9 +222,9 @@ def test_a_failure_before_the_deadline_is_not_swallowed(spark):
         spark.range(1).selectExpr("raise_error('disk full')").collect()
 
 
-def test_every_row_gets_a_result_even_a_blank_one(spark, setup):
+def test_every_row_gets_a_result_even_a_blank_one(spark, setup, cache_dir):
     rows = frame(spark, "id int, url string", [(1, None), (2, " "), (3, "h/one.jpg\n")])
-    results = caption_urls(rows, frame(spark, "cache_key string, content binary", []), setup)
+    results = cache.JobCache(spark, cache_dir).caption_urls(rows, setup)
     assert rows_of(results, "id", "image_id", "result", "outcome") == [
         (1, None, "ERROR_EMPTY_URL", "other_error"),
         (2, None, "ERROR_EMPTY_URL", "other_error"),
@@ -183,29 +240,33 @@ def test_a_restart_does_only_the_open_work_and_a_second_one_none(spark, setup, s
         (3, 1, "h/2/twin.jpg", "m", at(0), None, None),
         (4, 1, "h/gone.jpg", "m", at(0), at(1), "URL Unavailable"),
     ]
-    inputs = wanted, frame(spark, "task_log", log), cache.shared_cache(spark, cache_dir).read(), str(tmp_path / "table")
+    inputs = wanted, frame(spark, "task_log", log), cache_dir, str(tmp_path / "table")
     assert rows_of(bulk.resume_captioning(*inputs, setup), "url", "origin", "caption") == [
         ("h/2/twin.jpg", "new", "shade 2"),
         ("h/3/twin.png", "new", "shade 3"),
         ("h/gone.jpg", "log", None),
         ("h/one.jpg", "log", "an old caption"),
     ]
+    cached = cache.shared_cache(spark, cache_dir).read()
+    assert rows_of(cached, "cache_key", "source_url") == [("cached.jpg", None), ("twin.jpg", "h/2/twin.jpg")]
     before = snapshot(tmp_path / "table")
     assert bulk.resume_captioning(*inputs, setup).count() == 4
     assert snapshot(tmp_path / "table") == before and site.requests() == {"h/2/twin.jpg": 1, "h/3/twin.png": 1}
 
 
-def test_a_url_that_has_answered_is_not_retried_again(spark, setup, site, tmp_path):
+def test_a_url_that_has_answered_is_not_retried_again(spark, setup, site, cache_dir, tmp_path):
     urls = ["h/back.jpg", "h/gone.jpg", "h/page.jpg"]
     log = [(n, 1, url, "m", at(0), at(1), "URL Unavailable") for n, url in enumerate([*urls, "h/one.jpg"])]
     log = frame(spark, "task_log", [*log, (9, 2, "h/one.jpg", "m", at(2), at(3), "a cat")])
-    assert rows_of(bulk.retry_unavailable(log, str(tmp_path / "latest"), setup, retries=3)) == [
+    assert rows_of(bulk.retry_unavailable(log, str(tmp_path / "latest"), setup, retries=3, cache_dir=cache_dir)) == [
         ("h/back.jpg", 3, "recovered", "shade 6"),
         ("h/gone.jpg", 4, "unavailable", None),
         ("h/page.jpg", 1, "undecodable", None),
     ]
     assert rows_of(bulk.retry_unavailable(log, str(tmp_path / "latest"), setup, retries=0), "url") == [("h/gone.jpg",)]
     assert site.requests() == dict(zip(urls, (3, 5, 1)))
+    cached = cache.shared_cache(spark, cache_dir).read()
+    assert rows_of(cached, "cache_key") == [("back.jpg",), ("cached.jpg",), ("page.jpg",)]
     assert rows_of(bulk.latest_result_table(spark, str(tmp_path / "latest")).read(), "url", "result") == [
         ("h/back.jpg", "shade 6"),
         ("h/gone.jpg", "URL Unavailable"),
@@ -229,7 +290,8 @@ def test_prefetching_twice_changes_nothing(spark, site, cache_dir):
 def test_consolidation_stores_intact_copies_and_lists_the_others(spark, tmp_path):
     # The cut-off file is made up for the test.
     copies = [("a.jpg", "m1", at(0), solid(1)), ("a.jpg", "m2", at(9), solid(2)[:-3]), ("b.jpg", "m1", at(0), None)]
-    cache.consolidate_worker_caches(frame(spark, "image_cache", copies), str(tmp_path / "cache"), str(tmp_path / "bad"))
+    for _ in range(2):
+        cache.consolidate_worker_caches(frame(spark, "image_cache", copies), f"{tmp_path}/cache", f"{tmp_path}/bad")
     assert rows_of(cache.shared_cache(spark, str(tmp_path / "cache")).read()) == [("a.jpg", None, solid(1))]
     damaged = spark.read.parquet(str(tmp_path / "bad"))
     assert rows_of(damaged) == [("a.jpg", "m2", "undecodable"), ("b.jpg", "m1", "empty_data")]

@@ -13,7 +13,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
+from captionmill.imaging import decoders
 from captionmill.imaging.decoders import PNG_SAMPLES, PNG_SIGNATURE, decode_png
 from captionmill.imaging.models import Phrase, PretrainedModel
 from captionmill.imaging.tensors import TensorSpec, to_tensor
@@ -40,6 +42,31 @@ def test_png_round_trip(data, colour_type, filters):
     assert np.array_equal(decode_png(encoded), expected)
 
 
+@pytest.mark.parametrize("colour_type", [0, 2, 4, 6])
+@pytest.mark.parametrize("shape", [(1, 1), (1, 9), (23, 1), (23, 17)])
+def test_diagonals_and_bands_give_the_same_pixels(monkeypatch, shape, colour_type):
+    monkeypatch.setattr(decoders, "_BYTES_PER_STEP", -1)
+    monkeypatch.setattr(decoders, "_BAND_ROWS", 7)
+    samples = np.random.default_rng(2).choice([0, 1, 2, 128, 254, 255], (*shape, PNG_SAMPLES[colour_type]))
+    expected = samples[..., [0, 1, 2] if colour_type in (2, 6) else [0, 0, 0]]
+    assert np.array_equal(decode_png(encode_png(samples, colour_type, [4, 3, 4, 1, 2, 0])), expected)
+
+
+def png_of(header: tuple, scanlines: bytes) -> bytes:
+    chunks = {b"IHDR": struct.pack(">IIBBBBB", *header), b"IDAT": zlib.compress(scanlines, 1), b"IEND": b""}
+    return PNG_SIGNATURE + b"".join(png_chunk(*chunk) for chunk in chunks.items())
+
+
+def test_a_photograph_with_paeth_rows_is_not_decoded_byte_by_byte(monkeypatch):
+    monkeypatch.delattr(decoders, "_paeth")
+    picture = decode_png(png_of((1024, 768, 8, 2, 0, 0, 0), b"\4\7\7\7" + bytes(3069) + (b"\4" + bytes(3072)) * 767))
+    assert picture.shape == (768, 1024, 3) and (picture == 7).all()
+
+
+def test_a_valid_picture_is_decoded_whatever_its_size():
+    assert decode_png(png_of((15_000, 14_000, 8, 0, 0, 0, 0), bytes(15_001 * 14_000))).shape == (14_000, 15_000, 3)
+
+
 def test_every_cut_and_every_flipped_byte_is_noticed():
     whole = solid(7)
     for index in range(len(whole)):
@@ -62,9 +89,8 @@ def test_every_cut_and_every_flipped_byte_is_noticed():
     ],
 )
 def test_well_framed_but_unusable_files_are_refused(header, scanlines):
-    chunks = {b"IHDR": struct.pack(">IIBBBBB", *header), b"IDAT": zlib.compress(scanlines), b"IEND": b""}
     with pytest.raises(ValueError):
-        decode_png(PNG_SIGNATURE + b"".join(png_chunk(*chunk) for chunk in chunks.items()))
+        decode_png(png_of(header, scanlines))
 
 
 @pytest.mark.parametrize("shape", [(1, 1), (5, 3), (16, 16), (50, 7), (41, 90)])
@@ -127,6 +153,13 @@ def test_each_worker_loads_the_model_once(spark, tmp_path):
     assert set(loads) == {1} and len(loads) < 40
 
 
+def test_captioning_tasks_are_sized_by_their_number_of_pictures(spark):
+    pictures = frame(spark, "content binary", [(solid(1),)] * 600).coalesce(1)
+    captions = images.generate_captions(pictures, Captioner(ShadeModel(), pictures_per_task=20))
+    sizes = [size for _, size in captions.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == pytest.approx([20] * 30, abs=2)
+
+
 def test_a_missing_library_fails_the_job_instead_of_every_row(spark):
     def needs_a_library(_data: bytes) -> np.ndarray:
         raise ImportError("no such codec")

@@ -29,6 +29,7 @@ service_of = functools.cache(brute_force.Service)
         bulk.summarise_logged_run,
         bulk.resume_caption_run,
         bulk.retry_unavailable_urls,
+        bulk.finish_collection,
         uploads.safe_filenames,
         uploads.upload_audit_log,
     ],

@@ -2,6 +2,7 @@ import csv
 import os
 import random
 import threading
+import time
 from contextlib import contextmanager
 from types import SimpleNamespace
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from captionmill.functions.blobs import byte_count
 from captionmill.operators.metric_text import parse_pages
 from captionmill.operators.python_stage import compute_in_threads
-from captionmill.sources import files, folders, results_csv, scratch, url_lists
-from captionmill.sources.tables import BatchTable
+from captionmill.sources import files, folders, results_csv, scratch, url_lists, web
+from captionmill.sources.tables import BatchTable, HourlyTable
 from captionmill.sources.web import LiveWeb, RecordedWeb
 from tests.comparing import assert_rows, rows_of
 from tests.fakes import FakeSite
@@ -33,18 +34,47 @@ def test_live_failures_are_values_and_each_url_is_requested_once(spark, tmp_path
         "video": [[b"x" * 15] * 2],
     }
     site = FakeSite(pages, str(tmp_path / "calls"))
-    answers = site.web(max_body_bytes=20).fetch(frame(spark, "url string", [(url,) for url in pages]))
+    answers = site.web().fetch(frame(spark, "url string", [(url,) for url in pages]))
     assert rows_of(answers, *ANSWER) == [
         ("bug", 1, None, "wrapper", None),
         ("empty", 1, 200, None, b""),
         ("gone", 1, 404, "http", None),
         ("ok", 1, 200, None, b"within 60.0"),
         ("slow", 1, None, "unavailable", None),
-        ("video", 1, None, "wrapper", None),
+        ("video", 1, 200, None, b"x" * 30),
     ]
     assert site.requests() == dict.fromkeys(pages, 1)
 
 
+def test_a_body_of_any_size_arrives_whole(spark, tmp_path):
+    site = FakeSite({"large": [[bytes(1 << 20)] * 101]}, str(tmp_path / "calls"))
+    answers = site.web().fetch(frame(spark, "url string", [("large",)]), keep=byte_count)
+    assert rows_of(answers, "error_kind", "content") == [(None, 101 << 20)]
+
+
+def test_a_trickling_or_stalled_answer_ends_at_the_timeout(spark, tmp_path):
+    site = FakeSite({"trickles": [[b"x", 0.1] * 6000], "stalls": [[b"x", 600.0]]}, str(tmp_path / "calls"))
+    started = time.monotonic()
+    answers = site.web(timeout_seconds=0.5).fetch(frame(spark, "url string", [(url,) for url in site.pages]))
+    assert rows_of(answers, "error_kind", "error_detail", "content") == [("unavailable", "TimeoutError", None)] * 2
+    assert time.monotonic() - started < 120
+
+
+def test_retries_pause_once_per_round_however_many_urls_are_dead(spark, tmp_path, monkeypatch):
+    pauses, site = [], FakeSite({}, str(tmp_path / "calls"))
+    monkeypatch.setattr(web, "time", SimpleNamespace(sleep=pauses.append))
+    answers = site.web(pause_seconds=600).fetch(frame(spark, "url string", [(str(n),) for n in range(90)]), retries=2)
+    assert rows_of(answers, "attempts") == [(3,)] * 90 and pauses == [600, 600]
+    assert set(site.requests().values()) == {3}
+
+
+def test_a_destination_that_cannot_be_written_fails_the_job(spark, tmp_path):
+    (tmp_path / "no folder").touch()
+    wanted = frame(spark, "url string, path string", [("a", f"file:{tmp_path}/no folder/a")])
+    with pytest.raises(PythonException, match="no folder"):
+        FakeSite({"a": [b"body"]}, str(tmp_path / "calls")).web().save(wanted).collect()
+
+
 def test_a_slow_row_holds_up_no_other(spark):
     @contextmanager
     def first_row_waits_for_the_last():
@@ -73,8 +103,8 @@ def test_live_and_recorded_web_retry_alike(spark, tmp_path):
     recorded = [("late", 1, 503, 1, None, b"?"), ("late", 3, 200, 1, None, b"abc"), ("late", 4, 200, 1, None, b"later")]
     recorded += [("too late", n, 500 if n < 4 else 200, 1, None, b"x") for n in range(1, 5)]
     wanted = frame(spark, "url string", [("late",), ("too late",), ("unknown",)])
-    for web in (site.web(), RecordedWeb(frame(spark, "web_responses", recorded))):
-        assert rows_of(web.fetch(wanted, retries=2, keep=byte_count), *ANSWER) == [
+    for source in (site.web(), RecordedWeb(frame(spark, "web_responses", recorded))):
+        assert rows_of(source.fetch(wanted, retries=2, keep=byte_count), *ANSWER) == [
             ("late", 3, 200, None, 3),
             ("too late", 3, 500, "http", None),
             ("unknown", 3, None, "unavailable", None),
@@ -83,8 +113,8 @@ def test_live_and_recorded_web_retry_alike(spark, tmp_path):
 
 def test_recorded_answers_obey_the_timeout(spark):
     recorded = [("a", 1, 200, 500, None, None), ("b", 1, 404, 501, None, b"x")]
-    web = RecordedWeb(frame(spark, "web_responses", recorded), timeout_seconds=0.5)
-    answers = web.fetch(frame(spark, "url string", [("a",), ("b",)]))
+    source = RecordedWeb(frame(spark, "web_responses", recorded), timeout_seconds=0.5)
+    answers = source.fetch(frame(spark, "url string", [("a",), ("b",)]))
     assert rows_of(answers, *ANSWER) == [("a", 1, 200, None, b""), ("b", 1, None, "unavailable", None)]
 
 
@@ -198,6 +228,24 @@ class TestBatchTable:
         assert rows_of(table.read_batch(1)) == [("a", 3), ("c", 9)]
 
 
+def test_some_hours_of_a_table_are_read_without_the_files_of_the_others(spark, tmp_path):
+    table = HourlyTable(spark, str(tmp_path), "n int, hour bigint")
+    for batch, hours in enumerate([(1, 2), (), (2, 3), (-4,)]):
+        table.write(frame(spark, table.schema, [(batch, hour) for hour in hours]), batch)
+    wanted = table.read_hours([2, -4, 9])
+    assert rows_of(wanted) == [(0, 2), (2, 2), (3, -4)] and len(wanted.inputFiles()) == 3
+    assert rows_of(table.read_hours([9])) == [] and table.read().count() == 5
+
+
+def test_no_checkpoint_outlives_its_scope(spark):
+    kept = scratch.freeze(spark.range(3))
+    folder = spark.sparkContext.getCheckpointDir()
+    before = files.list_folder(spark, folder)
+    with scratch.scratch_scope(spark):
+        assert scratch.freeze(spark.range(5)).count() == 5 and files.list_folder(spark, folder) != before
+    assert files.list_folder(spark, folder) == before and kept.count() == 3
+
+
 def test_a_scratch_scope_discards_only_what_was_made_inside_it(spark):
     kept = scratch.store(spark.range(3), "kept")
     with scratch.scratch_scope(spark):

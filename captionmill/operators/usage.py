@@ -6,6 +6,7 @@ and meet the machine's other edges, so no task sorts a machine's whole history.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -62,6 +63,12 @@ def usage_panels(samples: DataFrame, step: timedelta = STEP, red_from: float = R
     return cpu.unionByName(memory_usage(samples, step, red_from).select(F.lit("ram").alias("panel"), *columns))
 
 
+def side_by_side(panels: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One row per ``instance`` and ``t``, with each panel's ``pct`` in the column that ``columns`` names for it."""
+    values = [F.max(F.when(F.col("panel") == panel, F.col("pct"))).alias(name) for panel, name in columns.items()]
+    return panels.groupBy("instance", "t").agg(*values)
+
+
 def overload_episodes(panels: DataFrame, step: timedelta = STEP) -> DataFrame:
     """The unbroken sequences of red steps of each panel and machine."""
 

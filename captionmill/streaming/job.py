@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from captionmill.sources.scratch import scratch_scope, store
-from captionmill.sources.tables import BatchTable
+from captionmill.sources.tables import BatchTable, HourlyTable
 
-# State has a row per URL, task or job and would not fit on the heap. The session's own settings take precedence.
+# State has a row per URL or job and would not fit on the heap. The session's own settings take precedence.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -75,6 +75,9 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
         return BatchTable(self.spark, f"{self.root}/{name}", schema, keys)
 
+    def _hourly_table(self, name: str, schema: str) -> HourlyTable:
+        return HourlyTable(self.spark, f"{self.root}/{name}", schema)
+
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope(self.spark):
             # State advances only when a batch is computed, even a repeated one that no table needs any more.

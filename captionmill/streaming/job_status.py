@@ -1,81 +1,36 @@
 """Following upload jobs live, by the same rules as ``captionmill.operators.jobs``.
 
-Every event that matters competes for a *slot* of its job: the creation, or one task's result. The earliest event by
-``ts`` and ``event_id`` holds the slot, whenever it arrives, and a job's state is the holders of its slots.
+Every event that matters claims a *slot* of its job: the creation, or one task's result. The earliest claim by ``ts``
+and ``event_id`` holds the slot, whenever it arrives. Claims are kept on disk, a row per task, under their job's *home*
+hour, in which it was first heard of. That hour is all that Spark's state store keeps of a job, and a batch reads back
+only the home hours of the jobs that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
-from itertools import chain
-from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from captionmill.operators.jobs import STALLED_AFTER, creates_job, is_stalled, job_status, settles_task
-from captionmill.session import ship_package
+from captionmill.functions.clock import HOUR, period_number
+from captionmill.operators.grouping import first_per_key
+from captionmill.operators.jobs import EVENT_ORDER, STALLED_AFTER, creates_job, is_stalled, job_status, settles_task
+from captionmill.operators.joins import lookup_join
+from captionmill.sources.scratch import store
+from captionmill.sources.tables import BatchTable
 from captionmill.streaming.job import StreamJob
+from captionmill.streaming.lookback import hours_of
 
 _CREATION = -1
-_NO_SLOT = -2
-
-# ``amount`` is the number of tasks for a creation, and 1 or 0 for a failed or finished task.
-_CLAIM = ["slot", "micros", "event_id", "amount"]
-_STATE = "announced boolean, claims array<array<bigint>>"
-_CHANGE = "job_id string, micros bigint, total bigint, completed bigint, failed bigint, announce boolean"
-
-
-class _Change(NamedTuple):
-    job_id: str | None
-    micros: int
-    total: int = 0
-    completed: int = 0
-    failed: int = 0
-    announce: bool = False
-
-
-def _earliest_claims(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Reduce each batch before the shuffle, so that a flood of events for one job does not reach one task.
-
-    The batch's latest event is passed on without its job, to tell the time.
-    """
-    for events in batches:
-        in_order = events.sort_values(["micros", "event_id"])
-        yield in_order[in_order["slot"] != _NO_SLOT].drop_duplicates(["job_id", "slot"])
-        yield in_order.tail(1).assign(job_id=None)
-
-
-def _update_job(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (job_id,) = key
-    arrived = (claim.tolist() for batch in batches for claim in batch["claim"])
-    if job_id is None:
-        yield pd.DataFrame([_Change(None, max(micros for _, micros, _, _ in arrived))])
-        return
-
-    announced, held = state.get if state.exists else (False, [])
-    slots: dict[int, list[int]] = {}
-    for slot, *claim in chain(held, arrived):
-        slots[slot] = min(claim, slots.get(slot, claim))
-
-    complete = False
-    if _CREATION in slots:
-        created_at, _, total = slots[_CREATION]
-        results = [claim for slot, claim in slots.items() if 0 <= slot < total]
-        complete = len(results) == total
-        failures = sum(failed for _, _, failed in results)
-        last_progress = max([created_at, *[done_at for done_at, _, _ in results]])
-        yield pd.DataFrame([_Change(job_id, last_progress, total, len(results), failures, complete and not announced)])
-    state.update((announced or complete, [[slot, *claim] for slot, claim in slots.items()]))
+_FIGURES = "job_id string, total bigint, completed bigint, failed bigint, last_progress_at timestamp"
 
 
 class JobStatusStream(StreamJob):
     """Upserts changed jobs into ``statuses`` and announces each job in ``completions`` once, when it first completes.
 
-    ``clock`` records how far the events have come; a job is stalled by that time, not by the wall clock.
+    A job also changes by becoming ``stalled``. That goes by ``clock``, which records how far the events have come, and
+    is checked for the jobs in ``running``: those that were still ``processing`` after the batch before.
     """
 
     keeps_state = True
@@ -83,32 +38,63 @@ class JobStatusStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, stalled_after: timedelta = STALLED_AFTER):
         super().__init__(spark, root)
         self.stalled_after = stalled_after
-        schema = "job_id string, total bigint, completed bigint, failed bigint, last_progress_at timestamp"
-        self.statuses = self._table("statuses", schema, keys=["job_id"])
-        self.completions = self._table("completions", schema)
+        claim = "job_id string, slot int, ts timestamp, event_id bigint, n_tasks int, is_failure boolean, hour bigint"
+        self.claims = self._hourly_table("claims", claim)
+        self.completions = self._hourly_table("completions", f"{_FIGURES}, hour bigint")
+        self.statuses = self._table("statuses", f"{_FIGURES}, status string", keys=["job_id"])
+        self.running = self._table("running", _FIGURES)
         self.clock = self._table("clock", "seen_until timestamp")
 
     def transform(self, source: DataFrame) -> DataFrame:
-        ship_package(self.spark)
-        slot = F.when(creates_job(), _CREATION).when(settles_task(), F.col("task_idx")).otherwise(_NO_SLOT)
-        amount = F.when(creates_job(), F.size("filenames")).otherwise((F.col("kind") == "failed").cast("int"))
-        claims = source.select("job_id", slot, F.unix_micros("ts"), "event_id", amount).toDF("job_id", *_CLAIM)
-        return (
-            claims.mapInPandas(_earliest_claims, claims.schema.toNullable())
-            .select("job_id", F.array(*_CLAIM).alias("claim"))
-            .groupBy("job_id")
-            .applyInPandasWithState(_update_job, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout)
-        )
+        """The events, with a slot if they claim one, and a row with the home ``hour`` of each job claimed."""
+        slot = F.when(creates_job(), _CREATION).when(settles_task(), F.col("task_idx"))
+        details = F.size("filenames").alias("n_tasks"), (F.col("kind") == "failed").alias("is_failure")
+        events = source.select("job_id", slot.alias("slot"), *EVENT_ORDER, *details)
+        # In a stream this is the time of the micro-batch, so the hour that the first batch gives a job stays.
+        heard = F.struct(F.current_timestamp(), period_number("ts", HOUR).alias("hour"))
+        claims = events.where(F.isnotnull("slot")).withColumn("heard", heard)
+        homes = claims.groupBy("job_id").agg(F.min("heard")["hour"].alias("hour"))
+        return events.unionByName(homes, allowMissingColumns=True)
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        time = F.timestamp_micros("micros")
-        jobs = rows.where(F.col("job_id").isNotNull()).withColumn("last_progress_at", time)
-        self.statuses.write(jobs, batch)
-        self.completions.write(jobs.where("announce"), batch)
-        self.clock.write(rows.where(F.col("job_id").isNull()).select(time.alias("seen_until")), batch)
+        homes = store(rows.where(F.isnotnull("hour")).select("job_id", "hour"), "homes")
+        hours = hours_of(homes)
+        self.claims.write(lookup_join(_holders(rows.where(F.isnotnull("slot")).drop("hour")), homes, "job_id"), batch)
+        times = _before(self.clock, batch).union(rows.select("ts"))
+        self.clock.write(times.select(F.max("seen_until").alias("seen_until")), batch)
+
+        touched = _figures(lookup_join(self.claims.read_hours(hours), homes.select("job_id"), "job_id", "semi"))
+        idle = _before(self.running, batch).join(homes, "job_id", "anti")
+        now = self.clock.read_batch(batch).select(F.max("seen_until")).scalar()
+        status = F.when(is_stalled(now, self.stalled_after), "stalled").otherwise(job_status())
+        jobs = store(touched.unionByName(idle, allowMissingColumns=True).withColumn("status", status), "jobs")
+
+        self.statuses.write(jobs.where(F.isnotnull("hour") | (F.col("status") == "stalled")), batch)
+        complete = jobs.where(F.col("status") == "complete")
+        self.completions.write(complete.join(self.completions.read_hours(hours), "job_id", "anti"), batch)
+        self.running.write(jobs.where(F.col("status") == "processing"), batch)
 
     def result(self) -> DataFrame:
         """Each job's counts and its ``status``: ``complete``, ``stalled`` or ``processing``."""
-        now = self.clock.read().select(F.max("seen_until")).scalar()
-        status = F.when(is_stalled(now, self.stalled_after), "stalled").otherwise(job_status())
-        return self.statuses.read().withColumn("status", status)
+        return self.statuses.read()
+
+
+def _before(table: BatchTable, batch: int) -> DataFrame:
+    return table.read_batch(batch - 1) if batch else table.read().limit(0)
+
+
+def _holders(claims: DataFrame) -> DataFrame:
+    return first_per_key(claims, ["job_id", "slot"], EVENT_ORDER)
+
+
+def _figures(claims: DataFrame) -> DataFrame:
+    """The counts of the jobs that have been created, from all of their claims."""
+    slot = F.col("slot")
+    creations = _holders(claims.where(slot == _CREATION))
+    totals = store(creations.select("job_id", F.col("n_tasks").alias("total")), "totals")
+    held = lookup_join(_holders(claims), totals, "job_id", "inner").where(slot < F.col("total"))
+    return held.groupBy("job_id", "hour", "total").agg(
+        F.count_if(slot != _CREATION).alias("completed"),
+        F.count_if("is_failure").alias("failed"),
+        F.max("ts").alias("last_progress_at"),
+    )

@@ -1,30 +1,49 @@
-"""Looking back at a stream's own tables, for jobs in which a row counts however late it comes.
+"""Looking back at a job's own tables, for jobs in which a row counts however late it comes.
 
 No watermark could bound such a job's state, and tasks and samples are too many to keep in a state store for ever.
-They are stored with the number of their ``hour`` instead, and a batch reads back only the hours that it touches.
+They are stored under the number of their ``hour`` instead, and a batch opens only the hours that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from captionmill.functions.clock import HOUR, period_number
-from captionmill.sources.tables import BatchTable
+from captionmill.operators.series import LOOKBACK
+from captionmill.sources.tables import HourlyTable
 
 
 def with_hour(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("hour", period_number(time, HOUR))
 
 
-def same_hours(arrived: DataFrame, margin: int = 0) -> Column:
-    """A filter for the hours within ``margin`` of those that arrived, as literals that Parquet can skip files by."""
+def hours_of(arrived: DataFrame, margin: int = 0) -> list[int]:
+    """The hours within ``margin`` of those that arrived."""
     hours = [row.hour for row in arrived.select("hour").distinct().collect()]
-    return F.col("hour").isin(sorted({hour + shift for hour in hours for shift in range(-margin, margin + 1)}))
+    return sorted({hour + shift for hour in hours for shift in range(-margin, margin + 1)})
 
 
-def unseen(arrived: DataFrame, table: BatchTable, identity: Sequence[str], hours: Column) -> DataFrame:
+def unseen(arrived: DataFrame, table: HourlyTable, identity: Sequence[str], hours: Sequence[int]) -> DataFrame:
     """The distinct rows, in the table's columns, whose ``identity`` it does not hold within ``hours``."""
-    return arrived.select(table.columns).distinct().join(table.read().where(hours), list(identity), "anti")
+    return arrived.select(table.columns).distinct().join(table.read_hours(hours), list(identity), "anti")
+
+
+def changed_steps(readings: HourlyTable, batch: int, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows per ``instance`` and step ``t`` that ``compute`` makes of the readings, where one batch can change them.
+
+    Time is cut into periods of one lookback. A reading can change steps in its own period and the next, and those
+    steps need readings from one period earlier at most. Just that much is computed again.
+    """
+    arrived = readings.read_batch(batch)
+    touched = arrived.select("instance", period_number("ts", LOOKBACK).alias("period")).distinct()
+
+    def around_arrivals(timed: DataFrame, time: str, periods_before: int) -> DataFrame:
+        periods = F.explode(F.sequence(F.col("period") - periods_before, F.col("period") + 1))
+        placed = timed.withColumn("period", period_number(time, LOOKBACK))
+        return placed.join(touched.withColumn("period", periods), ["instance", "period"], "semi").drop("period")
+
+    nearby = readings.read_hours(hours_of(arrived, margin=1)).drop("hour")
+    return around_arrivals(compute(around_arrivals(nearby, "ts", periods_before=1)), "t", periods_before=0)

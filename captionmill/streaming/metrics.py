@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from captionmill.functions.clock import HOUR, micros, micros_between, period_number, period_start
+from captionmill.functions.clock import HOUR, micros, micros_between, period_start
 from captionmill.operators.series import LOOKBACK, is_finite
-from captionmill.operators.usage import panel_inputs, usage_panels
+from captionmill.operators.usage import panel_inputs, side_by_side, usage_panels
 from captionmill.schemas import SERIES, TABLES
 from captionmill.streaming.job import StreamJob
-from captionmill.streaming.lookback import same_hours, unseen, with_hour
+from captionmill.streaming.lookback import changed_steps, hours_of, unseen, with_hour
 
 _STORED_SAMPLE = f"{TABLES['metric_samples']}, hour bigint"
 
@@ -23,14 +23,14 @@ class SampleIngestStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, late_after: timedelta = LOOKBACK):
         super().__init__(spark, root)
         self.late_after = late_after
-        self.samples = self._table("samples", _STORED_SAMPLE)
-        self.quarantine = self._table("quarantine", f"{_STORED_SAMPLE}, reason string")
+        self.samples = self._hourly_table("samples", _STORED_SAMPLE)
+        self.quarantine = self._hourly_table("quarantine", f"{_STORED_SAMPLE}, reason string")
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         is_late = micros_between("ts", "received_at") > micros(self.late_after)
         reason = F.when(~is_finite(F.col("value")), "invalid").when(is_late, "late")
         arrived = with_hour(rows, "ts").withColumn("reason", reason)
-        hours = same_hours(arrived)
+        hours = hours_of(arrived)
         for table, belongs in ((self.samples, F.isnull("reason")), (self.quarantine, F.isnotnull("reason"))):
             table.write(unseen(arrived.where(belongs), table, [*SERIES, "ts"], hours), batch)
 
@@ -42,32 +42,20 @@ class SampleIngestStream(StreamJob):
 
 
 class UsageStream(StreamJob):
-    """Upserts ``cpu_pct`` and ``ram_pct`` per machine and step into the table ``usage``.
-
-    Time is cut into periods of one lookback. A reading can change steps in its own period and the next, and those
-    steps need readings from one period earlier at most. Just that much is computed again, by the batch operators.
-    """
+    """Upserts ``cpu_pct`` and ``ram_pct`` per machine and step into the table ``usage``, by the batch operators."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.readings = self._table("readings", _STORED_SAMPLE)
+        self.readings = self._hourly_table("readings", _STORED_SAMPLE)
         schema = "instance string, t timestamp, cpu_pct double, ram_pct double"
         self.usage = self._table("usage", schema, keys=["instance", "t"])
 
     def publish(self, rows: DataFrame, batch: int) -> None:
+        def both_panels(readings: DataFrame) -> DataFrame:
+            return side_by_side(usage_panels(readings.drop("received_at")), {"cpu": "cpu_pct", "ram": "ram_pct"})
+
         self.readings.write(with_hour(panel_inputs(rows).distinct(), "ts"), batch)
-        arrived = self.readings.read_batch(batch)
-        touched = arrived.select("instance", period_number("ts", LOOKBACK).alias("period")).distinct()
-
-        def around_arrivals(timed: DataFrame, time: str, periods_before: int) -> DataFrame:
-            periods = F.explode(F.sequence(F.col("period") - periods_before, F.col("period") + 1))
-            placed = timed.withColumn("period", period_number(time, LOOKBACK))
-            return placed.join(touched.withColumn("period", periods), ["instance", "period"], "semi").drop("period")
-
-        stored = self.readings.read().where(same_hours(arrived, margin=1)).select(*SERIES, "ts", "value")
-        pcts = [F.max(F.when(F.col("panel") == panel, F.col("pct"))).alias(f"{panel}_pct") for panel in ("cpu", "ram")]
-        usage = usage_panels(around_arrivals(stored, "ts", periods_before=1)).groupBy("instance", "t").agg(*pcts)
-        self.usage.write(around_arrivals(usage, "t", periods_before=0), batch)
+        self.usage.write(changed_steps(self.readings, batch, both_panels), batch)
 
     def result(self) -> DataFrame:
         return self.usage.read()

@@ -11,7 +11,7 @@ from captionmill.functions.labels import outcome_counts
 from captionmill.operators import runs
 from captionmill.operators.runs import PROGRESS_COUNTS, PROGRESS_INTERVAL
 from captionmill.streaming.job import StreamJob
-from captionmill.streaming.lookback import same_hours, unseen, with_hour
+from captionmill.streaming.lookback import hours_of, unseen, with_hour
 
 _WINDOW = ("run_id", "window_start")
 _COUNTS = "run_id bigint, window_start timestamp, " + ", ".join(f"{name} bigint" for name in PROGRESS_COUNTS)
@@ -39,7 +39,7 @@ class RunProgressStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, every: timedelta = PROGRESS_INTERVAL):
         super().__init__(spark, root)
         self.every = every
-        self.tasks = self._table(
+        self.tasks = self._hourly_table(
             "tasks",
             "task_id bigint, run_id bigint, submitted_at timestamp, finished_at timestamp, outcome string, hour bigint",
         )
@@ -47,32 +47,9 @@ class RunProgressStream(StreamJob):
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         arrived = with_hour(runs.with_outcome(rows), "submitted_at")
-        self.tasks.write(unseen(arrived, self.tasks, ["task_id"], same_hours(arrived)), batch)
+        self.tasks.write(unseen(arrived, self.tasks, ["task_id"], hours_of(arrived)), batch)
         self.counts.write(_count_in_windows(runs.progress_events(self.tasks.read_batch(batch)), self.every), batch)
 
     def result(self) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in PROGRESS_COUNTS]
         return _with_totals(self.counts.read().groupBy(*_WINDOW).agg(*sums))
-
-
-class WatermarkedProgressStream(StreamJob):
-    """The same report from Spark's state alone, without a table of tasks. Rows older than ``lateness`` are lost."""
-
-    keeps_state = True
-
-    def __init__(self, spark: SparkSession, root: str, lateness: timedelta, every: timedelta = PROGRESS_INTERVAL):
-        super().__init__(spark, root)
-        self.lateness = lateness
-        self.every = every
-        self.windows = self._table("windows", _COUNTS, keys=_WINDOW)
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        events = runs.progress_events(runs.with_outcome(source))
-        recent = events.withWatermark("ts", f"{self.lateness.total_seconds()} seconds")
-        return _count_in_windows(recent.dropDuplicates(), self.every)
-
-    def publish(self, rows: DataFrame, batch: int) -> None:
-        self.windows.write(rows, batch)
-
-    def result(self) -> DataFrame:
-        return _with_totals(self.windows.read())

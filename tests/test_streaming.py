@@ -4,7 +4,6 @@ import random
 import shutil
 import time
 from datetime import timedelta
-from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 from captionmill.operators import jobs, pool, runs, usage
 from captionmill.operators.captioning import BulkSetup
 from captionmill.operators.images import Captioner
-from captionmill.queries.inputs import bulk_setup, current_cache, metric_samples, phrase_captioner
+from captionmill.plans.cache import shared_cache
+from captionmill.queries.inputs import bulk_setup, metric_samples, new_shared_cache, phrase_captioner
 from captionmill.sources.catalog import load_table, table_path, watch_table
 from captionmill.sources.url_lists import watch_url_lists
 from captionmill.streaming.captions import UploadStream, UrlCaptionStream
@@ -23,7 +23,7 @@ from captionmill.streaming.job import StreamJob
 from captionmill.streaming.job_status import JobStatusStream
 from captionmill.streaming.metrics import SampleIngestStream, UsageStream
 from captionmill.streaming.pool import UrlPoolStream
-from captionmill.streaming.progress import RunProgressStream, WatermarkedProgressStream
+from captionmill.streaming.progress import RunProgressStream
 from tests.brute_force import Service
 from tests.comparing import assert_rows, rows_of
 from tests.fakes import STUCK_SECONDS, FakeSite, ShadeModel, solid
@@ -67,7 +67,7 @@ def root(tmp_path) -> str:
 
 
 def test_url_captions(spark, awkward_dir, feed, root):
-    job = UrlCaptionStream(spark, root, current_cache(spark, awkward_dir), bulk_setup(spark, awkward_dir))
+    job = UrlCaptionStream(spark, root, new_shared_cache(spark, awkward_dir), bulk_setup(spark, awkward_dir))
     results = feed(job, "url_metadata").select("shard", "row_no", "image_id", "error_kind", "caption", "outcome")
     assert_rows(results, Service(awkward_dir).stream_caption_urls())
 
@@ -78,8 +78,7 @@ def list_job(spark, folder: Path, model: ShadeModel):
         (folder / "lists" / f"{shade}.txt").write_text(f" h/{shade}.jpg\n\n")
         time.sleep(0.02)
     site = FakeSite({f"h/{shade}.jpg": [solid(shade)] for shade in (1, 2)}, str(folder / "requests"))
-    no_cache = frame(spark, "cache_key string, content binary", [])
-    job = UrlCaptionStream(spark, str(folder / "job"), no_cache, BulkSetup(site.web(), Captioner(model)))
+    job = UrlCaptionStream(spark, str(folder / "job"), str(folder / "cache"), BulkSetup(site.web(), Captioner(model)))
     return job, watch_url_lists(spark, str(folder / "lists")), site
 
 
@@ -91,6 +90,17 @@ def test_a_published_batch_is_neither_downloaded_nor_captioned_again(spark, tmp_
     assert set(site.requests().values()) == set(model.captioned().values()) == {1}
 
 
+def test_downloads_are_cached_but_lookups_see_the_cache_of_the_first_start(spark, root, tmp_path):
+    site = FakeSite({f"h/{shade}/twin.jpg": [solid(shade)] for shade in (1, 2)}, str(tmp_path / "requests"))
+    (tmp_path / "lists").mkdir()
+    for number, url in enumerate(site.pages):
+        (tmp_path / "lists" / f"{number}.txt").write_text(url)
+        job = UrlCaptionStream(spark, root, str(tmp_path / "cache"), BulkSetup(site.web(), Captioner(ShadeModel())))
+        results = job.run(watch_url_lists(spark, str(tmp_path / "lists")))
+    assert rows_of(results, "cache_hit", "caption") == [(False, "shade 1"), (False, "shade 2")]
+    assert rows_of(shared_cache(spark, str(tmp_path / "cache")).read()) == [("twin.jpg", "h/1/twin.jpg", solid(1))]
+
+
 def test_the_time_budget_stops_a_batch_and_the_next_run_takes_it_up(spark, tmp_path):
     job, source, site = list_job(spark, tmp_path, ShadeModel(slow_shade=2))
     crash_after_publishing(job, source, 0)
@@ -119,9 +129,8 @@ def test_url_pool(spark, awkward_dir, feed, root):
     assert rows_of(job.work_list.read()) == rows_of(urls.select("url").distinct())
 
 
-@pytest.mark.parametrize("make_job", [RunProgressStream, partial(WatermarkedProgressStream, lateness=timedelta(1))])
-def test_run_progress(spark, awkward_dir, feed, root, make_job):
-    windows = feed(make_job(spark, root), "task_log")
+def test_run_progress(spark, awkward_dir, feed, root):
+    windows = feed(RunProgressStream(spark, root), "task_log")
     task_log = load_table(spark, awkward_dir, "task_log")
     on_the_grid = task_log.select("run_id", F.lit(at(-60)).alias("started_at")).distinct()
     ticks = set(rows_of(runs.progress_ticks(task_log, on_the_grid), "run_id", "t", "success", "active"))
@@ -131,13 +140,21 @@ def test_run_progress(spark, awkward_dir, feed, root, make_job):
     assert rows_of(totals) == rows_of(runs.run_summary(task_log, on_the_grid).drop("pending"))
 
 
-def test_a_watermark_trades_very_late_rows_for_bounded_state(spark, root, tmp_path):
-    job = WatermarkedProgressStream(spark, root, lateness=timedelta(minutes=1))
-    for task_id, second in enumerate([3600, 3590, 0]):
-        task = (task_id, 1, "u", "m", at(second), None, None)
-        write_parquet(tmp_path / "in" / f"{task_id}.parquet", "task_log", [task])
-        windows = job.run(watch_table(spark, str(tmp_path / "in"), "task_log"))
-    assert_rows(windows.select("window_start", "submitted"), [(at(3570), 1), (at(3600), 1)])
+def test_a_stall_reaches_the_table_and_a_result_counts_even_a_day_late(spark, root, tmp_path):
+    deliveries = [
+        [(1, "a", at(0), "created", ["x", "y"], None, None), (2, "a", at(9), "failed", None, 0, "?")],
+        [(3, "other", at(601), "polled", None, None, None)],
+        [(4, "other", at(610), "polled", None, None, None)],
+        [(5, "a", at(86_400), "finished", None, 1, "!"), (6, "a", at(5), "finished", None, 0, "!")],
+    ]
+    for number, events in enumerate(deliveries):
+        write_parquet(tmp_path / "in" / f"{number}.parquet", "job_events", events)
+        JobStatusStream(spark, root).run(watch_table(spark, str(tmp_path / "in"), "job_events"))
+    assert rows_of(spark.read.parquet(f"{root}/statuses"), "batch", "completed", "failed", "status") == [
+        (0, 1, 1, "processing"),
+        (2, 1, 1, "stalled"),
+        (3, 2, 0, "complete"),
+    ]
 
 
 def test_job_status(spark, awkward_dir, feed, root):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -16,7 +17,6 @@ from captionmill.imaging.decoders import decode_png, decode_with_pillow
 from captionmill.imaging.models import PhraseModel, PretrainedModel
 from captionmill.operators.captioning import BulkSetup
 from captionmill.operators.images import Captioner, generate_captions
-from captionmill.operators.pool import POOL_TARGET
 from captionmill.operators.runs import result_records
 from captionmill.operators.uploads import MAX_REQUEST_BYTES, UploadRules
 from captionmill.plans import bulk, cache, dashboard, results, url_pool
@@ -63,12 +63,15 @@ _OPTIONS = {
     "--events": dict(required=True, help="Parquet table of upload job events"),
     "--requests": dict(required=True, help="Parquet table of upload requests"),
     "--files": dict(required=True, help="Parquet table of uploaded files"),
+    "--upload-dir": dict(required=True, help="folder of uploaded files, with a folder per request"),
+    "--store": dict(required=True, help="the output folder of an upload command"),
     "--scrapes": dict(required=True, help="Parquet table of raw metric pages"),
+    "--metric-dir": dict(required=True, help="folder of *.prom files, with a folder per machine"),
     "--inbox": dict(required=True, help="folder in which the input files arrive"),
     "--data": dict(required=True, help="folder of the service's tables"),
     "--output": dict(required=True, help="where to write"),
     "--url-col": dict(default=URL_COLUMN, help="the shards' URL column"),
-    "--count": dict(type=int, default=POOL_TARGET, help="number of distinct URLs wanted"),
+    "--count": dict(type=int, required=True, help="number of distinct URLs wanted"),
     "--strip-first": dict(action="store_true", help="merge URLs that differ only in padding"),
     "--skip-unavailable": dict(action="store_true", help="go on without shards that cannot be downloaded"),
     "--retries": dict(type=int, default=RETRIES, help="further attempts after a failed request"),
@@ -77,28 +80,34 @@ _OPTIONS = {
     "--model": dict(default=PretrainedModel.name, help="id or folder of a pretrained image-to-text model"),
     "--phrase-model": dict(help="use this Parquet table of phrase weights instead"),
     "--decoder": dict(choices=_DECODERS, default="pillow", help="png needs no library but reads nothing else"),
+    "--pictures-per-task": dict(type=int, help="size of a captioning task; by default as suits the model"),
     "--key-by": dict(choices=[KEY_BY_ID, KEY_BY_URL], default=KEY_BY_ID, help="what the cache is keyed by"),
     "--http-labels": dict(action="store_true", help="label HTTP errors with their status"),
     "--duration": dict(type=float, default=bulk.BUDGET_HOURS, help="time budget in hours"),
-    "--log-dir": dict(help="data folder in which to record the run and its tasks"),
+    "--stop-after": dict(type=float, dest="duration", help="stop after so many hours; by default never"),
+    "--add-to-cache": dict(help="add the downloads to the shared cache in this folder"),
+    "--log-dir": dict(help="data folder in which to record the run and its tasks; by default the output"),
     "--extensions": dict(nargs="+", default=ALLOWED_EXTENSIONS, help="accepted file types"),
     "--max-request-bytes": dict(type=int, default=MAX_REQUEST_BYTES, help="largest accepted request"),
     "--files-per-batch": dict(type=int, default=8, help="input files per micro-batch"),
     "--poll": dict(type=float, help="keep running, and look for new files every so many seconds"),
+    "job_ids": dict(nargs="+", metavar="JOB_ID"),
     "stream": dict(choices=_FOLLOWERS),
     "name": dict(choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s"),
 }
 _POOL = ("--meta-dir", "--output", "--url-col", "--count", "--strip-first")
 _WEB = ("--timeout", "--recorded-web")
-_MODEL = ("--model", "--phrase-model", "--decoder")
+_MODEL = ("--model", "--phrase-model", "--decoder", "--pictures-per-task")
 _BULK = (*_WEB, *_MODEL, "--key-by", "--http-labels")
-_UPLOADS = ("--files", *_MODEL, "--extensions", "--max-request-bytes")
-_STREAM = ("--inbox", "--output", "--files-per-batch", "--poll", "--duration")
+_UPLOADS = (*_MODEL, "--extensions", "--max-request-bytes")
+_STREAM = ("--inbox", "--output", "--files-per-batch", "--poll")
 
-_commands: list[tuple[Callable, Sequence[str]]] = []
+_commands: list[tuple[Callable, Sequence[str | tuple[str, ...]]]] = []
 
 
-def _command(*options: str) -> Callable[[Callable], Callable]:
+def _command(*options: str | tuple[str, ...]) -> Callable[[Callable], Callable]:
+    """Register a command. Of the options in a tuple, exactly one must be given."""
+
     def register(run: Callable) -> Callable:
         _commands.append((run, options))
         return run
@@ -114,7 +123,7 @@ def _web(spark: SparkSession, args: argparse.Namespace) -> Web:
 
 def _captioner(spark: SparkSession, args: argparse.Namespace) -> Captioner:
     model = PhraseModel.stored_at(spark, args.phrase_model) if args.phrase_model else PretrainedModel(args.model)
-    return Captioner(model, _DECODERS[args.decoder])
+    return Captioner(model, _DECODERS[args.decoder], pictures_per_task=args.pictures_per_task)
 
 
 def _setup(spark: SparkSession, args: argparse.Namespace) -> BulkSetup:
@@ -126,7 +135,8 @@ def _rules(args: argparse.Namespace) -> UploadRules:
 
 
 def _run_stream(job: StreamJob, source: DataFrame, args: argparse.Namespace) -> None:
-    job.run(source, timedelta(hours=args.duration), None if args.poll is None else timedelta(seconds=args.poll))
+    budget = None if args.duration is None else timedelta(hours=args.duration)
+    job.run(source, budget, None if args.poll is None else timedelta(seconds=args.poll))
 
 
 @_command(*_POOL)
@@ -161,15 +171,22 @@ def caption(spark: SparkSession, args: argparse.Namespace) -> None:
 def resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Caption only the URLs of a list that earlier runs left without a result."""
     urls, task_log = read_url_list(spark, args.urls), read_table(spark, args.task_log, "task_log")
-    cached = cache.shared_cache(spark, args.cache).read()
-    bulk.resume_captioning(urls, task_log, cached, args.output, _setup(spark, args))
+    bulk.resume_captioning(urls, task_log, args.cache, args.output, _setup(spark, args))
+
 
+@_command("--urls", "--task-log", "--cache", "--output", "--retries", *_BULK)
+def finish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Resume, then retry whatever is unavailable, into one table of results."""
+    urls, task_log = read_url_list(spark, args.urls), read_table(spark, args.task_log, "task_log")
+    bulk.finish_collection(urls, task_log, args.cache, args.output, _setup(spark, args), args.retries)
 
-@_command("--task-log", "--output", "--retries", *_WEB, *_MODEL)
+
+@_command("--task-log", "--output", "--retries", "--add-to-cache", "--key-by", *_WEB, *_MODEL)
 def retry(spark: SparkSession, args: argparse.Namespace) -> None:
     """Try the URLs again that earlier runs found unavailable."""
-    setup = BulkSetup(_web(spark, args), _captioner(spark, args))
-    bulk.retry_unavailable(read_table(spark, args.task_log, "task_log"), args.output, setup, args.retries)
+    setup = BulkSetup(_web(spark, args), _captioner(spark, args), args.key_by)
+    task_log = read_table(spark, args.task_log, "task_log")
+    bulk.retry_unavailable(task_log, args.output, setup, args.retries, args.add_to_cache)
 
 
 @_command("--task-log", "--output")
@@ -184,6 +201,13 @@ def export_results(spark: SparkSession, args: argparse.Namespace) -> None:
     write_results_csv(result_records(read_table(spark, args.task_log, "task_log")), args.output)
 
 
+@_command("--meta-dir", "--url-col", "--task-log", "--output")
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write every row of the shards with its caption, or the reason why it has none."""
+    task_log = read_table(spark, args.task_log, "task_log")
+    results.publish_collection(read_shards(spark, args.meta_dir, args.url_col), task_log, args.output)
+
+
 @_command("--task-log", "--runs", "--output")
 def report_runs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write each run's closing report, and its progress as gauges for monitoring."""
@@ -221,17 +245,29 @@ def rekey_cache(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("--images", "--output", *_MODEL)
 def caption_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Caption a folder of image files."""
-    write_table(generate_captions(folders.read_image_files(spark, args.images), _captioner(spark, args)), args.output)
+    captions = generate_captions(folders.read_image_files(spark, args.images), _captioner(spark, args))
+    write_table(captions.drop("spooled_at"), args.output)
 
 
-@_command("--requests", "--output", *_UPLOADS)
+@_command("--requests", ("--files", "--upload-dir"), "--output", *_UPLOADS)
 def caption_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn upload requests into jobs, caption their files, and add them to the audit log."""
-    requests, files = read_table(spark, args.requests, "upload_requests"), read_table(spark, args.files, "upload_files")
+    requests = read_table(spark, args.requests, "upload_requests")
+    if args.upload_dir:
+        files = folders.read_upload_folders(spark, args.upload_dir)
+    else:
+        files = read_table(spark, args.files, "upload_files")
     UploadStore(spark, args.output).process(requests, files, _captioner(spark, args), _rules(args))
     record_upload_audit(requests, files, f"{args.output}/audit", _rules(args))
 
 
+@_command("--store", "job_ids")
+def show_jobs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the results pages of upload jobs, a line of JSON each."""
+    for page in UploadStore(spark, args.store).pages(args.job_ids).collect():
+        print(json.dumps(page.asDict(), ensure_ascii=False))
+
+
 @_command("--events", "--output")
 def record_jobs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the upload jobs' results pages and audit log up to date with their events."""
@@ -240,27 +276,37 @@ def record_jobs(spark: SparkSession, args: argparse.Namespace) -> None:
     record_job_audit(events, f"{args.output}/audit")
 
 
-@_command("--scrapes", "--output")
+@_command(("--scrapes", "--metric-dir"), "--output")
 def build_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn raw metric pages into the CPU and RAM panels."""
-    dashboard.build_dashboard(read_table(spark, args.scrapes, "metric_scrapes"), args.output)
+    if args.metric_dir:
+        scrapes = folders.read_metric_files(spark, args.metric_dir)
+    else:
+        scrapes = read_table(spark, args.scrapes, "metric_scrapes")
+    dashboard.build_dashboard(scrapes, args.output)
+
+
+@_command("--metric-dir", "--output")
+def refresh_board(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a folder's new metric files to the board of progress, CPU and RAM per machine."""
+    dashboard.MetricBoard(spark, args.output).refresh(args.metric_dir)
 
 
-@_command(*_STREAM, "--cache", *_BULK)
+@_command(*_STREAM, "--duration", "--cache", *_BULK)
 def stream_urls(spark: SparkSession, args: argparse.Namespace) -> None:
     """Caption URL lists as they arrive."""
-    job = UrlCaptionStream(spark, args.output, cache.shared_cache(spark, args.cache).read(), _setup(spark, args))
+    job = UrlCaptionStream(spark, args.output, args.cache, _setup(spark, args))
     _run_stream(job, watch_url_lists(spark, args.inbox, args.files_per_batch), args)
 
 
-@_command(*_STREAM, *_UPLOADS)
+@_command(*_STREAM, "--stop-after", "--files", *_UPLOADS)
 def stream_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Caption upload requests as they arrive."""
     job = UploadStream(spark, args.output, args.files, _captioner(spark, args), _rules(args))
     _run_stream(job, watch_table(spark, args.inbox, "upload_requests", args.files_per_batch), args)
 
 
-@_command("stream", *_STREAM)
+@_command("stream", *_STREAM, "--stop-after")
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the URL pool, run progress, job status, usage panels or sample store current."""
     job_type, table = _FOLLOWERS[args.stream]
@@ -281,7 +327,12 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(run.__name__.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(run=run)
         for option in options:
-            subparser.add_argument(option, **_OPTIONS[option])
+            if isinstance(option, tuple):
+                choice = subparser.add_mutually_exclusive_group(required=True)
+                for alternative in option:
+                    choice.add_argument(alternative, **{**_OPTIONS[alternative], "required": False})
+            else:
+                subparser.add_argument(option, **_OPTIONS[option])
     return parser
 
 

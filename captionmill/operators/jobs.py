@@ -17,6 +17,7 @@ from captionmill.functions.labels import UPLOAD_LABELS, display_state, log_level
 from captionmill.operators.grouping import first_per_key
 from captionmill.operators.joins import lookup_join
 from captionmill.operators.ordering import running_totals
+from captionmill.sources.scratch import store
 
 STALLED_AFTER = timedelta(minutes=10)
 EVENT_ORDER = ("ts", "event_id")
@@ -84,15 +85,15 @@ def task_results(events: DataFrame) -> DataFrame:
 
 def job_progress(events: DataFrame) -> DataFrame:
     """Each job's counts, ``status``, percent ``progress``, ``last_progress_at`` and ``seconds`` to completion."""
-    counts = (
-        _tasks(events)
-        .groupBy("job_id", "created_at")
-        .agg(
-            F.count("*").alias("total"),
-            F.count("done_at").alias("completed"),
-            F.count_if("failed").alias("failed"),
-            F.max(F.greatest("created_at", "done_at")).alias("last_progress_at"),
-        )
+    return _progress(_tasks(events))
+
+
+def _progress(tasks: DataFrame) -> DataFrame:
+    counts = tasks.groupBy("job_id", "created_at").agg(
+        F.count("*").alias("total"),
+        F.count("done_at").alias("completed"),
+        F.count_if("failed").alias("failed"),
+        F.max(F.greatest("created_at", "done_at")).alias("last_progress_at"),
     )
     seconds = F.when(job_status() == "complete", seconds_between("created_at", "last_progress_at"))
     return counts.withColumns({"status": job_status(), "progress": _percent_done(), "seconds": seconds})
@@ -118,6 +119,17 @@ def results_pages(events: DataFrame) -> DataFrame:
     )
 
 
+def page_lines(events: DataFrame) -> DataFrame:
+    """The results pages with a row per task: its ``state`` and ``caption``, and its job's counts and progress."""
+    tasks, state = store(task_results(events), "page-lines"), F.col("state")
+    jobs = tasks.groupBy("job_id").agg(
+        F.count("*").alias("total"), F.count("result").alias("completed"), F.count_if(state == "error").alias("errors")
+    )
+    heads = jobs.select("job_id", "total", "errors", job_status().alias("status"), _percent_done().alias("progress"))
+    shown = tasks.withColumn("caption", F.when(state == "caption", F.col("result")))
+    return lookup_join(shown, store(heads, "page-heads"), "job_id", "inner")
+
+
 def lookup_jobs(ids: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add ``found`` and the job's columns to each row's ``job_id``."""
     return lookup_join(ids, jobs.withColumn("found", F.lit(True)), "job_id").fillna({"found": False})
@@ -185,8 +197,9 @@ def job_audit_entries(events: DataFrame) -> DataFrame:
 def stalled_tasks(events: DataFrame, after: timedelta = STALLED_AFTER) -> DataFrame:
     """The ``cancelled`` or ``lost`` tasks of jobs that had made no progress for ``after`` when the log ends."""
     now = events.select(F.max("ts")).scalar()
-    stalled = job_progress(events).where(is_stalled(now, after)).select("job_id", "last_progress_at")
-    open_tasks = lookup_join(_tasks(events).where(F.col("done_at").isNull()), stalled, "job_id", "inner")
+    tasks = store(_tasks(events), "job-tasks")
+    stalled = store(_progress(tasks).where(is_stalled(now, after)).select("job_id", "last_progress_at"), "stalled-jobs")
+    open_tasks = lookup_join(tasks.where(F.col("done_at").isNull()), stalled, "job_id", "inner")
     cancelled = events.where(F.col("kind") == "cancelled").select("job_id", "task_idx", "kind").distinct()
     return open_tasks.join(cancelled, ["job_id", "task_idx"], "left").select(
         "job_id", "task_idx", "filename", F.coalesce("kind", F.lit("lost")).alias("reason"), "last_progress_at"

@@ -38,7 +38,8 @@ def parse_pages(scrapes: DataFrame) -> DataFrame:
     equal label sets are equal lists; ``ts`` is the page's time unless the line has its own. A line that is
     ``malformed`` has its text in ``line`` instead.
     """
-    pages = scrapes.where(F.col("body").isNotNull()).select("scrape_id", "instance", "scraped_at", "body").distinct()
+    pages = scrapes.where(F.col("body").isNotNull()).select("scrape_id", "instance", "scraped_at", "body")
+    pages = pages.dropDuplicates(["scrape_id"])
     lines = use_all_cores(pages).select("*", F.posexplode(F.split("body", "\n")).alias("index", "line")).drop("body")
     line, fields, pairs = F.col("line"), F.col("fields"), F.col("pairs")
     lines = lines.withColumn("line", F.btrim(line, F.lit(" \t\r"))).where((line != "") & ~line.startswith("#"))

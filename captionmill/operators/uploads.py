@@ -12,8 +12,9 @@ from captionmill.functions.clock import HOUR, floor_div, period_start
 from captionmill.functions.filenames import ALLOWED_EXTENSIONS, has_allowed_extension, job_id_of, safe_filename
 from captionmill.functions.labels import UPLOAD_LABELS, log_level, result_label
 from captionmill.operators.images import Captioner, generate_captions
-from captionmill.operators.joins import lookup_join
+from captionmill.operators.joins import lookup_join, pictures_with_keys
 from captionmill.operators.ordering import running_totals
+from captionmill.sources.scratch import store
 
 MAX_REQUEST_BYTES = 100 * 1024 * 1024
 
@@ -76,10 +77,11 @@ def admit_requests(requests: DataFrame, uploads: DataFrame, rules: UploadRules =
 
 
 def accepted_files(admissions: DataFrame, uploads: DataFrame, rules: UploadRules = UploadRules()) -> DataFrame:
-    """The accepted files of the admitted requests."""
-    accepted = screen_files(uploads, rules).where(F.col("verdict") == "accepted").drop("verdict")
+    """``request_id, part_no, filename`` of the accepted files of the admitted requests, as a stored table."""
+    accepted = screen_files(uploads, rules).where(F.col("verdict") == "accepted")
     admitted = admissions.where(F.col("reject_reason").isNull()).select("request_id")
-    return lookup_join(accepted, admitted, "request_id", "semi")
+    named = accepted.select("request_id", "part_no", "filename")
+    return store(lookup_join(named, admitted, "request_id", "semi"), "accepted-files")
 
 
 def skipped_files(admissions: DataFrame, uploads: DataFrame, rules: UploadRules = UploadRules()) -> DataFrame:
@@ -114,9 +116,9 @@ def caption_uploads(
     Names and numbers are worked out apart from the bytes and meet the captions afterwards.
     """
     accepted = accepted_files(admissions, uploads, rules)
-    named = number_tasks(accepted.select("request_id", "part_no", "filename"))
-    captions = generate_captions(accepted.drop("filename"), captioner, "empty_data")
-    return named.join(captions, ["request_id", "part_no"]).select(
+    pictures = pictures_with_keys(uploads.drop("filename"), accepted.select("request_id", "part_no"))
+    captions = generate_captions(pictures, captioner, "empty_data")
+    return number_tasks(accepted).join(captions, ["request_id", "part_no"]).select(
         "request_id",
         "task_idx",
         job_id_of(F.col("request_id")).alias("job_id"),
@@ -127,6 +129,21 @@ def caption_uploads(
     )
 
 
+def job_events(admissions: DataFrame, tasks: DataFrame) -> DataFrame:
+    """A ``created`` event per job and a ``finished`` one per task, as the operators in ``jobs`` read them.
+
+    An event's id is a hash of its job and task, so the same work always gives the same ids.
+    """
+    timed = lookup_join(tasks, admissions.select("request_id", "received_at"), "request_id", "inner")
+    names = F.sort_array(F.collect_list(F.struct("task_idx", "filename")))["filename"]
+    created = timed.groupBy("job_id", F.col("received_at").alias("ts")).agg(names.alias("filenames"))
+    finished_at = F.greatest("received_at", F.current_timestamp()).alias("ts")
+    finished = timed.select("job_id", finished_at, "task_idx", F.col("result").alias("detail"))
+    kind = F.when(F.col("task_idx").isNull(), "created").otherwise("finished")
+    events = created.unionByName(finished, allowMissingColumns=True)
+    return events.withColumns({"kind": kind, "event_id": F.xxhash64("job_id", "task_idx")})
+
+
 def request_outcomes(admissions: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each request's ``status``, which is ``complete`` or why it was refused, and its captions in task order."""
     per_request = tasks.groupBy("request_id").agg(

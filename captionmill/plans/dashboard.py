@@ -1,17 +1,23 @@
-"""From raw metric pages to the rows of the CPU and RAM dashboard."""
+"""From raw metric pages to the CPU and RAM dashboard, and to a board that follows a folder of such pages."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionmill.functions.labels import RED_FROM_PCT
 from captionmill.operators.metric_text import label_value, parse_pages
-from captionmill.operators.series import STEP, largest_readings
-from captionmill.operators.usage import usage_panels
-from captionmill.sources.tables import write_table
+from captionmill.operators.series import STEP, align_samples, largest_readings, readings
+from captionmill.operators.usage import panel_inputs, side_by_side, usage_panels
+from captionmill.sources.folders import METRIC_FILES, as_scrapes, list_files
+from captionmill.sources.scratch import scratch_scope, store
+from captionmill.sources.tables import BatchTable, HourlyTable, replace_table
+from captionmill.streaming.lookback import changed_steps, with_hour
+
+# The board's columns for the two gauges in which a machine reports its progress.
+_GAUGE_COLUMNS = {"progression_number": "files_done", "progression_ratio": "share_done"}
 
 
 def store_samples(scrapes: DataFrame, output_dir: str) -> DataFrame:
@@ -22,13 +28,56 @@ def store_samples(scrapes: DataFrame, output_dir: str) -> DataFrame:
     """
     kind = F.when(F.col("malformed"), "quarantine").otherwise("sample")
     lines = parse_pages(scrapes).withColumn("kind", kind).drop("malformed", "scraped_at")
-    return write_table(lines, output_dir, ["kind"]).where(F.col("kind") == "sample").drop("kind", "line")
+    return replace_table(lines, output_dir, ["kind"]).where(F.col("kind") == "sample").drop("kind", "line")
 
 
 def build_dashboard(
     scrapes: DataFrame, output_dir: str, step: timedelta = STEP, red_from: float = RED_FROM_PCT
 ) -> DataFrame:
-    """Store the parsed pages under ``<output_dir>/lines`` and both panels as ``<output_dir>/panels``."""
+    """Store the parsed pages as ``<output_dir>/lines`` and both panels as ``<output_dir>/panels``, replacing both."""
     samples = store_samples(scrapes, f"{output_dir}/lines")
     series = samples.drop("scrape_id", "line_no").withColumn("mode", label_value(F.col("labels"), "mode"))
-    return write_table(usage_panels(largest_readings(series), step, red_from), f"{output_dir}/panels")
+    return replace_table(usage_panels(largest_readings(series), step, red_from), f"{output_dir}/panels")
+
+
+class MetricBoard:
+    """Each machine's progress beside its CPU and RAM use, kept current under ``root`` from a growing folder of files.
+
+    ``files`` lists what each refresh found, and is written first; ``board`` is written last, so a refresh that was
+    cut short is finished by the next. Every file is read once, however late it comes. Malformed lines go to
+    ``quarantine`` with their file and number.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.files = BatchTable(spark, f"{root}/files", "path string, modified_at timestamp")
+        self.quarantine = BatchTable(spark, f"{root}/quarantine", "path string, line_no int, line string")
+        reading = "metric string, instance string, labels array<string>, mode string, ts timestamp, value double"
+        self.readings = HourlyTable(spark, f"{root}/readings", f"{reading}, hour bigint")
+        step = "instance string, t timestamp, files_done double, share_done double, cpu_pct double, ram_pct double"
+        self.board = BatchTable(spark, f"{root}/board", step, keys=["instance", "t"])
+
+    def refresh(self, folder: str, pattern: str = METRIC_FILES) -> DataFrame:
+        """Take in the files that are new or were rewritten, and return the board."""
+        listed = list_files(self.spark, folder, pattern)
+        self.files.append(listed.join(self.files.read(), self.files.columns, "anti"))
+        for batch in sorted(set(self.files.batches()) - set(self.board.batches())):
+            with scratch_scope(self.spark):
+                self._take_in(batch)
+        return self.board.read()
+
+    def _take_in(self, batch: int) -> None:
+        scrapes = as_scrapes(self.files.read_batch(batch))
+        lines = store(parse_pages(scrapes).withColumn("mode", label_value(F.col("labels"), "mode")), "lines")
+        self.quarantine.write(lines.where("malformed").join(scrapes.select("scrape_id", "path"), "scrape_id"), batch)
+        gauges = readings(lines).where(F.col("metric").isin(*_GAUGE_COLUMNS))
+        self.readings.write(with_hour(panel_inputs(lines).union(gauges), "ts"), batch)
+        self.board.write(changed_steps(self.readings, batch, _board_rows), batch)
+
+
+def _board_rows(samples: DataFrame) -> DataFrame:
+    series = store(largest_readings(samples), "series")
+    gauges = largest_readings(series.where(F.col("metric").isin(*_GAUGE_COLUMNS)).drop("labels", "mode"))
+    progress = align_samples(gauges).withColumnsRenamed({"metric": "panel", "value": "pct"})
+    panels = usage_panels(series).unionByName(progress, allowMissingColumns=True)
+    return side_by_side(panels, {**_GAUGE_COLUMNS, "cpu": "cpu_pct", "ram": "ram_pct"})

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionmill.functions.filenames import job_id_of
 from captionmill.operators import jobs, uploads
 from captionmill.operators.images import Captioner
+from captionmill.operators.joins import lookup_join
 from captionmill.operators.uploads import UploadRules
+from captionmill.schemas import TABLES
+from captionmill.sources.catalog import table_path
+from captionmill.sources.folders import read_upload_folders
 from captionmill.sources.tables import BatchTable
 
 
 class UploadStore:
     """The tables under ``root`` that record what became of each upload request.
 
-    ``admissions`` has the decision on every request and is written first. The other three are derived from it batch
+    ``admissions`` has the decision on every request and is written first. The other four are derived from it batch
     by batch, ``jobs`` last, so a job that is listed has all its tasks and work cut short is finished by the next call.
-    ``refusals`` has the refused requests and, with their ``part_no``, the skipped files.
+    ``refusals`` has the refused requests and, with their ``part_no``, the skipped files. ``events`` is a table of job
+    events, which the reports on pages, progress and polls can read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -36,6 +43,7 @@ class UploadStore:
         self.refusals = BatchTable(
             spark, f"{root}/refusals", "request_id bigint, part_no bigint, filename string, reason string"
         )
+        self.events = BatchTable(spark, table_path(root, "job_events"), TABLES["job_events"])
         self.jobs = BatchTable(
             spark, f"{root}/jobs", "job_id string, request_id bigint, received_at timestamp, total_tasks bigint"
         )
@@ -49,10 +57,18 @@ class UploadStore:
         for batch in sorted(set(self.admissions.batches()) - set(self.jobs.batches())):
             self.carry_out(batch, files, captioner, rules)
 
+    def process_folders(
+        self, requests: DataFrame, upload_dir: str, captioner: Captioner, rules: UploadRules = UploadRules()
+    ) -> None:
+        """Like ``process``, for files that lie on disk in one folder per request."""
+        self.process(requests, read_upload_folders(requests.sparkSession, upload_dir), captioner, rules)
+
     def carry_out(self, batch: int, files: DataFrame, captioner: Captioner, rules: UploadRules) -> None:
-        """Write the tasks, refusals and jobs of one batch of admissions."""
+        """Write the tasks, events, refusals and jobs of one batch of admissions."""
         admissions = self.admissions.read_batch(batch)
-        self.tasks.write(uploads.caption_uploads(admissions, files, captioner, rules), batch)
+        if not self.tasks.has_batch(batch):
+            self.tasks.write(uploads.caption_uploads(admissions, files, captioner, rules), batch)
+        self.events.write(uploads.job_events(admissions, self.tasks.read_batch(batch)), batch)
 
         reason = F.col("reject_reason")
         refused = admissions.where(reason.isNotNull()).select("request_id", reason.alias("reason"))
@@ -64,6 +80,16 @@ class UploadStore:
         """One row per request, with its status and its captions."""
         return uploads.request_outcomes(self.admissions.read(), self.tasks.read())
 
+    def page_lines(self) -> DataFrame:
+        """Every job's results page, built from the stored events, with a row per task."""
+        requests = self.jobs.read().select("job_id", "request_id")
+        return lookup_join(jobs.page_lines(self.events.read()), requests, "job_id", "inner")
+
+    def pages(self, job_ids: Sequence[str]) -> DataFrame:
+        """The results page of each of a few jobs; ``found`` is false for an unknown id."""
+        asked = self.events.spark.createDataFrame([(job_id,) for job_id in job_ids], "job_id string")
+        return jobs.lookup_jobs(asked, jobs.results_pages(self.events.read().where(F.col("job_id").isin(*job_ids))))
+
 
 def rebuild_job_store(events: DataFrame, table_dir: str) -> DataFrame:
     """Bring the stored results pages up to date with the job events, writing only those that changed."""

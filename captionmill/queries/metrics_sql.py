@@ -85,7 +85,9 @@ panels AS (
 
 PANELS = f"{_READINGS}, {_ON_THE_GRID}"
 
-USAGE_DASHBOARD = f"WITH {_SCRAPED_READINGS}, {_ON_THE_GRID} SELECT panel, instance, t, pct, band FROM panels"
+SCRAPED_PANELS = f"{_SCRAPED_READINGS}, {_ON_THE_GRID}"
+
+USAGE_DASHBOARD = f"WITH {SCRAPED_PANELS} SELECT panel, instance, t, pct, band FROM panels"
 
 SELECT_SERIES = f"""
 SELECT DISTINCT instance, scrape_job, cpu, {as_utc("ts")} AS ts, value FROM metric_samples s

@@ -2,7 +2,7 @@ import shutil
 
 import pytest
 
-from captionmill.cli import main
+from captionmill.cli import build_parser, main
 from captionmill.sources.catalog import table_path
 from tests.awkward_data import URLS
 from tests.fakes import solid
@@ -19,8 +19,9 @@ def run(spark, awkward_dir, tmp_path):
     write_parquet(tmp_path / "shards" / "a.parquet", "link string", [(url,) for url in URLS])
     write_parquet(tmp_path / "manifest.parquet", "filename string, url string", [("a.parquet", "not needed")])
     loose_files = {"lists/a.txt": "\n".join(URLS).encode(), "old/run-1.csv": b"a,b", "pics/a.png": solid(1)}
+    loose_files |= {"uploads/1/a.png": solid(1), "metrics/m/page.prom": b"progression_number 1"}
     for name, content in loose_files.items():
-        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_bytes(content)
     for table in ("upload_requests", "task_log"):
         (tmp_path / table).mkdir()
@@ -32,10 +33,12 @@ def run(spark, awkward_dir, tmp_path):
     "command",
     [
         "build-pool --meta-dir {tmp}/shards --url-col link --count 5 --output",
-        "prepare-pool --manifest {tmp}/manifest.parquet --meta-dir {tmp}/shards --url-col link --output",
+        "prepare-pool --manifest {tmp}/manifest.parquet --meta-dir {tmp}/shards --url-col link --count 5 --output",
         f"caption --urls {{tmp}}/lists --cache {{tmp}}/cache --duration 1 {WEB} {MODEL} --output",
         f"resume --urls {{tmp}}/lists --cache {{tmp}}/cache {LOG} {WEB} {MODEL} --output",
-        f"retry {LOG} {WEB} {MODEL} --output",
+        f"retry {LOG} --add-to-cache {{tmp}}/cache {WEB} {MODEL} --output",
+        f"finish --urls {{tmp}}/lists --cache {{tmp}}/cache {LOG} {WEB} {MODEL} --output",
+        f"publish --meta-dir {{tmp}}/shards --url-col link {LOG} --output",
         f"merge-results {LOG} --output",
         f"export-results {LOG} --output",
         f"report-runs {LOG} --runs {{data}}/caption_runs.parquet --output",
@@ -46,6 +49,9 @@ def run(spark, awkward_dir, tmp_path):
         "consolidate --worker-caches {data}/image_cache.parquet --decoder png --output {tmp}/damaged --cache",
         f"caption-files --images {{tmp}}/pics {MODEL} --output",
         f"caption-uploads --requests {{tmp}}/upload_requests {FILES} {MODEL} --extensions gif --output",
+        f"caption-uploads --requests {{tmp}}/upload_requests --upload-dir {{tmp}}/uploads {MODEL} --output",
+        "build-dashboard --metric-dir {tmp}/metrics --output",
+        "refresh-board --metric-dir {tmp}/metrics --output",
         "build-dashboard --scrapes {data}/metric_scrapes.parquet --output",
         f"stream-urls --inbox {{tmp}}/lists --cache {{tmp}}/cache {WEB} {MODEL} --output",
         f"stream-uploads --inbox {{tmp}}/upload_requests {FILES} {MODEL} --output",
@@ -60,5 +66,19 @@ def test_each_command_writes_its_output(run, tmp_path, command):
 
 
 def test_unusable_input_gives_a_message_and_exit_status_1(run, caplog):
-    assert run("build-pool --meta-dir {tmp}/shards --output {tmp}/out") == 1
+    assert run("build-pool --meta-dir {tmp}/shards --count 5 --output {tmp}/out") == 1
     assert "no column 'url' in: a.parquet" in caplog.text
+
+
+def test_an_unknown_job_is_reported(run, capsys):
+    assert run("show-jobs --store {tmp}/store typo") == 0
+    assert '"found": false' in capsys.readouterr().out
+
+
+def test_only_the_caption_stream_stops_by_itself():
+    def hours(command: str) -> float | None:
+        return build_parser().parse_args(f"{command} --inbox in --output out".split()).duration
+
+    assert hours("stream-urls --cache cache") == 24
+    assert hours("follow usage") is hours("stream-uploads --files files") is None
+    assert hours("follow usage --stop-after 2") == 2

@@ -6,9 +6,9 @@ import pytest
 
 from captionmill.operators import series, usage
 from captionmill.operators.metric_text import parse_pages
-from captionmill.plans.dashboard import build_dashboard
+from captionmill.plans.dashboard import MetricBoard, build_dashboard
 from tests.comparing import assert_rows, rows_of
-from tests.tables import at, frame
+from tests.tables import at, frame, snapshot
 
 SAMPLE = "metric string, instance string, mode string, ts timestamp, value double"
 
@@ -84,9 +84,32 @@ def test_a_very_long_label_is_parsed_whole(spark):
 def test_the_dashboard_stores_samples_quarantine_and_panels(spark, tmp_path):
     # The malformed line is made up for the test.
     body = f"# memory\n{usage.MEMORY_AVAILABLE} 4\n<h1>Busy</h1>\n\n{usage.MEMORY_TOTAL} 32\n{usage.MEMORY_TOTAL} 16"
+    build_dashboard(frame(spark, "metric_scrapes", [(6, "earlier", at(0), body)]), str(tmp_path))
     build_dashboard(frame(spark, "metric_scrapes", [(7, "m", at(0), body)] * 2), str(tmp_path))
     assert rows_of(spark.read.parquet(str(tmp_path / "lines" / "kind=sample")), "line_no") == [(2,), (5,), (6,)]
     quarantine = spark.read.parquet(str(tmp_path / "lines" / "kind=quarantine"))
     assert rows_of(quarantine, "scrape_id", "line_no", "line") == [(7, 3, "<h1>Busy</h1>")]
     panels = spark.read.parquet(str(tmp_path / "panels"))
     assert_rows(panels, [("ram", "m", at(t), 87.5, "red") for t in range(0, 300, 15)])
+
+
+def test_the_board_follows_a_folder_in_which_older_pages_come_later(spark, tmp_path):
+    def deliver(second: int, body: str) -> str:
+        page = tmp_path / "in" / "m" / f"page@{int(at(second).timestamp()) * 10**6}.prom"
+        page.parent.mkdir(parents=True, exist_ok=True)
+        page.write_text(body)
+        return f"file:{page}"
+
+    def refresh():
+        return MetricBoard(spark, str(tmp_path / "board")).refresh(str(tmp_path / "in"))
+
+    # The malformed line is made up for the test.
+    damaged = deliver(60, 'progression_number{a="1"} 7\nprogression_number 9\noops')
+    assert refresh().count() == 20
+    deliver(0, f"progression_number 3\n{usage.MEMORY_AVAILABLE} 1\n{usage.MEMORY_TOTAL} 4")
+    expected = [("m", at(t), 3.0 if t < 60 else 9.0, None, None, 75.0 if t < 300 else None) for t in range(0, 360, 15)]
+    assert_rows(refresh(), expected)
+    before = snapshot(tmp_path / "board")
+    assert_rows(refresh(), expected)
+    assert snapshot(tmp_path / "board") == before
+    assert rows_of(MetricBoard(spark, str(tmp_path / "board")).quarantine.read()) == [(damaged, 3, "oops")]

@@ -4,6 +4,7 @@ from captionmill.operators import jobs, uploads
 from captionmill.operators.images import Captioner
 from captionmill.operators.uploads import UploadRules
 from captionmill.plans.uploads import UploadStore, rebuild_job_store, record_job_audit, record_upload_audit
+from captionmill.queries.jobs import job_progress
 from captionmill.sources.folders import read_upload_folders, write_upload_folders
 from tests.comparing import assert_rows, rows_of
 from tests.fakes import ShadeModel, solid
@@ -70,6 +71,16 @@ def test_of_spooled_uploads_only_the_accepted_files_are_opened(spark, requests,
     assert rows_of(store.tasks.read(), "task_idx", "caption") == [(0, "shade 1"), (1, None)]
 
 
+def test_a_folder_of_uploads_leads_to_a_page_by_job_id_also_after_a_restart(spark, requests, files, tmp_path):
+    write_upload_folders(files, str(tmp_path / "in"))
+    UploadStore(spark, str(tmp_path / "store")).process_folders(requests, str(tmp_path / "in"), Captioner(ShadeModel()))
+    restarted = UploadStore(spark, str(tmp_path / "store"))
+    job_id = restarted.jobs.read().first().job_id
+    page = "complete", 100, ["my_cat.JPG", "b.png"], ["shade 1", "ERROR: Empty image data received"]
+    assert_rows(restarted.pages([job_id, "typo"]), [(job_id, *page, True), ("typo", None, None, None, None, False)])
+    assert rows_of(job_progress(spark, str(tmp_path / "store")), "job_id", "completed") == [(job_id, 2)]
+
+
 def test_work_that_was_cut_short_is_finished_by_the_next_call(spark, requests, files, tmp_path):
     store = UploadStore(spark, str(tmp_path))
     with pytest.raises(Exception, match="No such file"):

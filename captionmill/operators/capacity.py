@@ -10,6 +10,7 @@ from captionmill.operators.joins import lookup_join
 from captionmill.operators.runs import distinct_tasks, successful
 from captionmill.operators.series import LOOKBACK, STEP
 from captionmill.operators.usage import cpu_usage, usage_panels
+from captionmill.sources.scratch import store
 
 _STEPS_PER_CELL = 40
 
@@ -50,12 +51,12 @@ def run_utilisation(runs: DataFrame, task_log: DataFrame, samples: DataFrame) ->
         F.count_if("ok").alias("success"), F.max("finished_at").alias("finished_at")
     )
     ended_at = F.coalesce("ended_at", F.max("finished_at").over(Window.partitionBy("run_id")))
-    stints = runs.join(machines, "run_id", "left").withColumn("ended_at", ended_at)
+    stints = store(runs.join(machines, "run_id", "left").withColumn("ended_at", ended_at), "stints")
 
     watched = samples.groupBy("instance").agg(F.min("ts").alias("since"), (F.max("ts") + LOOKBACK).alias("until"))
     begin = ceil_div(F.unix_micros(F.greatest("started_at", "since")), micros(STEP))
     end = period_number(F.least("ended_at", "until"), STEP) + 1
-    overlaps = lookup_join(stints, watched, "instance").withColumns(
+    overlaps = lookup_join(stints, store(watched, "watched-machines"), "instance").withColumns(
         {"begin": begin, "end": F.when(F.isnotnull("ended_at") & F.isnotnull("until"), end).otherwise(begin)}
     )
     wanted = overlaps.select(

@@ -60,12 +60,13 @@ def learn_availability(task_log: DataFrame) -> AdditiveModel:
     base = math.log(overall / (1 - overall))
     share = (F.sum("dead") + PRIOR_WEIGHT * overall) / (F.sum("urls") + PRIOR_WEIGHT)
     effect = (F.log(share / (1 - share)) - base).alias("effect")
-    return AdditiveModel(base, {feature: cells.groupBy(feature).agg(effect) for feature in ("host", "folder")})
+    effects = {name: store(cells.groupBy(name).agg(effect), f"{name}-effects") for name in ("host", "folder")}
+    return AdditiveModel(base, effects)
 
 
 def untried_urls(urls: DataFrame, task_log: DataFrame) -> DataFrame:
-    """The distinct ``urls`` that no task names."""
-    return urls.join(task_log.select("url").distinct(), "url", "anti")
+    """The distinct ``urls`` that no task names, as a stored table."""
+    return store(urls.join(task_log.select("url").distinct(), "url", "anti"), "untried-urls")
 
 
 def predict_availability(model: AdditiveModel, urls: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from captionmill.operators.captioning import cached_pictures
+from captionmill.plans import cache
 from captionmill.queries import ready_made_queries
 from captionmill.schemas import TABLES
 from captionmill.sources.catalog import table_path
-from tests.tables import write_parquet
+from tests.tables import frame, write_parquet
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if name != "caption_with_pretrained_model"}
 
@@ -43,16 +46,38 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """The frames that get stored as Parquet. They are a query's heavy stages, which its own plan no longer shows."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
+def nodes_of(*frames):
+    pending = [result._jdf.queryExecution().executedPlan() for result in frames]
+    while pending:
+        node = pending.pop()
+        node = node.initialPlan() if node.nodeName() == "AdaptiveSparkPlan" else node
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+        yield node
+
+
 def test_the_catalogue_lists_every_query():
     catalogue = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
     assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(ready_made_queries())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_plan_shape_and_empty_tables(spark, empty_dir, plan_of, name):
+def test_plan_shape_and_empty_tables(spark, empty_dir, plan_of, written, name):
     result = QUERIES[name](spark, empty_dir)
     plan = plan_of(result)
-    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", "".join([plan, *map(plan_of, written)]))
     assert bool(re.search("MapInArrow|ArrowEvalPython", plan)) == (name in END_IN_PYTHON)
     has_window_over_everything = re.search(r"windowspecdefinition\(\w+#\d+L? (ASC|DESC)", plan)
     assert bool(has_window_over_everything) == (name == "shard_yield")
@@ -61,15 +86,40 @@ def test_plan_shape_and_empty_tables(spark, empty_dir, plan_of, name):
 
 @pytest.mark.parametrize("name", ["fetch_images", "lookup_image_cache", "estimate_live_share"])
 def test_picture_bytes_stay_out_of_shuffles(spark, awkward_dir, no_broadcasts, name):
-    def shuffled_types(node):
-        if node.nodeName() == "Exchange":
-            yield node.schema().simpleString()
-        for index in range(node.children().size()):
-            yield from shuffled_types(node.children().apply(index))
-
-    result = QUERIES[name](spark, awkward_dir)
-    shuffles = list(shuffled_types(result._jdf.queryExecution().executedPlan().initialPlan()))
-    assert shuffles and not any("binary" in types for types in shuffles)
+    shuffles = [node for node in nodes_of(QUERIES[name](spark, awkward_dir)) if node.nodeName() == "Exchange"]
+    assert shuffles and not any("binary" in node.schema().simpleString() for node in shuffles)
+
+
+@pytest.mark.parametrize("name", ["rekey_cache_by_url", "consolidate_worker_caches", "caption_uploads"])
+def test_pictures_are_chosen_without_being_sorted_or_shuffled_by_key(spark, awkward_dir, no_broadcasts, written, name):
+    # Spark now broadcasts nothing by itself, but measured key lists may be.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
+    nodes = nodes_of(QUERIES[name](spark, awkward_dir), *written)
+    moves = [node for node in nodes if node.nodeName() in ("Exchange", "Sort")]
+    by_key = [node for node in moves if "RoundRobin" not in node.simpleString(1)]
+    assert by_key and not any("content:binary" in node.schema().simpleString() for node in by_key)
+
+
+def test_a_few_hits_open_a_small_share_of_a_large_cache(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cache, "PICTURES_PER_FILE", 10)
+    entries = frame(spark, "cache_key string, content binary", [(f"{n}.jpg", b"%d" % n) for n in range(500)])
+    cache.shared_cache(spark, str(tmp_path)).append(entries)
+    job = cache.JobCache(spark, str(tmp_path))
+    hits = job.route(frame(spark, "url string, place int", [("h/7.jpg", 0), ("h/444.jpg", 1)]))
+    needed = {row.cache_file for row in hits.collect()}
+    for other in (path for path in tmp_path.rglob("part-*") if path.name not in needed):
+        other.unlink()
+    assert len(needed) == 2
+    assert sorted(row.content for row in cached_pictures(hits, job.at_start).collect()) == [b"444", b"7"]
+
+
+@pytest.mark.parametrize(
+    ("name", "most"), [("predict_url_availability", 4), ("run_utilisation", 5), ("stalled_job_tasks", 4)]
+)
+def test_large_tables_are_not_scanned_again_to_find_hot_keys(spark, awkward_dir, no_broadcasts, written, name, most):
+    nodes = nodes_of(QUERIES[name](spark, awkward_dir), *written)
+    scans = [node for node in nodes if node.nodeName().startswith("Scan parquet")]
+    assert 0 < sum(awkward_dir in node.relation().location().rootPaths().toString() for node in scans) <= most
 
 
 @pytest.mark.parametrize(

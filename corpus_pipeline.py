@@ -41,7 +41,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 100 bytes or more after its first occurrence, and count ``n_chars`` anew.
 
-    A document that this leaves blank goes. Rows that share an id become one; rows without an id or text stay as they are.
+    A document that this leaves blank goes. Rows that share an id become one; rows without an id or text stay.
     """
     cut = remove_repeats(docs.select(COLUMNS), min_bytes=100)
     left_over = cut.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))

@@ -81,20 +81,29 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 def _seed_and_align(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = use_all_cores(docs).select(row_key().alias("row_key"), valid_text().alias("text"))
     items = keep(_distinct_items(benchmark, rules), "items")
-    ngrams = keep(items.select("item", F.size("words").alias("length"), F.posexplode("ngrams").alias("at", "seed")), "ngrams")
-    seeds = keep(_rare(ngrams, texts, docs.count(), rules), "seeds")
+    ngrams = items.select("item", F.size("words").alias("length"), F.posexplode("ngrams").alias("at", "seed"))
+    seeds = keep(_rare(keep(ngrams, "ngrams"), texts, docs.count(), rules), "seeds")
     longest = items.select(F.max(F.size("words"))).first()[0] or 0
     passages = keep(_passages(texts, _bloom_filter(seeds), rules, margin=2 * longest), "passages")
+    pairs = attach(_stretches(passages, seeds), items.select("item", "item_id", "words"), "item")
+    return _best_alignments(pairs, rules)
 
-    # Seeds of one copy agree on where the item begins, so they mostly share a lane, and then one alignment.
-    hits = passages.select("passage", F.inline(F.arrays_zip("seed", "place")))
+
+def _stretches(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Join on the seeds, and cut out for each ``item`` the ``stretch`` of words, from ``first`` on, that may copy it.
+
+    The seeds of one copy agree on where the item begins. So they mostly share a lane, and then one alignment.
+    """
+    hits = attach(passages.select("passage", F.inline(F.arrays_zip("seed", "place"))), seeds, "seed")
     lane = F.floor((F.col("place") - F.col("at")) / F.col("length")).cast("int")
-    anchors = keep(attach(hits, seeds, "seed").select("passage", "item", "length", lane.alias("lane")).distinct(), "anchors")
-    first = F.greatest(F.col("lane") * F.col("length") - F.shiftright("length", 1), F.lit(0))
-    stretch = F.slice("words", first + 1, 3 * F.col("length")).alias("stretch")
-    pairs = attach(passages, anchors, "passage").select("row_key", "item", (F.col("first_word") + first).alias("first"), stretch)
-    pairs = attach(pairs, items.select("item", "item_id", "words"), "item")
+    anchors = keep(hits.select("passage", "item", "length", lane.alias("lane")).distinct(), "anchors")
+    start = F.greatest(F.col("lane") * F.col("length") - F.shiftright("length", 1), F.lit(0))
+    stretch = F.slice("words", start + 1, 3 * F.col("length")).alias("stretch")
+    first = (F.col("first_word") + start).alias("first")
+    return attach(passages, anchors, "passage").select("row_key", "item", first, stretch)
+
 
+def _best_alignments(pairs: DataFrame, rules: LeakRules) -> DataFrame:
     def align(item_words: pa.Array, stretches: pa.Array) -> Columns:
         return list(alignment.align(*from_lists(item_words), *from_lists(stretches)).T)
 
@@ -105,8 +114,8 @@ def _seed_and_align(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) ->
         (F.col("first") + F.col("start")).alias("start_word"),
         (F.col("first") + F.col("stop")).alias("stop_word"),
     )
-    copies = aligned.where(F.col("score") >= rules.needed_score(F.size("words")))
-    return copies.groupBy("row_key", "item", "item_id").agg(F.max(match).alias("best")).select("row_key", "item_id", "best.*")
+    copies = aligned.where(F.col("score") >= rules.needed_score(F.size("words"))).groupBy("row_key", "item", "item_id")
+    return copies.agg(F.max(match).alias("best")).select("row_key", "item_id", "best.*")
 
 
 class _Words:
@@ -130,7 +139,8 @@ def _distinct_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         ngrams = to_lists(batch.ngrams.view(np.int64), offsets_of(batch.ngram_counts))
         return to_lists(batch.words.view(np.int64), batch.offsets), ngrams
 
-    items = add_columns(benchmark.select("item_id", "text"), [valid_text()], "words array<bigint>, ngrams array<bigint>", split)
+    outputs = "words array<bigint>, ngrams array<bigint>"
+    items = add_columns(benchmark.select("item_id", "text"), [valid_text()], outputs, split)
     usable = items.where(F.size("words") >= rules.min_item_words).groupBy("words", "ngrams")
     return usable.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words"))
 

@@ -42,6 +42,7 @@ _FURNITURE_NAMES = frozenset(
     "recommended related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+_NOT_ABOUT_ITSELF = ("category-", "has-", "no-", "tag-", "with-")
 
 # Each alternative also ends at the end of the page, so that markup left open is read only once.
 _MARKUP = re.compile(
@@ -189,7 +190,7 @@ def _role(name: str, attributes: str, in_article: bool) -> str | None:
         return None
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    own_labels = " ".join(label for label in labels if not label.startswith(("category-", "has-", "no-", "tag-", "with-")))
+    own_labels = " ".join(label for label in labels if not label.startswith(_NOT_ABOUT_ITSELF))
     signs = (_FURNITURE_NAMES & set(re.findall("[a-z]+", own_labels))) | ({name} & (_SIDE_BLOCKS | _CONTROLS))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if hidden or (name != "main" and signs - ({"header"} if in_article else set())):

@@ -79,7 +79,8 @@ def _phrase(words: str) -> Column:
 
 
 def _shingle_set(words: Column) -> Column:
-    return F.array_distinct(F.transform(F.slice(words, 2, F.size(words)), lambda word, n: F.concat_ws(" ", words[n], word)))
+    pairs = F.transform(F.slice(words, 2, F.size(words)), lambda word, n: F.concat_ws(" ", words[n], word))
+    return F.array_distinct(pairs)
 
 
 def _containment(wanted: Column, present: Column) -> Column:

@@ -33,6 +33,7 @@ from captionmill.operators.sizing import use_all_cores
 
 _PAIR = "doc_id bigint, other_id bigint"
 _PAIRS_AT_ONCE = 1 << 15
+_SHINGLES_PER_SEAT = 2000
 
 
 @dataclass(frozen=True)
@@ -218,18 +219,20 @@ def _hopeful(pooled: DataFrame, candidates: DataFrame, similarity: Similarity) -
     sized = marked.join(candidates.select("doc_id", "n_shingles"), "doc_id").join(counts, "doc_id", "left")
     reach = F.when(F.col("counted"), F.zeroifnull("count")).otherwise(F.col("n_shingles"))
     hopeful = sized.where(similarity.is_link(reach, F.col("n_shingles"), reach))
-    return hopeful.select("pool", "doc_id", "component", reach.alias("reach"))
+    return hopeful.select("pool", "doc_id", "component", reach.alias("reach"), F.col("n_shingles").alias("size"))
 
 
 def _tiles(hopeful: DataFrame, candidates: DataFrame, tile_size: int) -> DataFrame:
     """Seat the documents of each pool so that any two from different components share a ``tile``.
 
     One of the two lies outside the pool's largest component. Those *probes* are dealt into the rows of a grid, and all
-    members into its columns.
+    members into its columns. A long document counts as several.
     """
     is_probe = F.col("component") != F.col("pool")
+    weight = F.least(F.ceil(F.col("size") / _SHINGLES_PER_SEAT), F.lit(tile_size))
     grids = hopeful.groupBy("pool").agg(
-        F.ceil(F.count_if(is_probe) / tile_size).alias("rows"), F.ceil(F.count("*") / tile_size).alias("columns")
+        F.ceil(F.sum(F.when(is_probe, weight)) / tile_size).alias("rows"),
+        F.ceil(F.sum(weight) / tile_size).alias("columns"),
     )
     placed = attach(hopeful, keep(grids.where(F.col("rows") > 0), "grids"), "pool")
     row, column = (F.pmod(F.xxhash64("doc_id"), F.col(extent)) for extent in ("rows", "columns"))

@@ -84,7 +84,7 @@ class PrefixFreeParser:
         )
 
     def repeated_windows(self, data: np.ndarray, offsets: np.ndarray, lead: np.ndarray) -> np.ndarray:
-        """Given the bytes of contexts in corpus order, mark at ``[n, k]`` if the k-th window of the n-th came before."""
+        """For contexts in corpus order, mark at ``[n, k]`` whether the k-th window of the n-th came before."""
         lengths, column = np.diff(offsets), self.max_gap - 1
         aligned = np.zeros((len(lead), column + self.depth), np.uint8)
         aligned.ravel()[ranges(np.arange(len(lead)) * aligned.shape[1] + column - lead, lengths)] = data

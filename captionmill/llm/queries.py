@@ -111,3 +111,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+JOBS = (
+    page_texts,
+    document_languages,
+    document_quality,
+    document_toxicity,
+    document_licenses,
+    near_duplicate_classes,
+    repeated_passages,
+    benchmark_leaks,
+    piece_ids,
+    token_file_index,
+)

@@ -12,7 +12,8 @@ runs AS (
     SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(list_zip(words, words[2:], words[3:], true)) AS run
     FROM parts),
 windows AS (SELECT * FROM runs WHERE run IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
-repeats AS (SELECT doc_id, count(DISTINCT place + step) AS covered FROM windows, range(3) AS steps(step) GROUP BY doc_id),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place + step) AS covered FROM windows, range(3) AS steps(step) GROUP BY doc_id),
 counts AS (
     SELECT doc_id, host, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,

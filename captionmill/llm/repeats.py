@@ -1,6 +1,6 @@
 """Exact removal of repeated passages from a corpus, by a suffix order built through prefix-free parsing.
 
-The corpus is parsed into phrases, and only the parse is shuffled. An occurrence whose phrase and continuation have
+The corpus is parsed into phrases, and the parse is grouped by trigger. An occurrence whose phrase and continuation have
 been seen before is a repeat as a whole, and one whose trigger always has the same surroundings is none. Bytes are
 sorted for the remaining dictionary entries alone, which lie where copies begin and end, so the more repetitive a text
 is, the less there is to sort.
@@ -8,17 +8,17 @@ is, the less there is to sort.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from captionmill.llm.arrays import RollingHash, from_lists, mix, offsets_of, owners, run_heads, to_lists, true_runs
+from captionmill.llm.arrays import RollingHash, from_lists, mix, offsets_of, owners, run_heads, true_runs
 from captionmill.llm.prefix_free import PrefixFreeParser
 from captionmill.llm.stages import Columns, add_columns, flat_map, map_groups
-from captionmill.llm.tables import attach, column_named, keep, keep_only_result, one_row_per_id, other_columns
+from captionmill.llm.tables import attach, keep, keep_only_result, one_row_per_id, other_columns
 from captionmill.llm.texts import from_bytes, to_bytes
 from captionmill.operators.sizing import use_all_cores
 
@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_rows: int = 1000
     cut = add_columns(packed.join(spans, "doc_id", "left"), inputs, "text string, kept_bytes binary", _cut)
     removed = F.coalesce(F.arrays_zip("starts", "stops"), F.array()).cast("array<struct<start: bigint, stop: bigint>>")
     text = F.when(F.col("document.text").isNotNull(), F.col("text"))
-    updated = cut.withColumn("document", column_named("document").withField("text", text))
+    updated = cut.withColumn("document", F.col("document").withField("text", text))
     return updated.select("document.*", removed.alias("removed"), "kept_bytes")
 
 
@@ -99,7 +99,7 @@ def _parse(segments: DataFrame, parser: PrefixFreeParser) -> DataFrame:
 
 
 def _grouped_parse(segments: DataFrame, parser: PrefixFreeParser, group_rows: int) -> DataFrame:
-    """The parse with a ``group`` per trigger, or several for a frequent trigger, whose rows are then marked ``split``."""
+    """The parse with a ``group`` per trigger. A frequent trigger is ``split`` into several."""
     fraction = min(1.0, _SAMPLED_PER_GROUP / group_rows)
     sampled = _parse(segments.sample(fraction, seed=0), parser).groupBy("trigger")
     needs = sampled.agg(F.ceil(F.count("*") / (fraction * group_rows)).alias("groups"))
@@ -153,7 +153,7 @@ def _order_windows(entries: DataFrame, segments: DataFrame, parser: PrefixFreePa
 def _merge(spans: DataFrame) -> DataFrame:
     """Join each document's spans where they touch or overlap. None lies within another, so stops ascend with starts."""
 
-    def edges(name: str, neighbour: int, apart) -> Column:
+    def edges(name: str, neighbour: int, apart: Callable[[Column, Column], Column]) -> Column:
         def is_edge(span: Column, n: Column) -> Column:
             return F.coalesce(apart(span, F.get("spans", n + neighbour)), F.lit(True))
 

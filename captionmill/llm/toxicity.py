@@ -161,7 +161,7 @@ def _vocabulary(sentences: DataFrame) -> DataFrame:
 
 
 def _cues(vocabulary: DataFrame) -> DataFrame:
-    """The words that, themselves or by their stem, are too frequent in toxic rows for chance, with that ``evidence``."""
+    """The words that, alone or by their stem, are too frequent in toxic rows for chance, with that ``evidence``."""
     n_words, n_toxic, n_clean = vocabulary.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not (n_toxic and n_clean):
         return vocabulary.select("word", F.lit(0.0).alias("evidence")).limit(0)

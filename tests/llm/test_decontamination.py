@@ -22,7 +22,8 @@ SEQUENCES = st.lists(st.integers(0, 3), min_size=1, max_size=12)
 def test_alignments_equal_the_textbook_recurrence(pairs):
     sides = [part for side in zip(*pairs) for part in (np.concatenate(side), offsets_of(list(map(len, side))))]
     for (item, passage), (score, start, stop) in zip(pairs, align(*sides)):
-        assert score == brute_force.alignment_score(item, passage) == brute_force.alignment_score(item, passage[start:stop])
+        assert score == brute_force.alignment_score(item, passage)
+        assert score == brute_force.alignment_score(item, passage[start:stop])
 
 
 def test_exact_edited_and_partial_copies_are_found_and_mere_phrases_are_not(spark, no_broadcasts):
@@ -40,7 +41,8 @@ def test_exact_edited_and_partial_copies_are_found_and_mere_phrases_are_not(spar
         *[stock] * 300,
     ]
     texts = [f"{prose(rng, 100)} {passage} {prose(rng, 50)}" for passage in passages]
-    flagged = flag_contaminated(docs_of(spark, texts), frame(spark, ITEMS, list(enumerate(items)))).where("contaminated")
+    benchmark = frame(spark, ITEMS, list(enumerate(items)))
+    flagged = flag_contaminated(docs_of(spark, texts), benchmark).where("contaminated")
     found = {row.doc_id: row for row in flagged.collect()}
     assert {doc_id: row.item_id for doc_id, row in found.items()} == {n: min(n, 4) for n in range(154)}
     assert (found[0].similarity, found[0].start_word, found[0].stop_word) == (1.0, 100, 140)

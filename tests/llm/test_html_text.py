@@ -14,7 +14,8 @@ from tests.llm.corpora import assert_passed_through, column_of, with_clashing_co
 from tests.tables import frame
 
 FIRST, SECOND = "The river rose overnight. " * 9 + "End.", "By noon the bridge was closed. " * 8 + "End."
-STORY, TEXT = f"<h1>Flood</h1><p>{FIRST}</p><p>Oh.</p><p>{SECOND}</p><p>Bye.</p>", f"Flood\n{FIRST}\nOh.\n{SECOND}\nBye."
+STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>Oh.</p><p>{SECOND}</p><p>Bye.</p>"
+TEXT = f"Flood\n{FIRST}\nOh.\n{SECOND}\nBye."
 LINKS = "".join(f'<li><a href="/{n}">A rather long entry of the menu, number {n}</a></li>' for n in range(12))
 CHATTER = "I have a very long opinion about this. " * 30
 
@@ -22,7 +23,7 @@ CHATTER = "I have a very long opinion about this. " * 30
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside><footer>(c)</footer>",
+        f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside><footer>(c)",
         f'<div id="cookie-bar">{CHATTER}</div><div>{STORY}</div><section class="user_comments"><p>{CHATTER}</section>',
         f"<div><ul>{LINKS}</ul></div><div>Buy now!</div><div>{STORY}</div><div><p>Imprint</p><p>Since 1999</p></div>",
         f"<table><tr><td>{LINKS}<td>{STORY}<td>Today: sunny<br>Tomorrow: rain</table>",
@@ -55,7 +56,7 @@ def test_markup_is_stripped(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'= ax", "<div>", "</div>", "<p>", "<td>", "<article>", "</article>", "<!--", "&"])))
+@given(st.lists(st.sampled_from([*"<>/\"'= ax&", *"<div> </div> <p> <td> <article> </article> <!--".split()])))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     assert all(line and line == " ".join(line.split()) for line in main_text("".join(parts)).splitlines())
 
@@ -73,6 +74,7 @@ def test_sample_pages_give_the_blocks_of_their_articles(spark, sample_dir):
     expected = []
     for page_id, page in column_of(sample_dir, "pages", "html").items():
         article = "".join(re.findall("(?s)<article>(.*)</article>", page)).replace("<b>", "")
-        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))))
+        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
+        text = "\n".join(filter(None, blocks))
         expected.append((page_id, text, len(text)))
     assert_rows(page_texts(spark, sample_dir).drop("url"), expected)

@@ -40,7 +40,8 @@ def test_texts_of_unknown_languages_are_rejected(spark, model):
 
 def test_odd_rows(spark, model):
     rng = random.Random(3)
-    mostly_cc, shouted = f"{prose(rng, 2000, SYLLABLES['aa'])} {prose(rng, 200_000, SYLLABLES['cc'])}", "RIZEN!! ZENRI!!"
+    mostly_cc = f"{prose(rng, 2000, SYLLABLES['aa'])} {prose(rng, 200_000, SYLLABLES['cc'])}"
+    shouted = "RIZEN!! ZENRI!!"
     rows = [(1, None), (2, ""), (3, " 12 ?! "), (None, shouted), (4, shouted), (4, shouted), (5, mostly_cc)]
     identified = identify_languages(with_clashing_columns(frame(spark, DOCS, rows)), model)
     expected = [("und", True)] * 3 + [("bb", False)] * 3 + [("cc", False)]
@@ -50,7 +51,9 @@ def test_odd_rows(spark, model):
     assert identify_languages(docs_of(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize(("rows", "language"), [([], "und"), ([("kalo", None)], "und"), ([("kalo mine", "aa")] * 9, "aa")])
+@pytest.mark.parametrize(
+    ("rows", "language"), [([], "und"), ([("kalo", None)], "und"), ([("kalo mine", "aa")] * 9, "aa")]
+)
 def test_learning_from_next_to_nothing(spark, rows, language):
     identified = identify_languages(docs_of(spark, ["kalo", "7"]), train_language_model(frame(spark, LABELLED, rows)))
     assert rows_of(identified, "doc_id", "lang_pred", "rejected") == [(0, language, False), (1, "und", True)]

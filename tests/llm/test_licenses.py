@@ -39,12 +39,13 @@ def test_retrieval_loses_no_notice_wherever_it_stands_and_however_it_is_edited(s
     texts = [f"{prose(rng, rng.randrange(6))} {notice} {prose(rng, rng.randrange(6))}" for notice in notices]
     found = dict(rows_of(scan_licenses(docs_of(spark, texts)), "doc_id", "licenses"))
     assert found == dict(enumerate(map(quoted_licenses, texts)))
-    assert [found[5 * n] for n in range(len(DEFAULT_TEMPLATES))] == [[template.license] for template in DEFAULT_TEMPLATES]
+    assert all(found[5 * n] == [template.license] for n, template in enumerate(DEFAULT_TEMPLATES))
 
 
 def test_the_words_of_a_template_must_stand_together(spark):
     own = Template("Own", "permissive", "you may copy this text as you like", "copy this")
-    texts = ["You may copy this text as you like!", f"you may copy this text {prose(random.Random(1), 40)} text as you like"]
+    torn_apart = f"you may copy this text {prose(random.Random(1), 40)} text as you like"
+    texts = ["You may copy this text as you like!", torn_apart]
     assert rows_of(scan_licenses(docs_of(spark, texts), [own]), "doc_id", "licenses") == [(0, ["Own"]), (1, [])]
     with pytest.raises(ValueError, match="categories"):
         scan_licenses(docs_of(spark, texts), [own._replace(category="free")])

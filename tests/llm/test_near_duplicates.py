@@ -56,7 +56,8 @@ def test_classes_equal_those_of_all_pairs(spark, no_broadcasts, similarity):
 
 
 def test_the_threshold_short_texts_and_case(spark):
-    texts = ["a b c d e", "a b c d e f", "g h i j", "g h i j k", "One", "oNE\n", "\xc9", "\xe9", "x y x y", "y x y", "", " ", None]
+    texts = ["a b c d e", "a b c d e f", "g h i j", "g h i j k"]
+    texts += ["One", "oNE\n", "\xc9", "\xe9", "x y x y", "y x y", "", " ", None]
     found = rows_of(find_near_duplicates(docs_of(spark, texts), Similarity(2)), "doc_id", "n_shingles", "component_id")
     assert [row[1] for row in sorted(found)] == [4, 5, 3, 4, 1, 1, 1, 1, 2, 2, 0, 0, 0]
     assert [row[2] for row in sorted(found)] == [0, 0, 2, 3, 4, 4, 6, 7, 8, 8, 10, 11, 12]
@@ -65,7 +66,8 @@ def test_the_threshold_short_texts_and_case(spark):
 def test_odd_rows(spark):
     rng = random.Random(6)
     long_text = prose(rng, 150_000)
-    rows = [(1, "a"), (1, "a"), (None, "a"), (2, "a"), (3, "a"), (3, "b"), (4, long_text), (5, edited(rng, long_text, 500))]
+    rows = [(1, "a"), (1, "a"), (None, "a"), (2, "a"), (3, "a"), (3, "b")]
+    rows += [(4, long_text), (5, edited(rng, long_text, 500))]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, DOCS, [*rows, (6, None), (7, None)])))
     assert_rows(kept.select("doc_id", "text"), [(1, "a"), (None, "a"), (3, "b"), (4, long_text), (6, None), (7, None)])
     assert_passed_through(kept)

@@ -6,7 +6,7 @@ import corpus_pipeline
 from captionmill.llm.queries import TABLES, load_table
 from captionmill.llm.sentence_pieces import decode_pieces
 from captionmill.llm.tables import keep
-from tests.comparing import rows_of
+from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import edited, prose, with_clashing_columns
 from tests.tables import write_parquet
 
@@ -36,7 +36,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
     texts[46] = texts[46].removeprefix(passage)
     expected = [(doc_id, text, "aa", len(text), True) for doc_id, text in texts.items() if doc_id in before]
-    assert sorted(rows_of(decode_pieces(docs), "doc_id", "text", "lang", "n_chars", "round_trip"), key=repr) == sorted(expected, key=repr)
+    assert_rows(decode_pieces(docs).select("doc_id", "text", "lang", "n_chars", "round_trip"), expected)
 
 
 @pytest.mark.parametrize("documents", [[], [(1, "just one", "en", "web", 8)]])

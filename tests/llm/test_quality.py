@@ -22,7 +22,8 @@ def test_counts_equal_a_direct_count(spark):
     texts = [None, "", " \n ", "a a a", "a a a a", "x\nx\r\nx\n\n\n", "ab c d a bc d", prose(rng, 200_000)]
     texts += ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(500)]
     measured = measure_texts(frame(spark, HOSTED, [(n, text, None) for n, text in enumerate(texts)]))
-    assert_rows(measured.select("doc_id", *COUNTS), [(n, *brute_force.text_counts(text)) for n, text in enumerate(texts)])
+    expected = [(n, *brute_force.text_counts(text)) for n, text in enumerate(texts)]
+    assert_rows(measured.select("doc_id", *COUNTS), expected)
     assert "Python" not in measured._jdf.queryExecution().executedPlan().toString()
 
 

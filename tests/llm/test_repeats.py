@@ -36,7 +36,8 @@ def assert_like_brute_force(spark, texts: dict, min_bytes: int, **options) -> No
 def test_texts_of_a_tiny_alphabet(spark, min_bytes, group_rows):
     rng = random.Random(min_bytes)
     texts = ["".join(rng.choices(["a", "a", "ab" * 3, "\0", "\xe9"], k=rng.randrange(90))) for _ in range(300)]
-    assert_like_brute_force(spark, dict(zip(rng.sample(range(-999, 999), 300), texts)), min_bytes, group_rows=group_rows)
+    by_id = dict(zip(rng.sample(range(-999, 999), 300), texts))
+    assert_like_brute_force(spark, by_id, min_bytes, group_rows=group_rows)
 
 
 @pytest.mark.parametrize("group_rows", [10, 1000])

@@ -52,7 +52,8 @@ def test_a_unigram_model_gets_the_path_with_the_best_score(words):
     scores = {"a": -3.0, "b": -2.5, "ab": -4.0, "ba": -3.5, "aab": -8.0, "abab": -6.0, "bb": -5.5}
 
     def best(word: str) -> float:
-        return max((score + best(word[len(piece) :]) for piece, score in scores.items() if word.startswith(piece)), default=0)
+        paths = [score + best(word[len(piece) :]) for piece, score in scores.items() if word.startswith(piece)]
+        return max(paths, default=0)
 
     pieces, _, offsets = PieceLattice(dict(enumerate(scores.items())), is_bpe=False).segment(pa.array(words))
     for word, own in zip(words, np.split(np.array(list(scores))[pieces], offsets[1:-1])):
@@ -60,7 +61,8 @@ def test_a_unigram_model_gets_the_path_with_the_best_score(words):
 
 
 def test_odd_rows_survive_a_round_trip(spark, library):
-    rows = [(1, None), (2, ""), (None, " a\0\n"), (3, "b"), (3, "b"), (4, prose(random.Random(1), 150_000)), (5, "a" * 30_000)]
+    rows = [(1, None), (2, ""), (None, " a\0\n"), (3, "b"), (3, "b")]
+    rows += [(4, prose(random.Random(1), 150_000)), (5, "a" * 30_000)]
     encoded = encode_pieces(with_clashing_columns(frame(spark, DOCS, rows)))
     assert_rows(encoded.select("doc_id", "ids"), [(doc_id, library.encode(text or "")) for doc_id, text in rows])
     assert_rows(decode_pieces(encoded).select("doc_id", "text"), [(doc_id, text or "") for doc_id, text in rows])

@@ -28,7 +28,8 @@ def test_fingerprints_depend_on_the_content_alone_even_for_patterns_that_fool_po
     thue_morse = np.array([bin(n).count("1") % 2 for n in range(4096)], np.uint8)
     halves = RollingHash(thue_morse)(np.array([0, 2048]), np.array([2048, 4096]))
     assert halves[0] != halves[1]
-    assert RollingHash(thue_morse)(np.array([6]), np.array([10])) == RollingHash(thue_morse[:4])(np.array([0]), np.array([4]))
+    elsewhere = RollingHash(thue_morse[:4])(np.array([0]), np.array([4]))
+    assert RollingHash(thue_morse)(np.array([6]), np.array([10])) == elsewhere
 
 
 def test_a_full_memo_forgets_words_but_never_mixes_them_up():
@@ -46,7 +47,10 @@ def test_a_full_memo_forgets_words_but_never_mixes_them_up():
 
 
 def test_a_filter_on_an_added_column_does_not_run_the_kernel_twice(spark):
-    doubled = add_columns(spark.range(5), [F.col("id")], "twice bigint, same bigint", lambda ids: [ids.to_numpy() * 2, ids])
+    def double(ids: pa.Array) -> list:
+        return [ids.to_numpy() * 2, ids]
+
+    doubled = add_columns(spark.range(5), [F.col("id")], "twice bigint, same bigint", double)
     large = doubled.where("twice > 4")
     assert rows_of(large) == [(3, 6, 3), (4, 8, 4)]
     assert large._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
@@ -62,7 +66,7 @@ def test_groups_stay_whole_across_arrow_batches(spark):
 
 
 def test_one_row_per_id(spark):
-    rows = [(1, "a", 1), (1, "b", 2), (1, None, 3), (2, "c", 4), (2, "c", 4), (3, None, 5), (None, "d", 6), (None, "d", 6)]
+    rows = [(1, "a", 1), (1, "b", 2), (1, None, 3), (2, "c", 4), (2, "c", 4), (3, None, 5), *[(None, "d", 6)] * 2]
     chosen = one_row_per_id(frame(spark, "doc_id bigint, text string, document int", rows))
     assert_rows(chosen, [rows[1], rows[3], *rows[5:]])
 

@@ -51,7 +51,8 @@ def test_repeated_pairs_become_nested_rules():
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_texts_get_the_ids_of_the_library_however_they_are_cut_into_words(name):
     rng, definition = random.Random(1), read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name), "").decode()
-    texts, whole = ["".join(rng.choices(TRICKY, k=rng.randrange(14))) for _ in range(5000)], Tokenizer.from_str(definition)
+    texts = ["".join(rng.choices(TRICKY, k=rng.randrange(14))) for _ in range(5000)]
+    whole = Tokenizer.from_str(definition)
     expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
     assert TokenEncoder(definition).encode(pa.array(texts)).to_pylist() == expected
 
@@ -67,7 +68,8 @@ def test_many_shards_and_parts_form_one_stream_with_random_access(spark, library
     shards, expected = spark.read.parquet(f"{tmp_path}/tokens/shards"), stream_of(library, sorted(texts.items()))
     assert shards.count() > 2 * shards.select("part").distinct().count() > 2
     assert_rows(read_token_files(spark, f"{tmp_path}/tokens"), expected)
-    assert_rows(read_token_files(spark, f"{tmp_path}/tokens", (-90, 300)), [row for row in expected if -90 <= row[0] <= 300])
+    in_range = [row for row in expected if -90 <= row[0] <= 300]
+    assert_rows(read_token_files(spark, f"{tmp_path}/tokens", (-90, 300)), in_range)
     with pytest.raises(FileExistsError):
         write_token_files(docs_of(spark, texts), f"{tmp_path}/tokens", end_id=2)
 

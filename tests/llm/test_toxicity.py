@@ -59,7 +59,8 @@ def model(spark):
 
 def test_gapped_and_padded_insults_are_caught_and_clean_sentences_are_not(spark, model):
     rng = random.Random(2)
-    disguised = [*INSULTS, "NITWIT!!", "n.i.t.w.i.t", "d u n c e", "nitwiit", "blockxhead", "blokhead", "bl0ckhead", "dunnce"]
+    disguised = [*INSULTS, "NITWIT!!", "n.i.t.w.i.t", "d u n c e"]
+    disguised += ["nitwiit", "blockxhead", "blokhead", "bl0ckhead", "dunnce"]
     texts = [f"{prose(rng, 6)} {word} {prose(rng, 6)}" for word in disguised] + [prose(rng, 30) for _ in range(300)]
     flagged = score_toxicity(docs_of(spark, texts), model).where("score >= 0.5")
     assert sorted(row.doc_id for row in flagged.collect()) == list(range(len(disguised)))
@@ -67,7 +68,8 @@ def test_gapped_and_padded_insults_are_caught_and_clean_sentences_are_not(spark,
 
 def test_odd_rows(spark, model):
     long_text, long_word = f"{prose(random.Random(3), 200_000)} dunce nitwit dunce", "ka" * 200_000
-    rows = [(1, None), (2, ""), (3, "1 + 1"), (4, long_word), (None, "dunce"), (5, "dunce"), (5, "dunce"), (6, long_text)]
+    rows = [(1, None), (2, ""), (3, "1 + 1"), (4, long_word)]
+    rows += [(None, "dunce"), (5, "dunce"), (5, "dunce"), (6, long_text)]
     scored = score_toxicity(with_clashing_columns(frame(spark, DOCS, rows)), model)
     assert_rows(scored.selectExpr("doc_id", "score >= 0.5"), [(row[0], n >= 4) for n, row in enumerate(rows)])
     assert rows_of(scored.where("doc_id <= 3"), "score", "worst_word") == [(0.0, None)] * 3

@@ -69,9 +69,11 @@ def new_cache_entries(downloads: DataFrame, added_since: DataFrame) -> DataFrame
     """
     arrived = downloads.where(F.isnull("error_kind") & F.isnotnull("http_status") & ~F.col("cache_hit"))
     entries = arrived.where(F.isnotnull("cache_key")).withColumnRenamed("url", "source_url")
-    rivals = entries.where("shares_key").select("cache_key", "source_url", "place")
-    winners = first_per_key(rivals, ["cache_key"], ["place", "source_url"]).join(added_since, "cache_key", "anti")
-    losers = store(rivals.select("source_url").join(winners, "source_url", "anti"), "outranked-urls")
+    claims = entries.select("cache_key", "source_url", "place")
+    rivals = entries.where("shares_key").select(claims.columns)
+    outranked = rivals.join(first_per_key(rivals, ["cache_key"], ["place", "source_url"]), "source_url", "anti")
+    too_late = claims.join(added_since, "cache_key", "semi")
+    losers = store(outranked.unionByName(too_late).select("source_url"), "losing-urls")
     return join_pictures(entries.select("cache_key", "source_url", "content"), losers, ["source_url"], "anti")
 
 

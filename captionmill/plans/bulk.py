@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionmill.functions.labels import FINISHED_OUTCOMES, URL_UNAVAILABLE, bulk_labels, result_label, result_outcome
@@ -22,7 +22,7 @@ from captionmill.operators.joins import lookup_join
 from captionmill.operators.pool import first_places, strip_urls
 from captionmill.operators.runs import PROGRESS_INTERVAL, latest_first, latest_results, url_results, with_throughput
 from captionmill.plans.cache import JobCache
-from captionmill.plans.deadline import GRACE_SECONDS, cancelled_at, waves
+from captionmill.plans.deadline import GRACE_SECONDS, STRAGGLER_SECONDS, cancelled_at, has_passed, waves
 from captionmill.plans.run_log import RunLog, now
 from captionmill.sources import files
 from captionmill.sources.folders import write_text
@@ -65,52 +65,81 @@ def caption_url_list(
 
     The list is worked through from its top in waves of a few minutes. Each wave's downloads go into the cache, and its
     results into the CSV and the task log, so ``resume_captioning`` can go on after a run that was killed. The log lies
-    in ``log_dir``, or else in ``output_dir``. A progress line is logged every 30 seconds.
+    in ``log_dir``, or else in ``output_dir``. Work that holds up its wave is put off until the end. A progress line
+    is logged every 30 seconds.
 
     When ``budget_hours`` have passed, every finished caption is kept; lines that were being worked on are ``pending``,
     and the rest are ``not_started`` and do not count as submitted.
     """
     started, budget = time.monotonic(), math.inf if budget_hours is None else budget_hours * 3600
-    stop_time = time.time() + budget
     csv_path, report_path = f"{output_dir}/results.csv", f"{output_dir}/report.txt"
     files.check_replaceable(spark, csv_path, "csv")
     files.check_replaceable(spark, report_path, "txt")
     lines = read_url_list(spark, url_list)
     run_log, cache = RunLog(spark, log_dir or output_dir), JobCache(spark, cache_dir, setup.key_by)
     routed = cache.route(first_places(lines, F.count("*").alias("lines")))
-    done, tally = BatchTable(spark, scratch_path(spark, "waves"), _DONE), Counter()
-
-    first_wave = setup.captioner.task_size * spark.sparkContext.defaultParallelism
-    with _reporting_progress(tally, started):
-        for number, wave in enumerate(waves(routed, ["place"], first_wave, started + budget)):
-            tally["active"], most_copies = wave.select(F.sum("lines"), F.max("lines")).first()
-            cancelled = wave.withColumns({"outcome": F.lit("pending"), "submitted_at": F.lit(now())})
-            with cancelled_at(spark, started + budget + GRACE_SECONDS), scratch_scope(spark):
-                with cache.captions(wave, setup, stop_time) as captions:
-                    done.write(captions, number)
-            # This takes effect only if the wave had to be cancelled.
-            done.write(cancelled, number)
-
-            begun = done.read_batch(number).where(F.col("outcome") != NOT_STARTED)
-            tasks = _one_row_per_line(begun, most_copies)
-            (append_results_csv if number else write_results_csv)(tasks.where(F.isnotnull("finished_at")), csv_path)
-            run_log.add_tasks(tasks)
-            tally.update(dict(begun.groupBy("outcome").sum("lines").collect()), active=-tally["active"])
-    if not done.batches():
-        write_results_csv(done.read(), csv_path)
-        run_log.add_tasks(done.read())
+    runner = _WaveRunner(cache, setup, run_log, csv_path, started + budget)
+    with _reporting_progress(runner.tally, started):
+        done = runner.work_through(routed)
     run_log.close(budget_hours)
 
     timing = {"budget_hours": F.lit(budget_hours).cast("double"), "seconds": F.lit(time.monotonic() - started)}
-    summary = with_throughput(_summary(routed, tally).withColumns(timing))
+    summary = with_throughput(_summary(routed, runner.tally).withColumns(timing))
     left_over = F.when(F.col(NOT_STARTED) > 0, F.format_string(NOT_STARTED_LINE, NOT_STARTED))
     report = summary.select(F.concat_ws("\n", closing_report(), left_over)).first()[0]
     write_text(spark.range(1, numPartitions=1).select(F.lit(report)), report_path)
     log.info("run finished\n%s", report)
-    results = lookup_join(lines.select("url"), done.read().select(*RESULT_COLUMNS), "url")
+    results = lookup_join(lines.select("url"), done.select(*RESULT_COLUMNS), "url")
     return BulkRun(results.fillna({"outcome": NOT_STARTED}), summary, report)
 
 
+class _WaveRunner:
+    """Captions routed URLs until a ``deadline`` by ``time.monotonic()``, and publishes each wave's finished ones."""
+
+    def __init__(self, cache: JobCache, setup: BulkSetup, run_log: RunLog, csv_path: str, deadline: float):
+        self.cache, self.setup, self.run_log, self.csv_path, self.deadline = cache, setup, run_log, csv_path, deadline
+        self.spark = cache.table.spark
+        self.waves = BatchTable(self.spark, scratch_path(self.spark, "waves"), _DONE)
+        self.tally: Counter = Counter()
+        self.most_copies = 1
+
+    def work_through(self, routed: DataFrame) -> DataFrame:
+        """Return a row for each URL that had its turn."""
+        first_wave = self.setup.captioner.task_size * self.spark.sparkContext.defaultParallelism
+        for wave in waves(routed, ["place"], first_wave, self.deadline):
+            self._run(wave, min(self.deadline, time.monotonic() + STRAGGLER_SECONDS))
+        unfinished = self.waves.read().where(F.isnull("finished_at"))
+        if self.tally["pending"] + self.tally[NOT_STARTED] and not has_passed(self.deadline):
+            self.tally["pending"] = 0
+            unfinished = self._run(routed.join(unfinished, "url", "semi"), self.deadline).where(F.isnull("finished_at"))
+
+        if self.tally["pending"] or not self.waves.batches():
+            self._publish(unfinished.where(F.col("outcome") == "pending"), is_first=not self.waves.batches())
+        return self.waves.read().where(F.isnotnull("finished_at")).union(unfinished)
+
+    def _run(self, wave: DataFrame, due: float) -> DataFrame:
+        number, stop_time = len(self.waves.batches()), time.time() + due - time.monotonic()
+        self.tally["active"], most_copies = wave.select(F.sum("lines"), F.max("lines")).first()
+        self.most_copies = max(self.most_copies, most_copies)
+        if_cancelled = wave.withColumns({"outcome": F.lit("pending"), "submitted_at": F.lit(now())})
+        with cancelled_at(self.spark, due + GRACE_SECONDS), scratch_scope(self.spark):
+            with self.cache.captions(wave, self.setup, stop_time) as captions:
+                self.waves.write(captions, number)
+        if not self.waves.has_batch(number):
+            self.waves.write(if_cancelled, number)
+
+        done = self.waves.read_batch(number)
+        self._publish(done.where(F.isnotnull("finished_at")), is_first=number == 0)
+        self.tally.update(dict(done.groupBy("outcome").sum("lines").collect()), active=-self.tally["active"])
+        return done
+
+    def _publish(self, urls: DataFrame, is_first: bool) -> None:
+        tasks = _one_row_per_line(urls, self.most_copies)
+        write = write_results_csv if is_first else append_results_csv
+        write(tasks.where(F.isnotnull("finished_at")), self.csv_path)
+        self.run_log.add_tasks(tasks)
+
+
 @contextmanager
 def _reporting_progress(tally: Counter, started: float) -> Iterator[None]:
     """Log the lines of the finished waves by outcome, and those of the running one as active, at regular times."""
@@ -142,7 +171,7 @@ def _one_row_per_line(urls: DataFrame, most_copies: int) -> DataFrame:
 
 
 def _summary(routed: DataFrame, tally: Counter) -> DataFrame:
-    def lines_where(condition: str):
+    def lines_where(condition: str) -> Column:
         return F.zeroifnull(F.sum(F.when(F.expr(condition), F.col("lines"))))
 
     outcomes = {name: tally[name] for name in (*FINISHED_OUTCOMES, "pending")}

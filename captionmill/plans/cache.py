@@ -66,9 +66,7 @@ class JobCache:
         The work is done by the time this returns; using the result again repeats no download and no inference.
         """
         stripped = rows.withColumn("url", F.coalesce(strip_text("url"), F.lit("")))
-        # An earlier call may have cached any of the keys, so each must compete for its entry.
-        routed = self.route(first_places(stripped)).withColumn("shares_key", F.lit(True))
-        with self.captions(routed, setup) as captions:
+        with self.captions(self.route(first_places(stripped)), setup) as captions:
             return lookup_join(stripped, store(captions.select(*RESULT_COLUMNS), "captions"), "url")
 
 

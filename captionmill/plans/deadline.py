@@ -20,12 +20,18 @@ from captionmill.sources.scratch import store
 log = logging.getLogger(__name__)
 
 LONGEST_WAVE_SECONDS = 300.0
+# What a wave has not finished by then is put off until after the last wave.
+STRAGGLER_SECONDS = 3 * LONGEST_WAVE_SECONDS
 # Tasks stop at the deadline by themselves. They have this long to hand in what they have before they are cancelled.
 GRACE_SECONDS = 300.0
 
 _CHECK_EVERY_SECONDS = 0.2
 
 
+def has_passed(deadline: float) -> bool:
+    return time.monotonic() >= deadline
+
+
 @contextmanager
 def cancelled_at(spark: SparkSession, deadline: float) -> Iterator[None]:
     """Cancel the Spark jobs of the block once ``time.monotonic()`` passes ``deadline``, and end the block quietly."""
@@ -33,7 +39,7 @@ def cancelled_at(spark: SparkSession, deadline: float) -> Iterator[None]:
 
     def cancel_when_due() -> None:
         while not over.wait(_CHECK_EVERY_SECONDS):
-            if time.monotonic() >= deadline:
+            if has_passed(deadline):
                 context.cancelJobsWithTag(tag)
 
     watchdog = threading.Thread(target=cancel_when_due, daemon=True)
@@ -42,9 +48,9 @@ def cancelled_at(spark: SparkSession, deadline: float) -> Iterator[None]:
     try:
         yield
     except (Py4JJavaError, PySparkException):
-        if time.monotonic() < deadline:
+        if not has_passed(deadline):
             raise
-        log.info("the time budget ended; unfinished work was cancelled")
+        log.info("work that did not stop in time was cancelled")
         log.debug("the cancelled job ended with", exc_info=True)
     finally:
         over.set()

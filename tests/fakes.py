@@ -73,10 +73,14 @@ def calls_in(log: str | Path) -> Counter:
 
 @dataclass(frozen=True)
 class ShadeModel:
-    """Says how red a picture's first pixel is, chokes on the shade 13, and gets stuck on ``slow_shade``."""
+    """Says how red a picture's first pixel is, chokes on the shade 13, and gets stuck on ``slow_shade``.
+
+    With ``recovers`` it gets stuck only the first time.
+    """
 
     log: str | None = None
     slow_shade: int | None = None
+    recovers: bool = False
 
     def load(self):
         _note(self.log, f"loaded in {os.getpid()}")
@@ -85,7 +89,7 @@ class ShadeModel:
             shades = [int(picture[0, 0, 0]) for picture in pictures]
             if 13 in shades:
                 raise ArithmeticError
-            if self.slow_shade in shades:
+            if self.slow_shade in shades and not (self.recovers and calls_in(self.log)["stuck"]):
                 _note(self.log, "stuck")
                 time.sleep(STUCK_SECONDS)
             for shade in shades:

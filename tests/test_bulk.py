@@ -151,6 +151,22 @@ def test_every_caption_finished_by_the_deadline_is_kept(spark, run, tmp_path):
     assert ("h/77.jpg",) in rows_of(stopped.results.where("outcome = 'pending'"), "url")
 
 
+def test_a_straggler_is_put_off_until_the_later_waves_are_done(spark, run, cache_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(bulk, "STRAGGLER_SECONDS", 15)
+    shades = range(20, 22 + spark.sparkContext.defaultParallelism)
+    site = FakeSite({f"h/{shade}.jpg": [solid(shade)] for shade in shades}, str(tmp_path / "requests"))
+    model = ShadeModel(str(tmp_path / "model-calls"), slow_shade=20, recovers=True)
+    finished = run(BulkSetup(site.web(), Captioner(model, batch_size=1, pictures_per_task=1)), list(site.pages))
+    expected = [(f"shade {shade}",) for shade in shades]
+    assert_rows(finished.results.select("caption"), expected)
+    assert rows_of(finished.summary, "submitted", "success", "pending") == [(len(shades), len(shades), 0)]
+    log = load_table(spark, str(tmp_path / "out"), "task_log")
+    assert_rows(log.select("result"), expected)
+    finished_at = dict(rows_of(log, "url", "finished_at"))
+    assert finished_at["h/20.jpg"] > finished_at[f"h/{shades[-1]}.jpg"]
+    assert cache.shared_cache(spark, cache_dir).read().count() == len(shades) + 1
+
+
 def test_a_run_that_fails_midway_leaves_results_that_are_not_repeated(spark, run, cache_dir, tmp_path, monkeypatch):
     first_wave = spark.sparkContext.defaultParallelism
     site = FakeSite({f"h/{n}.jpg": [solid(20 + n)] for n in range(first_wave + 3)}, str(tmp_path / "requests"))

@@ -39,8 +39,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "left")
         marked = side.join(hot_keys, F.xxhash64(on) == F.col("_hot"), "left")
         return marked.withColumn("_salt", F.when(F.col("_hot").isNull(), 1).otherwise(fanout)).drop("_hot")
 
-    # The source partition is a salt that a retried task reproduces and that also tells identical rows apart.
-    spread = with_fanout(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salt"))
+    # A retried task reproduces this salt. Its hash splits a key within a partition, its partition identical rows.
+    narrow = [name for name, kind in rows.dtypes if kind in ("bigint", "int", "string", "timestamp")]
+    salt = F.pmod(F.hash(F.lit(0), *narrow).cast("bigint") + F.spark_partition_id(), F.col("_salt")).cast("int")
+    spread = with_fanout(rows).withColumn("_salt", salt)
     copied = with_fanout(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
     return spread.join(copied, [on, "_salt"], how).drop("_salt")
 

@@ -26,8 +26,10 @@ def test_salted_join_equals_a_plain_join(spark, no_broadcasts, how):
     assert rows_of(salted_join(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
 
 
-def test_salted_join_spreads_a_key_that_holds_most_rows(spark, no_broadcasts):
-    rows = spark.range(0, 8000, 1, 8).select(F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id")).alias("key"))
+@pytest.mark.parametrize(("partitions", "other_columns"), [(8, []), (1, ["id"])])
+def test_salted_join_spreads_a_key_that_holds_most_rows(spark, no_broadcasts, partitions, other_columns):
+    key = F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 8000, 1, partitions).select(key, *other_columns)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         joined = salted_join(rows, spark.range(8000).toDF("key"), "key", "inner")

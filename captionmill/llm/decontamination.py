@@ -28,6 +28,8 @@ _UNSPACED = range(0x2E80, 0xA000)
 # The filter takes 16 MB at most. With more seeds than it suits, it lets more n-grams through to the exact join.
 _MAX_FILTER_BLOCKS = 1 << 21
 _BITS_PER_SEED = 5
+# An alignment costs the square of its length, so longer items are aligned in parts that overlap by half.
+_PART_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     Gives the ``item_id``, the best alignment's ``score``, that as a ``similarity`` to the whole item from 0 to 1, and
     the document's words ``start_word`` to ``stop_word``. Items with the same words are named by their smallest id.
+    For an item of over 256 words, these figures are those of its best-matching part of that length.
     """
     return keep_only_result(docs.sparkSession, "leaks", lambda: _seed_and_align(docs, benchmark, rules))
 
@@ -80,12 +83,12 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 def _seed_and_align(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = use_all_cores(docs).select(row_key().alias("row_key"), valid_text().alias("text"))
-    items = keep(_distinct_items(benchmark, rules), "items")
+    items = keep(_item_parts(benchmark, rules), "items")
     ngrams = items.select("item", F.size("words").alias("length"), F.posexplode("ngrams").alias("at", "seed"))
     seeds = keep(_rare(keep(ngrams, "ngrams"), texts, docs.count(), rules), "seeds")
     longest = items.select(F.max(F.size("words"))).first()[0] or 0
     passages = keep(_passages(texts, _bloom_filter(seeds), rules, margin=2 * longest), "passages")
-    pairs = attach(_stretches(passages, seeds), items.select("item", "item_id", "words"), "item")
+    pairs = attach(_stretches(passages, seeds), items.select("item", "whole", "item_id", "words"), "item")
     return _best_alignments(pairs, rules)
 
 
@@ -114,7 +117,7 @@ def _best_alignments(pairs: DataFrame, rules: LeakRules) -> DataFrame:
         (F.col("first") + F.col("start")).alias("start_word"),
         (F.col("first") + F.col("stop")).alias("stop_word"),
     )
-    copies = aligned.where(F.col("score") >= rules.needed_score(F.size("words"))).groupBy("row_key", "item", "item_id")
+    copies = aligned.where(F.col("score") >= rules.needed_score(F.size("words"))).groupBy("row_key", "whole", "item_id")
     return copies.agg(F.max(match).alias("best")).select("row_key", "item_id", "best.*")
 
 
@@ -133,7 +136,9 @@ class _Words:
         self.ngrams = RollingHash(self.words)(self.ngram_starts, self.ngram_starts + ngram_words)
 
 
-def _distinct_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+def _item_parts(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """``words`` and ``ngrams`` of the distinct items or their parts, with the keys ``item`` and ``whole``."""
+
     def split(texts: pa.Array) -> Columns:
         batch = _Words(texts, rules.seed_words)
         ngrams = to_lists(batch.ngrams.view(np.int64), offsets_of(batch.ngram_counts))
@@ -142,7 +147,16 @@ def _distinct_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     outputs = "words array<bigint>, ngrams array<bigint>"
     items = add_columns(benchmark.select("item_id", "text"), [valid_text()], outputs, split)
     usable = items.where(F.size("words") >= rules.min_item_words).groupBy("words", "ngrams")
-    return usable.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words"))
+    last = F.greatest(F.size("words") - _PART_WORDS, F.lit(0))
+    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(_PART_WORDS // 2)), F.array(last))
+    wholes = usable.agg(F.min("item_id").alias("item_id")).withColumn("whole", F.xxhash64("words"))
+    return wholes.withColumn("start", F.explode(starts)).select(
+        F.xxhash64("whole", "start").alias("item"),
+        "whole",
+        "item_id",
+        F.slice("words", F.col("start") + 1, _PART_WORDS).alias("words"),
+        F.slice("ngrams", F.col("start") + 1, _PART_WORDS - rules.seed_words + 1).alias("ngrams"),
+    )
 
 
 def _filter_bits(seeds: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:

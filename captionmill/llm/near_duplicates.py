@@ -32,6 +32,7 @@ from captionmill.llm.texts import rows_as_bytes, split_words, to_bytes
 from captionmill.operators.sizing import use_all_cores
 
 _PAIR = "doc_id bigint, other_id bigint"
+_MAX_MISS_PROBABILITY = 1e-4
 _PAIRS_AT_ONCE = 1 << 15
 _SHINGLES_PER_SEAT = 2000
 
@@ -51,6 +52,10 @@ class Similarity:
     crowd_size: int = 8
     tile_size: int = 1024
 
+    def __post_init__(self) -> None:
+        if self.sketch.miss_probability(self.min_percent / 100) > _MAX_MISS_PROBABILITY:
+            raise ValueError(f"{self.sketch} would miss links of {self.min_percent} %; use more or shorter bands")
+
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct 64-bit shingle hashes of each text, in ascending order, and the offsets between the texts."""
         words, offsets = split_words(pc.ascii_lower(texts))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from captionmill.llm.decontamination import flag_contaminated
 from captionmill.llm.html_text import extract_main_text
@@ -33,7 +34,8 @@ TABLES = {
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(files.literal(table_path(data_dir, name)))
+    """The table's declared columns, in their declared types whatever widths its writer chose."""
+    return spark.read.parquet(files.literal(table_path(data_dir, name))).to(StructType.fromDDL(TABLES[name]))
 
 
 def _held_out() -> Column:

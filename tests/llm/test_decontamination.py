@@ -63,6 +63,13 @@ def test_odd_rows(spark):
     assert_passed_through(flagged, "score", "contaminated")
 
 
+def test_a_very_long_item_is_found_whole_and_by_its_last_words(spark):
+    words = prose(random.Random(6), 20_000).split()
+    docs = docs_of(spark, [" ".join(words), " ".join(words[-13:]), " ".join(words[-12:])])
+    flagged = flag_contaminated(docs, frame(spark, ITEMS, [(1, " ".join(words))]))
+    assert rows_of(flagged, "doc_id", "n_items", "similarity") == [(0, 1, 1.0), (1, 1, 13 / 256), (2, 0, None)]
+
+
 def test_empty_tables(spark):
     text = "one two three four five six"
     assert rows_of(flag_contaminated(docs_of(spark, [text]), frame(spark, ITEMS, [])), "contaminated") == [(False,)]

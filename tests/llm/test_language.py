@@ -52,7 +52,7 @@ def test_odd_rows(spark, model):
 
 
 @pytest.mark.parametrize(
-    ("rows", "language"), [([], "und"), ([("kalo", None)], "und"), ([("kalo mine", "aa")] * 9, "aa")]
+    ("rows", "language"), [([], "und"), ([("kalo", None)], "und"), ([("0" * 200 + "kalo", "aa")] * 9, "aa")]
 )
 def test_learning_from_next_to_nothing(spark, rows, language):
     identified = identify_languages(docs_of(spark, ["kalo", "7"]), train_language_model(frame(spark, LABELLED, rows)))

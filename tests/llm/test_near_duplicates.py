@@ -73,6 +73,12 @@ def test_odd_rows(spark):
     assert_passed_through(kept)
 
 
+def test_a_threshold_that_the_bands_cannot_serve_is_refused():
+    with pytest.raises(ValueError, match="would miss links"):
+        Similarity(min_percent=50)
+    assert Similarity(min_percent=50, sketch=SetSketch(bands=96, rows_per_band=3))
+
+
 def test_no_rows(spark):
     assert find_near_duplicates(docs_of(spark, [])).collect() == []
 

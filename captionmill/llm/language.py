@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from captionmill.llm.arrays import GOLDEN, owners, reduce_lists
-from captionmill.llm.stages import add_columns, per_worker, valid_text
+from captionmill.llm.stages import BATCH_BYTES, add_columns, per_worker, valid_text
 from captionmill.llm.tables import balanced_sample
 from captionmill.llm.texts import WordMemo, letters, split_words
 from captionmill.operators.sizing import use_all_cores
+from captionmill.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
 
@@ -95,8 +96,10 @@ def train_language_model(
     text = valid_text()
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int")
     excerpts = docs.select(F.col(label).cast("string").alias("lang"), F.substring(text, place + 1, excerpt_chars))
-    drawn = balanced_sample(excerpts.toDF("lang", "text"), "lang", max_documents).where(F.col("text").rlike(r"\p{L}"))
-    sample = drawn.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    with scratch_scope(docs.sparkSession):
+        drawn = balanced_sample(excerpts.toDF("lang", "text"), "lang", max_documents)
+        sample = drawn.where(F.col("text").rlike(r"\p{L}")).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")])
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     if not len(labels):
         return LanguageModel((), np.zeros((0, 1 << _BUCKET_BITS), np.float32), np.zeros(1 << _BUCKET_BITS, bool))
@@ -119,7 +122,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     def identify(texts: pa.Array) -> tuple[np.ndarray, ...]:
         return identifier().predict(texts, min_score)
 
-    outputs, batch_bytes = "lang_pred string, score double, rejected boolean", (16 << 20) // (len(model.languages) + 4)
+    # Every word of a batch takes a value per language.
+    batch_bytes = BATCH_BYTES // (1 + len(model.languages) // 16)
+    outputs = "lang_pred string, score double, rejected boolean"
     return add_columns(use_all_cores(docs), [valid_text()], outputs, identify, batch_bytes)
 
 
@@ -165,7 +170,8 @@ def _descend(texts: pa.Array, labels: np.ndarray, n_languages: int) -> tuple[np.
         chosen = random.integers(len(labels), size=_TEXTS_PER_STEP)
         text, bucket = _subwords(_shortened(texts.take(chosen), random))
         used, column = np.unique(bucket, return_inverse=True)
-        counts = np.bincount(text * len(used) + column, minlength=len(chosen) * len(used)).reshape(len(chosen), -1)
+        counts = np.zeros((len(chosen), len(used)))
+        np.add.at(counts, (text, column), 1)
         averaging = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
         hidden = averaging @ embeddings[used]
         error = _softmax(hidden @ layer)

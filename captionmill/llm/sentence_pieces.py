@@ -26,7 +26,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # How SentencePiece writes a space, and how it decodes the unknown piece.
 _SPACE, _UNKNOWN_TEXT = "▁", " ⁇ "
-_BATCH_BYTES = 4 << 20
 
 
 def encode_pieces(docs: DataFrame, model_path: str | None = None, verify: bool = False) -> DataFrame:
@@ -43,7 +42,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, verify: bool =
         return [ids, pc.equal(codec().decode(ids), texts.cast(pa.binary()))] if verify else [ids]
 
     outputs = "ids array<int>" + (", round_trip boolean" if verify else "")
-    return add_columns(use_all_cores(docs), [valid_text()], outputs, encode, _BATCH_BYTES)
+    return add_columns(use_all_cores(docs), [valid_text()], outputs, encode)
 
 
 def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -57,7 +56,7 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     def decode(ids: pa.Array) -> Columns:
         return [codec().decode(ids)]
 
-    decoded = add_columns(rows, [F.col("ids").cast("array<bigint>")], "text binary", decode, _BATCH_BYTES)
+    decoded = add_columns(rows, [F.col("ids").cast("array<bigint>")], "text binary", decode)
     return decoded.withColumn("text", valid_text())
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
+import gc
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
@@ -39,6 +42,8 @@ class _BuiltOnce:
 
     @functools.cached_property
     def built(self) -> T:
+        # The models of this worker's earlier jobs are large, and may linger in reference cycles.
+        gc.collect()
         return self._build()
 
 
@@ -63,9 +68,12 @@ def add_columns(
     schema = StructType.fromDDL(outputs)
     arrow_schema = to_arrow_schema(schema)
 
+    def compute(piece: pa.RecordBatch) -> pa.Array:
+        return _as_batch(kernel(*piece.columns), arrow_schema).to_struct_array()
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for piece in _bounded(map(pa.RecordBatch.from_struct_array, batches), batch_bytes):
-            yield _as_batch(kernel(*piece.columns), arrow_schema).to_struct_array()
+        yield from map(compute, _bounded(map(pa.RecordBatch.from_struct_array, batches), batch_bytes))
+        _return_memory()
 
     run.__name__ = kernel.__name__
     arguments = F.struct(*[column.alias(f"input{n}") for n, column in enumerate(inputs)])
@@ -98,15 +106,21 @@ def _map_batches(rows: DataFrame, outputs: str, kernel: Kernel, rebatch: Callabl
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in rebatch(batches):
-            for columns in kernel(*piece.columns):
-                if len(columns[0]):
-                    yield _as_batch(columns, arrow_schema)
+        results = (columns for piece in rebatch(batches) for columns in kernel(*piece.columns))
+        yield from (_as_batch(columns, arrow_schema) for columns in results if len(columns[0]))
+        _return_memory()
 
     run.__name__ = kernel.__name__
     return rows.mapInArrow(run, schema)
 
 
+def _return_memory() -> None:
+    """Spark keeps idle workers of several kinds alive, and their allocators would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = []
     for values, field in zip(columns, schema, strict=True):

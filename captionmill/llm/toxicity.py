@@ -39,7 +39,6 @@ _MIN_RATE_RATIO = 10
 _EXPLAINS_AWAY = 20
 _EXAMPLES_PER_KIND = 4000
 _MISSPELLINGS_PER_WITNESS = 8
-_BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -93,7 +92,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scores = _logistic(summary @ calibration) if len(calibration) else np.zeros(len(texts))
         return scores * (summary[:, -1] > 0), worst_words
 
-    return add_columns(use_all_cores(docs), [valid_text()], "score double, worst_word string", score, _BATCH_BYTES)
+    return add_columns(use_all_cores(docs), [valid_text()], "score double, worst_word string", score)
 
 
 def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -240,7 +239,7 @@ def _calibrate(sample: DataFrame, machine: KernelMachine) -> np.ndarray:
     def summarise(texts: pa.Array) -> Columns:
         return [reader().summarise(texts)[0].tolist()]
 
-    summaries = add_columns(sample, [F.col("text")], "summary array<double>", summarise, _BATCH_BYTES)
+    summaries = add_columns(sample, [F.col("text")], "summary array<double>", summarise)
     features, labels = map(np.array, zip(*sorted(summaries.select("summary", "toxic").collect())))
     ridge, weights = 0.1, np.zeros(features.shape[1])
     for _ in range(25):

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from captionmill.llm.arrays import offsets_of, ranges, run_heads, true_runs
+from captionmill.llm.arrays import offsets_of, ranges, true_runs
 
 # A rule takes the room of three symbols, so it must replace more pairs than that.
 MIN_USES = 4
@@ -38,7 +38,8 @@ class Grammar:
         while len(sequence) >= 2 * MIN_USES:
             places, rule, pairs = _replacements(sequence, len(lengths))
             sequence[places] = len(lengths) + rule
-            sequence = np.delete(sequence, places + 1)
+            sequence[places + 1] = -1
+            sequence = sequence.compress(sequence >= 0)
             rules.append(pairs)
             lengths = np.concatenate([lengths, lengths[pairs[:, 0]] + lengths[pairs[:, 1]]])
             if len(places) < MIN_GAIN * len(sequence):
@@ -66,21 +67,29 @@ class Grammar:
             ids[places] = symbols
             is_rule = np.flatnonzero(symbols >= self.alphabet)
             (left, right), places = self.rules.take(symbols[is_rule] - self.alphabet, axis=0).T, places[is_rule]
-            symbols, places = np.concatenate([left, right]), np.concatenate([places, places + self._symbol_lengths[left]])
+            symbols = np.concatenate([left, right])
+            places = np.concatenate([places, places + self._symbol_lengths[left]])
         return ids[start - base : stop - base]
 
 
 def _replacements(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One round: the places to replace, none overlapping, the new rule for each, and the pair of each new rule."""
-    keys, order = _sort(sequence[:-1].astype(np.int64) * n_symbols + sequence[1:], n_symbols * n_symbols)
-    heads = np.flatnonzero(run_heads(keys))
-    counts = np.diff(heads, append=len(keys))
-    pair = np.empty(len(keys), np.int32)
-    pair[order] = np.repeat(np.arange(len(heads), dtype=np.int32), counts)
+    keys = np.multiply(sequence[:-1], n_symbols, dtype=np.int64)
+    keys += sequence[1:]
+    keys, order = _sort(keys, n_symbols * n_symbols)
+    # In sorted order, a pair is frequent enough from where it recurs that many places on.
+    heads, last_starts = true_runs(keys[: 1 - MIN_USES] == keys[MIN_USES - 1 :])
+    counts = last_starts - heads + MIN_USES - 1
 
     # Ties are broken at random, but alike for all occurrences, so that copies of a passage get the same rules.
-    rank = (counts << 32 | np.arange(len(heads)) * 0x9E3779B1 & 0xFFFFFFFF)[pair]
-    wins = rank >= MIN_USES << 32
+    by_rank = np.argsort(counts << 32 | heads * 0x9E3779B1 & 0xFFFFFFFF)
+    ranks_and_gaps = np.zeros(2 * len(heads) + 1, np.int32)
+    ranks_and_gaps[2 * by_rank + 1] = np.arange(1, len(heads) + 1)
+    edges = np.concatenate([[0], np.column_stack([heads, heads + counts]).ravel(), [len(keys)]])
+    rank = np.empty(len(keys), np.int32)
+    rank[order] = np.repeat(ranks_and_gaps, np.diff(edges))
+
+    wins = rank > 0
     wins[1:] &= rank[1:] >= rank[:-1]
     wins[:-1] &= rank[:-1] >= rank[1:]
     # Neighbours both win only within a run of one symbol, where every other place must yield.
@@ -89,11 +98,11 @@ def _replacements(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.
     wins[np.repeat(starts + 1, yielding) + 2 * ranges(0, yielding)] = False
 
     places = np.flatnonzero(wins)
-    pair = pair[places]
+    pair = rank.take(places) - 1
     worthwhile = np.bincount(pair, minlength=len(heads)) >= MIN_USES
-    used = worthwhile[pair]
-    pairs = np.column_stack(np.divmod(keys[heads[worthwhile]], n_symbols)).astype(np.int32)
-    return places[used], (np.cumsum(worthwhile) - 1)[pair[used]], pairs
+    used = np.flatnonzero(worthwhile.take(pair))
+    pairs = np.column_stack(np.divmod(keys[heads[by_rank[worthwhile]]], n_symbols)).astype(np.int32)
+    return places.take(used), (np.cumsum(worthwhile, dtype=np.int32) - 1).take(pair.take(used)), pairs
 
 
 def _sort(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +114,9 @@ def _sort(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     keys <<= place_bits
     keys |= np.arange(len(keys))
     keys.sort()
-    return keys >> place_bits, keys & ((1 << place_bits) - 1)
+    order = keys & ((1 << place_bits) - 1)
+    keys >>= place_bits
+    return keys, order
 
 
 def pack(values: np.ndarray) -> bytes:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from captionmill.llm.arrays import offsets_of, slices, to_lists
+from captionmill.llm.arrays import RollingHash, offsets_of, slices, to_lists
 
 
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,22 +74,27 @@ def _folding_table(digits: bool) -> np.ndarray:
 class WordMemo:
     """Applies a costly function from words to values once per distinct word, in bounded memory.
 
-    When it is full it forgets the later half of its words, since frequent words tend to be met first.
+    A word's hash names the one slot that may point to it, and the word found there is compared in full. Frequent words
+    tend to be met first, so a slot stays with its first word, and a full memo forgets the later half of its words.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 24 << 20, step_bytes: int = 1 << 18):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 << 20, step_bytes: int = 1 << 17):
         self._compute, self._max_bytes, self._step_bytes = compute, max_bytes, step_bytes
+        self._slots = np.full(max_bytes // 8, -1, np.int32)
         self._words = pa.array([], pa.string())
         self._values = compute(self._words)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The value of each of ``words``."""
         encoded = pc.dictionary_encode(words)
-        in_batch = pc.index_in(self._words, value_set=encoded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(encoded.dictionary), -1, np.int32)
-        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
-        new = encoded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        data, offsets = to_bytes(encoded.dictionary)
+        slots = RollingHash(data)(offsets[:-1], offsets[1:]) % np.uint64(len(self._slots))
+        places = self._slots[slots]
+        found = self._words.take(pa.array(places, mask=places < 0))
+        is_new = pc.not_equal(found, encoded.dictionary).fill_null(True).to_numpy(zero_copy_only=False)
+        new, free = encoded.dictionary.filter(is_new), np.flatnonzero(places < 0)[::-1]
+        places[is_new] = len(self._words) + np.arange(len(new))
+        self._slots[slots[free]] = places[free]
 
         steps = slices(pc.binary_length(new).to_numpy(), self._step_bytes)
         values = pa.concat_arrays([self._values, *(self._compute(new[step]) for step in steps)])
@@ -97,6 +102,7 @@ class WordMemo:
         while len(self._words) and self._words.nbytes + self._values.nbytes > self._max_bytes:
             half = len(self._words) // 2
             self._words, self._values = self._words[:half], self._values[:half]
+            self._slots[self._slots >= half] = -1
         return values.take(places.take(encoded.indices.to_numpy()))
 
 

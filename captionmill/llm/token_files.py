@@ -8,6 +8,7 @@ task wrote, and ``parts`` gives where each part starts in the whole stream.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -69,7 +70,8 @@ def write_token_files(
         body = grammar.alphabet, pack(grammar.rules), pack(grammar.lengths), pack(grammar.sequence)
         yield [[value] for value in (*header, *body)]
 
-    shards = flat_map(in_order.select(F.spark_partition_id().alias("part"), "doc_id", "text"), _SHARDS, compress, shard_bytes)
+    by_part = in_order.select(F.spark_partition_id().alias("part"), "doc_id", "text")
+    shards = flat_map(by_part, _SHARDS, compress, shard_bytes)
     bounded = shards.withColumns({"first_id": F.array_min("doc_ids"), "last_id": F.array_max("doc_ids")})
     with files.Draft(spark, path) as draft:
         bounded.write.options(**_PARQUET_OPTIONS).parquet(f"{draft.path}/shards")
@@ -81,7 +83,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str, doc_range: tuple[int, int] | None = None) -> DataFrame:
-    """Per document: ``doc_id``, its ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian 32-bit integers.
+    """Per document: ``doc_id``, its ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian 32-bit words.
 
     With ``doc_range``, only the documents from its first to its last id: other shards are skipped by their statistics,
     and within a shard only the symbols of those documents are expanded.
@@ -121,6 +123,8 @@ class TokenEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -150,7 +154,9 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(

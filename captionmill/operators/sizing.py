@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 SMALL_TABLE_BYTES = 10 * 1024 * 1024
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+_LEAST_ROW_BYTES = 16
 
 
 def _source_sizes(rows: DataFrame) -> list[int]:
@@ -43,9 +44,11 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 def in_tasks_of(rows: DataFrame, rows_per_task: int) -> DataFrame:
     """Like ``use_all_cores``, but also split an input whose row groups would give a task far more rows than this.
 
-    It counts the rows, so they should come from files rather than from a costly stage.
+    It counts the rows unless their sources are too small to matter, so they should not come from a costly stage.
     """
-    tasks, cores = math.ceil(rows.count() / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism
-    if tasks > max(cores, 2 * sum(_source_sizes(rows)) // _ROW_GROUP_BYTES):
-        return rows.repartition(tasks)
+    cores, source_bytes = rows.sparkSession.sparkContext.defaultParallelism, sum(_source_sizes(rows))
+    if source_bytes > cores * rows_per_task * _LEAST_ROW_BYTES:
+        tasks = math.ceil(rows.count() / rows_per_task)
+        if tasks > max(cores, 2 * source_bytes // _ROW_GROUP_BYTES):
+            return rows.repartition(tasks)
     return use_all_cores(rows)

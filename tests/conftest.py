@@ -1,11 +1,16 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from captionmill.session import build_session
 from tests.awkward_data import write_awkward_tables
 
+# The properties are about results. How long a case takes depends on lazy imports and on what Spark is doing meanwhile.
+hypothesis.settings.register_profile("untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow])
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark():

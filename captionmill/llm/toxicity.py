@@ -29,6 +29,8 @@ from captionmill.sources.scratch import scratch_scope
 MAX_DOCUMENTS = 8000
 
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
+# What parts words besides plain white space: the marks between clauses, and the rarer kinds of space.
+_SEPARATOR = r"[,;:/–—…\v\x85]|[^\PZ ]"
 # Longer words are scored in overlapping parts of this many letters.
 _LONGEST_WORD = 24
 # Words that begin alike pool their evidence, so that the rare forms of an insult are found, too.
@@ -97,7 +99,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of ``texts`` in lower case and letters alone. Three or more single letters in a row make one word."""
-    words, offsets = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\s]+", ""))
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _SEPARATOR, " ")
+    words, offsets = split_words(pc.replace_substring_regex(spaced, r"[^\pL\s]+", ""))
     single = pc.utf8_length(words).to_numpy() == 1
     between_singles = np.zeros(len(words) + 3, bool)
     between_singles[2:-2] = single[:-1] & single[1:]

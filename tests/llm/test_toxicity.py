@@ -49,6 +49,12 @@ def test_disguised_words_are_made_plain():
     assert offsets.tolist() == [0, 5, 7, 9, 9]
 
 
+@pytest.mark.parametrize("separator", [",", ";", ":", "/", "\N{EM DASH}", "\xa0", "\N{IDEOGRAPHIC SPACE}", "\x0b"])
+def test_an_insult_does_not_hide_in_the_word_before_it(separator):
+    assert plain_words(pa.array([f"listen{separator}dunce"]))[0].to_pylist() == ["listen", "dunce"]
+    assert plain_words(pa.array([separator.join("dunce")]))[0].to_pylist() == ["dunce"]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)

@@ -21,17 +21,26 @@ _PLACE_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "pos") -> DataFrame:
-    """Sort the whole table by ``order`` and add each row's place in it, from 0 and without gaps.
+    """Sort the whole table by ``order`` and add each row's place in it, from 0 and without gaps."""
+    return number_and_sum(rows, order, [], name)[0]
+
+
+def number_and_sum(
+    rows: DataFrame, order: Sequence[Column | str], amounts: Sequence[Column], name: str = "pos"
+) -> tuple[DataFrame, list[int]]:
+    """Like ``number_rows``, with the table's total of each of ``amounts``, which takes no further pass.
 
     A range sort balances the partitions whatever the values are. Its boundaries are sampled, so the sorted rows are
-    checkpointed before the partitions are counted; one count per partition is all that is collected.
+    checkpointed before the partitions are counted; one row per partition is all that is collected.
     """
     placed = freeze(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
+    parts = placed.groupBy(partition).agg(F.count("*"), *map(F.sum, amounts)).collect()
+    sizes = dict(part[:2] for part in parts)
+    totals = [sum(part[2 + n] or 0 for part in parts) for n in range(len(amounts))]
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     offset = F.get(F.lit(list(offsets)).cast("array<bigint>"), partition)
-    return placed.select((offset + F.col("_id") % (1 << _PLACE_BITS)).alias(name), *rows.columns)
+    return placed.select((offset + F.col("_id") % (1 << _PLACE_BITS)).alias(name), *rows.columns), totals
 
 
 def running_totals(

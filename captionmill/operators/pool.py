@@ -6,18 +6,28 @@ so ``" a"`` and ``"a"`` are both in it; ``strip_first`` merges them instead.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from captionmill.functions.text import is_blank, strip_text
 from captionmill.functions.urls import KEY_BY_ID, cache_key, extract_image_id, url_host
 from captionmill.operators.grouping import first_per_key
-from captionmill.operators.ordering import number_rows
+from captionmill.operators.ordering import number_and_sum
 
 SOURCE_ORDER = ("shard", "row_no")
 POOL_TARGET = 15_000_000
 
 
+class PoolCounts(NamedTuple):
+    """The rows of the metadata, those whose URL is not blank, and the distinct URLs among them."""
+
+    loaded: int
+    non_blank: int
+    n_unique: int
+
+
 def concat_shards(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Chain several metadata tables so that each follows the one before it in source order."""
     digits = len(str(len(others)))
@@ -58,8 +68,18 @@ def first_places(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
 def ordered_pool(metadata: DataFrame, strip_first: bool = False) -> DataFrame:
     """All distinct non-blank URLs as ``pos, url, shard, row_no``, numbered from 0 in order of first occurrence."""
-    usable = strip_urls(metadata) if strip_first else drop_blank_urls(metadata)
-    return number_rows(first_occurrences(usable), SOURCE_ORDER)
+    return counted_pool(metadata, strip_first)[0]
+
+
+def counted_pool(metadata: DataFrame, strip_first: bool = False) -> tuple[DataFrame, PoolCounts]:
+    """The ``ordered_pool`` and its counts, from one pass over the metadata."""
+    # Blank URLs go along as one null, which is counted and then sorted behind the pool.
+    url = F.when(~is_blank("url"), strip_text("url") if strip_first else F.col("url"))
+    firsts = first_occurrences(metadata.withColumn("url", url), F.count("*").alias("rows"))
+    usable = F.col("url").isNotNull()
+    amounts = [F.col("rows"), F.when(usable, F.col("rows")), usable.cast("int")]
+    numbered, totals = number_and_sum(firsts, [F.asc_nulls_last(F.when(usable, F.col("shard"))), "row_no"], amounts)
+    return numbered.where(usable).drop("rows"), PoolCounts(*totals)
 
 
 def first_n(pool: DataFrame, n: int) -> DataFrame:

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from captionmill.functions.text import is_blank, strip_text
-from captionmill.operators.pool import first_n, ordered_pool
+from captionmill.functions.text import strip_text
+from captionmill.operators.pool import counted_pool, first_n
 from captionmill.sources import files
 from captionmill.sources.shards import URL_COLUMN, fail_on_any, read_shards, stage_shards
 from captionmill.sources.url_lists import write_url_list
@@ -31,13 +31,11 @@ class UrlPool:
 
 def publish_pool(metadata: DataFrame, output: str, count: int | None = None, strip_first: bool = False) -> UrlPool:
     """List the distinct URLs of ``metadata``, all or the first ``count``, at ``output``, unless a list is there."""
-    ordered = ordered_pool(metadata, strip_first)
+    ordered, (loaded, non_blank, n_unique) = counted_pool(metadata, strip_first)
     urls = (ordered if count is None else first_n(ordered, count)).withColumn("url", strip_text("url"))
     wrote = write_url_list(urls, output, is_sorted=True)
     files.require(metadata.sparkSession, output, "URL list")
 
-    loaded, non_blank = metadata.select(F.count("*"), F.count_if(~is_blank("url"))).first()
-    n_unique = ordered.count()
     count = n_unique if count is None else count
     pool = UrlPool(urls, loaded, non_blank, n_unique, min(n_unique, count) if wrote else 0)
     log.info("%d URLs loaded, %d not blank, %d distinct, %d written", loaded, non_blank, n_unique, pool.written)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from captionmill.operators import pool
-from captionmill.plans.url_pool import build_url_pool, prepare_url_pool
+from captionmill.plans.url_pool import build_url_pool, prepare_url_pool, publish_pool
 from captionmill.sources.shards import ShardError, read_shards, stage_shards
 from tests.comparing import rows_of
 from tests.fakes import FakeSite
@@ -41,6 +41,21 @@ def test_the_list_holds_the_first_distinct_urls(
     assert ("only 4 of the 9" in caplog.text) == (count == 9)
 
 
+@pytest.mark.parametrize(("urls", "counts"), [([" ", "a", None, "b", "a"], (5, 3, 2)), ([None, ""], (2, 0, 0))])
+def test_the_metadata_is_read_once_for_the_list_and_its_counts(spark, tmp_path, urls, counts):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    metadata = frame(spark, "url_metadata", [("s", n, url, None) for n, url in enumerate(urls)])
+    made = publish_pool(metadata.mapInArrow(counting, metadata.schema), str(tmp_path / "list"))
+    assert (made.loaded, made.non_blank, made.n_unique) == counts and rows_read.value == len(urls)
+    assert rows_of(made.urls) == [(0, "a", "s", 1), (1, "b", "s", 3)][: made.n_unique]
+
+
 def test_an_existing_list_is_left_untouched(spark, shard_folder, tmp_path):
     (tmp_path / "list").write_text("mine\n")
     assert build_url_pool(spark, str(shard_folder), str(tmp_path / "list")).written == 0

@@ -6,9 +6,9 @@ The classes are the connected components of *all* links, yet the work in a large
 2. A document that shares any band bucket is compared once, with the most central document among its buckets.
 3. Buckets whose members now lie in one component are settled. The others are pooled by their largest component, so
    that two documents meet once and not in every band.
-4. A document is set aside if too few of its shingles occur outside its component for any link, which is an exact
-   bound. The rest of a pool is compared across components in tiles of bounded size, by sketch and then by set, and a
-   tile reports one link per pair of components.
+4. A document is set aside if too few of its shingles occur outside its component for a link with a set of any size
+   that its pool holds, which is an exact bound. The rest of a pool is compared across components in tiles of bounded
+   size, by sketch and then by set, and a tile reports one link per pair of components.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ _PAIR = "doc_id bigint, other_id bigint"
 _MAX_MISS_PROBABILITY = 1e-4
 _PAIRS_AT_ONCE = 1 << 15
 _SHINGLES_PER_SEAT = 2000
+# Sets whose sizes differ by less than this factor are bounded together.
+_SIZE_STEP = 1.01
 
 
 @dataclass(frozen=True)
@@ -138,8 +140,11 @@ def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     plausible = _estimate(spokes.where(F.col("doc_id") != F.col("other_id")), candidates, similarity)
     components = connected_components(keep(_verify(plausible, candidates, similarity), "links"))
     pooled = keep(_pools(members, components), "pools")
+    if pooled.isEmpty():
+        return components
     hopeful = keep(_hopeful(pooled, candidates, similarity), "hopeful")
-    further = keep(_links_in_tiles(_tiles(hopeful, candidates, similarity.tile_size), similarity), "links")
+    matchable = keep(_matchable(hopeful, similarity), "matchable")
+    further = keep(_links_in_tiles(_tiles(matchable, candidates, similarity.tile_size), similarity), "links")
     return connected_components(components.union(further))
 
 
@@ -220,13 +225,32 @@ def _hopeful(pooled: DataFrame, candidates: DataFrame, similarity: Similarity) -
     shingles = flat_map(texts, "doc_id bigint, component bigint, shingle bigint", list_shingles)
     crossing = keep(_crossing(shingles, "shingle"), "crossing-shingles")
     counts = attach(shingles, crossing, "shingle", "semi").groupBy("doc_id").count()
-    marked = attach(pooled, crowded_pools.withColumn("counted", F.lit(True)), "pool", "left")
+    # The counts say nothing about documents outside the crowd, but hold in every pool that has none, however small.
+    uncounted = keep(attach(pooled, crowd, "doc_id", "anti").select("pool").distinct(), "uncounted-pools")
+    marked = attach(pooled, uncounted.withColumn("uncounted", F.lit(True)), "pool", "left")
     sized = marked.join(candidates.select("doc_id", "n_shingles"), "doc_id").join(counts, "doc_id", "left")
-    reach = F.when(F.col("counted"), F.zeroifnull("count")).otherwise(F.col("n_shingles"))
+    reach = F.when(F.col("uncounted"), F.col("n_shingles")).otherwise(F.zeroifnull("count"))
     hopeful = sized.where(similarity.is_link(reach, F.col("n_shingles"), reach))
     return hopeful.select("pool", "doc_id", "component", reach.alias("reach"), F.col("n_shingles").alias("size"))
 
 
+def _matchable(hopeful: DataFrame, similarity: Similarity) -> DataFrame:
+    """The hopeful members whose pool holds a set with the size and the reach that a link would take.
+
+    An edited copy has the reach for a link with a shorter text, but seldom with another of its own length. Each step of
+    sizes is stood for by its least size and greatest reach, so a pool's list grows with the logarithm of its longest
+    text and not with its members.
+    """
+
+    def could_link(partner: Column) -> Column:
+        return similarity.is_link(F.least("reach", partner["reach"]), F.col("size"), partner["size"])
+
+    best_case = F.struct(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    steps = hopeful.groupBy("pool", F.floor(F.log(_SIZE_STEP, "size"))).agg(best_case.alias("partner"))
+    partners = keep(steps.groupBy("pool").agg(F.collect_list("partner").alias("partners")), "partners")
+    return attach(hopeful, partners, "pool").where(F.exists("partners", could_link)).drop("partners")
+
+
 def _tiles(hopeful: DataFrame, candidates: DataFrame, tile_size: int) -> DataFrame:
     """Seat the documents of each pool so that any two from different components share a ``tile``.
 

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from captionmill.llm import near_duplicates
 from captionmill.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from captionmill.llm.queries import near_duplicate_classes
 from captionmill.llm.queries_sql import NEAR_DUPLICATE_CLASSES
@@ -55,6 +56,21 @@ def test_classes_equal_those_of_all_pairs(spark, no_broadcasts, similarity):
     assert_rows(find_near_duplicates(docs_of(spark, texts), similarity), expected)
 
 
+def test_a_crowd_of_copies_just_beyond_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, probes, compare = random.Random(7), [], near_duplicates._links_in_tiles
+
+    def counting(seated, similarity):
+        probes.extend(row.n_shingles for row in seated.where("is_probe").collect())
+        return compare(seated, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", counting)
+    original = prose(rng, 200)
+    excerpt = " ".join(original.split()[:140])
+    texts = dict(enumerate([original, excerpt, *(edited(rng, original, edits) for edits in [2, 17] * 150)]))
+    assert_rows(find_near_duplicates(docs_of(spark, texts), Similarity(2)), brute_force.near_duplicates(texts, 2, 80))
+    assert set(probes) == {len(excerpt.split()) - 1}
+
+
 def test_the_threshold_short_texts_and_case(spark):
     texts = ["a b c d e", "a b c d e f", "g h i j", "g h i j k"]
     texts += ["One", "oNE\n", "\xc9", "\xe9", "x y x y", "y x y", "", " ", None]

@@ -1,8 +1,8 @@
 """Finding test items in training documents, also where they were edited or paraphrased: seed, then align.
 
-The word n-grams of the items are counted over the whole corpus. The rare ones are the seeds, on which passages of the
-documents are joined to items; a Smith-Waterman alignment then scores each such pair. A Bloom filter of bounded size
-keeps nearly all of the corpus out of the join, and no document's text is shuffled to find the matches.
+The word n-grams of the items are the seeds, on which passages of the documents are joined to items; a Smith-Waterman
+alignment then scores each such pair. A Bloom filter of bounded size keeps the passages without a seed out of the join,
+and no document's text is shuffled to find the matches.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from captionmill.llm import alignment
@@ -40,13 +40,11 @@ class LeakRules:
     as ``min_share`` of the item quoted exactly, but never needs more than ``enough_words`` would; and it needs as
     much as ``fewest_words``, or the whole of a shorter item. Items under ``min_item_words`` cannot be told from chance.
 
-    An n-gram is a seed unless it occurs over ``chance_hits_per_document`` more often than the rarest of every
-    ``seed_span`` consecutive n-grams around it. So an item stays findable however often it has been copied.
+    A passage is aligned with every item with which it shares ``seed_words`` words in a row. Frequent n-grams are seeds
+    like any other, since an item that has been copied often has no rare ones left in its copies.
     """
 
     seed_words: int = 3
-    seed_span: int = 6
-    chance_hits_per_document: float = 0.001
     min_item_words: int = 5
     min_share: float = 0.5
     fewest_words: int = 8
@@ -85,7 +83,7 @@ def _seed_and_align(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) ->
     texts = use_all_cores(docs).select(row_key().alias("row_key"), valid_text().alias("text"))
     items = keep(_item_parts(benchmark, rules), "items")
     ngrams = items.select("item", F.size("words").alias("length"), F.posexplode("ngrams").alias("at", "seed"))
-    seeds = keep(_rare(keep(ngrams, "ngrams"), texts, docs.count(), rules), "seeds")
+    seeds = keep(ngrams, "seeds")
     longest = items.select(F.max(F.size("words"))).first()[0] or 0
     passages = keep(_passages(texts, _bloom_filter(seeds), rules, margin=2 * longest), "passages")
     pairs = attach(_stretches(passages, seeds), items.select("item", "whole", "item_id", "words"), "item")
@@ -185,26 +183,6 @@ def _passing(ngrams: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     return np.flatnonzero(blocks[block] & bits == bits)
 
 
-def _rare(ngrams: DataFrame, texts: DataFrame, n_documents: int, rules: LeakRules) -> DataFrame:
-    """The items' n-grams that serve as seeds. One that several items share is that much less rare."""
-    known = _bloom_filter(ngrams)
-
-    def count(texts: pa.Array) -> Iterator[Columns]:
-        found = _Words(texts, rules.seed_words).ngrams
-        yield np.unique(found[_passing(found, known.value)], return_counts=True)
-
-    in_corpus = flat_map(texts.select("text"), "seed bigint, hits bigint", count)
-    tallies = in_corpus.unionByName(ngrams.select("seed", "item"), allowMissingColumns=True).groupBy("seed")
-    costs = tallies.agg((F.zeroifnull(F.sum("hits")) * F.count("item")).alias("cost"))
-    along = Window.partitionBy("item").orderBy("at")
-    span_fits = (F.col("at") == 0) | (F.col("at") + rules.seed_span + rules.seed_words - 1 <= F.col("length"))
-    rarest = F.when(span_fits, F.min("cost").over(along.rowsBetween(0, rules.seed_span - 1)))
-    floor = F.max("rarest").over(along.rowsBetween(1 - rules.seed_span, 0))
-    ranked = ngrams.join(costs, "seed").withColumn("rarest", rarest).withColumn("floor", floor)
-    allowance = 1 + rules.chance_hits_per_document * n_documents
-    return ranked.where(F.col("cost") <= F.col("floor") + allowance).select(ngrams.columns)
-
-
 def _passages(texts: DataFrame, seeds: Broadcast, rules: LeakRules, margin: int) -> DataFrame:
     """The stretches of ``words`` around probable seeds, with each such ``seed`` and its ``place`` among them."""
 

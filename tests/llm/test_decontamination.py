@@ -50,6 +50,19 @@ def test_exact_edited_and_partial_copies_are_found_and_mere_phrases_are_not(spar
         assert found[n].score == brute_force.alignment_score(items[n].split(), texts[n].split())
 
 
+def test_an_edited_item_is_found_however_often_it_was_copied(spark):
+    rng = random.Random(7)
+    items = [prose(rng, 40).split() for _ in range(3)]
+    # Made up for the test: every sixth word is changed, so some n-grams of each item occur in no document.
+    copies = [" ".join("changed" if n % 6 == 5 else word for n, word in enumerate(item)) for item in items]
+    copied = [0] + [1] * 12 + [2] * 100
+    texts = [f"{prose(rng, 30)} {copies[item_id]} {prose(rng, 30)}" for item_id in copied]
+    texts += [prose(rng, 100) for _ in range(300 - len(texts))]
+    flagged = flag_contaminated(docs_of(spark, texts), frame(spark, ITEMS, list(enumerate(map(" ".join, items)))))
+    expected = [(n, item, brute_force.alignment_score(items[item], texts[n].split())) for n, item in enumerate(copied)]
+    assert_rows(flagged.where("contaminated").select("doc_id", "item_id", "score"), expected)
+
+
 def test_odd_rows(spark):
     rng = random.Random(5)
     item, nameless, short = prose(rng, 20), prose(rng, 20), "一二三四五六"

@@ -33,6 +33,9 @@ _TEXT_BLOCKS = frozenset(
 )
 _BLOCKS = _CONTAINERS | _SIDE_BLOCKS | _TEXT_BLOCKS
 _ENDED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
+# Headings have the levels 1 to 6, and all other text comes below them.
+_BODY_LEVEL = 7
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, _BODY_LEVEL)}
 
 # Words in a class, id or role by which sites name the parts around an article.
 _FURNITURE_NAMES = frozenset(
@@ -62,8 +65,9 @@ _OUTSIDE_WEIGHT = 1 / 16
 def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 240) -> DataFrame:
     """Add ``text``: the article in ``html``, a line per block, with references decoded and white space collapsed.
 
-    A stretch of the profile is kept, from its rise to its dive, if ``window`` lines of it hold ``surge_chars``
-    characters outside links, or half as many as the page's densest lines; so short articles are found, too.
+    The profile surges where ``window`` lines hold ``surge_chars`` characters outside links, or half as many as the
+    page's densest lines; so short articles are found, too. An article that the page marks is kept from its first line
+    of prose to its last, and any other from the first surge to the last dive. The heading just before it is kept, too.
 
     Each row is handled alone and whole, repeated or not, with no shuffle. Null or empty html, or a page without
     prose, gives an empty text. Elements left open end with their parent. Other columns pass through, null or not,
@@ -77,21 +81,52 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 240)
 
 
 def main_text(page: str, window: int = 3, surge_chars: int = 240) -> str:
-    """The lines of one page that lie between a surge and the dive after it."""
+    """The lines of one page that belong to its article."""
     lines = _Layout(page).lines
-    if not lines:
+    if not any(line.prose_chars for line in lines):
         return ""
     places = np.cumsum([1 + window * line.after_break for line in lines])
-    outside = _OUTSIDE_WEIGHT if any(line.in_article and line.prose_chars for line in lines) else 1
+    marked = _marked_articles(lines)
+    outside = _OUTSIDE_WEIGHT if marked else 1
     lengths = np.zeros(places[-1] + 1)
     lengths[places] = [line.prose_chars * (1 if line.in_article else outside) for line in lines]
     # profile[n] sums the lines up to n, so it stays above zero for window - 1 lines after the prose has ended.
     profile = np.convolve(lengths, np.ones(window))
     surge = min(surge_chars, profile.max() / 2)
-    wanted = np.zeros(len(profile), bool)
+    surging = np.zeros(len(profile), bool)
     for rise, dive in zip(*true_runs(profile > 0)):
-        wanted[rise : dive - window + 1] = profile[rise:dive].max() >= surge
-    return "\n".join(line.text for line, is_wanted in zip(lines, wanted[places]) if is_wanted)
+        surging[rise : dive - window + 1] = profile[rise:dive].max() >= surge
+    wanted = surging[places]
+    for article in marked or [np.flatnonzero(wanted)]:
+        wanted[_headline(lines, article[0], window) : article[-1] + 1] = True
+    return "\n".join(line.text for line, is_wanted in zip(lines, wanted) if is_wanted)
+
+
+def _marked_articles(lines: list[_Line]) -> list[list[int]]:
+    """For each article that the page marks, the numbers of its lines of prose."""
+    articles = [[]]
+    for n, line in enumerate(lines):
+        if articles[-1] and (line.after_break or not line.in_article):
+            articles.append([])
+        if line.in_article and line.prose_chars:
+            articles[-1].append(n)
+    return list(filter(None, articles))
+
+
+def _headline(lines: list[_Line], body: int, window: int) -> int:
+    """Where an article begins: at the line ``body``, or at the ever higher headings just before it.
+
+    A byline may follow a top heading, but neither a change of layout nor a menu of ``window`` links.
+    """
+    start, links = body, 0
+    for n in reversed(range(body)):
+        line = lines[n]
+        if line.level < lines[start].level and (n == start - 1 or line.level == 1):
+            start = n
+        links += not line.prose_chars
+        if line.after_break or links >= window:
+            break
+    return start
 
 
 @dataclass
@@ -100,6 +135,7 @@ class _Line:
     prose_chars: int
     in_article: bool
     after_break: bool
+    level: int
 
 
 class _Element(NamedTuple):
@@ -108,6 +144,7 @@ class _Element(NamedTuple):
     furniture: bool = False
     in_article: bool = False
     in_link: bool = False
+    level: int = _BODY_LEVEL
 
 
 @dataclass
@@ -144,8 +181,8 @@ class _Layout:
     def _end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                chars = min(self._prose_chars, len(text))
-                self.lines.append(_Line(text, chars, self._open[-1].in_article, self._after_break))
+                chars, element = min(self._prose_chars, len(text)), self._open[-1]
+                self.lines.append(_Line(text, chars, element.in_article, self._after_break, element.level))
                 self._after_break = False
             self._pieces, self._prose_chars = [], 0
 
@@ -163,7 +200,8 @@ class _Layout:
         # Some sites wrap everything in one form, or in an element named after its sidebar.
         furniture = role == "furniture" or (parent.furniture and name != "main")
         in_link = parent.in_link or (name == "a" and parent.name != "h1")
-        self._open.append(_Element(name, len(self.lines), furniture, parent.in_article or role == "article", in_link))
+        in_article, level = parent.in_article or role == "article", _HEADING_LEVELS.get(name, parent.level)
+        self._open.append(_Element(name, len(self.lines), furniture, in_article, in_link, level))
         self._open_names[name] += 1
 
     def _end(self, name: str) -> None:

@@ -17,6 +17,8 @@ FIRST, SECOND = "The river rose overnight. " * 9 + "End.", "By noon the bridge w
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>Oh.</p><p>{SECOND}</p><p>Bye.</p>"
 TEXT = f"Flood\n{FIRST}\nOh.\n{SECOND}\nBye."
 LINKS = "".join(f'<li><a href="/{n}">A rather long entry of the menu, number {n}</a></li>' for n in range(12))
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+SOURCES = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in "ABC") + "</ul>"
 CHATTER = "I have a very long opinion about this. " * 30
 
 
@@ -39,6 +41,24 @@ def test_the_article_is_found_whole_and_alone(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    ("page", "lines"),
+    [
+        (f"<article>{BODY}{SOURCES}<p>Bye.</p></article><p>Imprint</p>", [FIRST, SECOND, *"ABC", "Bye."]),
+        (f"<p>Site</p><article><p>See:</p>{SOURCES}{BODY}</article>", ["See:", *"ABC", FIRST, SECOND]),
+        (f"<div><h1>Flood</h1><div>{BODY}</div></div>", ["Flood", FIRST, SECOND]),
+        (f"<div><p>Site</p><h1>Flood</h1><p>Today</p><div>{BODY}</div></div>", ["Flood", "Today", FIRST, SECOND]),
+        (f"<h2>Flood</h2><h3>Day one</h3><article>{BODY}</article>", ["Flood", "Day one", FIRST, SECOND]),
+        (f"<div>{BODY}</div><p>Oh.</p>{SOURCES}<div>{BODY}</div>", [FIRST, SECOND, "Oh.", *"ABC", FIRST, SECOND]),
+        (f"<h1>Site</h1><div>{STORY}</div>", TEXT.splitlines()),
+        (f"<h1>Site</h1><ul>{LINKS}</ul><div>{BODY}</div>", [FIRST, SECOND]),
+    ],
+    ids="closing opening headline dateline subheading middle site-name site-name-and-menu".split(),
+)
+def test_short_parts_are_kept_if_they_belong_to_the_article(page, lines):
+    assert main_text(page).splitlines() == lines
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

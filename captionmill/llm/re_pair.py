@@ -2,6 +2,7 @@
 
 Re-Pair replaces the most frequent pair of neighbours by a new symbol, again and again. Here one round replaces every
 occurrence that is more frequent than the two pairs it overlaps, so a few passes over the sequence do the same work.
+Passes go on until no pair is worth a rule. A rare pair never becomes frequent, so each pass reads only the others.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from captionmill.llm.arrays import offsets_of, ranges, true_runs
 
 # A rule takes the room of three symbols, so it must replace more pairs than that.
 MIN_USES = 4
-# Rounds end when one shortens the sequence by less than this share.
-MIN_GAIN = 0.02
 
 _PACKED_HEADER = struct.Struct("<IB")
 
@@ -35,16 +34,20 @@ class Grammar:
     def of(cls, ids: np.ndarray) -> Grammar:
         sequence, alphabet = ids.astype(np.int32), int(ids.max(initial=0)) + 1
         rules, lengths = [np.zeros((0, 2), np.int32)], np.ones(alphabet, np.int32)
-        while len(sequence) >= 2 * MIN_USES:
-            places, rule, pairs = _replacements(sequence, len(lengths))
-            sequence[places] = len(lengths) + rule
-            sequence[places + 1] = -1
-            sequence = sequence.compress(sequence >= 0)
+        # The places of both symbols of each pair that may yet be replaced. A replaced pair leaves a gap at its right.
+        left = np.arange(len(sequence) - 1)
+        right = left + 1
+        while len(left) >= MIN_USES:
+            overlaps = np.append(right[:-1] == left[1:], False)
+            chosen, rule, pairs, live = _replacements(sequence.take(left), sequence.take(right), overlaps, len(lengths))
+            sequence[left.take(chosen)] = len(lengths) + rule
+            sequence[right.take(chosen)] = -1
+            followed = chosen.compress(overlaps.take(chosen))
+            left[followed + 1] = left.take(followed)
+            left, right = left.take(live), right.take(live)
             rules.append(pairs)
             lengths = np.concatenate([lengths, lengths[pairs[:, 0]] + lengths[pairs[:, 1]]])
-            if len(places) < MIN_GAIN * len(sequence):
-                break
-        return cls(alphabet, np.concatenate(rules), lengths[alphabet:], sequence)
+        return cls(alphabet, np.concatenate(rules), lengths[alphabet:], sequence.compress(sequence >= 0))
 
     @functools.cached_property
     def _symbol_lengths(self) -> np.ndarray:
@@ -72,11 +75,20 @@ class Grammar:
         return ids[start - base : stop - base]
 
 
-def _replacements(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One round: the places to replace, none overlapping, the new rule for each, and the pair of each new rule."""
-    keys = np.multiply(sequence[:-1], n_symbols, dtype=np.int64)
-    keys += sequence[1:]
-    keys, order = _sort(keys, n_symbols * n_symbols)
+def _replacements(left: np.ndarray, right: np.ndarray, overlaps: np.ndarray, n_symbols: int) -> tuple[np.ndarray, ...]:
+    """One pass over the pairs of ``left`` and ``right``; ``overlaps`` marks those that share a symbol with the next.
+
+    Gives the places to replace, none overlapping, the new rule for each, the pair of each new rule, and the places
+    whose pairs may be replaced later.
+    """
+    keys = np.multiply(left, n_symbols, dtype=np.int64)
+    keys += right
+    # Within a run of one symbol every other place must yield, and a key of its own keeps it from being counted.
+    starts, stops = true_runs(overlaps[:-1] & (keys[:-1] == keys[1:]))
+    per_run = (stops - starts + 1) // 2
+    yielding = np.repeat(starts + 1, per_run) + 2 * ranges(0, per_run)
+    keys[yielding] = n_symbols * n_symbols + np.arange(len(yielding))
+    keys, order = _sort(keys, n_symbols * n_symbols + len(yielding))
     # In sorted order, a pair is frequent enough from where it recurs that many places on.
     heads, last_starts = true_runs(keys[: 1 - MIN_USES] == keys[MIN_USES - 1 :])
     counts = last_starts - heads + MIN_USES - 1
@@ -90,19 +102,18 @@ def _replacements(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.
     rank[order] = np.repeat(ranks_and_gaps, np.diff(edges))
 
     wins = rank > 0
-    wins[1:] &= rank[1:] >= rank[:-1]
-    wins[:-1] &= rank[:-1] >= rank[1:]
-    # Neighbours both win only within a run of one symbol, where every other place must yield.
-    starts, stops = true_runs(wins[:-1] & wins[1:])
-    yielding = (stops - starts + 1) // 2
-    wins[np.repeat(starts + 1, yielding) + 2 * ranges(0, yielding)] = False
+    wins[1:] &= (rank[1:] > rank[:-1]) | ~overlaps[:-1]
+    wins[:-1] &= (rank[:-1] > rank[1:]) | ~overlaps[:-1]
 
     places = np.flatnonzero(wins)
     pair = rank.take(places) - 1
     worthwhile = np.bincount(pair, minlength=len(heads)) >= MIN_USES
     used = np.flatnonzero(worthwhile.take(pair))
     pairs = np.column_stack(np.divmod(keys[heads[by_rank[worthwhile]]], n_symbols)).astype(np.int32)
-    return places.take(used), (np.cumsum(worthwhile, dtype=np.int32) - 1).take(pair.take(used)), pairs
+    chosen, live = places.take(used), rank > 0
+    live[yielding] = live[yielding - 1]
+    live[chosen] = False
+    return chosen, (np.cumsum(worthwhile, dtype=np.int32) - 1).take(pair.take(used)), pairs, np.flatnonzero(live)
 
 
 def _sort(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from captionmill.llm.queries import token_file_index
-from captionmill.llm.re_pair import Grammar, pack, unpack
+from captionmill.llm.re_pair import MIN_USES, Grammar, pack, unpack
 from captionmill.llm.token_files import DEFAULT_TOKENIZER, TokenEncoder, read_token_files, write_token_files
 from captionmill.llm.vocabularies import read_vocabulary
 from tests.comparing import assert_rows
@@ -48,6 +48,19 @@ def test_repeated_pairs_become_nested_rules():
     assert len(grammar.sequence) + 3 * len(grammar.rules) < 2000 and grammar.lengths.max() >= 500
 
 
+def test_a_repeated_passage_is_folded_whole_however_small_its_share():
+    passage, rest = np.arange(200), np.arange(200, 50_200)
+    grammar = Grammar.of(np.concatenate([part for filler in np.split(rest, 5) for part in (filler, passage)]))
+    assert len(grammar.sequence) == len(rest) + 5 and grammar.lengths.max() == len(passage)
+
+
+@given(st.lists(st.sampled_from([[0], [1], [2], [1] * 5, [2, 3, 1], [4, 4]]), max_size=120))
+def test_no_pair_that_is_worth_a_rule_remains(parts):
+    grammar = Grammar.of(np.array([symbol for part in parts for symbol in part], np.int32))
+    symbols = "".join(map(chr, grammar.sequence))
+    assert all(symbols.count(symbols[n : n + 2]) < MIN_USES for n in range(len(symbols) - 1))
+
+
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_texts_get_the_ids_of_the_library_however_they_are_cut_into_words(name):
     rng, definition = random.Random(1), read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name), "").decode()

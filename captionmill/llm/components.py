@@ -24,7 +24,8 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     with the logarithm of the longest path, and no task holds more than its share, however many links a node has.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component"))
-    while (tasks := math.ceil(edges.count() / links_per_task)) > 1:
+    while True:
+        tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(edges.count() / links_per_task))
         stars = keep(map_partitions(edges.repartitionByRange(tasks, "component", "node"), _EDGE, _contract), "stars")
         parents = keep(stars.groupBy("node").agg(F.min("component").alias("parent")), "parents")
         steps = attach(attach(stars, parents, "node"), parents.toDF("component", "grandparent"), "component", "left")
@@ -34,7 +35,6 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
         ends = [F.when(is_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("grandparent", "component")]
         moved = steps.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
         edges = keep(moved.where(F.col("node") != F.col("component")).distinct(), "edges")
-    return keep(map_partitions(edges.coalesce(1), _EDGE, _contract), "components")
 
 
 def _contract(first: pa.Array, second: pa.Array) -> Iterator[Columns]:

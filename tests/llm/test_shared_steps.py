@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from captionmill.llm.arrays import RollingHash, run_heads
 from captionmill.llm.components import connected_components
-from captionmill.llm.stages import add_columns, map_groups
+from captionmill.llm.stages import add_columns, map_groups, map_partitions
 from captionmill.llm.tables import balanced_sample, one_row_per_id
 from captionmill.llm.texts import WordMemo, split_words
 from tests.comparing import assert_rows, rows_of
@@ -85,3 +85,20 @@ def test_components_of_long_paths_and_large_stars(spark, no_broadcasts, links_pe
     links += zip(nodes[450::2], nodes[451::2])
     found = connected_components(frame(spark, "a bigint, b bigint", links), links_per_task)
     assert_rows(found, [pair for pair in brute_force.components(nodes, links).items() if pair[0] != pair[1]])
+
+
+def test_even_few_links_are_contracted_on_all_cores(spark, monkeypatch):
+    tasks = []
+
+    def counting(rows, *arguments):
+        tasks.append(rows.rdd.getNumPartitions())
+        return map_partitions(rows, *arguments)
+
+    monkeypatch.setattr("captionmill.llm.components.map_partitions", counting)
+    links = [(n + 1, n) for n in range(0, 2000, 2)]
+    assert_rows(connected_components(frame(spark, "a bigint, b bigint", links)), links)
+    assert min(tasks) >= spark.sparkContext.defaultParallelism
+
+
+def test_no_links_give_no_components(spark):
+    assert connected_components(frame(spark, "a bigint, b bigint", [])).collect() == []

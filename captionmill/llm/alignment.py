@@ -1,16 +1,21 @@
-"""Smith-Waterman local alignment of word sequences, many pairs at a time."""
+"""Smith-Waterman local alignment of word sequences, many pairs at a time, and a cheap bound on its score."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from captionmill.llm.arrays import ranges
+from captionmill.llm.arrays import GOLDEN, offsets_of, ranges
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 # A cell holds its score in the high bits and the passage word at which its alignment began in these low ones.
 _ORIGIN_BITS = 32
 
+# So many passages' tables of word pairs, each with codes of so many bits, fit the processor's cache together.
+_TABLES_AT_ONCE, _CODE_BITS = 16, 15
+# An item's codes are fetched in rows of this many, which is much faster than one by one.
+_ROW_CODES = 8
+
 
 def align(
     items: np.ndarray, item_offsets: np.ndarray, passages: np.ndarray, passage_offsets: np.ndarray
@@ -42,3 +47,48 @@ def _align_rows(items: np.ndarray, passages: np.ndarray, inside: np.ndarray) ->
         better = row[pairs, peak] >> _ORIGIN_BITS > best >> _ORIGIN_BITS
         best[better], stop[better] = row[pairs, peak][better], peak[better]
     return np.column_stack([best >> _ORIGIN_BITS, best % unit, stop])
+
+
+def pair_codes(words: np.ndarray) -> list[np.ndarray]:
+    """For hashed words, a short code, never 0, of each with the word before it, and one with the word before that."""
+    scaled, shift = words * np.uint64(GOLDEN), np.uint64(64 - _CODE_BITS)
+    return [np.maximum(((np.roll(scaled, step) + words) >> shift).astype(np.uint16), 1) for step in (1, 2)]
+
+
+class ScoreBound:
+    """A score that no alignment of an item with a passage exceeds, for two lookups per word of the item.
+
+    After the first match, a match gains 2 if it follows the last one directly on both sides, 1 if a word at most lies
+    between them on either side, and else nothing. So only the pairs of close words that both texts have can add to
+    the score. Codes that collide can only raise the bound.
+    """
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray):
+        lengths = np.diff(offsets)
+        self._row_counts = -(-lengths // _ROW_CODES)
+        self._first_rows = offsets_of(self._row_counts)[:-1]
+        codes = np.zeros((2, self._row_counts.sum() * _ROW_CODES), np.uint16)
+        codes[:, ranges(self._first_rows * _ROW_CODES, lengths)] = pair_codes(words)
+        self._codes = [side.reshape(-1, _ROW_CODES) for side in codes]
+
+    def __call__(
+        self, codes: list[np.ndarray], starts: np.ndarray, stops: np.ndarray, items: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """Bound the passages from ``starts`` to ``stops`` of some ``pair_codes``, each against its list of items."""
+        bounds = np.empty(len(items), np.int64)
+        for first in range(0, len(starts), _TABLES_AT_ONCE):
+            some, edges = slice(first, first + _TABLES_AT_ONCE), offsets[first : first + _TABLES_AT_ONCE + 1]
+            lengths, listed = stops[some] - starts[some], slice(edges[0], edges[-1])
+            gains, tables = np.zeros(len(lengths) << _CODE_BITS, np.uint8), np.arange(len(lengths)) << _CODE_BITS
+            places, table = ranges(starts[some], lengths), np.repeat(tables, lengths)
+            gains[table + codes[1][places]] = MATCH + GAP
+            gains[table + codes[0][places]] = MATCH
+            bounds[listed] = MATCH + self._total(gains, np.repeat(tables, np.diff(edges)), items[listed])
+        return bounds
+
+    def _total(self, gains: np.ndarray, tables: np.ndarray, items: np.ndarray) -> np.ndarray:
+        counts = self._row_counts[items]
+        rows, table = ranges(self._first_rows[items], counts), np.repeat(tables, counts * _ROW_CODES)
+        adjacent, apart = (gains.take(table + side.take(rows, axis=0).ravel()) for side in self._codes)
+        best = np.maximum(adjacent, (apart > 0) * np.uint8(MATCH + GAP))
+        return np.add.reduceat(best, offsets_of(counts)[:-1] * _ROW_CODES, dtype=np.int32)

@@ -5,9 +5,10 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from captionmill.llm import alignment, decontamination
 from captionmill.llm.alignment import align
-from captionmill.llm.arrays import offsets_of
-from captionmill.llm.decontamination import flag_contaminated
+from captionmill.llm.arrays import mix, offsets_of
+from captionmill.llm.decontamination import find_leaks, flag_contaminated
 from captionmill.llm.queries import benchmark_leaks
 from tests.comparing import assert_rows, rows_of
 from tests.llm import brute_force
@@ -26,6 +27,54 @@ def test_alignments_equal_the_textbook_recurrence(pairs):
         assert score == brute_force.alignment_score(item, passage[start:stop])
 
 
+@given(st.lists(st.tuples(SEQUENCES, SEQUENCES), min_size=1, max_size=20))
+def test_no_alignment_scores_above_its_bound(pairs):
+    (items, item_offsets), (words, offsets) = (
+        (mix(np.concatenate(side).astype(np.uint64)), offsets_of(list(map(len, side)))) for side in zip(*pairs)
+    )
+    bound, each = alignment.ScoreBound(items, item_offsets), np.arange(len(pairs) + 1)
+    bounds = bound(alignment.pair_codes(words), offsets[:-1], offsets[1:], each[:-1], each)
+    assert all(bounds >= [brute_force.alignment_score(*pair) for pair in pairs])
+
+
+def test_a_phrase_common_to_items_and_documents_costs_no_alignments(spark, monkeypatch):
+    rng, stock, aligned = random.Random(8), "which of the following is true", []
+    items = [f"{stock} {prose(rng, 34)}" for _ in range(50)]
+    texts = [items[7], *(f"{prose(rng, 60)} {stock} {prose(rng, 60)}" for _ in range(100))]
+    best_alignments = decontamination._best_alignments
+
+    def counting(pairs, rules):
+        aligned.append(pairs.count())
+        return best_alignments(pairs, rules)
+
+    monkeypatch.setattr(decontamination, "_best_alignments", counting)
+    leaks = find_leaks(docs_of(spark, texts), frame(spark, ITEMS, list(enumerate(items))))
+    assert_rows(leaks.select("row_key.doc_id", "item_id", "similarity"), [(0, 7, 1.0)])
+    assert aligned == [1]
+
+
+def test_copies_whose_only_seed_is_a_common_phrase_are_found_across_screens(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SCREEN_WORDS", 1000)
+    rng, stock = random.Random(9), ["one", "of", "the"]
+    items = [stock + prose(rng, length).split() for length in range(20, 60)]
+    # Made up for the test: after the common phrase, words are changed, dropped or added so that no three stay in a row.
+    edits = [
+        lambda n, word: word if n % 2 else "changed",
+        lambda n, word: word if n % 2 else "",
+        lambda n, word: word if n % 4 > 1 else "changed",
+        lambda n, word: f"added {word}" if n < 20 else "",
+    ]
+    copies = [
+        (n, " ".join([*stock, *map(edit, range(60), item[3:])])) for n, item in enumerate(items) for edit in edits
+    ]
+    benchmark = frame(spark, ITEMS, list(enumerate(map(" ".join, items))))
+    leaks = find_leaks(docs_of(spark, [text for _, text in copies]), benchmark)
+    scored = [(doc, n, brute_force.alignment_score(items[n], text.split())) for doc, (n, text) in enumerate(copies)]
+    expected = [(doc, n, score) for doc, n, score in scored if score >= min(len(items[n]), 26)]
+    assert 0 < len(expected) < len(copies)
+    assert_rows(leaks.select("row_key.doc_id", "item_id", "score"), expected)
+
+
 def test_exact_edited_and_partial_copies_are_found_and_mere_phrases_are_not(spark, no_broadcasts):
     rng, stock = random.Random(4), "which of the following is true"
     items = [f"{stock} {prose(rng, 34)}" for _ in range(20)]

@@ -64,18 +64,20 @@ class PhraseModel:
         table = files.read_parquet_in_task(self.path).sort_by("phrase_id").to_pydict()
         phrases = [Phrase(*pair) for pair in zip(table["phrase"], table["phrase_id"])]
         weights, bias = np.array(table["weights"], np.int64), np.array(table["bias"], np.int64)
+        # Doubles multiply much faster, and hold the sums exactly unless the weights are enormous.
+        exact_type = np.float64 if 255 * np.abs(weights, dtype=float).sum() < 2**52 else np.int64
+        by_feature = np.ascontiguousarray(weights.T, exact_type)
         centres = 2 * np.arange(self.grid) + 1
 
         @functools.lru_cache(maxsize=1024)
-        def grid_points(*sides: int) -> tuple[np.ndarray, ...]:
-            return np.ix_(*[centres * side // (2 * self.grid) for side in sides])
-
-        def features(picture: np.ndarray) -> np.ndarray:
-            return picture[grid_points(*picture.shape[:2])].ravel()
+        def grid_points(shape: tuple[int, ...]) -> tuple[np.ndarray, ...]:
+            axes = [*(centres * side // (2 * self.grid) for side in shape[:2]), *map(np.arange, shape[2:])]
+            return tuple(places.ravel() for places in np.meshgrid(*axes, indexing="ij"))
 
         def describe(pictures: Sequence[np.ndarray]) -> list[Phrase]:
-            scores = np.array([features(picture) for picture in pictures], np.int64) @ weights.T + bias
-            return [phrases[best] for best in scores.argmax(axis=1)]
+            features = np.array([picture[grid_points(picture.shape)] for picture in pictures]).astype(np.int64)
+            scores = (features.astype(exact_type) @ by_feature).astype(np.int64) + bias
+            return [phrases[best] for best in scores.argmax(axis=1).tolist()]
 
         return describe
 

@@ -44,14 +44,14 @@ def route_urls(urls: DataFrame, cache: DataFrame, key_by: str = KEY_BY_ID) -> Da
     """Validate distinct stripped URLs and look their keys up, without reading any cached bytes.
 
     Adds ``cache_hit``, the ``cache_file`` that holds a hit, and ``shares_key`` for URLs whose key another one has too.
+    The validated URLs are stored, since the lookup reads them three times.
     """
-    tasks = validate_url_tasks(urls, key_by)
-    mentions = tasks.select("cache_key").unionByName(cache.select("cache_key", "cache_file"), allowMissingColumns=True)
-    keys = mentions.groupBy("cache_key").agg(
-        F.max("cache_file").alias("cache_file"), F.count_if(F.isnull("cache_file")).alias("n_urls")
+    tasks = store(validate_url_tasks(urls, key_by), "url-tasks")
+    shared = tasks.groupBy("cache_key").count().where(F.col("count") > 1).select("cache_key")
+    mentions = shared.unionByName(cache.select("cache_key", "cache_file"), allowMissingColumns=True)
+    notable = mentions.groupBy("cache_key").agg(
+        F.max("cache_file").alias("cache_file"), F.bool_or(F.isnull("cache_file")).alias("shares_key")
     )
-    wanted = keys.where(F.col("n_urls") > 0).withColumn("shares_key", F.col("n_urls") > 1).drop("n_urls")
-    notable = wanted.where(F.isnotnull("cache_file") | F.col("shares_key"))
     routed = lookup_join(tasks, notable, "cache_key").fillna({"shares_key": False})
     return routed.withColumn("cache_hit", F.isnotnull("cache_file"))
 

@@ -35,6 +35,8 @@ BATCH_SIZE = 32
 # A minute or two of work for a real model on one core, which is the most that a straggler or a retry should cost.
 PICTURES_PER_TASK = 64
 
+_CAPTIONS_PER_REPLY = 2048
+
 
 @dataclass(frozen=True)
 class Captioner:
@@ -61,12 +63,14 @@ def map_pictures(
     batch_size: int = BATCH_SIZE,
     spread: Callable[[DataFrame], DataFrame] = use_all_cores,
     deadline: float | None = None,
+    rows_per_reply: int = 1,
 ) -> DataFrame:
     """Replace ``content`` by the ``outputs`` that a stage computes from the decoded pictures.
 
     ``error_kind`` is ``empty_data``, ``undecodable``, ``stage_failed`` or null. A stage that cannot be loaded, or a
     decoder whose library is missing, is no fault of any row and fails the job. With a ``deadline`` by ``time.time()``,
     each row gets a ``stamp``, and tasks end there with what they have; the rows left over are null otherwise.
+    ``rows_per_reply`` is that of ``compute_columns``.
     """
     nulls = (None,) * len(StructType.fromDDL(outputs))
 
@@ -89,6 +93,7 @@ def map_pictures(
         open_task,
         batch_size,
         drop=["content"],
+        rows_per_reply=rows_per_reply,
     )
 
 
@@ -177,6 +182,7 @@ def generate_captions(
         captioner.batch_size,
         partial(in_tasks_of, rows_per_task=captioner.task_size),
         deadline,
+        _CAPTIONS_PER_REPLY,
     )
     kind = F.col("error_kind")
     return described.withColumns(

@@ -63,7 +63,9 @@ def first_places(rows: DataFrame, *aggregates: Column) -> DataFrame:
     if "place" not in rows.columns:
         order = SOURCE_ORDER if set(SOURCE_ORDER) <= set(rows.columns) else ["url"]
         rows = rows.withColumn("place", F.struct(*order))
-    return first_per_key(rows.select("url", "place"), ["url"], ["place"], *aggregates)
+    # Numbers are aggregated without a sort. For other places, a leading hash speeds it up as in first_per_key.
+    by_url = rows.groupBy(F.xxhash64("url").alias("_hash"), "url")
+    return by_url.agg(F.min("place").alias("place"), *aggregates).drop("_hash")
 
 
 def ordered_pool(metadata: DataFrame, strip_first: bool = False) -> DataFrame:

@@ -67,15 +67,23 @@ def compute_columns(
     open_task: Callable[[], AbstractContextManager[Callable[..., Sequence[tuple]]]],
     rows_at_once: int,
     drop: Sequence[str] = (),
+    rows_per_reply: int = 1,
 ) -> DataFrame:
-    """Call a function that takes a list per input column and returns a tuple per row; then leave out ``drop``."""
+    """Call a function that takes a list per input column and returns a tuple per row; then leave out ``drop``.
+
+    Handing rows back to Spark has a fixed cost, so small results should wait until there are ``rows_per_reply``.
+    """
+    step = math.ceil(rows_per_reply / rows_at_once) * rows_at_once
 
     def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
         with open_task() as compute:
             for batch in batches:
-                for start in range(0, batch.num_rows, rows_at_once):
-                    piece = batch.slice(start, rows_at_once)
-                    yield piece, compute(*[piece[name].to_pylist() for name in inputs])
+                for start in range(0, batch.num_rows, step):
+                    piece, values = batch.slice(start, step), []
+                    columns = [piece[name] for name in inputs]
+                    for first in range(0, piece.num_rows, rows_at_once):
+                        values += compute(*[column.slice(first, rows_at_once).to_pylist() for column in columns])
+                    yield piece, values
 
     return _add_columns(rows, outputs, drop, in_order)
 

@@ -29,7 +29,7 @@ from captionmill.sources.folders import write_text
 from captionmill.sources.results_csv import append_results_csv, write_results_csv
 from captionmill.sources.scratch import scratch_path, scratch_scope, store, stored_briefly
 from captionmill.sources.tables import BatchTable
-from captionmill.sources.url_lists import read_url_list
+from captionmill.sources.url_lists import number_lines, read_url_list
 from captionmill.sources.web import RETRIES
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def caption_url_list(
     files.check_replaceable(spark, report_path, "txt")
     lines = read_url_list(spark, url_list)
     run_log, cache = RunLog(spark, log_dir or output_dir), JobCache(spark, cache_dir, setup.key_by)
-    routed = cache.route(first_places(lines, F.count("*").alias("lines")))
+    routed = cache.route(first_places(number_lines(lines), F.count("*").alias("lines")))
     runner = _WaveRunner(cache, setup, run_log, csv_path, started + budget)
     with _reporting_progress(runner.tally, started):
         done = runner.work_through(routed)

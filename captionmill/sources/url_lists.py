@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from captionmill.functions.text import is_blank, strip_text
 from captionmill.sources import files
+from captionmill.sources.scratch import store
 
 
 def write_url_list(pool: DataFrame, path: str, is_sorted: bool = False) -> bool:
@@ -34,6 +35,16 @@ def read_url_list(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(strip_text("value").alias("url"), place.alias("place"))
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Store the lines of ``read_url_list``, and make ``place`` their number, which is cheap to group, sort and move."""
+    stored, block = store(lines.select("url", "place.*"), "lines"), ["file_name", "file_block_start"]
+    blocks = stored.groupBy(block).agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_id"))
+    # One row per input split is left by now, and the ids within a split have no gaps.
+    shift = F.sum("n_lines").over(Window.orderBy(*block)) - 1 - F.col("last_id")
+    shifted = stored.join(F.broadcast(blocks.select(*block, shift.alias("shift"))), block)
+    return shifted.select("url", (F.col("line_id") + F.col("shift")).alias("place"))
+
+
 def watch_url_lists(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Read the lists that arrive in ``folder`` as a stream of ``url``."""
     files.require(spark, folder, "folder of URL lists")

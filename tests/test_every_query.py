@@ -122,6 +122,12 @@ def test_large_tables_are_not_scanned_again_to_find_hot_keys(spark, awkward_dir,
     assert 0 < sum(awkward_dir in node.relation().location().rootPaths().toString() for node in scans) <= most
 
 
+def test_each_pass_reads_its_url_list_once_and_moves_plain_line_numbers(spark, awkward_dir, no_broadcasts, written):
+    QUERIES["rerun_with_warm_cache"](spark, awkward_dir)
+    assert sum(node.nodeName().startswith("Scan text") for node in nodes_of(*written)) == 2
+    assert {dict(rows.dtypes)["place"] for rows in written if "place" in rows.columns} == {"bigint"}
+
+
 @pytest.mark.parametrize(
     ("name", "unread"),
     [("admit_upload_requests", "content:binary"), ("pool_funnel", "title"), ("peak_tasks_in_flight", "url:string")],
